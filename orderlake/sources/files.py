@@ -1,0 +1,54 @@
+"""Path operations on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import json
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is present."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob, sorted."""
+    file_system, location = hadoop_path(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
+def escape_glob(path: str) -> str:
+    """Quote a literal path for a reader that expands globs."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """A small JSON file of settings; empty if it was never written."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return {}
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a small JSON file of settings."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()

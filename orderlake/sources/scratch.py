@@ -1,0 +1,61 @@
+"""Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="orderlake-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a session that runs on one machine may leave it unset and get a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"file://{Path(_single_machine_folder().name).as_posix()}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, unused folder inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from the written copy, cutting the lineage."""
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy made here is removed when the block ends."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        file_system, location = files.hadoop_path(rows.sparkSession, folder)
+        file_system.delete(location, True)
