@@ -123,3 +123,14 @@ def attempts_by_user(calls: DataFrame, patterns: Patterns = INJECTION_PATTERNS)
         F.max(F.when(attempt, F.col("called_at"))).alias("last_attempt_at"),
     )
     return users.where(F.col("attempts") > 0)
+
+
+def compare_patterns(calls: DataFrame, current: Patterns, proposed: Patterns) -> DataFrame:
+    """The requests that two pattern sets judge differently, to vet a change before making it."""
+    prompt = F.col("input_prompt")
+    verdicts = F.struct(
+        guardrails.injection_pattern_ids(prompt, current).alias("current_ids"),
+        guardrails.injection_pattern_ids(prompt, proposed).alias("proposed_ids"),
+    )
+    differing = F.filter(F.array(verdicts), lambda found: found.current_ids != found.proposed_ids)
+    return calls.select("request_id", was_blocked().alias("blocked"), F.inline(differing)).distinct()

@@ -1,0 +1,146 @@
+"""Data-parallel training of a small neural language model, with no GPU or download.
+
+The model predicts a token from the two before it and from the bag of the prompt's tokens, through
+one hidden layer (Bengio et al., 2003). In an epoch, Spark deals all examples into shards of
+bounded size, every shard runs mini-batch AdaGrad from the same weights, and Spark averages the
+results (McDonald et al., 2010). The model's size is fixed, whatever the size of the data.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.functions.vectors import from_matrix, to_matrix
+
+# Token 0 marks the start and end of a text, and token 1 stands for all that are not listed.
+_SPECIAL_TOKENS = ("<edge>", "<other>")
+
+
+class TrainingSettings(NamedTuple):
+    """The size of the model and the pace of its training."""
+
+    vocabulary_size: int = 512
+    hidden_units: int = 32
+    learning_rate: float = 0.2
+    batch_tokens: int = 256
+    shard_examples: int = 1024
+
+
+DEFAULT_SETTINGS = TrainingSettings()
+
+
+class TokenModel(NamedTuple):
+    """``weights`` has four rows per token: as last token, as the one before, in the prompt, as output."""
+
+    vocabulary: Sequence[str]
+    weights: np.ndarray
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table with one row per token."""
+        size = len(self.vocabulary)
+        per_token = self.weights.reshape(4, size, -1).swapaxes(0, 1).reshape(size, -1)
+        table = {"id": np.arange(size), "token": self.vocabulary, "weights": from_matrix(per_token)}
+        spark.createDataFrame(pa.table(table)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TokenModel:
+        """Read a model that :meth:`save` stored."""
+        table = spark.read.parquet(path).toArrow().sort_by("id")
+        weights = to_matrix(table["weights"]).reshape(len(table), 4, -1).swapaxes(0, 1)
+        return cls(table["token"].to_pylist(), np.concatenate(weights).astype(np.float32))
+
+
+def tokens(text: Column | str) -> Column:
+    """The words and punctuation marks of a text."""
+    return F.regexp_extract_all(text, F.lit(r"(?U)\w+|\S"), 0)
+
+
+def new_model(examples: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS) -> TokenModel:
+    """An untrained model over the tokens that most examples have in ``prompt`` or ``target``."""
+    found = examples.select(F.explode(F.array_union("prompt", "target")).alias("token"))
+    by_use = found.groupBy("token").count().orderBy(F.desc("count"), "token")
+    commonest = by_use.take(settings.vocabulary_size - len(_SPECIAL_TOKENS))
+    vocabulary = [*_SPECIAL_TOKENS, *(row.token for row in commonest)]
+    weights = np.random.default_rng(0).normal(0, 0.1, (4 * len(vocabulary), settings.hidden_units))
+    return TokenModel(vocabulary, weights.astype(np.float32))
+
+
+def train_epoch(
+    model: TokenModel, examples: DataFrame, epoch: int, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> TokenModel:
+    """Train on every token of every ``target`` once. ``example_id`` must be unique."""
+    total = examples.count()
+    if not total:
+        return model
+
+    def train_shard(shard: pa.Table) -> pa.Table:
+        weights, squares = model.weights.copy(), np.full_like(model.weights, 1e-6)
+        for features, targets in _batches(model, shard.sort_by("lot"), settings.batch_tokens):
+            gradient = _gradient(weights, features, targets)
+            squares += gradient * gradient
+            weights -= settings.learning_rate * gradient / np.sqrt(squares)
+        share = weights.ravel().astype(np.float64) * len(shard) / total
+        return pa.table({"slot": np.arange(weights.size), "share": share})
+
+    dealt = examples.withColumn("lot", F.xxhash64("example_id", F.lit(epoch))).withColumn(
+        "shard", F.pmod("lot", F.lit(math.ceil(total / settings.shard_examples)))
+    )
+    shares = dealt.groupBy("shard").applyInArrow(train_shard, "slot long, share double")
+    mean = shares.groupBy("slot").agg(F.sum("share").alias("weight")).toArrow().sort_by("slot")
+    return model._replace(weights=mean["weight"].to_numpy().astype(np.float32).reshape(model.weights.shape))
+
+
+def evaluate(model: TokenModel, examples: DataFrame) -> DataFrame:
+    """One row on how well the targets are predicted: tokens, loss, perplexity, token accuracy."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for features, targets in _batches(model, pa.table(batch), 4096):
+                _, chances = _forward(model.weights, features)
+                loss = -np.log(chances[np.arange(len(targets)), targets].astype(np.float64) + 1e-30)
+                yield pa.record_batch({"loss": loss, "right": chances.argmax(axis=1) == targets})
+
+    return examples.mapInArrow(score, "loss double, right boolean").agg(
+        F.count("*").alias("tokens"),
+        F.avg("loss").alias("loss"),
+        F.exp(F.avg("loss")).alias("perplexity"),
+        F.avg(F.col("right").cast("int")).alias("token_accuracy"),
+    )
+
+
+def _batches(model: TokenModel, examples: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The inputs and the true next token for every position of the examples' targets."""
+    ids = {token: n for n, token in enumerate(model.vocabulary)}
+    bags, positions = np.zeros((len(examples), len(ids)), np.float32), []
+    for n, example in enumerate(examples.select(["prompt", "target"]).to_pylist()):
+        in_prompt = list({ids.get(token, 1) for token in example["prompt"]})
+        bags[n, in_prompt] = 1 / math.sqrt(len(in_prompt) or 1)
+        text = [0, 0, *(ids.get(token, 1) for token in example["target"]), 0]
+        positions.append(np.column_stack([np.full(len(text) - 2, n), text[1:-1], text[:-2], text[2:]]))
+    everything, one_hot = np.concatenate(positions), np.eye(len(ids), dtype=np.float32)
+    for first in range(0, len(everything), size):
+        example, last, before_last, target = everything[first : first + size].T
+        yield np.hstack([one_hot[last], one_hot[before_last], bags[example]]), target
+
+
+def _forward(weights: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inputs, outputs = np.split(weights, [features.shape[1]])
+    hidden = np.tanh(features @ inputs)
+    scores = hidden @ outputs.T
+    chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return hidden, chances / chances.sum(axis=1, keepdims=True)
+
+
+def _gradient(weights: np.ndarray, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The gradient of a batch's mean cross-entropy."""
+    hidden, error = _forward(weights, features)
+    error[np.arange(len(targets)), targets] -= 1
+    hidden_error = (error @ weights[features.shape[1] :]) * (1 - hidden * hidden)
+    return np.vstack([features.T @ hidden_error, error.T @ hidden]) / len(targets)

@@ -6,7 +6,7 @@ carries its ``position``, so the order survives being stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum, to_cents
@@ -61,6 +61,18 @@ def revenue_share(regional: DataFrame) -> DataFrame:
     return revenue.withColumn("share_pct", F.round(F.col("total_revenue") * 100 / whole, 1))
 
 
+def monthly_revenue(daily: DataFrame) -> DataFrame:
+    """Revenue per region and calendar month, beside that of the month just before, if any."""
+    months = (
+        daily.where(F.col("event_date").isNotNull())
+        .groupBy("region", F.trunc("event_date", "month").alias("order_month"))
+        .agg(money_sum("revenue").alias("revenue"), F.sum("order_count").alias("order_count"))
+    )
+    by_month = Window.partitionBy("region").orderBy("order_month")
+    adjacent = F.lag("order_month").over(by_month) == F.add_months("order_month", -1)
+    return months.withColumn("previous_revenue", F.when(adjacent, F.lag("revenue").over(by_month)))
+
+
 def recent_revenue(daily: DataFrame, region: str | None = None, rows: int = 30) -> DataFrame:
     """The newest daily revenue rows, of one region or of all."""
     if region is not None:

@@ -90,6 +90,16 @@ def store_responses(
     return lake.responses.overwrite(answered.drop("prompt"))
 
 
+def answer_questions(
+    lake: Lake, questions: DataFrame, passages: DataFrame, model: LanguageModel
+) -> DataFrame:
+    """Retrieve passages for every question, prompt the model with them and store its answers."""
+    style = answering.PROMPT_STYLES["answer"]
+    hits = retrieve(questions, passages, style.hits)
+    prompts = answering.build_prompts(questions, hits, {"answer": style})
+    return store_responses(lake, prompts.drop("style"), model)
+
+
 def export_evaluation(lake: Lake, scored: DataFrame) -> DataFrame:
     """Replace the JSON export of the scored questions, and return it as read back."""
     return lake.evaluation_dataset.overwrite(answering.evaluation_dataset(scored))

@@ -1,4 +1,4 @@
-"""Ticket jobs: the instruction-tuning set and the label classifiers."""
+"""Ticket jobs: the instruction-tuning set, the tuned language model and the label classifiers."""
 
 from __future__ import annotations
 
@@ -10,13 +10,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators import classification, tickets
+from orderlake.operators import classification, language_model, tickets
 from orderlake.plans.tasks import side_by_side
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+BASE_MODEL = "ticket_text"
+TUNED_MODEL = "ticket_responder"
+
 
 def build_training_set(
     lake: Lake, exported: DataFrame, train_share: float = 0.8, include_labels: bool = True
@@ -32,6 +35,42 @@ def build_training_set(
     return written
 
 
+def tune_language_model(
+    lake: Lake,
+    epochs: int = 3,
+    settings: language_model.TrainingSettings = language_model.DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Instruction-tune a language model on the stored pairs, and compare it with its base model.
+
+    The base model learns from the plain text of the training prompts; tuning continues from it
+    on the responses. Both are registered. The result has their figures on the validation pairs.
+    """
+    pairs = materialize(
+        lake.ticket_pairs.read().select(
+            "split",
+            F.col("ticket_no").alias("example_id"),
+            language_model.tokens("prompt").alias("prompt"),
+            language_model.tokens("response").alias("target"),
+        )
+    )
+    training, validation = (pairs.where(F.col("split") == name) for name in ("train", "validation"))
+
+    def register(name: str, model: language_model.TokenModel, tuned_epochs: int) -> DataFrame:
+        figures = materialize(language_model.evaluate(model, validation))
+        parameters = {"tuned_epochs": tuned_epochs, **settings._asdict()}
+        save = functools.partial(model.save, lake.spark)
+        version = lake.models.register(name, save, parameters, figures.first().asDict())
+        identity = {"model_name": name, "version": version, "tuned_epochs": tuned_epochs}
+        return figures.select(*(F.lit(value).alias(key) for key, value in identity.items()), "*")
+
+    plain_text = training.withColumns({"prompt": F.array().cast("array<string>"), "target": F.col("prompt")})
+    model = language_model.train_epoch(language_model.new_model(training, settings), plain_text, 0, settings)
+    base_figures = register(BASE_MODEL, model, 0)
+    for epoch in range(1, epochs + 1):
+        model = language_model.train_epoch(model, training, epoch, settings)
+    return base_figures.unionByName(register(TUNED_MODEL, model, epochs))
+
+
 def classifier_name(label: str) -> str:
     """The name under which the model for a label is registered."""
     return f"ticket_{label}"

@@ -5,17 +5,22 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.functions.times import instant
 from orderlake.operators.cleaning import clean_orders
 from orderlake.plans.gold import refresh_gold
 from orderlake.sources import landing
-from orderlake.sources.inputs import read_input
+from orderlake.sources.inputs import on_all_cores, read_input
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
 
 #: The queries run at this fixed time, so that their results can be repeated.
 RUN_AT = datetime(2024, 7, 15, tzinfo=UTC)
 
+#: The call log is audited in two loads, divided at this time.
+SECOND_CALL_LOAD_FROM = datetime(2024, 4, 1, tzinfo=UTC)
+
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ``order_events``, not stored: for queries that read them only once."""
@@ -41,3 +46,10 @@ def landed_feed(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "landing")
     landing.restore_files(read_input(spark, data_dir, "order_feed"), folder)
     return folder
+
+
+def call_loads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The whole call log as two labelled loads."""
+    calls = on_all_cores(read_input(spark, data_dir, "model_calls"))
+    earlier = F.col("called_at") < instant(SECOND_CALL_LOAD_FROM)
+    return {"earlier_calls": calls.where(earlier), "later_calls": calls.where(~earlier)}

@@ -148,6 +148,23 @@ def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.revenue_share(gold_regional_performance(spark, data_dir))
 
 
+MONTHLY_REVENUE_SQL = f"""
+WITH months AS (
+    SELECT region, CAST(date_trunc('month', event_date) AS DATE) AS order_month,
+           sum(revenue) AS revenue, CAST(sum(order_count) AS BIGINT) AS order_count
+    FROM ({DAILY_REVENUE_SQL}) WHERE event_date IS NOT NULL GROUP BY ALL
+)
+SELECT this.*, previous.revenue AS previous_revenue
+FROM months AS this LEFT JOIN months AS previous
+    ON previous.region = this.region AND previous.order_month + INTERVAL 1 MONTH = this.order_month
+"""
+
+
+def monthly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's revenue per calendar month, beside that of the month before."""
+    return serving.monthly_revenue(gold.daily_revenue(silver_orders(spark, data_dir)))
+
+
 RECENT_REVENUE_SQL = f"""
 SELECT scope, row_number() OVER (PARTITION BY scope ORDER BY event_date DESC, region) AS position,
        region, event_date, revenue, order_count

@@ -20,13 +20,16 @@ from orderlake.queries.silver import MERGED_SILVER_SQL, SILVER_SQL
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 
-DAILY_REVENUE_SQL = f"""
+# This reads whichever relation the surrounding statement names ``silver``.
+REGION_DAYS_SQL = """
 SELECT region, event_date, sum(total_price) AS revenue, count(*) AS order_count,
        CAST(sum(quantity) AS BIGINT) AS total_units_sold, avg(total_price) AS avg_order_value,
        max(total_price) AS max_order_value, min(total_price) AS min_order_value
-FROM ({SILVER_SQL}) GROUP BY ALL
+FROM silver GROUP BY ALL
 """
 
+DAILY_REVENUE_SQL = f"WITH silver AS ({SILVER_SQL}) {REGION_DAYS_SQL}"
+
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue, orders and units per region and day."""

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import functools
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import guardrails
-from orderlake.functions.times import instant
 from orderlake.operators import audit, usage
 from orderlake.plans.governance import append_to_audit_log, audit_log_for
+from orderlake.queries.common import call_loads
 from orderlake.sources.inputs import on_all_cores, read_input
 from orderlake.sources.lake import Lake
 
-#: The call log is audited in two loads, divided at this time.
-SECOND_LOAD_FROM = datetime(2024, 4, 1, tzinfo=UTC)
-
 # DuckDB's \s covers ASCII only, so the patterns spell Unicode white space out there.
 _SPELLED_OUT = [
     (regex.replace(r"\s", r"[\s\p{Z}\x0b\x85]"), "i" if ignore_case else "c")
@@ -29,13 +25,6 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_input(spark, data_dir, "model_calls"))
 
 
-def call_loads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The whole call log as two labelled loads."""
-    calls = _calls(spark, data_dir)
-    earlier = F.col("called_at") < instant(SECOND_LOAD_FROM)
-    return {"earlier_calls": calls.where(earlier), "later_calls": calls.where(~earlier)}
-
-
 def _lake_with_audit_log(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     for label, calls in call_loads(spark, data_dir).items():
@@ -66,6 +55,12 @@ def detect_prompt_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("request_id", *audit.flat_injection_check())
 
 
+def injection_pattern_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that the corrected injection patterns would judge differently."""
+    standard, corrected = guardrails.INJECTION_PATTERNS, guardrails.CORRECTED_INJECTION_PATTERNS
+    return audit.compare_patterns(_calls(spark, data_dir), standard, corrected)
+
+
 FILTERED_PROMPT_SQL = functools.reduce(
     lambda text, pattern: f"regexp_replace({text}, '{pattern[0]}', '[FILTERED]', 'gi')",
     _SPELLED_OUT,

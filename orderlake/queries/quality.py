@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import monitoring, quality
 from orderlake.operators.cleaning import MEASURES
@@ -212,6 +213,15 @@ def column_profile_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).profile("silver").overwrite(profile)
 
 
+def quality_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a monthly profile of the daily quality reports, to show how quality develops."""
+    lake = lake_with_silver(spark, data_dir)
+    figures = ["total_records", "dq_score", "anomaly_count", "avg_price", "failed_checks"]
+    month = F.trunc("ingestion_date", "month").alias("report_month")
+    reports = jobs.run_daily_reports(lake).select(month, *figures)
+    return lake.profile("reports").overwrite(monitoring.profile_columns(reports, "report_month"))
+
+
 NUMERIC_DRIFT_SQL = f"""
 WITH cells AS (
     SELECT event_date >= DATE '{DRIFT_FROM}' AS later,

@@ -144,6 +144,14 @@ def generate_responses(
     return knowledge.store_responses(Lake.scratch(spark), prompts, model, max_tokens)
 
 
+def answer_questions(
+    spark: SparkSession, data_dir: str, model: LanguageModel = echo_model
+) -> DataFrame:
+    """Answer every question from its retrieved passages, by default with the echo model."""
+    questions, passages = _questions_and_passages(spark, data_dir)
+    return knowledge.answer_questions(Lake.scratch(spark), questions, passages, model)
+
+
 SCORED_ANSWERS_SQL = rf"""
 WITH questions AS (
     SELECT *, coalesce(response, '') AS reply,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
-from orderlake.operators.cleaning import cleaning_counts
+from orderlake.operators import cleaning
 from orderlake.plans.bronze import load_order_files
 from orderlake.plans.silver import refresh_silver
 from orderlake.queries.common import RUN_AT, lake_with_silver, landed_feed
@@ -85,4 +85,18 @@ FROM ({LATEST_DELIVERIES_SQL})
 
 def silver_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows cleaning removes and how many totals it repairs."""
-    return cleaning_counts(read_input(spark, data_dir, "order_events"))
+    return cleaning.cleaning_counts(read_input(spark, data_dir, "order_events"))
+
+
+REPAIRED_TOTALS_SQL = f"""
+WITH bronze AS (SELECT * FROM order_events)
+SELECT order_id, quantity, unit_price, total_price, quantity * unit_price AS calculated_total
+FROM ({LATEST_DELIVERIES_SQL}) WHERE abs(calculated_total - total_price) > 0.005
+"""
+
+
+def silver_repaired_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose total cleaning changes by more than half a cent, with both totals."""
+    kept = cleaning.latest_deliveries(read_input(spark, data_dir, "order_events"))
+    wrong = cleaning.flag_prices(kept, cleaning.MATERIAL_ERROR).where("NOT price_valid")
+    return wrong.select("order_id", "quantity", "unit_price", "total_price", "calculated_total")

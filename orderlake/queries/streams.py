@@ -7,9 +7,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.times import instant
+from orderlake.queries.gold import REGION_DAYS_SQL
 from orderlake.queries.ingestion import PARSED_MESSAGES_SQL
+from orderlake.queries.silver import CLEANED_BRONZE_SQL
 from orderlake.sources import landing
 from orderlake.sources.inputs import read_input
 from orderlake.sources.lake import Lake
@@ -82,6 +85,26 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.daily_revenue.read()
 
 
+TOPIC_REVENUE_SQL = f"""
+WITH bronze AS (SELECT * EXCLUDE (message_id) FROM ({TOPIC_ORDERS_SQL})),
+     silver AS ({CLEANED_BRONZE_SQL})
+{REGION_DAYS_SQL}
+"""
+
+
+def stream_topic_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live path: one stream lands messages, a second takes them to daily revenue."""
+    lake = Lake.scratch(spark)
+
+    def both_streams(messages: DataFrame) -> StreamingQuery:
+        ingest.start_topic_ingest(lake, messages, interval=None).awaitTermination()
+        bronze = orders.follow_topic_orders(lake)
+        return orders.start_silver_upsert(lake, bronze, interval=None, keep_daily_revenue=True)
+
+    replay(read_input(spark, data_dir, "order_feed"), "received_at", both_streams)
+    return lake.daily_revenue.read()
+
+
 ENRICHED_MESSAGES_SQL = f"""
 SELECT message_id, order_id, customer_id, total_price,
        coalesce(customer_name, 'Unknown') AS customer_name,

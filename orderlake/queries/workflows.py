@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from orderlake.plans import workflows
 from orderlake.plans.bronze import load_order_files
 from orderlake.plans.tasks import Stopped
-from orderlake.queries.common import RUN_AT, lake_with_gold, lake_with_silver, landed_feed
-from orderlake.queries.governance import call_loads
+from orderlake.queries.common import (
+    RUN_AT,
+    call_loads,
+    lake_with_gold,
+    lake_with_silver,
+    landed_feed,
+)
 from orderlake.queries.ingestion import BRONZE_FROM_FILES_SQL
 from orderlake.queries.silver import CLEANED_BRONZE_SQL, MERGED_SILVER_SQL
 from orderlake.queries.streams import TOPIC_ORDERS_SQL
