@@ -5,7 +5,7 @@ The last step of each runs in Python workers, on whole Arrow batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ _MIXERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 def terms(text: Column | str) -> Column:
     """The case-folded runs of letters and digits in a text."""
-    return F.regexp_extract_all(F.lower(F.upper(or_empty(text))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.upper(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def term_hashes(text: Column | str) -> Column:
@@ -41,29 +41,53 @@ def hashing_encoder(dimensions: int = 256, term_weights: np.ndarray | None = Non
     """
 
     def fold(hashes: pa.Array) -> pa.Array:
-        rows = np.repeat(np.arange(len(hashes)), hashes.value_lengths().to_numpy())
-        pairs, counts = np.unique(rows << _TERM_BITS | hashes.flatten().to_numpy(), return_counts=True)
-        row, term = np.divmod(pairs, 1 << _TERM_BITS)
-        weight = 1 + np.log(counts)
-        if term_weights is not None:
-            weight *= term_weights[term % len(term_weights)]
+        row, term, weight = _weighted_terms(hashes, term_weights)
         vectors = np.zeros((len(hashes), dimensions))
         for mixer in _MIXERS:
             mixed = (term.astype(np.uint64) * np.uint64(mixer) >> np.uint64(32)).astype(np.int64)
-            np.add.at(vectors, (row, (mixed >> 1) % dimensions), np.where(mixed & 1, weight, -weight))
-        return from_matrix(unit_rows(vectors).astype(np.float32))
+            signed = np.where(mixed & 1, weight, -weight)
+            np.add.at(vectors, (row, (mixed >> 1) % dimensions), signed)
+        return _unit_vectors(vectors)
 
     return lambda text: F.arrow_udf(fold, "array<float>")(term_hashes(text))
 
 
+def vocabulary_encoder(vocabulary: Iterable[int], term_weights: np.ndarray | None = None) -> Encoder:
+    """One dimension for each listed term hash, and a last one for the length of all other terms.
+
+    Nothing collides, so the cosine with a text that has only listed terms is exact.
+    """
+    listed = np.array(sorted(vocabulary), dtype=np.int64)
+
+    def project(hashes: pa.Array) -> pa.Array:
+        row, term, weight = _weighted_terms(hashes, term_weights)
+        place = np.where(np.isin(term, listed), np.searchsorted(listed, term), len(listed))
+        squares = np.zeros((len(hashes), len(listed) + 1))
+        np.add.at(squares, (row, place), weight * weight)
+        return _unit_vectors(np.sqrt(squares))
+
+    return lambda text: F.arrow_udf(project, "array<float>")(term_hashes(text))
+
+
 def model_encoder(load_model: Callable[[], Callable[[list[str]], np.ndarray]]) -> Encoder:
     """Wrap an embedding model. Each task loads it once and passes it batches of texts."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
         for texts in batches:
-            vectors = np.asarray(model(texts.to_pylist()), dtype=np.float64)
-            yield from_matrix(unit_rows(vectors).astype(np.float32))
+            yield _unit_vectors(np.asarray(model(texts.to_pylist()), dtype=np.float64))
+
+    return lambda text: F.arrow_udf(encode, "array<float>")(or_empty(text))
+
+
+def _weighted_terms(hashes: pa.Array, term_weights: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Row number, term and weight for every distinct term of every text in a batch."""
+    rows = np.repeat(np.arange(len(hashes)), hashes.value_lengths().to_numpy())
+    pairs, counts = np.unique(rows << _TERM_BITS | hashes.flatten().to_numpy(), return_counts=True)
+    row, term = np.divmod(pairs, 1 << _TERM_BITS)
+    rarity = 1 if term_weights is None else term_weights[term % len(term_weights)]
+    return row, term, (1 + np.log(counts)) * rarity
+
 
-    kind = F.ArrowUDFType.SCALAR_ITER
-    return lambda text: F.arrow_udf(encode, "array<float>", kind)(or_empty(text))
+def _unit_vectors(matrix: np.ndarray) -> pa.Array:
+    return from_matrix(unit_rows(matrix).astype(np.float32))

@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 # Variant types of whole numbers. Those beyond 64 bits are decimals of at least 19 digits.
 _WHOLE_NUMBER = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"
 _NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
 
+# How an array, object, boolean or fraction begins when Spark reads it into a text field.
+_MAYBE_NOT_TEXT = r'(?md)^(["\[{]|true|false|-?\d++[.eE])'
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` worked out once however often ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
+
 
 def parse_complete(text: Column, data_type: T.DataType) -> Column:
     """Parse ``text`` if it is exactly one JSON value of ``data_type``, else give null.
 
-    ``from_json`` stops after the first value and ignores what follows. Parsing the text as the
-    first of two array elements makes it read to the end.
+    By itself ``from_json`` ignores whatever follows the first value and recovers from some syntax
+    errors. Inside an envelope it has to read to the end, and it reports any recovery.
     """
-    padded = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(padded, T.ArrayType(data_type), _STANDARD_JSON)
-    complete = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).isNull())
-    return F.get(F.get(complete, 0), 0)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = T.StructType().add("values", T.ArrayType(data_type))
+    parsed = F.from_json(wrapped, envelope.add("closed", "boolean").add("damage", "string"), _STRICT)
+
+    def only_value(found: Column) -> Column:
+        intact = found["closed"] & found["damage"].isNull() & (F.size(found["values"]) == 1)
+        return F.when(intact, F.get(found["values"], 0))
+
+    return with_value(parsed, only_value)
 
 
 def parse_fields(text: Column, names: list[str]) -> Column:
@@ -30,6 +49,26 @@ def parse_fields(text: Column, names: list[str]) -> Column:
     return parse_complete(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]))
 
 
+def parse_record(text: Column, schema: T.StructType) -> Column:
+    """A JSON object as a struct of each field's :func:`typed_value`; null if it is no object.
+
+    Nearly all lines are well typed and are read directly. Only the others pay for a second
+    parse that looks at the JSON type of every field.
+    """
+
+    def field_by_field(found: Column) -> Column:
+        fields = (typed_value(found[f.name], f.dataType).alias(f.name) for f in schema)
+        return F.when(found.isNotNull(), F.struct(*fields))
+
+    def confirmed(record: Column) -> Column:
+        texts = (record[f.name] for f in schema if isinstance(f.dataType, T.StringType))
+        well_typed = record.isNotNull() & ~F.concat_ws("\n", *texts).rlike(_MAYBE_NOT_TEXT)
+        careful = with_value(parse_fields(text, schema.names), field_by_field)
+        return F.when(well_typed, record).otherwise(careful)
+
+    return with_value(parse_complete(text, schema), confirmed)
+
+
 def parse_map(text: Column, value_type: T.DataType) -> Column:
     """All top-level fields of a JSON object as a map; null if it is no object."""
     return parse_complete(text, T.MapType(T.StringType(), value_type))

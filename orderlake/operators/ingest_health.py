@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import floor_time, minutes_between
-from orderlake.operators.parsing import with_order_fields
+from orderlake.functions.json_fields import parse_fields
+from orderlake.functions.times import floor_time, minutes_between, parse_iso_timestamp
 
 INTERVAL = timedelta(minutes=2)
 MAX_LAG = timedelta(minutes=5)
@@ -23,12 +23,15 @@ def interval_counts(messages: DataFrame) -> DataFrame:
     """
     ordered_at = F.col("order_timestamp")
     plausible = F.when(ordered_at <= F.col("received_at"), ordered_at)
+    sent_time = F.col("order.order_timestamp").try_cast("string")
     return (
-        with_order_fields(messages.select("received_at", "body"))
+        messages.withColumn("order", parse_fields(F.col("body"), ["order_timestamp"]))
+        .withColumn("order_timestamp", sent_time)
+        .withColumn("order_timestamp", parse_iso_timestamp(ordered_at))
         .groupBy(floor_time("received_at", INTERVAL).alias("interval_start"))
         .agg(
             F.count("*").alias("input_rows"),
-            F.count_if("is_object").alias("processed_rows"),
+            F.count("order").alias("processed_rows"),
             F.max(plausible).alias("newest_order"),
         )
     )

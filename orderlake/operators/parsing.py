@@ -11,34 +11,12 @@ from pyspark.sql import types as T
 from orderlake.functions import json_fields
 from orderlake.functions.text import is_blank
 from orderlake.functions.times import parse_iso_timestamp, utc_date
-from orderlake.schemas import RAW_ORDER
+from orderlake.schemas import ORDER, RAW_ORDER
 
 #: The map that holds the JSON fields for which :func:`spread_fields` makes no column.
 OTHER_FIELDS = "_other_fields"
 
 
-def with_order_fields(
-    messages: DataFrame, body: str = "body", extra_fields: Sequence[T.StructField] = ()
-) -> DataFrame:
-    """Replace the text or binary ``body`` by the typed order fields, keeping every message.
-
-    Missing and mistyped fields are null. ``is_object`` tells whether the body was one complete
-    JSON object, and ``bad_timestamp`` whether it gave a time that could not be read.
-    """
-    fields = [*RAW_ORDER, *extra_fields]
-    parsed = json_fields.parse_fields(F.col(body).cast("string"), [f.name for f in fields])
-    order = F.col("_order")
-    values = {f.name: json_fields.typed_value(order[f.name], f.dataType) for f in fields}
-    gave_time = json_fields.is_filled(order["order_timestamp"])
-    return (
-        messages.withColumn("_order", parsed)
-        .withColumns({**values, "is_object": order.isNotNull()})
-        .withColumn("order_timestamp", parse_iso_timestamp(F.col("order_timestamp")))
-        .withColumn("bad_timestamp", gave_time & F.col("order_timestamp").isNull())
-        .drop(body, "_order")
-    )
-
-
 def decode_orders(
     messages: DataFrame,
     ingested_at: Column,
@@ -48,31 +26,34 @@ def decode_orders(
 ) -> DataFrame:
     """One bronze row per line or message, in batch or on a stream.
 
-    ``keep`` names message columns to carry along, and ``extra_fields`` JSON fields to read
-    beyond the declared nine. For a Kafka source, pass ``body="value"``.
+    Missing, mistyped and unreadable fields are null, as are all fields of a ``body`` that is not
+    one complete JSON object. ``keep`` names message columns to carry along, and ``extra_fields``
+    JSON fields to read beyond the declared nine.
     """
-    stamped = messages.select(*keep, body, ingested_at.alias("ingestion_timestamp"))
-    return with_order_fields(stamped, body, extra_fields).select(
-        *keep,
-        *RAW_ORDER.names,
-        utc_date("order_timestamp").alias("event_date"),
-        "ingestion_timestamp",
-        *(field.name for field in extra_fields),
+    order = json_fields.parse_record(F.col(body).cast("string"), T.StructType([*RAW_ORDER, *extra_fields]))
+    return (
+        messages.select(*keep, ingested_at.alias("ingestion_timestamp"), order.alias("_order"))
+        .select("*", "_order.*")
+        .withColumn("order_timestamp", parse_iso_timestamp(F.col("order_timestamp")))
+        .withColumn("event_date", utc_date("order_timestamp"))
+        .select(*keep, *ORDER.names, *(field.name for field in extra_fields))
     )
 
 
 def classify_lines(messages: DataFrame) -> DataFrame:
     """What became of each message. The ``body`` is kept only where it is malformed."""
-    lines = messages.select("message_id", "source_file", "body", F.col("body").alias("_line"))
-    blank = is_blank("body")
-    return with_order_fields(lines, "_line").select(
+    parsed = json_fields.parse_fields(F.col("body"), ["order_id", "order_timestamp"])
+    order, blank = F.col("_order"), is_blank("body")
+    order_id = json_fields.typed_value(order.order_id, T.StringType())
+    time = parse_iso_timestamp(order.order_timestamp.try_cast("string"))
+    return messages.withColumn("_order", parsed).select(
         "message_id",
         "source_file",
         blank.alias("is_blank"),
-        "is_object",
-        (F.col("is_object") & F.col("order_id").isNull()).alias("missing_order_id"),
-        "bad_timestamp",
-        F.when(~blank & ~F.col("is_object"), F.col("body")).alias("body"),
+        order.isNotNull().alias("is_object"),
+        (order.isNotNull() & order_id.isNull()).alias("missing_order_id"),
+        (json_fields.is_filled(order.order_timestamp) & time.isNull()).alias("bad_timestamp"),
+        F.when(~blank & order.isNull(), F.col("body")).alias("body"),
     )
 
 

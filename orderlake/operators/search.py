@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.encoders import Encoder, hashing_encoder, term_hashes, terms
+from orderlake.functions.encoders import (
+    Encoder,
+    hashing_encoder,
+    term_hashes,
+    terms,
+    vocabulary_encoder,
+)
 from orderlake.functions.vectors import is_usable, to_matrix, unit_rows
 from orderlake.operators.joins import BROADCAST_BYTES, lookup_join, measured_bytes
 from orderlake.operators.ranking import top_per_group
@@ -64,16 +70,23 @@ def nearest_by_text(
     passages: DataFrame,
     k: int = 5,
     encoder: Encoder | None = None,
-    dimensions: int = 512,
+    dimensions: int = 1024,
 ) -> DataFrame:
     """Search by encoding each ``query`` and each passage's ``title`` and ``content`` alike.
 
-    The default encoder is hashed TF-IDF, fitted to the passages. A query without terms gets no hits.
+    ``encoder`` gives at most ``dimensions`` values. The default is TF-IDF fitted to the passages:
+    exact while the questions' vocabulary fits, hashed beyond. A query without terms gets no hits.
     """
     text = F.concat_ws(" ", "title", "content")
-    encoder = encoder or hashing_encoder(dimensions, rarity_weights(passages, text))
-    one_cell = F.lit(0).alias("cell_id")
     asked = questions.where(F.size(terms("query")) > 0)
+    if encoder is None:
+        weights = rarity_weights(passages, text)
+        asked_terms = asked.select(F.explode(term_hashes("query"))).distinct().take(dimensions)
+        if len(asked_terms) < dimensions:
+            encoder = vocabulary_encoder((row[0] for row in asked_terms), weights)
+        else:
+            encoder = hashing_encoder(dimensions, weights)
+    one_cell = F.lit(0).alias("cell_id")
     return nearest_in_cells(
         asked.select("question_id", encoder(F.col("query")).alias("embedding"), one_cell),
         passages.select("passage_id", encoder(text).alias("embedding"), one_cell),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.json_fields import parse_complete
+from orderlake.functions.json_fields import parse_complete, with_value
 from orderlake.functions.text import or_empty, render
 from orderlake.operators.ranking import with_position, with_running_totals
 from orderlake.sources.scratch import staged
@@ -30,8 +30,8 @@ _TURNS = T.ArrayType(T.StructType().add("role", T.StringType()).add("text", T.St
 
 def turns(conversation: Column) -> Column:
     """The role and text of each turn; null unless the text is a complete JSON array of objects."""
-    parsed = F.array(parse_complete(conversation, _TURNS))
-    return F.get(F.filter(parsed, lambda found: F.forall(found, lambda turn: turn.isNotNull())), 0)
+    parsed = parse_complete(conversation, _TURNS)
+    return with_value(parsed, lambda found: F.when(F.forall(found, F.isnotnull), found))
 
 
 def ticket_text() -> Column:

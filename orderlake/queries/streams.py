@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.times import instant
+from orderlake.operators.gold import daily_revenue
 from orderlake.queries.gold import REGION_DAYS_SQL
 from orderlake.queries.ingestion import PARSED_MESSAGES_SQL
 from orderlake.queries.silver import CLEANED_BRONZE_SQL
+from orderlake.schemas import ORDER
 from orderlake.sources import landing
-from orderlake.sources.inputs import read_input
+from orderlake.sources.inputs import empty_table, read_input
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
 from orderlake.streaming import calls, ingest, orders
@@ -48,7 +50,7 @@ def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrived in (feed.where(early), feed.where(~early)):
         landing.restore_files(arrived, folder)
         ingest.start_file_ingest(lake, folder, interval=None).awaitTermination()
-    shown = spark.createDataFrame([], ", ".join(f"{name} string" for name in _SHOWN_FIELDS)).limit(0)
+    shown = empty_table(spark, ", ".join(f"{name} string" for name in _SHOWN_FIELDS))
     if lake.file_orders.exists():
         shown = shown.unionByName(lake.file_orders.read(), allowMissingColumns=True)
     return shown.select(*_SHOWN_FIELDS)
@@ -95,6 +97,7 @@ WITH bronze AS (SELECT * EXCLUDE (message_id) FROM ({TOPIC_ORDERS_SQL})),
 def stream_topic_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live path: one stream lands messages, a second takes them to daily revenue."""
     lake = Lake.scratch(spark)
+    lake.daily_revenue.overwrite(daily_revenue(empty_table(spark, ORDER)))
 
     def both_streams(messages: DataFrame) -> StreamingQuery:
         ingest.start_topic_ingest(lake, messages, interval=None).awaitTermination()

@@ -25,6 +25,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_records(
     spark: SparkSession, records: Iterable[Mapping], schema: StructType | str | None = None
 ) -> DataFrame:

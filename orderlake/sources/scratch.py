@@ -15,6 +15,9 @@ from orderlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each shared folder, the one folder that this process has made inside it.
+_own_folders: dict[str, str] = {}
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -36,8 +39,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
+    """The path of a new, unused folder, which lasts until the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        own = f"{shared}/orderlake_{uuid.uuid4().hex}"
+        file_system, location = files.hadoop_path(spark, own)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _own_folders[shared] = file_system.makeQualified(location).toString()
+    return f"{_own_folders[shared]}/{purpose}_{uuid.uuid4().hex}"
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

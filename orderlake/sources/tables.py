@@ -23,14 +23,18 @@ class Table:
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._schema_note = f"{path}/_schema.json"
 
     def exists(self) -> bool:
         """Whether the table has been written completely."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        return files.exists(self.spark, self._schema_note)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The stored rows, with the stored schema unless one is declared."""
-        return self.spark.read.load(self.path, self.file_format, schema)
+        """The stored rows, with a declared schema or else the one they were written with."""
+        if schema is None and (noted := files.read_note(self.spark, self._schema_note)):
+            schema = StructType.fromJson(noted)
+        rows = self.spark.read.load(self.path, self.file_format, schema)
+        return rows if schema is None else rows.select(schema.names)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace rows and schema, and return the rows as read back."""
@@ -38,7 +42,9 @@ class Table:
         if self.file_format == "json":
             writer = writer.option("ignoreNullFields", False)
         writer.save(self.path)
-        return self.read(rows.schema).select(rows.columns)
+        # JSON files do not tell their types, and an empty partitioned table has no files at all.
+        files.write_note(self.spark, self._schema_note, rows.schema.jsonValue())
+        return self.read(rows.schema)
 
 
 class Load(NamedTuple):
