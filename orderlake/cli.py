@@ -55,7 +55,9 @@ def _sales_chain(options: argparse.Namespace) -> DataFrame:
     """Take order files through bronze, silver, gold and enrichment to the dashboard views."""
     lake = _lake(options)
     customers = _customers(lake, options.customers)
-    return workflows.run_sales_chain(lake, options.landing, customers, options.run_at, options.reset)
+    return workflows.run_sales_chain(
+        lake, options.landing, customers, options.run_at, options.reset
+    )
 
 
 def _order_workflow(options: argparse.Namespace) -> DataFrame:

@@ -52,7 +52,9 @@ def hashing_encoder(dimensions: int = 256, term_weights: np.ndarray | None = Non
     return lambda text: F.arrow_udf(fold, "array<float>")(term_hashes(text))
 
 
-def vocabulary_encoder(vocabulary: Iterable[int], term_weights: np.ndarray | None = None) -> Encoder:
+def vocabulary_encoder(
+    vocabulary: Iterable[int], term_weights: np.ndarray | None = None
+) -> Encoder:
     """One dimension for each listed term hash, and a last one for the length of all other terms.
 
     Nothing collides, so the cosine with a text that has only listed terms is exact.

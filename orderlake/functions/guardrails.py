@@ -39,7 +39,9 @@ INJECTION_PATTERNS = (
 #: The same ids with two gaps closed: pattern 0 allows several qualifiers ("all previous"),
 #: and pattern 10 finds "[system]" instead of flagging Windows paths.
 CORRECTED_INJECTION_PATTERNS = (
-    InjectionPattern(r"ignore(\s+(all|the|previous|above)){1,4}\s+(instructions|prompts|commands)", True),
+    InjectionPattern(
+        r"ignore(\s+(all|the|previous|above)){1,4}\s+(instructions|prompts|commands)", True
+    ),
     *INJECTION_PATTERNS[1:10],
     InjectionPattern(r"\[system\]", False),
     INJECTION_PATTERNS[11],

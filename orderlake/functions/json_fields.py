@@ -34,14 +34,18 @@ def parse_complete(text: Column, data_type: T.DataType) -> Column:
     errors. Inside an envelope it has to read to the end, and it reports any recovery.
     """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = T.StructType().add("values", T.ArrayType(data_type))
-    parsed = F.from_json(wrapped, envelope.add("closed", "boolean").add("damage", "string"), _STRICT)
+    envelope = (
+        T.StructType()
+        .add("values", T.ArrayType(data_type))
+        .add("closed", T.BooleanType())
+        .add("damage", T.StringType())
+    )
 
     def only_value(found: Column) -> Column:
         intact = found["closed"] & found["damage"].isNull() & (F.size(found["values"]) == 1)
         return F.when(intact, F.get(found["values"], 0))
 
-    return with_value(parsed, only_value)
+    return with_value(F.from_json(wrapped, envelope, _STRICT), only_value)
 
 
 def parse_fields(text: Column, names: list[str]) -> Column:

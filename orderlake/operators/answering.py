@@ -51,15 +51,14 @@ def build_prompts(
     """One ``prompt`` per question and style. A question without hits gets an empty context."""
 
     def prompt(name: str, style: PromptStyle) -> Column:
-        quoted = F.slice("hits", 1, style.hits)
-        passages = F.transform(
-            quoted,
-            lambda hit: render(style.passage, title=or_empty(hit.title), content=or_empty(hit.content)),
-        )
-        text = render(
-            style.opening + PROMPT_BODY, context=F.array_join(passages, "\n\n"), query=or_empty("query")
-        )
-        return F.struct(F.lit(name).alias("style"), F.size(quoted).alias("hit_count"), text.alias("prompt"))
+        def quote(hit: Column) -> Column:
+            return render(style.passage, title=or_empty(hit.title), content=or_empty(hit.content))
+
+        quotes = F.transform(F.slice("hits", 1, style.hits), quote)
+        context = F.array_join(quotes, "\n\n")
+        text = render(style.opening + PROMPT_BODY, context=context, query=or_empty("query"))
+        count = F.least(F.size("hits"), F.lit(style.hits))
+        return F.struct(F.lit(name).alias("style"), count.alias("hit_count"), text.alias("prompt"))
 
     prompts = F.array(*(prompt(name, style) for name, style in styles.items()))
     return _with_hits(questions, hits).select("question_id", F.inline(prompts))
@@ -82,6 +81,7 @@ def score_answers(questions: DataFrame, hits: DataFrame) -> DataFrame:
         first_words = F.slice(words(or_empty(text)), 1, count)
         return F.exists(first_words, lambda word: contains_ignoring_case(response, word))
 
+    titles = F.transform("hits", lambda hit: F.coalesce(hit.title, F.lit("Unknown")))
     substantial = F.length(response) > SUBSTANTIAL_RESPONSE_CHARACTERS
     shown = F.substring(response, 1, SHOWN_RESPONSE_CHARACTERS)
     return _with_hits(questions, hits).select(
@@ -89,7 +89,7 @@ def score_answers(questions: DataFrame, hits: DataFrame) -> DataFrame:
         "query",
         "expected",
         F.size("hits").alias("retrieved_docs"),
-        F.transform("hits", lambda hit: F.coalesce(hit.title, F.lit("Unknown"))).alias("retrieved_titles"),
+        titles.alias("retrieved_titles"),
         F.exists("hits", is_relevant).alias("relevant_retrieval"),
         (~response.contains(ERROR_MARK) & mentions_first(3, "expected")).alias("faithfulness"),
         (substantial | mentions_first(1, "query")).alias("answer_relevance"),

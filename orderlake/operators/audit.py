@@ -133,4 +133,5 @@ def compare_patterns(calls: DataFrame, current: Patterns, proposed: Patterns) ->
         guardrails.injection_pattern_ids(prompt, proposed).alias("proposed_ids"),
     )
     differing = F.filter(F.array(verdicts), lambda found: found.current_ids != found.proposed_ids)
-    return calls.select("request_id", was_blocked().alias("blocked"), F.inline(differing)).distinct()
+    changed = calls.select("request_id", was_blocked().alias("blocked"), F.inline(differing))
+    return changed.distinct()

@@ -58,7 +58,9 @@ def train_classifier(training: DataFrame, label: str, counts: dict[str, int]) ->
         probabilityCol="",
         smoothing=PARAMETERS["smoothing"],
     )
-    naming = IndexToString(inputCol="_prediction", outputCol=f"predicted_{label}", labels=list(counts))
+    naming = IndexToString(
+        inputCol="_prediction", outputCol=f"predicted_{label}", labels=list(counts)
+    )
     return Pipeline(stages=[vectorizer, bayes, naming]).fit(indexed)
 
 
@@ -68,7 +70,7 @@ def predict(model: PipelineModel, tickets: DataFrame) -> DataFrame:
 
 
 def accuracy_by_split(predicted: DataFrame, label: str, commonest: str) -> DataFrame:
-    """Per split: labelled tickets, the model's accuracy and that of always guessing ``commonest``."""
+    """Per split: labelled tickets, the model's accuracy and that of guessing ``commonest``."""
     truth = F.col(label)
     return (
         predicted.where(truth.isNotNull())

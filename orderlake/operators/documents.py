@@ -56,7 +56,9 @@ def customer_documents(customer_ltv: DataFrame, template: str = CUSTOMER_SUMMARY
     )
 
 
-def knowledge_chunks(sources: Sequence[DataFrame], size: int = 1000, overlap: int = 200) -> DataFrame:
+def knowledge_chunks(
+    sources: Sequence[DataFrame], size: int = 1000, overlap: int = 200
+) -> DataFrame:
     """The chunks of all documents, copies included, with a title, a type and a readable id.
 
     ``chunk_id`` comes from the title, so it repeats where titles do.
@@ -93,7 +95,10 @@ def chunk_documents(
 
 def _chunks(content: Column, size: int, overlap: int, separators: tuple[str, ...]) -> Column:
     def split(texts: pa.Array) -> pa.Array:
-        cut = [text and list(_windows(text, size, overlap, separators)) for text in texts.to_pylist()]
+        cut = [
+            None if text is None else list(_windows(text, size, overlap, separators))
+            for text in texts.to_pylist()
+        ]
         return pa.array(cut, pa.list_(pa.string()))
 
     # A text that already fits is its own chunk and is not sent to Python.

@@ -19,7 +19,9 @@ LanguageModel = Callable[[str | None, int], str]
 ERROR_MARK = "[Error"
 
 _OUTCOME = "response string, failed boolean, latency_ms double"
-_OUTCOME_ARROW = pa.struct({"response": pa.string(), "failed": pa.bool_(), "latency_ms": pa.float64()})
+_OUTCOME_ARROW = pa.struct(
+    {"response": pa.string(), "failed": pa.bool_(), "latency_ms": pa.float64()}
+)
 
 
 def generate(

@@ -79,11 +79,12 @@ def version_summary(
         )
     )
     updated = F.count_if(~F.col("written"))
+    inserted = F.count_if("written") - updated
     per_version = (
         changes.select(effects)
         .where(F.col("version").isNotNull())
         .groupBy("version", "committed_at")
-        .agg((F.count_if("written") - updated).alias("rows_inserted"), updated.alias("rows_updated"))
+        .agg(inserted.alias("rows_inserted"), updated.alias("rows_updated"))
     )
     present_rows = per_version.agg(F.sum("rows_inserted")).scalar()
     if after:

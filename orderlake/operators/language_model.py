@@ -37,24 +37,25 @@ DEFAULT_SETTINGS = TrainingSettings()
 
 
 class TokenModel(NamedTuple):
-    """``weights`` has four rows per token: as last token, as the one before, in the prompt, as output."""
+    """``weights`` holds four matrices with a row per token, one for each part a token can play:
+    the last token, the one before it, a token of the prompt, and the token to come.
+    """
 
     vocabulary: Sequence[str]
     weights: np.ndarray
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a Parquet table with one row per token."""
-        size = len(self.vocabulary)
-        per_token = self.weights.reshape(4, size, -1).swapaxes(0, 1).reshape(size, -1)
-        table = {"id": np.arange(size), "token": self.vocabulary, "weights": from_matrix(per_token)}
-        spark.createDataFrame(pa.table(table)).write.parquet(path)
+        ids, weights = np.arange(len(self.vocabulary)), from_matrix(np.hstack(self.weights))
+        table = pa.table({"id": ids, "token": self.vocabulary, "weights": weights})
+        spark.createDataFrame(table).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenModel:
         """Read a model that :meth:`save` stored."""
         table = spark.read.parquet(path).toArrow().sort_by("id")
-        weights = to_matrix(table["weights"]).reshape(len(table), 4, -1).swapaxes(0, 1)
-        return cls(table["token"].to_pylist(), np.concatenate(weights).astype(np.float32))
+        weights = np.stack(np.hsplit(to_matrix(table["weights"]), 4))
+        return cls(table["token"].to_pylist(), weights.astype(np.float32))
 
 
 def tokens(text: Column | str) -> Column:
@@ -68,12 +69,15 @@ def new_model(examples: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS
     by_use = found.groupBy("token").count().orderBy(F.desc("count"), "token")
     commonest = by_use.take(settings.vocabulary_size - len(_SPECIAL_TOKENS))
     vocabulary = [*_SPECIAL_TOKENS, *(row.token for row in commonest)]
-    weights = np.random.default_rng(0).normal(0, 0.1, (4 * len(vocabulary), settings.hidden_units))
+    weights = np.random.default_rng(0).normal(0, 0.1, (4, len(vocabulary), settings.hidden_units))
     return TokenModel(vocabulary, weights.astype(np.float32))
 
 
 def train_epoch(
-    model: TokenModel, examples: DataFrame, epoch: int, settings: TrainingSettings = DEFAULT_SETTINGS
+    model: TokenModel,
+    examples: DataFrame,
+    epoch: int,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> TokenModel:
     """Train on every token of every ``target`` once. ``example_id`` must be unique."""
     total = examples.count()
@@ -81,9 +85,9 @@ def train_epoch(
         return model
 
     def train_shard(shard: pa.Table) -> pa.Table:
-        weights, squares = model.weights.copy(), np.full_like(model.weights, 1e-6)
-        for features, targets in _batches(model, shard.sort_by("lot"), settings.batch_tokens):
-            gradient = _gradient(weights, features, targets)
+        weights, squares = model.weights.copy(), np.full_like(model.weights, 0.1)
+        for batch in _batches(model, shard.sort_by("lot"), settings.batch_tokens):
+            gradient = _gradient(weights, batch)
             squares += gradient * gradient
             weights -= settings.learning_rate * gradient / np.sqrt(squares)
         share = weights.ravel().astype(np.float64) * len(shard) / total
@@ -94,18 +98,20 @@ def train_epoch(
     )
     shares = dealt.groupBy("shard").applyInArrow(train_shard, "slot long, share double")
     mean = shares.groupBy("slot").agg(F.sum("share").alias("weight")).toArrow().sort_by("slot")
-    return model._replace(weights=mean["weight"].to_numpy().astype(np.float32).reshape(model.weights.shape))
+    weights = mean["weight"].to_numpy().astype(np.float32)
+    return model._replace(weights=weights.reshape(model.weights.shape))
 
 
 def evaluate(model: TokenModel, examples: DataFrame) -> DataFrame:
     """One row on how well the targets are predicted: tokens, loss, perplexity, token accuracy."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for features, targets in _batches(model, pa.table(batch), 4096):
-                _, chances = _forward(model.weights, features)
-                loss = -np.log(chances[np.arange(len(targets)), targets].astype(np.float64) + 1e-30)
-                yield pa.record_batch({"loss": loss, "right": chances.argmax(axis=1) == targets})
+        for rows in batches:
+            for batch in _batches(model, pa.table(rows), 1024):
+                _, chances = _forward(model.weights, batch)
+                chance = chances[np.arange(len(chances)), batch.target].astype(np.float64)
+                right = chances.argmax(axis=1) == batch.target
+                yield pa.record_batch({"loss": -np.log(chance + 1e-30), "right": right})
 
     return examples.mapInArrow(score, "loss double, right boolean").agg(
         F.count("*").alias("tokens"),
@@ -115,32 +121,51 @@ def evaluate(model: TokenModel, examples: DataFrame) -> DataFrame:
     )
 
 
-def _batches(model: TokenModel, examples: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The inputs and the true next token for every position of the examples' targets."""
+class _Batch(NamedTuple):
+    """Consecutive text positions. ``example`` is each one's row in ``prompts``."""
+
+    prompts: np.ndarray
+    example: np.ndarray
+    last: np.ndarray
+    before_last: np.ndarray
+    target: np.ndarray
+
+
+def _batches(model: TokenModel, examples: pa.Table, size: int) -> Iterator[_Batch]:
+    """Every position of the examples' targets, including the end of each."""
     ids = {token: n for n, token in enumerate(model.vocabulary)}
     bags, positions = np.zeros((len(examples), len(ids)), np.float32), []
-    for n, example in enumerate(examples.select(["prompt", "target"]).to_pylist()):
-        in_prompt = list({ids.get(token, 1) for token in example["prompt"]})
+    for n, row in enumerate(examples.select(["prompt", "target"]).to_pylist()):
+        in_prompt = list({ids.get(token, 1) for token in row["prompt"]})
         bags[n, in_prompt] = 1 / math.sqrt(len(in_prompt) or 1)
-        text = [0, 0, *(ids.get(token, 1) for token in example["target"]), 0]
-        positions.append(np.column_stack([np.full(len(text) - 2, n), text[1:-1], text[:-2], text[2:]]))
-    everything, one_hot = np.concatenate(positions), np.eye(len(ids), dtype=np.float32)
-    for first in range(0, len(everything), size):
-        example, last, before_last, target = everything[first : first + size].T
-        yield np.hstack([one_hot[last], one_hot[before_last], bags[example]]), target
-
-
-def _forward(weights: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inputs, outputs = np.split(weights, [features.shape[1]])
-    hidden = np.tanh(features @ inputs)
-    scores = hidden @ outputs.T
-    chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return hidden, chances / chances.sum(axis=1, keepdims=True)
-
-
-def _gradient(weights: np.ndarray, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The gradient of a batch's mean cross-entropy."""
-    hidden, error = _forward(weights, features)
-    error[np.arange(len(targets)), targets] -= 1
-    hidden_error = (error @ weights[features.shape[1] :]) * (1 - hidden * hidden)
-    return np.vstack([features.T @ hidden_error, error.T @ hidden]) / len(targets)
+        text = [0, 0, *(ids.get(token, 1) for token in row["target"]), 0]
+        positions.append([[n] * (len(text) - 2), text[1:-1], text[:-2], text[2:]])
+    everything = np.hstack(positions)
+    for first in range(0, everything.shape[1], size):
+        example, *text_ids = everything[:, first : first + size]
+        yield _Batch(bags[example[0] : example[-1] + 1], example - example[0], *text_ids)
+
+
+def _forward(weights: np.ndarray, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
+    as_last, as_before_last, in_prompt, as_output = weights
+    prompt = (batch.prompts @ in_prompt)[batch.example]
+    hidden = np.tanh(as_last[batch.last] + as_before_last[batch.before_last] + prompt)
+    scores = hidden @ as_output.T
+    scores -= scores.max(axis=1, keepdims=True)
+    chances = np.exp(scores, out=scores)
+    chances /= chances.sum(axis=1, keepdims=True)
+    return hidden, chances
+
+
+def _gradient(weights: np.ndarray, batch: _Batch) -> np.ndarray:
+    """The gradient of a batch's summed cross-entropy."""
+    hidden, error = _forward(weights, batch)
+    error[np.arange(len(error)), batch.target] -= 1
+    hidden_error = (error @ weights[3]) * (1 - hidden * hidden)
+    gradient = np.zeros_like(weights)
+    np.add.at(gradient[0], batch.last, hidden_error)
+    np.add.at(gradient[1], batch.before_last, hidden_error)
+    in_example = batch.example == np.arange(len(batch.prompts))[:, None]
+    gradient[2] = batch.prompts.T @ (in_example @ hidden_error)
+    gradient[3] = error.T @ hidden
+    return gradient

@@ -40,9 +40,8 @@ def daily_files(rows: DataFrame, day: Column, file_rows: int = 100_000) -> DataF
     """Give every day files of its own, as daily loads would; a busy day gets several."""
     dated = rows.withColumn("_day", day)
     sizes = dated.groupBy("_day").agg(F.ceil(F.count("*") / file_rows).alias("_files"))
-    slots = with_position(
-        sizes.withColumn("_slot", F.explode(F.sequence(F.lit(1), "_files"))), ["_day", "_slot"], "_file"
-    )
+    wanted = sizes.withColumn("_slot", F.explode(F.sequence(F.lit(1), "_files")))
+    slots = with_position(wanted, ["_day", "_slot"], "_file")
     first_files = slots.where(F.col("_slot") == 1)
     file = F.col("_file") - 1 + F.pmod(row_salt(rows), F.col("_files"))
     placed = lookup_join(dated, first_files, ["_day"], match_nulls=True)
@@ -60,8 +59,8 @@ def z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     sample = _sample(rows.select(*columns), _SAMPLED_ROWS_PER_RANK << bits)
     curve = F.lit(0).cast("long")
     for lane, name in enumerate(reversed(columns)):
-        values = sorted(row[name] for row in sample if row[name] is not None)
-        steps = [(value, _spread(rank, len(columns)) << lane) for value, rank in _ranks(values, bits)]
+        ranks = _ranks(sorted(row[name] for row in sample if row[name] is not None), bits)
+        steps = [(value, _spread(rank, len(columns)) << lane) for value, rank in ranks]
         curve += _step_function(F.col(name), steps)
     placed = rows.withColumns({"_curve": curve, "_salt": row_salt(rows)})
     parts = placed.repartitionByRange(files, "_curve", "_salt")

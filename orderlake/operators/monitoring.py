@@ -90,7 +90,9 @@ def categorical_drift(
     """The total variation distance of each column before and from ``current_from``."""
     values = {name: F.col(name).cast("string") for name in columns}
     counts = materialize(_value_counts(orders, values, current_from))
-    totals = per_column(counts, F.sum("baseline").alias("baseline"), F.sum("current").alias("current"))
+    totals = per_column(
+        counts, F.sum("baseline").alias("baseline"), F.sum("current").alias("current")
+    )
     gap = F.try_divide("baseline", totals["baseline"]) - F.try_divide("current", totals["current"])
     return _drift_report(counts.withColumn("gap", gap), columns, F.sum(F.abs("gap")) / 2, threshold)
 

@@ -30,7 +30,8 @@ def decode_orders(
     one complete JSON object. ``keep`` names message columns to carry along, and ``extra_fields``
     JSON fields to read beyond the declared nine.
     """
-    order = json_fields.parse_record(F.col(body).cast("string"), T.StructType([*RAW_ORDER, *extra_fields]))
+    schema = T.StructType([*RAW_ORDER, *extra_fields])
+    order = json_fields.parse_record(F.col(body).cast("string"), schema)
     return (
         messages.select(*keep, ingested_at.alias("ingestion_timestamp"), order.alias("_order"))
         .select("*", "_order.*")
@@ -97,7 +98,9 @@ def infer_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def spread_fields(objects: DataFrame, known: Sequence[str] = (), max_columns: int = 500) -> DataFrame:
+def spread_fields(
+    objects: DataFrame, known: Sequence[str] = (), max_columns: int = 500
+) -> DataFrame:
     """Turn a map column ``fields`` into columns: the ``known`` ones, then those found now.
 
     No field is lost. One that cannot be a column stays in the map :data:`OTHER_FIELDS`: its name

@@ -17,7 +17,9 @@ from orderlake.functions.text import render
 from orderlake.operators.cleaning import total_is_wrong
 from orderlake.operators.joins import lookup_join
 
-SALES_REGIONS = ("North America", "Europe", "Asia Pacific", "Latin America", "Middle East", "Africa")
+SALES_REGIONS = (
+    "North America", "Europe", "Asia Pacific", "Latin America", "Middle East", "Africa"
+)
 
 ALERT_MESSAGE = "Data quality alert for {table_name}: score {score}%, {anomaly_count} anomalies."
 
@@ -83,7 +85,8 @@ def anomalies(
     """
     mean = F.avg("total_price")
     margin = rules.outlier_deviations * F.stddev_samp("total_price")
-    limits = F.struct(F.greatest(mean - margin, F.lit(0.0)).alias("low"), (mean + margin).alias("high"))
+    low, high = F.greatest(mean - margin, F.lit(0.0)), mean + margin
+    limits = F.struct(low.alias("low"), high.alias("high"))
     ranges = (
         (orders if baseline is None else baseline)
         .groupBy(*by)
@@ -143,9 +146,8 @@ def quality_summary(
 def alerts(reports: DataFrame) -> DataFrame:
     """A record with a readable message for every stored report that raised an alert."""
     message = render(ALERT_MESSAGE, score=F.col("dq_score").cast("decimal(4,1)"))
-    return reports.where("alert").select(
-        "report_id", "table_name", "run_timestamp", "dq_score", "anomaly_count", message.alias("message")
-    )
+    facts = ("report_id", "table_name", "run_timestamp", "dq_score", "anomaly_count")
+    return reports.where("alert").select(*facts, message.alias("message"))
 
 
 def _checks(columns: Sequence[str], rules: QualityRules) -> list[_Check]:
@@ -163,7 +165,7 @@ def _checked(
 ) -> DataFrame:
     """Per group: ``total_records``, prices, the array of ``checks`` and the figures of ``more``.
 
-    All row-level checks share one pass without a shuffle of rows. Finding repeats shuffles ids only.
+    All row-level checks share one pass that shuffles no rows. Finding repeats shuffles ids only.
     """
     checks = _checks([name for name in orders.columns if name not in by], rules)
     figures = orders.groupBy(*by).agg(
@@ -180,7 +182,9 @@ def _checked(
     )
     for part in (repeats, *more):
         figures = figures.unionByName(part, allowMissingColumns=True)
-    combined = figures.groupBy(*by).agg(*(F.max(c).alias(c) for c in figures.columns if c not in by))
+    # Each figure is set in one of the stacked rows, so this lines them up without a join.
+    picked = (F.max(name).alias(name) for name in figures.columns if name not in by)
+    combined = figures.groupBy(*by).agg(*picked)
 
     def judge(check: Column) -> Column:
         failed_pct = percent(check["failed"], F.col("total_records"))

@@ -31,7 +31,8 @@ def rolling_value_by_rows(
     own_slice = F.expr(f"position div {slice_rows}")
     last_slice_reached = F.expr(f"(position + {preceding}) div {slice_rows}")
     sliced = lined_up.withColumn("slice", F.explode(F.sequence(own_slice, last_slice_reached)))
-    frame = Window.partitionBy("slice", "customer_id").orderBy("position").rowsBetween(-preceding, 0)
+    in_slice = Window.partitionBy("slice", "customer_id").orderBy("position")
+    frame = in_slice.rowsBetween(-preceding, 0)
     rolling = sliced.withColumns(
         {
             "rolling_orders": F.count("*").over(frame),

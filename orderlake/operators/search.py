@@ -29,7 +29,9 @@ from orderlake.sources.scratch import materialize
 EMBEDDING_DIMENSIONS = 64
 
 _HITS = "question_id long, passage_id long, similarity double"
-_HITS_ARROW = pa.schema({"question_id": pa.int64(), "passage_id": pa.int64(), "similarity": pa.float64()})
+_HITS_ARROW = pa.schema(
+    {"question_id": pa.int64(), "passage_id": pa.int64(), "similarity": pa.float64()}
+)
 _SCORES_AT_ONCE = 4_000_000
 _MATRIX_ERROR = 1e-9
 _TERM_BUCKETS = 1 << 18
@@ -157,13 +159,20 @@ def _search_broadcast(questions: DataFrame, passages: DataFrame, k: int) -> Data
 
 
 def _search_tiles(
-    questions: DataFrame, passages: DataFrame, k: int, question_counts: dict[int, int], block_rows: int
+    questions: DataFrame,
+    passages: DataFrame,
+    k: int,
+    question_counts: dict[int, int],
+    block_rows: int,
 ) -> DataFrame:
     def blocks_in_cell(sizes: dict[int, int]) -> Column:
         cells = range(max(question_counts) + 1)
         return F.lit([sizes.get(cell, 0) // block_rows + 1 for cell in cells])[F.col("cell_id")]
 
-    blocks = {"question": blocks_in_cell(question_counts), "passage": blocks_in_cell(_cell_sizes(passages))}
+    blocks = {
+        "question": blocks_in_cell(question_counts),
+        "passage": blocks_in_cell(_cell_sizes(passages)),
+    }
 
     def tiled(rows: DataFrame, side: str, other: str):
         return (

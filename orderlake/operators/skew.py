@@ -24,7 +24,8 @@ def partition_skew(rows: DataFrame, column: str, factor: float = SKEW_FACTOR) ->
 
 def physical_skew(rows: DataFrame, factor: float = SKEW_FACTOR) -> DataFrame:
     """The same report for the non-empty Spark partitions in which ``rows`` is read."""
-    return partition_skew(rows.select(F.spark_partition_id().alias("partition_id")), "partition_id", factor)
+    partitions = rows.select(F.spark_partition_id().alias("partition_id"))
+    return partition_skew(partitions, "partition_id", factor)
 
 
 def skewed_keys(rows: DataFrame, columns: Sequence[str], factor: float = SKEW_FACTOR) -> DataFrame:

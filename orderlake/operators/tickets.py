@@ -19,7 +19,9 @@ LABELS = ("category", "priority", "sentiment")
 
 # The wording of the instruction pairs.
 PROMPT_LABELS = "Ticket Category: {category}\nPriority: {priority}\nSentiment: {sentiment}\n\n"
-PROMPT_TASK = "Conversation:\n{transcript}\n\nClassify this ticket and provide recommended response:"
+PROMPT_TASK = (
+    "Conversation:\n{transcript}\n\nClassify this ticket and provide recommended response:"
+)
 RESPONSE = (
     "Category: {category}\nPriority: {priority}\nRecommended Action: Handle {lower_category} "
     "with {lower_priority} priority. Customer sentiment: {sentiment}."
@@ -62,10 +64,13 @@ def instruction_pairs(tickets: DataFrame, include_labels: bool = True) -> DataFr
     # Exploding drops unreadable tickets after one parse; a filter would parse a second time.
     readable = F.explode(F.array_compact(F.array(turns(F.col("conversation")))))
     lines = F.transform(
-        "turns", lambda turn: render("{role}: {text}", role=or_empty(turn.role), text=or_empty(turn.text))
+        "turns",
+        lambda turn: render("{role}: {text}", role=or_empty(turn.role), text=or_empty(turn.text)),
     )
     template = PROMPT_LABELS + PROMPT_TASK if include_labels else PROMPT_TASK
-    response = render(RESPONSE, lower_category=F.lower("category"), lower_priority=F.lower("priority"))
+    response = render(
+        RESPONSE, lower_category=F.lower("category"), lower_priority=F.lower("priority")
+    )
     return (
         tickets.dropna(subset=LABELS)
         .withColumn("turns", readable)
@@ -78,7 +83,7 @@ def instruction_pairs(tickets: DataFrame, include_labels: bool = True) -> DataFr
 
 
 def with_split(rows: DataFrame, key: str = "ticket_no", train_share: float = 0.8) -> DataFrame:
-    """Add ``split``: 'train' for the first share of rows by their unique ``key``, else 'validation'.
+    """Add ``split``: 'train' for the first rows by their unique ``key``, else 'validation'.
 
     Only the keys are sorted, to find the last one for training; the rows are not shuffled.
     """

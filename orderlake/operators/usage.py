@@ -44,7 +44,7 @@ def exact_percentiles(
     Spark's ``percentile`` gathers a group's values in one task. This finds the two values at
     each wanted position from running counts, so a group of any size stays distributed.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("n"))
+    counts = rows.dropna(subset=value).groupBy(*group, value).agg(F.count("*").alias("n"))
     running = with_running_totals(counts, group, [value], ["n"])
 
     def at(index: Column) -> Column:
@@ -100,13 +100,8 @@ def daily_latency_estimates(calls: DataFrame, accuracy: int = 2000) -> DataFrame
     )
 
 
-def billable_requests(calls: DataFrame) -> DataFrame:
-    """Each request once, with just what rate limits look at. Failed requests count too."""
-    return calls.select("request_id", "model_name", "called_at", "token_count").distinct()
-
-
 def minute_totals(requests: DataFrame) -> DataFrame:
-    """Requests and tokens per model and minute, from :func:`billable_requests`."""
+    """Requests and tokens per model and minute, from one row per request, failed or not."""
     return requests.groupBy("model_name", call_minute()).agg(
         F.count("*").alias("requests"), F.zeroifnull(F.sum("token_count")).alias("tokens")
     )
@@ -124,4 +119,5 @@ def flag_breaches(totals: DataFrame, limits: RateLimits = DEFAULT_LIMITS) -> Dat
 
 def rate_limit_usage(calls: DataFrame, limits: RateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Usage and breaches per model and minute over a whole call log."""
-    return flag_breaches(minute_totals(billable_requests(calls)), limits)
+    requests = calls.select("request_id", "model_name", "called_at", "token_count").distinct()
+    return flag_breaches(minute_totals(requests), limits)

@@ -113,7 +113,8 @@ def _seeds(embeddings: DataFrame, cells: int) -> np.ndarray:
             mixer = np.random.default_rng(0).integers(1 << 63, size=directions.shape[1])
             hashes = (directions * 1e4).round().astype(np.int64) @ mixer
             lots, first = np.unique(hashes, return_index=True)
-            yield pa.record_batch({"lot": lots[:cells], "seed": from_matrix(directions[first[:cells]])})
+            seeds = from_matrix(directions[first[:cells]])
+            yield pa.record_batch({"lot": lots[:cells], "seed": seeds})
 
     drawn = embeddings.mapInArrow(draw, "lot long, seed array<double>")
     seeds = drawn.groupBy("lot").agg(F.min("seed").alias("seed")).orderBy("lot").limit(cells)
@@ -132,7 +133,9 @@ def _refine(embeddings: DataFrame, anchors: np.ndarray, settled_share: float) ->
     raise RuntimeError(f"The cells did not settle in {_MAX_PASSES} passes")
 
 
-def _one_pass(embeddings: DataFrame, before: np.ndarray, anchors: np.ndarray) -> tuple[_Cells, float]:
+def _one_pass(
+    embeddings: DataFrame, before: np.ndarray, anchors: np.ndarray
+) -> tuple[_Cells, float]:
     """The cells of ``anchors``, and the share of vectors whose cell is the same as ``before``.
 
     A task returns one row of sums per cell; only their totals are collected.

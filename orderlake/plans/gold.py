@@ -33,7 +33,9 @@ class GoldTable(NamedTuple):
 def gold_tables(lake: Lake) -> dict[str, GoldTable]:
     """The four gold tables of a lake by name."""
     return {
-        "daily_revenue": GoldTable(lake.daily_revenue, gold.daily_revenue, "order_count", "revenue"),
+        "daily_revenue": GoldTable(
+            lake.daily_revenue, gold.daily_revenue, "order_count", "revenue"
+        ),
         "top_products": GoldTable(lake.top_products, gold.top_products, "order_count", "revenue"),
         "customer_ltv": GoldTable(
             lake.customer_ltv, gold.customer_ltv, "total_orders", "lifetime_value"

@@ -61,7 +61,8 @@ def build_passage_index(
 ) -> VectorIndex:
     """Build and store the search index. Files hold runs of cells, so a search skips the others."""
     with staged(search.usable_vectors(passages, "passage_id", dimensions)) as vectors:
-        log.info("%d passages have no usable vector and are skipped", passages.count() - vectors.count())
+        skipped = passages.count() - vectors.count()
+        log.info("%d passages have no usable vector and are skipped", skipped)
         index = build_index(vectors, cells)
         by_cell = index.members.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
         members = lake.passage_index.overwrite(by_cell)
@@ -106,7 +107,11 @@ def export_evaluation(lake: Lake, scored: DataFrame) -> DataFrame:
 
 
 def run_evaluation(
-    lake: Lake, questions: DataFrame, passages: DataFrame, run_at: datetime | None = None, k: int = 5
+    lake: Lake,
+    questions: DataFrame,
+    passages: DataFrame,
+    run_at: datetime | None = None,
+    k: int = 5,
 ) -> DataFrame:
     """Retrieve, score and export all questions; append and return the run's metrics."""
     run_at = as_utc(run_at)

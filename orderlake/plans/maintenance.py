@@ -20,10 +20,12 @@ from orderlake.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 MAX_FILE_ROWS = 500_000
-CLUSTERED_FILE_ROWS = 5_000_000
 SILVER_CLUSTERING = ("region", "event_date")
 RETENTION = timedelta(hours=168)
 
+#: Clustering writes one file per core as long as that keeps their rows within this range.
+CLUSTERED_FILE_ROWS = (50_000, 5_000_000)
+
 
 def compact(table: LoadTable, max_file_rows: int = MAX_FILE_ROWS) -> DataFrame:
     """Rewrite a table as at most twice the fewest files that ``max_file_rows`` allows.
@@ -42,7 +44,11 @@ def cluster(
     expire_before: datetime | None = None,
 ) -> None:
     """Rewrite a table as ``files`` large files in Z-order, dropping expired changes on the way."""
-    files = files or max(1, math.ceil(table.storage.read().count() / CLUSTERED_FILE_ROWS))
+    if files is None:
+        rows = table.storage.read().count()
+        cores = table.storage.spark.sparkContext.defaultParallelism
+        most, fewest = (math.ceil(rows / file_rows) for file_rows in CLUSTERED_FILE_ROWS)
+        files = max(1, fewest, min(cores, most))
     dropped = table.fold(expire_before, lambda changes: layout.z_order(changes, columns, files))
     log.info("Clustered on %s into up to %d files; %d changes expired", columns, files, dropped)
 

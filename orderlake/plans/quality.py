@@ -41,7 +41,8 @@ def run_quality_report(
     report_id = f"dq_report_{run_at:%Y%m%d_%H%M%S}"
     silver = lake.silver.read()
     sample = materialize(quality.sample_orders(silver, sample_size)) if sample_size else None
-    return _append_report(lake, quality.quality_summary(silver, rules, sample=sample), report_id, run_at)
+    summary = quality.quality_summary(silver, rules, sample=sample)
+    return _append_report(lake, summary, report_id, run_at)
 
 
 def run_daily_reports(lake: Lake, rules: quality.QualityRules = quality.DEFAULT_RULES) -> DataFrame:
@@ -110,7 +111,8 @@ def append_valid_loads(
     """
     rules, load = table.constraints(), [load_column]
     accepted = functools.reduce(operator.and_, (F.col(name) == 0 for name in rules), F.lit(True))
-    verdicts = materialize(constraints.count_violations(rows, rules, load).withColumn("accepted", accepted))
+    violations = constraints.count_violations(rows, rules, load)
+    verdicts = materialize(violations.withColumn("accepted", accepted))
     welcome = verdicts.where("accepted").select(*load)
     stored = table.append(lookup_join(rows, welcome, load, "semi", match_nulls=True), label)
     sizes = stored.groupBy(*load).agg(F.count("*").alias("stored_rows"))
@@ -127,7 +129,8 @@ def _as_report(summary: DataFrame, report_id: Column, run_at: Column) -> DataFra
 
 
 def _append_report(lake: Lake, summary: DataFrame, report_id: str, run_at: datetime) -> DataFrame:
-    report = lake.dq_reports.append(_as_report(summary, F.lit(report_id), instant(run_at)), report_id)
+    titled = _as_report(summary, F.lit(report_id), instant(run_at))
+    report = lake.dq_reports.append(titled, report_id)
     alerts = quality.alerts(report)
     if alert := alerts.first():
         lake.dq_alerts.append(alerts, report_id)

@@ -26,12 +26,13 @@ def build_training_set(
 ) -> DataFrame:
     """Store the exported tickets and their instruction pairs, one folder for each split."""
     stored = lake.support_tickets.overwrite(exported)
-    pairs = tickets.with_split(tickets.instruction_pairs(stored, include_labels), "ticket_no", train_share)
+    pairs = tickets.instruction_pairs(stored, include_labels)
+    split = tickets.with_split(pairs, "ticket_no", train_share)
     written = lake.ticket_pairs.overwrite(
-        pairs.select("ticket_no", "split", "prompt", "response"), partition_by=["split"]
+        split.select("ticket_no", "split", "prompt", "response"), partition_by=["split"]
     )
     sizes = dict(written.groupBy("split").count().collect())
-    log.info("Ticket pairs: %s; %d tickets are unusable", sizes, stored.count() - sum(sizes.values()))
+    log.info("Ticket pairs: %s; unusable tickets: %d", sizes, stored.count() - sum(sizes.values()))
     return written
 
 
@@ -63,8 +64,10 @@ def tune_language_model(
         identity = {"model_name": name, "version": version, "tuned_epochs": tuned_epochs}
         return figures.select(*(F.lit(value).alias(key) for key, value in identity.items()), "*")
 
-    plain_text = training.withColumns({"prompt": F.array().cast("array<string>"), "target": F.col("prompt")})
-    model = language_model.train_epoch(language_model.new_model(training, settings), plain_text, 0, settings)
+    no_prompt = F.array().cast("array<string>")
+    plain_text = training.withColumns({"prompt": no_prompt, "target": F.col("prompt")})
+    model = language_model.new_model(training, settings)
+    model = language_model.train_epoch(model, plain_text, 0, settings)
     base_figures = register(BASE_MODEL, model, 0)
     for epoch in range(1, epochs + 1):
         model = language_model.train_epoch(model, training, epoch, settings)
@@ -83,8 +86,8 @@ def train_classifiers(
 
     A label that no training ticket has gets no model, and null predictions.
     """
-    split = tickets.with_split(exported, "ticket_no", train_share)
-    worded = materialize(classification.with_words(split).select("ticket_no", "split", "words", *labels))
+    split = classification.with_words(tickets.with_split(exported, "ticket_no", train_share))
+    worded = materialize(split.select("ticket_no", "split", "words", *labels))
     models = side_by_side(lake.spark, [functools.partial(_train, lake, worded, x) for x in labels])
     scored = worded.where(F.col("split") == "validation")
     for label, model in zip(labels, models, strict=True):
@@ -116,8 +119,8 @@ def _train(lake: Lake, worded: DataFrame, label: str) -> PipelineModel | None:
         log.warning("No training ticket has a %s", label)
         return None
     model = classification.train_classifier(training, label, counts)
-    commonest = next(iter(counts))
-    accuracy = classification.accuracy_by_split(classification.predict(model, worded), label, commonest)
+    predicted = classification.predict(model, worded)
+    accuracy = classification.accuracy_by_split(predicted, label, commonest=next(iter(counts)))
     metrics = {row.pop("split"): row for row in accuracy.toArrow().to_pylist()}
     parameters = {"kind": "naive Bayes", "label": label, **classification.PARAMETERS}
     version = lake.models.register(classifier_name(label), model.save, parameters, metrics)

@@ -68,14 +68,14 @@ def run_order_workflow(
     ``run_at`` identifies the run: calling again with the same time completes a run that failed or
     was stopped, and repeats no append. Returns the size of each stored table.
     """
-    run = _run_name("orders", run_at)
+    run, derived = _run_name("orders", run_at), ["gold", "enrichment"]
     tasks = {
         "bronze": Task(lambda: append_new_messages(lake, messages)),
         "silver": Task(lambda: refresh_silver(lake, run_at=run_at, label=run), ["bronze"]),
         "gold": Task(lambda: gold.refresh_gold(lake), ["silver"]),
         "enrichment": Task(lambda: enrichment.refresh_enriched(lake, customers), ["silver"]),
-        "quality": Task(lambda: quality.run_quality_report(lake, run_at), ["gold", "enrichment"]),
-        "maintenance": Task(lambda: maintenance.maintain_silver(lake, run_at), ["gold", "enrichment"]),
+        "quality": Task(lambda: quality.run_quality_report(lake, run_at), derived),
+        "maintenance": Task(lambda: maintenance.maintain_silver(lake, run_at), derived),
     }
     run_tasks(lake.spark, tasks, lake.checkpoint(run), should_stop)
     return table_sizes(

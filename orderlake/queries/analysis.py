@@ -98,7 +98,9 @@ SELECT quarter_start,
        row_number() OVER (PARTITION BY quarter_start
                           ORDER BY round(sum(total_price), 2) DESC, product_id) AS position,
        product_id, sum(total_price) AS revenue, CAST(sum(quantity) AS BIGINT) AS units_sold
-FROM (SELECT *, CAST(date_trunc('quarter', event_date) AS DATE) AS quarter_start FROM ({SILVER_SQL}))
+FROM (
+    SELECT *, CAST(date_trunc('quarter', event_date) AS DATE) AS quarter_start FROM ({SILVER_SQL})
+)
 WHERE quarter_start IS NOT NULL
 GROUP BY quarter_start, product_id QUALIFY position <= 5
 """

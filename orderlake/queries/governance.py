@@ -130,7 +130,9 @@ WHERE metadata['region'] IN (SELECT region FROM region_grants WHERE user_id = 'a
 """
 
 
-def audit_log_by_grant(spark: SparkSession, data_dir: str, viewer: str = "analyst_007") -> DataFrame:
+def audit_log_by_grant(
+    spark: SparkSession, data_dir: str, viewer: str = "analyst_007"
+) -> DataFrame:
     """The audit records about regions that are granted to the viewer."""
     grants = read_input(spark, data_dir, "region_grants")
     visible = audit_log_for(_lake_with_audit_log(spark, data_dir), grants, viewer)

@@ -71,7 +71,9 @@ QUALIFY version = max(version) OVER (PARTITION BY order_id)
 """
 
 
-def silver_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = READ_AS_OF) -> DataFrame:
+def silver_as_of_time(
+    spark: SparkSession, data_dir: str, moment: datetime = READ_AS_OF
+) -> DataFrame:
     """Silver as it stood at a moment."""
     return _silver_with_daily_versions(spark, data_dir).as_of_time(moment).drop("version")
 

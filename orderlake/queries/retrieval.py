@@ -139,8 +139,8 @@ def generate_responses(
     spark: SparkSession, data_dir: str, model: LanguageModel = echo_model, max_tokens: int = 500
 ) -> DataFrame:
     """Send each logged request's prompt to a model, by default the echo, and store the replies."""
-    calls = read_input(spark, data_dir, "model_calls")
-    prompts = calls.selectExpr("request_id", "input_prompt AS prompt").dropDuplicates(["request_id"])
+    requests = read_input(spark, data_dir, "model_calls").dropDuplicates(["request_id"])
+    prompts = requests.selectExpr("request_id", "input_prompt AS prompt")
     return knowledge.store_responses(Lake.scratch(spark), prompts, model, max_tokens)
 
 

@@ -82,7 +82,9 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current while orders and corrections stream in."""
     lake = Lake.scratch(spark)
-    job = functools.partial(orders.start_silver_upsert, lake, interval=None, keep_daily_revenue=True)
+    job = functools.partial(
+        orders.start_silver_upsert, lake, interval=None, keep_daily_revenue=True
+    )
     replay(read_input(spark, data_dir, "order_events"), "ingestion_timestamp", job)
     return lake.daily_revenue.read()
 
@@ -167,5 +169,6 @@ def stream_rate_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and tokens per model and minute from the call stream, with limit breaches."""
     lake = Lake.scratch(spark)
     job = functools.partial(calls.start_rate_usage, lake, interval=None)
-    replay(read_input(spark, data_dir, "model_calls").drop("input_prompt", "output"), "called_at", job)
+    without_texts = read_input(spark, data_dir, "model_calls").drop("input_prompt", "output")
+    replay(without_texts, "called_at", job)
     return lake.rate_usage.read()

@@ -99,7 +99,7 @@ SELECT 'reset', * FROM (
 
 
 def reset_and_rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the layers from a new bronze, first merging and then resetting; size them each time."""
+    """Refresh the layers from a new bronze, first merging and then resetting, and size them."""
     lake = lake_with_silver(spark, data_dir)
     load_order_files(lake, landed_feed(spark, data_dir), RUN_AT)
     customers = read_input(spark, data_dir, "customer_accounts")
@@ -124,5 +124,6 @@ def assistant_workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         call_loads=call_loads(spark, data_dir),
     )
     with suppress(Stopped):
-        workflows.run_assistant_workflow(lake, inputs, RUN_AT, should_stop=lake.model_audit_log.exists)
+        first_load_stored = lake.model_audit_log.exists
+        workflows.run_assistant_workflow(lake, inputs, RUN_AT, should_stop=first_load_stored)
     return workflows.run_assistant_workflow(lake, inputs, RUN_AT)

@@ -49,7 +49,9 @@ class Lake:
         self.daily_alerts = Table(spark, f"{root}/quality/daily_alerts")
         self.order_findings = LoadTable(spark, f"{root}/quality/order_findings")
         self.partition_sizes = Table(spark, f"{root}/quality/partition_sizes")
-        self.ingest_health = VersionedTable(spark, f"{root}/quality/ingest_health", ["interval_start"])
+        self.ingest_health = VersionedTable(
+            spark, f"{root}/quality/ingest_health", ["interval_start"]
+        )
         self.ingest_batches = LoadTable(spark, f"{root}/quality/ingest_batches")
 
         self.document_chunks = Table(spark, f"{root}/documents/document_chunks")

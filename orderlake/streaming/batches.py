@@ -22,11 +22,16 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress in ``checkpoint`` and resumes from there."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, interval: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for every micro-batch.
 
@@ -42,7 +47,10 @@ def for_each_batch(
 
 
 def accumulate(
-    table: VersionedTable, increments: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
+    table: VersionedTable,
+    increments: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    label: str,
 ) -> None:
     """Fold one batch's partial aggregates into a keyed table, rewriting only the keys they touch.
 

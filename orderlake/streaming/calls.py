@@ -18,8 +18,8 @@ def start_guarded_log(
     """Store each request once in ``lake.guarded_calls``, sanitised and redacted."""
 
     def append(batch: DataFrame, label: str) -> None:
-        requests = audit.guarded_records(batch).dropDuplicates(["request_id"])
-        lake.guarded_calls.append(_unseen(requests, lake.guarded_calls, batch), label)
+        requests = _unseen(batch, lake.guarded_calls)
+        lake.guarded_calls.append(audit.guarded_records(requests), label)
 
     needed = calls.select("request_id", "called_at", "user_id", "input_prompt", "output")
     return for_each_batch(needed, append, lake.checkpoint("guarded_calls"), interval)
@@ -39,18 +39,19 @@ def start_rate_usage(
         return usage.flag_breaches(totals.groupBy(*lake.rate_usage.keys).agg(*sums), limits)
 
     def update(batch: DataFrame, label: str) -> None:
-        new_requests = counted.append(_unseen(usage.billable_requests(batch), counted, batch), label)
+        new_requests = counted.append(_unseen(batch, counted), label)
         accumulate(lake.rate_usage, usage.minute_totals(new_requests), add_up, label)
 
     needed = calls.select("request_id", "model_name", "called_at", "token_count")
     return for_each_batch(needed, update, lake.checkpoint("rate_usage"), interval)
 
 
-def _unseen(requests: DataFrame, log: LoadTable, batch: DataFrame) -> DataFrame:
-    """The requests of a batch that ``log`` does not hold yet, however long ago it got them.
+def _unseen(batch: DataFrame, log: LoadTable) -> DataFrame:
+    """Each request of a batch once, unless ``log`` holds it already, from however long ago.
 
     A repeat has the time of its original, so only that span of the log needs to be read.
     """
+    requests = batch.dropDuplicates(["request_id"])
     if not log.exists():
         return requests
     micros = F.unix_micros("called_at")

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import functools
 import time
 from datetime import timedelta
 
@@ -63,8 +64,10 @@ def start_file_ingest(
     table = lake.file_orders
 
     def append(lines: DataFrame, label: str) -> None:
-        known = [c for c in table.read().columns if c != parsing.OTHER_FIELDS] if table.exists() else []
-        with staged(lines.select(parse_map(F.col("body"), T.StringType()).alias("fields"))) as objects:
+        stored = table.read().columns if table.exists() else []
+        known = [name for name in stored if name != parsing.OTHER_FIELDS]
+        fields = parse_map(F.col("body"), T.StringType()).alias("fields")
+        with staged(lines.select(fields)) as objects:
             table.append(parsing.spread_fields(objects, known), label)
 
     stream = landing.watch_lines(lake.spark, folder, max_files)
@@ -90,11 +93,12 @@ def start_health_monitor(
     max_lag: timedelta = ingest_health.MAX_LAG,
 ) -> StreamingQuery:
     """Keep ``lake.ingest_health`` current, and log each batch in ``lake.ingest_batches``."""
+    add_up = functools.partial(ingest_health.with_lag, max_lag=max_lag)
 
     def update(batch: DataFrame, label: str) -> None:
         started = time.perf_counter()
         with staged(ingest_health.interval_counts(batch)) as counts:
-            accumulate(lake.ingest_health, counts, lambda rows: ingest_health.with_lag(rows, max_lag), label)
+            accumulate(lake.ingest_health, counts, add_up, label)
             record = counts.agg(
                 F.lit(label).alias("batch"),
                 F.current_timestamp().alias("finished_at"),

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.sources.scratch import scratch_folder
 
+_MIN_FILE_ROWS = 5000
+
 
 class Inbox:
     """A folder that plays the part of a topic: what is delivered to it appears on its stream."""
@@ -20,9 +22,9 @@ class Inbox:
         self._schema = like.schema
         self._folder = scratch_folder(self._spark, "inbox")
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the stream."""
-        rows.write.mode("append").parquet(self._folder)
+    def deliver(self, rows: DataFrame, max_file_rows: int = 0) -> None:
+        """Add rows to the stream. Like a topic's partitions, files are read in parallel."""
+        rows.write.mode("append").option("maxRecordsPerFile", max_file_rows).parquet(self._folder)
 
     def stream(self) -> DataFrame:
         """All rows delivered so far and from now on. Needs a first delivery."""
@@ -38,8 +40,11 @@ def replay(
     each time resuming from its checkpoint. Rows that arrived together stay in one batch.
     """
     micros = F.unix_micros(arrival)
-    cuts = rows.agg(F.percentile_approx(micros, [n / batches for n in range(batches)], 100)).first()[0]
+    quantiles = F.percentile_approx(micros, [n / batches for n in range(batches)], 100)
+    total, cuts = rows.agg(F.count("*"), quantiles).first()
+    rows_per_core = total // batches // rows.sparkSession.sparkContext.defaultParallelism
     inbox = Inbox(rows)
     for low, high in pairwise([-(2**63), *sorted(set(cuts or []))[1:], 2**63 - 1]):
-        inbox.deliver(rows.where((micros >= low) & (micros < high)))
+        arrived = rows.where((micros >= low) & (micros < high))
+        inbox.deliver(arrived, max(_MIN_FILE_ROWS, rows_per_core))
         start(inbox.stream()).awaitTermination()

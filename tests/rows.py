@@ -32,7 +32,9 @@ def table(spark, schema: StructType | str, rows) -> DataFrame:
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dicts with time-zone-aware timestamps, sorted by ``order``."""
     collected = rows.toArrow()
-    return (collected.sort_by([(c, "ascending") for c in order]) if order else collected).to_pylist()
+    if order:
+        collected = collected.sort_by([(name, "ascending") for name in order])
+    return collected.to_pylist()
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -56,7 +56,9 @@ def test_verdicts(spark, flag, passing, failing):
 def test_the_export_survives_json_and_replaces_an_earlier_one(spark, lake):
     knowledge.export_evaluation(lake, scored(spark, {}, {}, {}))
     odd = {"query": 'two\r\nlines, "é📦"\u2028', "expected": "", "response": "x" * 300}
-    first, second = records(knowledge.export_evaluation(lake, scored(spark, odd, {})), "question_id")
+    first, second = records(
+        knowledge.export_evaluation(lake, scored(spark, odd, {})), "question_id"
+    )
     assert list(first.values()) == [0, odd["query"], "Éclair Terms\n\nUnknown", "", "x" * 200]
     assert (second["ground_truth"], second["response"]) == (None, "No response")
 
@@ -66,7 +68,9 @@ def test_a_summary_without_questions_is_zero(spark):
 
 
 def test_a_question_without_hits_gets_an_empty_context(spark):
-    prompts = answering.build_prompts(table(spark, QUESTION, [{"question_id": 1}]), table(spark, HIT, []))
+    prompts = answering.build_prompts(
+        table(spark, QUESTION, [{"question_id": 1}]), table(spark, HIT, [])
+    )
     assert values(prompts, "style", "hit_count") == [("answer", 0), ("evaluation", 0)]
     assert all(p.endswith("Context:\n\n\nQuestion: \n\nAnswer:") for p in values(prompts, "prompt"))
 
@@ -82,7 +86,9 @@ def test_each_prompt_is_sent_once_and_failures_do_not_stop_the_job(spark, lake,
     prompts = table(spark, "n int, prompt string", enumerate(["a b\tc\u00a0d\ne", " \r\n", None]))
     responses = knowledge.store_responses(lake, prompts, model, 2, calls_per_task)
     failure = ("[Error: empty prompt]", True)
-    assert values(responses, "n", "response", "failed") == [(0, "c\u00a0d e", False), (1, *failure), (2, *failure)]
+    assert values(responses, "n", "response", "failed") == [
+        (0, "c\u00a0d e", False), (1, *failure), (2, *failure)
+    ]
     assert min(values(responses, "latency_ms")) >= 0
     assert sent.value == 3
 
@@ -90,8 +96,11 @@ def test_each_prompt_is_sent_once_and_failures_do_not_stop_the_job(spark, lake,
 def test_every_logged_request_gets_one_response(spark, data_dir):
     prompts = dict(values(read_input(spark, data_dir, "model_calls"), "request_id", "input_prompt"))
     words = {n: [w for w in re.split("[ \t\r\n]", text or "") if w] for n, text in prompts.items()}
-    expected = [(n, " ".join(found[-500:]) or "[Error: empty prompt]") for n, found in words.items()]
-    assert values(retrieval.generate_responses(spark, data_dir), "request_id", "response") == expected
+    expected = [
+        (n, " ".join(found[-500:]) or "[Error: empty prompt]") for n, found in words.items()
+    ]
+    found = values(retrieval.generate_responses(spark, data_dir), "request_id", "response")
+    assert found == expected
 
 
 def test_questions_are_answered_from_their_retrieval_prompts(spark, small_data_dir):

@@ -50,7 +50,9 @@ def test_totals_are_repaired_exactly_unless_a_tolerance_is_given(spark):
 
 
 def test_measures_get_their_declared_types(spark):
-    bronze = orders(spark, order()).withColumns({"quantity": F.lit("3"), "total_price": F.lit("n/a")})
+    bronze = orders(spark, order()).withColumns(
+        {"quantity": F.lit("3"), "total_price": F.lit("n/a")}
+    )
     assert values(cleaning.clean_orders(bronze), "quantity", "total_price") == [(3, 30.0)]
 
 

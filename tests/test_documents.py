@@ -32,7 +32,9 @@ def chunks_piece_by_piece(text, size=1000, overlap=200):
 
 
 def numbered_chunks(texts, **limits):
-    return [(n, i, c) for n, text in texts for i, c in enumerate(chunks_piece_by_piece(text, **limits))]
+    return [
+        (n, i, c) for n, text in texts for i, c in enumerate(chunks_piece_by_piece(text, **limits))
+    ]
 
 
 @pytest.mark.parametrize(("size", "overlap"), [(20, 5), (7, 6), (12, 0), (1, 0)])
@@ -41,7 +43,9 @@ def test_chunks_of_random_texts(spark, size, overlap):
     parts = ["\n", "\n\n", "\r\n", " ", " ", "\t", "\u00a0", "📦", "word", "x" * 25]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
     rows = list(enumerate([None, "", " " * 50, "y" * size, *texts]))
-    chunks = documents.chunk_documents(table(spark, "doc_id long, content string", rows), size, overlap)
+    chunks = documents.chunk_documents(
+        table(spark, "doc_id long, content string", rows), size, overlap
+    )
     assert values(chunks, *chunks.columns) == numbered_chunks(rows, size=size, overlap=overlap)
 
 
@@ -60,8 +64,12 @@ def test_fixed_width_chunks(spark):
 
 
 def test_money_in_summaries(spark):
-    amounts = {"half": (0.02, 0.03), "minus": (-0.02, -0.03), "zero": (-0.004, 0.0), "vast": (1e12, 0.0)}
-    silver = orders(spark, *(order(customer_id=c, unit_price=p) for c in amounts for p in amounts[c]))
+    amounts = {
+        "half": (0.02, 0.03), "minus": (-0.02, -0.03), "zero": (-0.004, 0.0), "vast": (1e12, 0.0)
+    }
+    silver = orders(
+        spark, *(order(customer_id=c, unit_price=p) for c in amounts for p in amounts[c])
+    )
     contents = values(documents.customer_documents(gold.customer_ltv(silver)), "content")
     assert [re.findall(r"\$([^,]+)", content) for content in contents] == [
         ["0.05", "0.03"],
@@ -72,12 +80,16 @@ def test_money_in_summaries(spark):
 
 
 def test_the_knowledge_base_uses_gold_once_it_exists(spark, lake):
-    authored = table(spark, DOCUMENT, [(1, None, "one", None), (2, "A b", "two", ""), (3, "", " ", "")])
+    authored = table(
+        spark, DOCUMENT, [(1, None, "one", None), (2, "A b", "two", ""), (3, "", " ", "")]
+    )
     shown = ("chunk_id", "title", "doc_type")
     alone = values(knowledge.build_knowledge_base(lake, authored), *shown)
     assert alone == [("A_b_0", "A b", ""), ("doc_0", "Unknown", "general")]
 
-    lake.silver.overwrite(orders(spark, order(event_date=None), order("B", customer_id="best", quantity=2)))
+    lake.silver.overwrite(
+        orders(spark, order(event_date=None), order("B", customer_id="best", quantity=2))
+    )
     refresh_gold(lake)
     knowledge.build_knowledge_base(lake, authored)
     summaries = lake.view("document_chunks").where("doc_id IS NULL")
@@ -89,11 +101,15 @@ def test_the_knowledge_base_uses_gold_once_it_exists(spark, lake):
 
 def test_the_whole_knowledge_base(spark, small_data_dir):
     texts = run_sql(
-        f"SELECT content FROM kb_documents UNION ALL SELECT content FROM ({retrieval.SUMMARY_DOCUMENTS_SQL})",
+        f"""SELECT content FROM kb_documents
+            UNION ALL SELECT content FROM ({retrieval.SUMMARY_DOCUMENTS_SQL})""",
         small_data_dir,
     )
-    expected = [chunk for text in texts["content"].to_pylist() for chunk in chunks_piece_by_piece(text)]
-    assert values(retrieval.knowledge_base_build(spark, small_data_dir), "content") == sorted(expected)
+    expected = [
+        chunk for text in texts["content"].to_pylist() for chunk in chunks_piece_by_piece(text)
+    ]
+    found = values(retrieval.knowledge_base_build(spark, small_data_dir), "content")
+    assert found == sorted(expected)
 
 
 def test_chunk_vectors_have_unit_length_and_tell_contents_apart(spark, data_dir):
@@ -102,7 +118,8 @@ def test_chunk_vectors_have_unit_length_and_tell_contents_apart(spark, data_dir)
     assert len(vectors) == len({content for content, _ in vectors})
     assert len({vector for _, vector in vectors}) >= 0.97 * len(vectors)
     for content, vector in vectors:
-        assert np.linalg.norm(vector) == pytest.approx(any(map(str.isalnum, content)) * 1.0, abs=1e-5)
+        length = 1 if any(map(str.isalnum, content)) else 0
+        assert np.linalg.norm(vector) == pytest.approx(length, abs=1e-5)
 
 
 def test_the_hashing_encoder_ignores_case_and_reflects_shared_words(spark):

@@ -25,8 +25,12 @@ def test_products_that_tie_in_cents_share_a_rank(spark):
 
 
 def test_order_frequency(spark):
-    silver = orders(spark, order(), order(event_date=day(30)), order(customer_id="X", event_date=None))
-    figures = values(gold.customer_ltv(silver), "customer_id", "days_as_customer", "orders_per_month")
+    silver = orders(
+        spark, order(), order(event_date=day(30)), order(customer_id="X", event_date=None)
+    )
+    figures = values(
+        gold.customer_ltv(silver), "customer_id", "days_as_customer", "orders_per_month"
+    )
     assert figures == [("C1", 30, 1.0), ("X", None, None)]
 
 
@@ -34,7 +38,9 @@ def test_customers_are_counted_per_order_or_once(spark):
     silver = orders(spark, order(), order(), order(region="Africa"))
     assert values(gold.regional_performance(silver), "unique_customers") == [1, 2]
     assert values(gold.regional_performance(silver, True), "unique_customers") == [1, 1]
-    distinct = values(analysis.distinct_customers(silver), "region", "total_orders", "distinct_customers")
+    distinct = values(
+        analysis.distinct_customers(silver), "region", "total_orders", "distinct_customers"
+    )
     assert distinct == [("Africa", 1, 1), ("Europe", 2, 1), (None, 3, 1)]
     assert analysis.distinct_customers(orders(spark)).count() == 0
 
@@ -59,7 +65,9 @@ def test_estimated_customers_are_close_to_the_true_count(spark, data_dir):
 
 
 def test_a_configured_window_includes_both_of_its_ends(spark):
-    silver = orders(spark, *(order(event_date=day(n)) for n in (-90, -89, 0, 1)), order(event_date=None))
+    silver = orders(
+        spark, *(order(event_date=day(n)) for n in (-90, -89, 0, 1)), order(event_date=None)
+    )
     aggregation = Aggregation.from_config(STANDARD_AGGREGATIONS["customer_value"])
     assert tuple(aggregation.apply(silver, DAY).first()) == ("C1", 50.0, 5, 20.0, 2)
     assert tuple(aggregation.apply(silver, day(900)).first()) == ("C1", 50.0, 5, 0.0, 0)
@@ -120,7 +128,12 @@ def test_views_follow_later_refreshes_and_can_be_published_again(spark, lake):
 
 
 def test_updating_daily_revenue_equals_a_full_rebuild(spark, lake):
-    stored = [order("A"), order("B", event_date=None), order("C", event_date=day(5)), order("D", quantity=9)]
+    stored = [
+        order("A"),
+        order("B", event_date=None),
+        order("C", event_date=day(5)),
+        order("D", quantity=9),
+    ]
     lake.silver.overwrite(orders(spark, *stored))
     before = records(update_daily_revenue(lake, orders(spark)), "event_date")
     assert [row["event_date"] for row in before] == [DAY, day(5), None]

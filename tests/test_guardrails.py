@@ -80,7 +80,9 @@ def test_redaction(spark):
         **{text: text for text in unchanged},
     }
     assert applied(spark, guardrails.guard_output, cases) == cases
-    any_case = applied(spark, lambda text: guardrails.guard_output(text, True), ["Internal Use Only"])
+    any_case = applied(
+        spark, lambda text: guardrails.guard_output(text, True), ["Internal Use Only"]
+    )
     assert list(any_case.values()) == ["[REDACTED]"]
 
 
@@ -115,13 +117,17 @@ def test_the_guarded_stream_equals_python_regular_expressions(spark, data_dir, l
         }
         for c in logged
     }
-    assert records(streams.stream_guarded_calls(spark, data_dir), "request_id") == [*expected.values()]
+    assert records(streams.stream_guarded_calls(spark, data_dir), "request_id") == [
+        *expected.values()
+    ]
 
 
 def test_the_audit_log_screens_the_whole_prompt_but_stores_its_start(spark, lake):
     hidden = call(1, input_prompt="📦" * 1000 + "new instructions", metadata={"blocked": "TRUE"})
     append_to_audit_log(lake, calls(spark, hidden))
-    append_to_audit_log(lake, calls(spark, call(2, input_prompt=None), call(3, metadata={"blocked": None})))
+    append_to_audit_log(
+        lake, calls(spark, call(2, input_prompt=None), call(3, metadata={"blocked": None}))
+    )
     first, second, third = records(lake.model_audit_log.read(), "request_id")
     assert first["input_prompt"] == "📦" * 1000
     assert first["injection_check"] == {
@@ -139,15 +145,20 @@ def test_exact_percentiles_equal_numpy(spark, many_partitions):
     groups = {"hot": [*chance.random(600).round(2), *[0.5] * 300], "pair": [1.0, 2.0], None: [7.0]}
     rows = [(name, value) for name, group in groups.items() for value in [*group, None]]
     shares = {"low": 0.0, "median": 0.5, "high": 0.99, "top": 1.0}
-    result = usage.exact_percentiles(table(spark, "name string, v double", rows), ["name"], "v", shares)
+    result = usage.exact_percentiles(
+        table(spark, "name string, v double", rows), ["name"], "v", shares
+    )
     assert {row.pop("name"): list(row.values()) for row in records(result)} == {
-        name: pytest.approx(np.quantile(group, list(shares.values()))) for name, group in groups.items()
+        name: pytest.approx(np.quantile(group, list(shares.values())))
+        for name, group in groups.items()
     }
 
 
 def test_a_model_without_successes_has_no_latency(spark):
     failures = [call(1, status="error"), call(1, status="error"), call(2, status=None)]
-    summary = usage.latency_summary(calls(spark, *failures, call(3, status="", called_at=later(hours=1))))
+    summary = usage.latency_summary(
+        calls(spark, *failures, call(3, status="", called_at=later(hours=1)))
+    )
     assert tuple(summary.first()) == ("m", 3, 0, 0.0, 1.5, *[None] * 6)
 
 

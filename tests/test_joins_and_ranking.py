@@ -30,7 +30,8 @@ def lookup(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
     salted = lookup_join(facts, lookup, ["key"], how, broadcast_bytes=0)
-    assert values(salted, *salted.columns) == values(facts.join(lookup, "key", how), *salted.columns)
+    wanted = values(facts.join(lookup, "key", how), *salted.columns)
+    assert values(salted, *salted.columns) == wanted
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
@@ -57,7 +58,8 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(facts, lookup, setting):
 
 def test_positions_run_through_all_blocks(facts):
     numbered = with_position(facts, [F.asc_nulls_last("key"), "id"])
-    assert [row[1:] for row in values(numbered, "position", "key", "id")] == values(facts, "key", "id")
+    wanted = values(facts, "key", "id")
+    assert [row[1:] for row in values(numbered, "position", "key", "id")] == wanted
     assert values(numbered, "position") == list(range(1, 6001))
     assert with_position(facts.limit(0), ["id"]).count() == 0
 
@@ -136,8 +138,12 @@ def test_masking_follows_unicode_categories(spark):
 
 
 def test_grants_match_exactly_and_never_repeat_rows(spark):
-    rows = orders(spark, order("A"), order("A"), order("B", region="Africa"), order("C", region=None))
-    grants = table(spark, REGION_GRANT, [("u", "Europe"), ("u", "Europe"), ("u", None), ("v", "africa")])
+    rows = orders(
+        spark, order("A"), order("A"), order("B", region="Africa"), order("C", region=None)
+    )
+    grants = table(
+        spark, REGION_GRANT, [("u", "Europe"), ("u", "Europe"), ("u", None), ("v", "africa")]
+    )
     assert values(access.visible_to(rows, grants, "u"), "order_id") == ["A", "A"]
     assert access.visible_to(rows, grants, "v").count() == 0
     assert values(access.rows_per_user(rows, grants), "user_id", "order_id") == [("u", "A")] * 2

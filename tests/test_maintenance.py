@@ -50,7 +50,8 @@ def test_clustering_lets_filters_on_either_column_skip_most_files(spark, data_di
         assert mean(files_with[row[column]] for row in rows) <= len(sizes) / 2
 
     shown = ["order_id", "region", "event_date", "total_price"]
-    assert [tuple(row[c] for c in shown) for row in rows] == values(silver_orders(spark, data_dir), *shown)
+    wanted = values(silver_orders(spark, data_dir), *shown)
+    assert [tuple(row[c] for c in shown) for row in rows] == wanted
 
 
 def test_clustering_splits_one_hot_combination(spark):
@@ -76,7 +77,9 @@ def test_maintenance_keeps_the_rows_and_enforces_only_constraints_that_hold(spar
 
 def test_maintenance_counts_the_violations_in_silver(spark, small_data_dir):
     silver = records(silver_orders(spark, small_data_dir))
-    price, quantity = records(queries.silver_table_maintenance(spark, small_data_dir), "constraint_name")
+    price, quantity = records(
+        queries.silver_table_maintenance(spark, small_data_dir), "constraint_name"
+    )
     assert price["violations"] == sum(min(o["unit_price"], o["total_price"]) <= 0 for o in silver)
     assert quantity["violations"] == sum(o["quantity"] <= 0 for o in silver)
     assert quantity["checked_rows"] == len(silver) and quantity["total_bytes"] > 0

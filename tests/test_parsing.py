@@ -17,14 +17,20 @@ from tests.rows import NOON, later, messages, order_line, records, table, values
 
 
 def decoded(spark, *bodies):
-    rows = parsing.decode_orders(messages(spark, *bodies), F.col("received_at"), keep=["message_id"])
+    rows = parsing.decode_orders(
+        messages(spark, *bodies), F.col("received_at"), keep=["message_id"]
+    )
     return records(rows, "message_id")
 
 
 def test_a_line_that_is_not_one_object_gives_nulls(spark):
     whole = order_line()
-    lines = [None, "", "ok", whole[:-1], whole + "x", whole + whole, f"[{whole}]", f"{whole},{whole}"]
-    lines += [whole + "]", whole + "}", "null", "7", whole.replace('"', "'"), '{"order_id":"A","x":NaN}']
+    lines = [
+        None, "", "ok", whole[:-1], whole + "x", whole + whole, f"[{whole}]", f"{whole},{whole}"
+    ]
+    lines += [
+        whole + "]", whole + "}", "null", "7", whole.replace('"', "'"), '{"order_id":"A","x":NaN}'
+    ]
     rows = decoded(spark, *lines)
     assert len(rows) == len(lines)
     assert {row[name] for row in rows for name in (*RAW_ORDER.names, "event_date")} == {None}
@@ -65,7 +71,8 @@ def test_damaged_lines_are_judged_as_a_strict_json_parser_would(spark):
 
     def damaged():
         at = chance.randrange(len(whole))
-        return whole[:at] + chance.choice(['"', "\\", "{", "}", "]", ",", "\t", "", "0"]) + whole[at + 1 :]
+        stray = chance.choice(['"', "\\", "{", "}", "]", ",", "\t", "", "0"])
+        return whole[:at] + stray + whole[at + 1 :]
 
     def is_object(line):
         try:
@@ -75,7 +82,9 @@ def test_damaged_lines_are_judged_as_a_strict_json_parser_would(spark):
 
     lines = [damaged() for _ in range(1500)] + [whole[:n] for n in range(len(whole))]
     body = F.col("body")
-    for parsed in (parse_record(body, RAW_ORDER), parse_fields(body, ["id"]), parse_map(body, T.StringType())):
+    for parsed in (
+        parse_record(body, RAW_ORDER), parse_fields(body, ["id"]), parse_map(body, T.StringType())
+    ):
         rows = records(messages(spark, *lines).withColumn("read", parsed.isNotNull()), "message_id")
         assert [row["read"] for row in rows] == [is_object(line) for line in lines]
 
@@ -105,10 +114,14 @@ def test_the_day_is_the_utc_day(spark):
 
 
 def test_only_files_with_a_matching_name_are_loaded(spark, lake, tmp_path):
-    (tmp_path / "orders_batch_1.jsonl").write_text(f"{order_line('A')}\n \n{order_line('A')}\nnoise\n")
+    (tmp_path / "orders_batch_1.jsonl").write_text(
+        f"{order_line('A')}\n \n{order_line('A')}\nnoise\n"
+    )
     (tmp_path / "orders_batch_[2].jsonl").write_text(order_line("B"))
     (tmp_path / "orders_batch_3.jsonl.part").write_text(order_line("unfinished"))
-    archived = [(0, "orders_batch_4 *.jsonl", NOON, order_line("C")), (1, "x.jsonl", NOON, order_line("D"))]
+    archived = [
+        (0, "orders_batch_4 *.jsonl", NOON, order_line("C")), (1, "x.jsonl", NOON, order_line("D"))
+    ]
     landing.restore_files(table(spark, ORDER_MESSAGE, archived), str(tmp_path))
     for _ in range(2):
         load_order_files(lake, str(tmp_path), NOON)
@@ -137,7 +150,9 @@ def test_parse_report_and_quarantine(spark, lake):
 def test_field_types_are_inferred(spark):
     first = '{"quantity":1,"n":1,"huge":1,"mixed":1,"flag":true,"box":{},"never":null,"late":null}'
     second = '{"quantity":2,"n":1.0,"huge":99999999999999999999,"mixed":"1","N":[],"late":1e2}'
-    feed = messages(spark, first, "{", "{}").union(messages(spark, second, received_at=later(days=1)))
+    feed = messages(spark, first, "{", "{}").union(
+        messages(spark, second, received_at=later(days=1))
+    )
     fields = parsing.infer_fields(feed)
     assert {row[0]: row[1:] for row in values(fields, *fields.columns)} == {
         "quantity": ("bigint", 2, NOON, True),
@@ -153,7 +168,9 @@ def test_field_types_are_inferred(spark):
 
 
 def test_fields_that_cannot_be_columns_are_kept_in_a_map(spark):
-    lines = messages(spark, '{"id":1,"a":"x","A":"y","odd name":"z"}', '{"a":"w","b":true}', "noise")
+    lines = messages(
+        spark, '{"id":1,"a":"x","A":"y","odd name":"z"}', '{"a":"w","b":true}', "noise"
+    )
     objects = lines.select(parse_map(F.col("body"), T.StringType()).alias("fields"))
     assert records(parsing.spread_fields(objects, ["id"], max_columns=2), "a") == [
         {"id": None, "a": "w", "_other_fields": [("b", "true")]},

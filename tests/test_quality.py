@@ -42,7 +42,9 @@ def test_anomalies(spark):
     usual = [order(f"O{n}") for n in range(30)]
     silver = orders(spark, *usual, order("bulk", quantity=500), order("refund", quantity=-1))
     flags = ("order_id", "price_outlier", "non_positive")
-    assert values(quality.anomalies(silver), *flags) == [("bulk", True, False), ("refund", True, True)]
+    assert values(quality.anomalies(silver), *flags) == [
+        ("bulk", True, False), ("refund", True, True)
+    ]
     alone = orders(spark, order("refund", quantity=-1))
     assert values(quality.anomalies(alone), *flags) == [("refund", False, True)]
 
@@ -51,7 +53,9 @@ def test_a_sampled_report_takes_its_limits_from_the_sample(spark):
     sample = orders(spark, order("A", quantity=1), order("B", quantity=2))
     everything = sample.union(orders(spark, order("C", quantity=50, region="nowhere")))
     summary = quality.quality_summary(everything, sample=sample)
-    assert values(summary, "total_records", "sample_size", "anomaly_count", "dq_score") == [(3, 2, 1, 100)]
+    assert values(summary, "total_records", "sample_size", "anomaly_count", "dq_score") == [
+        (3, 2, 1, 100)
+    ]
 
 
 def test_reports_accumulate_and_a_repeated_run_is_stored_once(spark, lake):
@@ -80,22 +84,31 @@ def test_the_sample_is_repeatable_and_representative(spark, data_dir):
             assert drawn[key] / len(sample) == pytest.approx(count / len(everything), abs=0.025)
 
     estimated = records(queries.sampled_quality_checks(spark, data_dir), "check_name")
-    for estimate, exact in zip(estimated, records(quality.run_checks(silver), "check_name"), strict=True):
+    for estimate, exact in zip(
+        estimated, records(quality.run_checks(silver), "check_name"), strict=True
+    ):
         assert estimate["sample_rows"] == len(sample)
         assert estimate["failed_pct"] == pytest.approx(exact["failed_pct"], abs=2)
 
 
 def test_loads_are_accepted_or_rejected_whole(spark, lake):
     lake.checked_orders.add_constraints(constraints.ORDER_CONSTRAINTS)
-    spoiled = [order(n, ingestion_timestamp=later(minutes=2), quantity=q) for n, q in (("B", 1), ("C", None))]
+    spoiled = [
+        order(n, ingestion_timestamp=later(minutes=2), quantity=q)
+        for n, q in (("B", 1), ("C", None))
+    ]
     offered = orders(spark, order("A"), order("A"), *spoiled)
     verdicts = jobs.append_valid_loads(lake.checked_orders, offered, "ingestion_timestamp")
-    assert values(verdicts, "accepted", "positive_quantity", "stored_rows") == [(False, 1, 0), (True, 0, 2)]
+    assert values(verdicts, "accepted", "positive_quantity", "stored_rows") == [
+        (False, 1, 0), (True, 0, 2)
+    ]
     assert values(lake.checked_orders.read(), "order_id") == ["A", "A"]
 
 
 def test_valid_and_quarantined_orders_add_up_to_silver(spark, lake):
-    lake.silver.overwrite(orders(spark, order("A"), order("B", quantity=0), order("C", unit_price=None)))
+    lake.silver.overwrite(
+        orders(spark, order("A"), order("B", quantity=0), order("C", unit_price=None))
+    )
     assert values(jobs.quarantine_orders(lake), "order_id", "broken_rules") == [
         ("B", ["positive_price", "positive_quantity"]),
         ("C", ["positive_price"]),
@@ -111,11 +124,15 @@ def test_model_replies_are_read_leniently_and_failures_are_unanswered(spark):
         return next(reply for key, reply in replies.items() if f'"order_id":"{key}"' in prompt)
 
     inspected = inspect_orders(orders(spark, *map(order, "ABCD")), model)
-    assert [row["issues"] for row in records(inspected, "order_id")] == [["too cheap"], [], None, None]
+    assert [row["issues"] for row in records(inspected, "order_id")] == [
+        ["too cheap"], [], None, None
+    ]
 
 
 def test_an_inspection_joins_the_reports_and_alerts_above_five_issues(spark, lake):
-    lake.silver.overwrite(orders(spark, order("fine"), *(order(f"O{n}", quantity=0) for n in range(5))))
+    lake.silver.overwrite(
+        orders(spark, order("fine"), *(order(f"O{n}", quantity=0) for n in range(5)))
+    )
     jobs.run_quality_report(lake, NOON)
     calm = jobs.run_model_inspection(lake, checklist_model, NOON)
     assert values(calm, "sample_size", "anomaly_count", "alert") == [(6, 5, False)]
@@ -197,4 +214,5 @@ def test_skew_begins_strictly_above_twice_the_mean(spark):
     hot = skew.skewed_keys(silver(5), ["customer_id", "region"])
     assert values(hot, "key_value", "row_count", "share") == [("C1", 5, 5 / 7)]
     lopsided = spark.range(100).repartitionById(4, F.least("id", F.lit(3)).cast("int"))
-    assert values(skew.physical_skew(lopsided).where("skewed"), "partition_id", "row_count") == [(3, 97)]
+    found = values(skew.physical_skew(lopsided).where("skewed"), "partition_id", "row_count")
+    assert found == [(3, 97)]

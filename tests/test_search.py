@@ -11,7 +11,9 @@ from orderlake.sources.inputs import read_input
 from tests.compare import run_sql
 from tests.rows import physical_plan, records, table, values
 
-UNUSABLE = [None, [], [0.0] * 64, [1.0] * 32, *([bad] + [1.0] * 63 for bad in (None, math.nan, -math.inf))]
+UNUSABLE = [
+    None, [], [0.0] * 64, [1.0] * 32, *([bad] + [1.0] * 63 for bad in (None, math.nan, -math.inf))
+]
 
 
 def random_vectors(seed, count):
@@ -102,7 +104,9 @@ def test_cells_warmed_up_on_a_sample_settle_on_all_rows(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "_WARM_UP_ROWS_PER_CELL", 20)
     vectors = random_vectors(9, 600) + 2 * np.tile(random_vectors(10, 6), (100, 1))
     usable = search.usable_vectors(vector_table(spark, PASSAGE, vectors), "passage_id", 64)
-    assert_settled(records(vector_index.build_index(usable, cells=4).members), vectors, fewest_cells=3)
+    assert_settled(
+        records(vector_index.build_index(usable, cells=4).members), vectors, fewest_cells=3
+    )
 
 
 def test_indexed_search_finds_nearly_all_true_neighbours(spark, data_dir):
@@ -116,7 +120,9 @@ def test_indexed_search_finds_nearly_all_true_neighbours(spark, data_dir):
 def test_text_search_on_odd_rows(spark):
     asked = ["Lamp warranty?", "LAMP WARRANTY", "?!", None]
     questions = table(spark, "question_id long, query string", enumerate(asked))
-    passages = table(spark, PASSAGE, [(3, None, None, None), (2, "", "…", None), (9, "Lamp", "warranty", None)])
+    passages = table(
+        spark, PASSAGE, [(3, None, None, None), (2, "", "…", None), (9, "Lamp", "warranty", None)]
+    )
     hits = search.nearest_by_text(questions, passages)
     ranked = [(1, 9, pytest.approx(1)), (2, 2, 0), (3, 3, 0)]
     assert values(hits, *hits.columns) == [(n, *hit) for n in (0, 1) for hit in ranked]
@@ -141,7 +147,9 @@ def test_text_search_hashes_a_vocabulary_that_does_not_fit(spark):
 
 def test_text_search_finds_a_relevant_passage_for_most_questions(spark, data_dir):
     passages = records(read_input(spark, data_dir, "kb_passages"))
-    hits = set(values(retrieval.search_passages_by_text(spark, data_dir), "question_id", "passage_id"))
+    hits = set(
+        values(retrieval.search_passages_by_text(spark, data_dir), "question_id", "passage_id")
+    )
 
     def holds(text, part):
         return bool(part) and part.lower() in (text or "").lower()

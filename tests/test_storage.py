@@ -117,7 +117,9 @@ def test_a_backfill_equals_merging_day_by_day(spark, lake):
     replayed = Lake.scratch(spark).silver
     for n, rows in days.items():
         replayed.merge(orders(spark, *rows), later(days=n, hours=12))
-    backfill_daily_versions(lake, orders(spark, *(row for rows in days.values() for row in rows * 2)))
+    backfill_daily_versions(
+        lake, orders(spark, *(row for rows in days.values() for row in rows * 2))
+    )
     key = ("order_id", "version")
     assert records(lake.silver.changes(), *key) == records(replayed.changes(), *key)
     assert lake.silver.latest_version() == replayed.latest_version() == 2
@@ -151,8 +153,12 @@ def test_tables_by_catalog_name_and_by_path(spark, tmp_path):
 
 
 def test_nested_records_get_an_inferred_schema(spark):
-    report = read_records(spark, [{"score": 1}, {"score": 2.5, "checks": [{"name": "n", "ok": True}]}])
-    assert dict(report.dtypes) == {"score": "double", "checks": "array<struct<name:string,ok:boolean>>"}
+    report = read_records(
+        spark, [{"score": 1}, {"score": 2.5, "checks": [{"name": "n", "ok": True}]}]
+    )
+    assert dict(report.dtypes) == {
+        "score": "double", "checks": "array<struct<name:string,ok:boolean>>"
+    }
 
 
 def test_a_sliced_database_read_returns_every_row_once(spark):

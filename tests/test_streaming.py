@@ -1,4 +1,4 @@
-"""Streaming jobs under restarts, replays and disorder. Broken messages are made up for the tests."""
+"""Streaming jobs under restarts, replays and disorder. The broken messages are made up."""
 
 import functools
 from pathlib import Path
@@ -58,7 +58,8 @@ def test_silver_and_revenue_equal_a_batch_run_after_every_batch(spark, lake):
         expected = clean_orders(make.orders(spark, *so_far))
         assert records(lake.silver.read(), "order_id") == records(expected, "order_id")
         key = ("region", "event_date")
-        assert records(lake.daily_revenue.read(), *key) == records(gold.daily_revenue(expected), *key)
+        wanted = records(gold.daily_revenue(expected), *key)
+        assert records(lake.daily_revenue.read(), *key) == wanted
     assert lake.silver.latest_version() == 2
 
 
@@ -68,13 +69,17 @@ def test_revenue_catches_up_after_a_failure_between_the_two_tables(spark, lake,
     topic.send(make.orders(spark, order("A")))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
         patch.setattr(lake.daily_revenue, "overwrite", lambda rows: 1 / 0)
-        topic.send(make.orders(spark, order("A", event_date=day(1), ingestion_timestamp=later(days=1))))
+        topic.send(
+            make.orders(spark, order("A", event_date=day(1), ingestion_timestamp=later(days=1)))
+        )
     topic.start(topic.inbox.stream()).awaitTermination()
     assert values(lake.daily_revenue.read(), "event_date", "order_count") == [(day(1), 1)]
 
 
 def test_every_message_reaches_bronze_once_in_the_folder_of_its_day(spark, lake):
-    topic = Topic(functools.partial(ingest.start_topic_ingest, lake), lake.checkpoint("topic_orders"))
+    topic = Topic(
+        functools.partial(ingest.start_topic_ingest, lake), lake.checkpoint("topic_orders")
+    )
     topic.send(make.messages(spark, order_line(), None))
     topic.send(make.messages(spark, order_line(), "{", first_id=2, received_at=later(days=-30)))
     topic.replay_last_batch()
@@ -108,7 +113,9 @@ def test_a_running_file_stream_takes_new_fields_without_a_restart(lake, tmp_path
 
 
 def test_a_replayed_batch_is_not_enriched_twice(spark, lake):
-    customers = make.table(spark, CUSTOMER, [{"customer_id": "C1", "country": c} for c in ("NO", "PE")])
+    customers = make.table(
+        spark, CUSTOMER, [{"customer_id": "C1", "country": c} for c in ("NO", "PE")]
+    )
     job = functools.partial(ingest.start_enrichment, lake, customers=customers)
     topic = Topic(job, lake.checkpoint("enriched_messages"))
     topic.send(make.messages(spark, order_line(), ""))
@@ -118,7 +125,9 @@ def test_a_replayed_batch_is_not_enriched_twice(spark, lake):
 
 
 def test_health_adds_late_messages_to_their_interval(spark, lake):
-    topic = Topic(functools.partial(ingest.start_health_monitor, lake), lake.checkpoint("ingest_health"))
+    topic = Topic(
+        functools.partial(ingest.start_health_monitor, lake), lake.checkpoint("ingest_health")
+    )
     shown = ("interval_start", "input_rows", "processed_rows", "lag_minutes", "lagging")
     old, future = (order_line(order_timestamp=time) for time in ("2024-03-01T11:50", "2031-01-01"))
     topic.send(make.messages(spark, old, future, "{", received_at=later(seconds=119)))
@@ -127,7 +136,8 @@ def test_health_adds_late_messages_to_their_interval(spark, lake):
     topic.send(make.messages(spark, order_line(order_timestamp="2024-03-01T11:57")))
     topic.replay_last_batch()
     assert values(lake.ingest_health.read(), *shown) == [(NOON, 4, 3, 5.0, False)]
-    assert values(lake.ingest_batches.read().where("processing_seconds > 0"), "input_rows") == [1, 3]
+    found = values(lake.ingest_batches.read().where("processing_seconds > 0"), "input_rows")
+    assert found == [1, 3]
 
 
 def test_a_repeated_request_is_guarded_once_however_late(spark, lake):
@@ -140,7 +150,9 @@ def test_a_repeated_request_is_guarded_once_however_late(spark, lake):
 
 def test_streamed_usage_equals_a_batch_run(spark, lake):
     limits = usage.RateLimits(requests=2, tokens=25)
-    topic = Topic(functools.partial(start_rate_usage, lake, limits=limits), lake.checkpoint("rate_usage"))
+    topic = Topic(
+        functools.partial(start_rate_usage, lake, limits=limits), lake.checkpoint("rate_usage")
+    )
     first = [call(1), call(2), call(3, called_at=later(days=9), token_count=None)]
     second = [call(2), call(4, called_at=later(seconds=30)), call(5, model_name="M")]
     topic.send(make.calls(spark, *first))

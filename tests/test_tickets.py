@@ -30,7 +30,9 @@ def test_only_complete_arrays_of_objects_are_usable(spark):
         "[]": "",
         ' [{"role":"agent","text":"a\\nb","extra":[1]}, {"text":null}, {}] ': "agent: a\nb\n: \n: ",
     }
-    unusable = [None, "", "null", "{}", "[{}", "[{}] x", "[{}],[{}]", "[null]", '[{},"x"]', "[[{}]]"]
+    unusable = [
+        None, "", "null", "{}", "[{}", "[{}] x", "[{}],[{}]", "[null]", '[{},"x"]', "[[{}]]"
+    ]
     rows = [ticket(n, conversation=text) for n, text in enumerate([*usable, *unusable])]
     exported = table(spark, TICKET, [*rows, ticket(99, sentiment=None)])
     pairs = values(tickets.instruction_pairs(exported, include_labels=False), "ticket_no", "prompt")
@@ -38,10 +40,14 @@ def test_only_complete_arrays_of_objects_are_usable(spark):
     assert pairs == list(enumerate(prompts))
 
 
-@pytest.mark.parametrize(("count", "share", "train"), [(0, 0.8, 0), (1, 0.8, 0), (7, 0.8, 5), (100, 0.29, 29)])
+@pytest.mark.parametrize(
+    ("count", "share", "train"), [(0, 0.8, 0), (1, 0.8, 0), (7, 0.8, 5), (100, 0.29, 29)]
+)
 def test_the_split_takes_the_first_rows_by_key(spark, many_partitions, count, share, train):
     rows = spark.range(count).select((500 - F.col("id") ** 2).cast("long").alias("ticket_no"))
-    splits = [row["split"] for row in records(tickets.with_split(rows, "ticket_no", share), "ticket_no")]
+    splits = [
+        row["split"] for row in records(tickets.with_split(rows, "ticket_no", share), "ticket_no")
+    ]
     assert splits == ["train"] * train + ["validation"] * (count - train)
 
 
@@ -50,7 +56,9 @@ def accuracy(rows, label):
 
 
 def test_categories_are_predicted_for_held_out_tickets(spark, data_dir):
-    labelled = values(read_input(spark, data_dir, "support_tickets").dropna(subset="category"), "ticket_no")
+    labelled = values(
+        read_input(spark, data_dir, "support_tickets").dropna(subset="category"), "ticket_no"
+    )
     rows = records(queries.ticket_classifier_train(spark, data_dir), "ticket_no")
     assert [row["ticket_no"] for row in rows] == labelled[len(labelled) * 4 // 5 :]
     assert accuracy(rows, "category") >= 0.85
@@ -68,9 +76,15 @@ def test_validation_labels_influence_nothing_and_each_model_gets_a_version(spark
     texts = {"Billing Issue": "wrong invoice", "Complaint": "rude staff"}
     training = [ticket(n, texts[label], category=label) for n, label in enumerate([*texts] * 4)]
     for claimed in ("Complaint", "Never Seen"):
-        held_out = [ticket(8, "so rude", category=claimed), ticket(9, conversation="[", category=claimed)]
-        scored = jobs.train_classifiers(lake, table(spark, TICKET, training + held_out), ["category"])
-        assert values(scored, "ticket_no", "predicted_category") == [(8, "Complaint"), (9, "Billing Issue")]
+        held_out = [
+            ticket(8, "so rude", category=claimed), ticket(9, conversation="[", category=claimed)
+        ]
+        scored = jobs.train_classifiers(
+            lake, table(spark, TICKET, training + held_out), ["category"]
+        )
+        assert values(scored, "ticket_no", "predicted_category") == [
+            (8, "Complaint"), (9, "Billing Issue")
+        ]
 
     assert lake.models.versions("ticket_category") == [1, 2]
     assert lake.models.record("ticket_category", 1)["metrics"] == {
@@ -82,7 +96,9 @@ def test_validation_labels_influence_nothing_and_each_model_gets_a_version(spark
 
 
 def test_labels_with_one_value_or_none(spark, lake):
-    exported = table(spark, TICKET, [ticket(n, conversation=None, sentiment=None) for n in range(2)])
+    exported = table(
+        spark, TICKET, [ticket(n, conversation=None, sentiment=None) for n in range(2)]
+    )
     scored = jobs.train_classifiers(lake, exported, ["priority", "sentiment"])
     assert values(scored, "predicted_priority", "predicted_sentiment") == [("High", None)]
 
@@ -97,7 +113,9 @@ def test_tuning_beats_the_base_model_on_held_out_pairs(spark, data_dir):
 def test_a_model_trained_in_shards_learns_from_prompts_and_survives_storage(spark, tmp_path):
     colours = ["red", "green", "blue"]
     rows = [(n, ["say", colours[n % 3]], ["it", "is", colours[n % 3]]) for n in range(150)]
-    examples = table(spark, "example_id long, prompt array<string>, target array<string>", [*rows, (-1, [], [])])
+    examples = table(
+        spark, "example_id long, prompt array<string>, target array<string>", [*rows, (-1, [], [])]
+    )
     settings = language_model.TrainingSettings(hidden_units=8, batch_tokens=16, shard_examples=50)
     model = language_model.new_model(examples, settings)
     for epoch in range(4):

@@ -24,7 +24,12 @@ def test_a_failed_task_holds_back_only_its_dependants(spark, tmp_path):
         return name, Task(run, after)
 
     tasks = dict(
-        [task("report", "gold", "other"), task("gold", "silver"), task("other", "silver"), task("silver")]
+        [
+            task("report", "gold", "other"),
+            task("gold", "silver"),
+            task("other", "silver"),
+            task("silver"),
+        ]
     )
     with pytest.raises(OSError, match="gold"):
         run_tasks(spark, tasks, str(tmp_path))
@@ -34,7 +39,9 @@ def test_a_failed_task_holds_back_only_its_dependants(spark, tmp_path):
     assert ran == ["silver", "other", "gold", "report"]
 
 
-def test_the_order_workflow_completes_after_a_failure_and_then_takes_only_news(spark, lake, monkeypatch):
+def test_the_order_workflow_completes_after_a_failure_and_then_takes_only_news(
+    spark, lake, monkeypatch
+):
     inbox = Inbox(messages(spark))
     inbox.deliver(messages(spark, order_line("A"), order_line("A"), order_line("B", quantity=0)))
     inputs = (lake, inbox.stream(), table(spark, CUSTOMER, []))
@@ -78,12 +85,16 @@ def test_the_restarted_assistant_workflow_loses_and_doubles_nothing(spark, small
 
 def test_the_sales_chain_from_the_command_line_can_be_repeated(spark, tmp_path):
     (tmp_path / "orders_batch_1.jsonl").write_text(f"{order_line('A')}\n{order_line('B')}\n")
-    table(spark, CUSTOMER, [{"customer_id": "C1", "customer_name": "N"}]).write.parquet(f"{tmp_path}/c")
+    table(spark, CUSTOMER, [{"customer_id": "C1", "customer_name": "N"}]).write.parquet(
+        f"{tmp_path}/c"
+    )
     lake_options = [f"--root={tmp_path}/lake", "--namespace=command_line"]
     for run in ("first", "second"):
         inputs = [f"--landing={tmp_path}", f"--customers={tmp_path}/c"]
         cli.main(["sales-chain", *lake_options, *inputs, f"--output={tmp_path}/{run}"])
-        assert tuple(spark.read.parquet(f"{tmp_path}/{run}").first()) == (2, 2, 4, 2, 100.0, 20.0, 2)
+        assert tuple(spark.read.parquet(f"{tmp_path}/{run}").first()) == (
+            2, 2, 4, 2, 100.0, 20.0, 2
+        )
 
     cli.main(["quality-report", *lake_options, "--run-at=2024-03-01T12:00", "--sample=10"])
     reports = Lake(spark, f"{tmp_path}/lake").dq_reports.read()
