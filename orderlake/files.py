@@ -24,7 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob, sorted."""
     file_system, location = hadoop_path(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, because fetching thousands of paths one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def escape_glob(path: str) -> str:

@@ -58,6 +58,11 @@ PERSONAL_DATA_PATTERNS = (
 #: Terms that a response must not contain.
 FORBIDDEN_TERMS = ("proprietary", "confidential", "internal use only")
 
+# The address pattern is tried at every word boundary of a run such as "1.2.3...", which takes
+# quadratic time. If it fails at a run's first boundary it fails at all, so only that one is tried.
+_ADDRESS_RUN = r"[A-Za-z0-9._%+-]"
+_UP_TO_FIRST_BOUNDARY = rf"(?:\G|(?<!{_ADDRESS_RUN}))(?>({_ADDRESS_RUN}*?)\b)"
+
 
 def injection_pattern_ids(
     text: Column, patterns: Sequence[InjectionPattern] = INJECTION_PATTERNS
@@ -99,6 +104,8 @@ def redact_personal_data(
 ) -> Column:
     """Replace each kind of personal data in turn by its placeholder."""
     for regex, placeholder in patterns:
+        if regex.startswith(rf"\b{_ADDRESS_RUN}+@"):
+            regex, placeholder = _UP_TO_FIRST_BOUNDARY + regex, "$1" + placeholder
         text = F.regexp_replace(text, "(?U)" + regex, placeholder)
     return text
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.ranking import with_running_totals
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 NUMERIC_DRIFT_THRESHOLD = 0.1
 CATEGORICAL_DRIFT_THRESHOLD = 0.05

@@ -16,6 +16,7 @@ from orderlake.functions.money import percent
 from orderlake.functions.text import render
 from orderlake.operators.cleaning import total_is_wrong
 from orderlake.operators.joins import lookup_join
+from orderlake.scratch import materialize
 
 SALES_REGIONS = (
     "North America", "Europe", "Asia Pacific", "Latin America", "Middle East", "Africa"
@@ -93,7 +94,7 @@ def anomalies(
         .agg(F.when(margin.isNotNull(), limits).alias("_normal"))
     )
     if by:
-        ranged = lookup_join(orders, ranges, by, match_nulls=True)
+        ranged = lookup_join(orders, materialize(ranges), by, match_nulls=True)
     else:
         ranged = orders.withColumn("_normal", ranges.scalar())
     in_range = F.col("total_price").between(F.col("_normal.low"), F.col("_normal.high"))

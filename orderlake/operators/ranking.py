@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import key_join
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import to_cents
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import with_position
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "event_date")
 

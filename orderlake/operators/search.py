@@ -24,7 +24,7 @@ from orderlake.functions.encoders import (
 from orderlake.functions.vectors import is_usable, to_matrix, unit_rows
 from orderlake.operators.joins import BROADCAST_BYTES, lookup_join, measured_bytes
 from orderlake.operators.ranking import top_per_group
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 EMBEDDING_DIMENSIONS = 64
 
@@ -191,7 +191,9 @@ def _search_tiles(
 
 
 def _blocks(rows: pa.Table | pa.RecordBatch, id_column: str) -> Iterator[tuple[int, _Block]]:
+    """The rows of each cell, in order of their ids."""
     if rows.num_rows:
+        rows = rows.sort_by(id_column)
         ids, cells = rows[id_column].to_numpy(), rows["cell_id"].to_numpy()
         directions = unit_rows(to_matrix(rows["embedding"]))
         for cell in np.unique(cells):
@@ -210,7 +212,10 @@ def _best_pairs(questions: _Block, passages: _Block, k: int) -> Iterator[pa.Reco
         asked = questions.directions[first : first + step]
         rough = asked @ passages.directions.T
         kth_best = np.partition(rough, -k, axis=1)[:, [-k]]
-        question, passage = np.nonzero(rough >= kth_best - _MATRIX_ERROR)
+        # Of any number of copies that tie for the last place, only the k smallest ids can win.
+        tied = rough == kth_best
+        beaten = tied & (tied.cumsum(axis=1, dtype=np.int32) > k)
+        question, passage = np.nonzero((rough >= kth_best - _MATRIX_ERROR) & ~beaten)
         score = np.zeros(len(question))
         for ours, theirs in zip(asked.T, passages.directions.T, strict=True):
             score += ours[question] * theirs[passage]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.monitoring import per_column
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 #: A partition or key is skewed when it holds more than this many times the mean.
 SKEW_FACTOR = 2.0

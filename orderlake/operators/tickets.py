@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from orderlake.functions.json_fields import parse_complete, with_value
 from orderlake.functions.text import or_empty, render
 from orderlake.operators.ranking import with_position, with_running_totals
-from orderlake.sources.scratch import staged
+from orderlake.scratch import staged
 
 LABELS = ("category", "priority", "sentiment")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import floor_time, utc_date
 from orderlake.operators.joins import key_join
 from orderlake.operators.ranking import with_running_totals
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 LATENCY_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructField
 
 from orderlake.functions.times import instant
 from orderlake.operators import parsing
+from orderlake.scratch import materialize
 from orderlake.sources import landing
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import materialize
 
 
 def load_order_files(

@@ -14,8 +14,8 @@ from orderlake.functions.money import money_sum
 from orderlake.operators import gold
 from orderlake.operators.joins import having_keys
 from orderlake.plans.tasks import side_by_side
+from orderlake.scratch import staged
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import staged
 from orderlake.sources.tables import Table
 
 log = logging.getLogger(__name__)

@@ -13,9 +13,9 @@ from orderlake.functions.times import as_utc, instant
 from orderlake.operators import answering, documents, search, serving
 from orderlake.operators.generation import LanguageModel, generate
 from orderlake.operators.vector_index import VectorIndex, build_index
+from orderlake.scratch import staged
 from orderlake.sources import catalog
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 

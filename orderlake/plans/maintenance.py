@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import as_utc
 from orderlake.operators import constraints, layout, skew
+from orderlake.scratch import materialize
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import LoadTable
 from orderlake.sources.versioned import VersionedTable
 

@@ -18,8 +18,8 @@ from orderlake.operators.generation import LanguageModel
 from orderlake.operators.joins import key_join, lookup_join
 from orderlake.operators.order_inspection import inspect_orders
 from orderlake.plans.tasks import side_by_side
+from orderlake.scratch import materialize
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import LoadTable
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from typing import NamedTuple, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from orderlake.sources import files
+from orderlake import files
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import classification, language_model, tickets
 from orderlake.plans.tasks import side_by_side
+from orderlake.scratch import materialize
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import instant
 from orderlake.operators.cleaning import clean_orders
 from orderlake.plans.gold import refresh_gold
+from orderlake.scratch import scratch_folder
 from orderlake.sources import landing
 from orderlake.sources.inputs import on_all_cores, read_input
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import scratch_folder
 
 #: The queries run at this fixed time, so that their results can be repeated.
 RUN_AT = datetime(2024, 7, 15, tzinfo=UTC)

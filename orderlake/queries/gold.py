@@ -17,8 +17,8 @@ from orderlake.queries.common import (
     silver_orders,
 )
 from orderlake.queries.silver import MERGED_SILVER_SQL, SILVER_SQL
+from orderlake.scratch import materialize
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import materialize
 
 # This reads whichever relation the surrounding statement names ``silver``.
 REGION_DAYS_SQL = """

@@ -15,10 +15,10 @@ from orderlake.queries.gold import REGION_DAYS_SQL
 from orderlake.queries.ingestion import PARSED_MESSAGES_SQL
 from orderlake.queries.silver import CLEANED_BRONZE_SQL
 from orderlake.schemas import ORDER
+from orderlake.scratch import scratch_folder
 from orderlake.sources import landing
 from orderlake.sources.inputs import empty_table, read_input
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import scratch_folder
 from orderlake.streaming import calls, ingest, orders
 from orderlake.streaming.replay import replay
 

@@ -20,9 +20,9 @@ from orderlake.queries.common import (
 from orderlake.queries.ingestion import BRONZE_FROM_FILES_SQL
 from orderlake.queries.silver import CLEANED_BRONZE_SQL, MERGED_SILVER_SQL
 from orderlake.queries.streams import TOPIC_ORDERS_SQL
+from orderlake.scratch import materialize
 from orderlake.sources.inputs import read_input
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import materialize
 from orderlake.streaming.replay import Inbox
 
 # This reads whichever relation the surrounding statement names ``silver``.

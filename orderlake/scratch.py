@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources import files
+from orderlake import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

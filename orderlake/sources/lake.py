@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.scratch import scratch_folder
 from orderlake.sources import catalog
 from orderlake.sources.registry import ModelRegistry
-from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.tables import LoadTable, Table
 from orderlake.sources.versioned import VersionedTable
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import files
 from orderlake.functions.text import is_blank
-from orderlake.sources import files
 
 ORDER_FILE_PATTERN = "orders_batch_*.jsonl"
 

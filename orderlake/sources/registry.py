@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
-from orderlake.sources import files
+from orderlake import files
 
 _RECORD = "training.json"
 

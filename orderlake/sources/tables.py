@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake import files
 from orderlake.operators.constraints import require_constraints
-from orderlake.sources import files
 
 _LOAD_FOLDER = re.compile(r"(\d+)-(replace|append|rewrite)-([\w.-]*)")
 
@@ -66,13 +66,13 @@ class LoadTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._complete: set[str] = set()
         self._newest_schema: tuple[str, StructType] | None = None
 
     def loads(self) -> list[Load]:
         """The completed writes since the table was last replaced, oldest first."""
         loads = []
-        for marker in files.glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
+        for folder in filter(self._is_complete, self._folders()):
             _, kind, label = _LOAD_FOLDER.fullmatch(_name(folder)).groups()
             if kind == "replace":
                 loads.clear()
@@ -88,8 +88,8 @@ class LoadTable:
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, which the owner of the storage may now remove."""
         current = [load.path for load in self.current_loads()]
-        folders = files.glob(self.spark, f"{self.path}/[0-9]*")
-        return [path for path in folders if current and path < current[-1] and path not in current]
+        older = (path for path in self._folders() if current and path < current[-1])
+        return sorted(set(older) - set(current))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -144,6 +144,15 @@ class LoadTable:
         """Enforce ``rules`` on later writes. Checking the stored rows is up to the caller."""
         self.set_properties(constraints={**self.constraints(), **rules})
 
+    def _folders(self) -> list[str]:
+        return files.glob(self.spark, f"{self.path}/[0-9]*")
+
+    def _is_complete(self, folder: str) -> bool:
+        """Complete folders never change, so a long-running stream asks about each only once."""
+        if folder not in self._complete and files.exists(self.spark, f"{folder}/_SUCCESS"):
+            self._complete.add(folder)
+        return folder in self._complete
+
     def _schema_of(self, load: Load) -> StructType:
         """Each load has all columns of those before it, so one footer gives the table's schema."""
         known = self._newest_schema
@@ -152,15 +161,14 @@ class LoadTable:
         return self.spark.read.parquet(load.path).schema
 
     def _write(self, rows: DataFrame, kind: str, label: str, max_file_rows: int = 0) -> DataFrame:
-        attempts = files.glob(self.spark, f"{self.path}/[0-9]*")
+        attempts = self._folders()
         number = int(_LOAD_FOLDER.fullmatch(_name(attempts[-1]))[1]) + 1 if attempts else 0
         name = f"{number:010d}-{kind}-{label}"
         if not _LOAD_FOLDER.fullmatch(name):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}")
         folder = f"{self.path}/{name}"
-        rows.write.option("maxRecordsPerFile", max_file_rows).option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
-        ).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("maxRecordsPerFile", max_file_rows).parquet(folder)
         self._newest_schema = (name, rows.schema)
         return self.read([Load(folder, kind, label)])
 

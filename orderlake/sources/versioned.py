@@ -102,7 +102,7 @@ class VersionedTable:
             return merge_counts(source.limit(0), source.limit(0), self.keys)
         version = self.latest_version() + 1
         before = self.storage.read() if self.exists() else source.limit(0)
-        if newer_by and self.exists():
+        if newer_by and _overlaps(before, source, newer_by):
             source = without_stale(source, self.read_keys(source), self.keys, newer_by)
         changes = history.as_version(source, F.lit(version), instant(committed_at))
         return merge_counts(before, self.storage.append(changes, f"{version}.{label}"), self.keys)
@@ -151,3 +151,11 @@ class VersionedTable:
         oldest_version = oldest.first()[0]
         if oldest_version is not None and cutoff >= (self._horizon() or cutoff):
             self.storage.set_properties(horizon=cutoff.isoformat(), oldest_version=oldest_version)
+
+
+def _overlaps(stored: DataFrame, source: DataFrame, newer_by: str) -> bool:
+    """Whether any stored row is newer than some source row.
+
+    For a batch that arrives in order, file statistics say no, and no key has to be looked up.
+    """
+    return not stored.where(F.col(newer_by) > source.agg(F.min(newer_by)).scalar()).isEmpty()

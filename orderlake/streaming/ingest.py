@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.json_fields import parse_map
 from orderlake.operators import enrichment, ingest_health, parsing
+from orderlake.scratch import staged
 from orderlake.sources import landing
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import staged
 from orderlake.streaming.batches import DEFAULT_INTERVAL, accumulate, for_each_batch, stream_writer
 
 _OFFSET_BITS = 48

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderlake.operators.cleaning import clean_orders
 from orderlake.plans.gold import update_daily_revenue
 from orderlake.schemas import ORDER
+from orderlake.scratch import staged
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import staged
 from orderlake.streaming.batches import DEFAULT_INTERVAL, for_each_batch
 
 
 def follow_topic_orders(lake: Lake) -> DataFrame:
     """The bronze rows that the topic ingest commits, as a stream."""
-    return lake.spark.readStream.schema(ORDER).parquet(lake.topic_orders.path).select(ORDER.names)
+    # Files give the partition column last, and a stream started before the first file must agree.
+    schema = StructType(sorted(ORDER, key=lambda field: field.name == "event_date"))
+    return lake.spark.readStream.schema(schema).parquet(lake.topic_orders.path).select(ORDER.names)
 
 
 def start_silver_upsert(

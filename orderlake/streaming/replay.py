@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.sources.scratch import scratch_folder
+from orderlake.scratch import scratch_folder
 
 _MIN_FILE_ROWS = 5000
 

@@ -1,5 +1,6 @@
 """Screening, redaction and auditing. All prompts and personal data are made up for the tests."""
 
+import random
 import re
 
 import numpy as np
@@ -86,6 +87,19 @@ def test_redaction(spark):
     assert list(any_case.values()) == ["[REDACTED]"]
 
 
+def test_redaction_of_texts_full_of_near_addresses(spark):
+    chance = random.Random(11)
+    parts = [*".-+%_@| é1", "ab", ".cd", "@x.org", "555"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(16))) for _ in range(5000)]
+    assert applied(spark, guardrails.guard_output, texts) == {t: redacted(t) for t in texts}
+
+
+def test_redaction_gets_through_a_very_long_run(spark):
+    run = "a." * 500_000
+    (result,) = applied(spark, guardrails.guard_output, [f"{run} me@example.com"]).values()
+    assert result == f"{run} [EMAIL]"
+
+
 def test_redaction_equals_python_regular_expressions(spark, data_dir, logged):
     result = records(governance.redact_responses(spark, data_dir), "request_id")
     expected = [(redacted(c["output"]), redacted(c["output"]) != c["output"]) for c in logged]

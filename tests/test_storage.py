@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import files, scratch
 from orderlake.operators.constraints import ORDER_CONSTRAINTS, ConstraintViolation
 from orderlake.plans.maintenance import expire_history
 from orderlake.plans.silver import backfill_daily_versions
 from orderlake.schemas import CUSTOMER
-from orderlake.sources import catalog, files, scratch
+from orderlake.sources import catalog
 from orderlake.sources.database import Database, embedded_database
 from orderlake.sources.inputs import read_records
 from orderlake.sources.lake import Lake

@@ -9,9 +9,9 @@ import pytest
 from orderlake.operators import gold, usage
 from orderlake.operators.cleaning import clean_orders
 from orderlake.schemas import CUSTOMER
-from orderlake.streaming import ingest
+from orderlake.streaming import batches, ingest
 from orderlake.streaming.calls import start_guarded_log, start_rate_usage
-from orderlake.streaming.orders import start_silver_upsert
+from orderlake.streaming.orders import follow_topic_orders, start_silver_upsert
 from orderlake.streaming.replay import Inbox
 from tests import rows as make
 from tests.rows import NOON, call, day, later, order, order_line, records, values
@@ -88,6 +88,21 @@ def test_every_message_reaches_bronze_once_in_the_folder_of_its_day(spark, lake)
     assert any("event_date=2024-03-01" in path for path in bronze.inputFiles())
 
 
+def test_silver_can_follow_bronze_from_before_the_first_message(spark, lake):
+    inbox, often = Inbox(make.messages(spark)), "100 milliseconds"
+    inbox.deliver(make.messages(spark))
+    streams = [ingest.start_topic_ingest(lake, inbox.stream(), often)]
+    streams.append(start_silver_upsert(lake, follow_topic_orders(lake), often))
+    try:
+        inbox.deliver(make.messages(spark, order_line()))
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert records(lake.silver.read()) == [order()]
+
+
 def test_kafka_records_become_messages(spark):
     schema = "partition int, offset long, timestamp timestamp, value binary"
     sent = [(0, 7, NOON, order_line("é").encode()), (1, 7, NOON, None)]
@@ -148,7 +163,9 @@ def test_a_repeated_request_is_guarded_once_however_late(spark, lake):
     assert values(lake.guarded_calls.read(), "request_id") == [1, 2, 3]
 
 
-def test_streamed_usage_equals_a_batch_run(spark, lake):
+@pytest.mark.parametrize("fold_after", [100, 1])
+def test_streamed_usage_equals_a_batch_run(spark, lake, monkeypatch, fold_after):
+    monkeypatch.setattr(batches, "FOLD_AFTER_BATCHES", fold_after)
     limits = usage.RateLimits(requests=2, tokens=25)
     topic = Topic(
         functools.partial(start_rate_usage, lake, limits=limits), lake.checkpoint("rate_usage")
