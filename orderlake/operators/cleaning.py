@@ -83,6 +83,11 @@ def clean_orders(
     return repair_totals(latest_deliveries(bronze, within), tolerance)
 
 
+def count_orders(bronze: DataFrame) -> int:
+    """How many rows :func:`clean_orders` keeps, found from the ids alone."""
+    return fill_nulls(bronze).select("order_id").distinct().count()
+
+
 def cleaning_counts(bronze: DataFrame) -> DataFrame:
     """One row that accounts for what :func:`clean_orders` removes and repairs."""
     received = bronze.agg(

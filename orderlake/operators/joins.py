@@ -13,10 +13,8 @@ from pyspark.sql import types as T
 #: The most uncompressed data that is sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-#: Hot keys are split until no part holds more than about one in this many rows.
-SALT_SHARES = 2048
-
 _ROW_OVERHEAD_BYTES = 32
+_SHARES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SHARE = 100
 
 
@@ -91,15 +89,18 @@ def _join(
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that need several tasks, and how many; at most ``SALT_SHARES`` rows.
+    """Hashes of the keys that exceed a share of a shuffle partition, and their shares.
 
-    The sample only steers the balance. It is fixed here, so both sides of the join agree on it.
+    There are at most as many as there are shares, whatever the size of the data. The sample only
+    steers the balance. It is fixed here, so both sides of the join agree on it.
     """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _SHARES_PER_PARTITION * partitions
     hashes = facts.select(F.xxhash64(*keys).alias("_key_hash"))
-    fraction = min(1.0, SALT_SHARES * _SAMPLED_ROWS_PER_SHARE / max(hashes.count(), 1))
+    fraction = min(1.0, shares * _SAMPLED_ROWS_PER_SHARE / max(hashes.count(), 1))
     counts = hashes.sample(fraction, seed=0).groupBy("_key_hash").count()
     hot = counts.where(F.col("count") > _SAMPLED_ROWS_PER_SHARE)
-    hottest = hot.orderBy(F.desc("count")).limit(SALT_SHARES)
+    hottest = hot.orderBy(F.desc("count")).limit(shares)
     salts = F.ceil(F.col("count") / _SAMPLED_ROWS_PER_SHARE).alias("_salts")
     return facts.sparkSession.createDataFrame(hottest.select("_key_hash", salts).toArrow())
 

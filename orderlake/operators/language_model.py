@@ -9,6 +9,7 @@ results (McDonald et al., 2010). The model's size is fixed, whatever the size of
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from orderlake.functions.vectors import from_matrix, to_matrix
 # Token 0 marks the start and end of a text, and token 1 stands for all that are not listed.
 _SPECIAL_TOKENS = ("<edge>", "<other>")
 
+_TOKEN = r"\w+|\S"
+
 
 class TrainingSettings(NamedTuple):
     """The size of the model and the pace of its training."""
@@ -44,6 +47,17 @@ class TokenModel(NamedTuple):
     vocabulary: Sequence[str]
     weights: np.ndarray
 
+    def __call__(self, prompt: str | None, max_tokens: int) -> str:
+        """The likeliest reply, token by token, so the model can be used to generate responses."""
+        ids = {token: n for n, token in enumerate(self.vocabulary)}
+        prompts, reply = _bag(ids, re.findall(_TOKEN, prompt or ""))[None], [0, 0]
+        while len(reply) < max_tokens + 2:
+            _, chances = _forward(self.weights, _Batch(prompts, [0], reply[-1:], reply[-2:-1], []))
+            if not (token := chances.argmax()):
+                break
+            reply.append(token)
+        return " ".join(self.vocabulary[token] for token in reply[2:])
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a Parquet table with one row per token."""
         ids, weights = np.arange(len(self.vocabulary)), from_matrix(np.hstack(self.weights))
@@ -60,7 +74,7 @@ class TokenModel(NamedTuple):
 
 def tokens(text: Column | str) -> Column:
     """The words and punctuation marks of a text."""
-    return F.regexp_extract_all(text, F.lit(r"(?U)\w+|\S"), 0)
+    return F.regexp_extract_all(text, F.lit("(?U)" + _TOKEN), 0)
 
 
 def new_model(examples: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS) -> TokenModel:
@@ -131,13 +145,19 @@ class _Batch(NamedTuple):
     target: np.ndarray
 
 
+def _bag(ids: dict[str, int], prompt: Sequence[str]) -> np.ndarray:
+    """Which tokens a prompt has, as a vector of length 1."""
+    bag, present = np.zeros(len(ids), np.float32), list({ids.get(token, 1) for token in prompt})
+    bag[present] = 1 / math.sqrt(len(present) or 1)
+    return bag
+
+
 def _batches(model: TokenModel, examples: pa.Table, size: int) -> Iterator[_Batch]:
     """Every position of the examples' targets, including the end of each."""
     ids = {token: n for n, token in enumerate(model.vocabulary)}
     bags, positions = np.zeros((len(examples), len(ids)), np.float32), []
     for n, row in enumerate(examples.select(["prompt", "target"]).to_pylist()):
-        in_prompt = list({ids.get(token, 1) for token in row["prompt"]})
-        bags[n, in_prompt] = 1 / math.sqrt(len(in_prompt) or 1)
+        bags[n] = _bag(ids, row["prompt"])
         text = [0, 0, *(ids.get(token, 1) for token in row["target"]), 0]
         positions.append([[n] * (len(text) - 2), text[1:-1], text[:-2], text[2:]])
     everything = np.hstack(positions)

@@ -49,12 +49,15 @@ class _Check(NamedTuple):
     row_fails: Column | None
 
 
-def sample_orders(orders: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
+def sample_orders(
+    orders: DataFrame, size: int = 10_000, seed: int = 42, total: int | None = None
+) -> DataFrame:
     """About ``size`` orders, each drawn with the same probability; all if there are no more.
 
-    The draw is a hash of the order id, so it does not depend on how rows lie in files.
+    The draw is a hash of the order id, so it does not depend on how rows lie in files, and Spark
+    can apply it before deduplicating. Pass the ``total`` number of orders if it is known.
     """
-    total = orders.count()
+    total = orders.count() if total is None else total
     if total <= size:
         return orders
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "order_id"), 11) / 2.0**53

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,8 +46,8 @@ def gold_tables(lake: Lake) -> dict[str, GoldTable]:
     }
 
 
-def refresh_gold(lake: Lake, reset: bool = False) -> None:
-    """Rebuild the four gold tables from stored silver, each reading only the columns it needs.
+def refresh_gold(lake: Lake, reset: bool = False, only: Sequence[str] = ()) -> None:
+    """Rebuild the gold tables from stored silver: all four, or ``only`` the named ones.
 
     Gold carries nothing over between runs, so it is replaced with or without ``reset``.
     """
@@ -55,7 +55,8 @@ def refresh_gold(lake: Lake, reset: bool = False) -> None:
     silver = lake.silver.read()
     writes = [
         functools.partial(entry.table.overwrite, entry.build(silver))
-        for entry in gold_tables(lake).values()
+        for name, entry in gold_tables(lake).items()
+        if name in only or not only
     ]
     side_by_side(lake.spark, writes)
 
@@ -75,7 +76,7 @@ def gold_totals(lake: Lake) -> DataFrame:
 
 
 def update_daily_revenue(lake: Lake, changed_orders: DataFrame) -> DataFrame:
-    """Bring stored daily revenue up to date after the given order ids were merged into silver.
+    """Bring stored daily revenue up to date after some distinct order ids were merged into silver.
 
     Only the days on which any version of those orders lay are aggregated again, which a silver
     table clustered by day serves from few files. The result equals a full rebuild.

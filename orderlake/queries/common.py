@@ -23,7 +23,7 @@ SECOND_CALL_LOAD_FROM = datetime(2024, 4, 1, tzinfo=UTC)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned ``order_events``, not stored: for queries that read them only once."""
+    """The cleaned ``order_events``, not stored: for queries that use them in a single plan."""
     return clean_orders(read_input(spark, data_dir, "order_events"))
 
 
@@ -34,10 +34,10 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake with silver and the four gold tables."""
+def lake_with_gold(spark: SparkSession, data_dir: str, *only: str) -> Lake:
+    """A new lake with silver and the gold tables: all four, or ``only`` the named ones."""
     lake = lake_with_silver(spark, data_dir)
-    refresh_gold(lake)
+    refresh_gold(lake, only=only)
     return lake
 
 

@@ -104,7 +104,8 @@ FROM views WHERE view_name = 'sales_top_products' AND position <= 10
 
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's saved datasets: totals, regions and the ten best product-days."""
-    return dashboard.datasets(lake_with_gold(spark, data_dir))
+    lake = lake_with_gold(spark, data_dir, "regional_performance", "top_products")
+    return dashboard.datasets(lake)
 
 
 REGION_DAY_REVENUE_SQL = f"""

@@ -131,4 +131,5 @@ def daily_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.daily_revenue.overwrite(before)
     loaded = load_order_files(lake, landed_feed(spark, data_dir), RUN_AT)
     refresh_silver(lake, loaded, RUN_AT)
-    return gold.restatements(before, update_daily_revenue(lake, fill_nulls(loaded)))
+    merged_ids = fill_nulls(loaded).select("order_id").distinct()
+    return gold.restatements(before, update_daily_revenue(lake, merged_ids))

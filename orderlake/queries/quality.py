@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import monitoring, quality
-from orderlake.operators.cleaning import MEASURES
+from orderlake.operators.cleaning import MEASURES, clean_orders, count_orders
 from orderlake.operators.constraints import ORDER_CONSTRAINTS
 from orderlake.operators.generation import LanguageModel
 from orderlake.operators.order_inspection import checklist_model
@@ -83,7 +83,8 @@ def bronze_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of about 10,000 silver orders."""
-    return quality.sample_orders(lake_with_silver(spark, data_dir).silver.read())
+    bronze = read_input(spark, data_dir, "order_events")
+    return quality.sample_orders(clean_orders(bronze), total=count_orders(bronze))
 
 
 def sampled_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

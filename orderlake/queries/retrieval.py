@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.encoders import Encoder, hashing_encoder
-from orderlake.operators import answering, documents, search
+from orderlake.operators import answering, documents, gold, search
 from orderlake.operators.generation import LanguageModel, echo_model
 from orderlake.operators.vector_index import search_index
 from orderlake.plans import knowledge
-from orderlake.queries.common import RUN_AT, lake_with_gold
+from orderlake.queries.common import RUN_AT, lake_with_gold, silver_orders
 from orderlake.queries.gold import CUSTOMER_LTV_SQL, TOP_PRODUCTS_SQL
 from orderlake.sources.inputs import on_all_cores, read_input
 from orderlake.sources.lake import Lake
@@ -41,8 +41,9 @@ FROM (SELECT *, CAST(round(lifetime_value * 100) AS BIGINT) AS cents FROM ({CUST
 
 def gold_summary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short document for every top product-day and every customer row of gold."""
-    products, customers = knowledge.summary_documents(lake_with_gold(spark, data_dir))
-    return products.unionByName(customers)
+    silver = silver_orders(spark, data_dir)
+    products = documents.product_documents(gold.top_products(silver))
+    return products.unionByName(documents.customer_documents(gold.customer_ltv(silver)))
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def embed_chunks(spark: SparkSession, data_dir: str, encoder: Encoder | None = N
 def knowledge_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chunks of the authored documents and of the gold summaries."""
     authored = on_all_cores(read_input(spark, data_dir, "kb_documents"))
-    return knowledge.build_knowledge_base(lake_with_gold(spark, data_dir), authored)
+    lake = lake_with_gold(spark, data_dir, "top_products", "customer_ltv")
+    return knowledge.build_knowledge_base(lake, authored)
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, cells: int = 64) -> DataFrame:

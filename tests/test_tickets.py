@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import language_model, tickets
+from orderlake.operators.generation import generate
 from orderlake.plans import tickets as jobs
 from orderlake.queries import tickets as queries
 from orderlake.schemas import TICKET
@@ -126,3 +127,5 @@ def test_a_model_trained_in_shards_learns_from_prompts_and_survives_storage(spar
     assert loaded.vocabulary == model.vocabulary and (loaded.weights == model.weights).all()
     figures = language_model.evaluate(loaded, examples).first()
     assert figures.tokens == 150 * 4 + 1 and figures.token_accuracy > 0.99
+    asked = table(spark, "prompt string", [("say green",), ("say red",)])
+    assert values(generate(asked, loaded), "response") == ["it is green", "it is red"]
