@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import instant
+from orderlake.operators.joins import having_keys, lacking_keys
 
 VERSION_COLUMNS = ("version", "committed_at", "replaced_in", "replaced_at")
 
@@ -41,6 +42,13 @@ def link_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def add_versions(changes: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Extend a change table by newer, unlinked changes. Only the keys they touch are relinked."""
+    touched = having_keys(changes, newer, keys).unionByName(newer, allowMissingColumns=True)
+    untouched = lacking_keys(changes, newer, keys)
+    return untouched.unionByName(link_versions(touched, keys), allowMissingColumns=True)
+
+
 def current_rows(changes: DataFrame) -> DataFrame:
     """Each key's latest change."""
     return changes.where(F.col("replaced_in").isNull())

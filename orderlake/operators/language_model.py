@@ -107,9 +107,12 @@ def train_epoch(
         share = weights.ravel().astype(np.float64) * len(shard) / total
         return pa.table({"slot": np.arange(weights.size), "share": share})
 
-    dealt = examples.withColumn("lot", F.xxhash64("example_id", F.lit(epoch))).withColumn(
-        "shard", F.pmod("lot", F.lit(math.ceil(total / settings.shard_examples)))
-    )
+    shards = math.ceil(total / settings.shard_examples)
+    lot = F.xxhash64("example_id", F.lit(epoch))
+    dealt = examples.withColumns({"lot": lot, "shard": F.pmod(lot, F.lit(shards)).cast("int")})
+    # Shards are small in bytes but costly to train, so they go to the tasks in turn, not by hash.
+    tasks = min(shards, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = dealt.repartitionById(tasks, "shard")
     shares = dealt.groupBy("shard").applyInArrow(train_shard, "slot long, share double")
     mean = shares.groupBy("slot").agg(F.sum("share").alias("weight")).toArrow().sort_by("slot")
     weights = mean["weight"].to_numpy().astype(np.float32)

@@ -36,7 +36,7 @@ def file_number() -> Column:
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
 
 
-def daily_files(rows: DataFrame, day: Column, file_rows: int = 100_000) -> DataFrame:
+def daily_files(rows: DataFrame, day: Column, file_rows: int = 20_000) -> DataFrame:
     """Give every day files of its own, as daily loads would; a busy day gets several."""
     dated = rows.withColumn("_day", day)
     sizes = dated.groupBy("_day").agg(F.ceil(F.count("*") / file_rows).alias("_files"))

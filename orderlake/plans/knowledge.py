@@ -64,8 +64,8 @@ def build_passage_index(
         skipped = passages.count() - vectors.count()
         log.info("%d passages have no usable vector and are skipped", skipped)
         index = build_index(vectors, cells)
-        by_cell = index.members.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
-        members = lake.passage_index.overwrite(by_cell)
+        by_cell = index.members.repartitionByRange("cell_id", "passage_id")
+        members = lake.passage_index.overwrite(by_cell.sortWithinPartitions("cell_id"))
     return VectorIndex(members, lake.passage_centres.overwrite(index.centres.coalesce(1)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from orderlake.functions.times import end_of_utc_day, utc_date
 from orderlake.operators import cleaning
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import with_position
+from orderlake.scratch import staged
 from orderlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -25,11 +27,11 @@ FOLD_ABOVE_ROWS = 5_000_000
 class SilverRun(NamedTuple):
     """What one run of the silver job did."""
 
-    bronze_rows: int
-    deduplicated_rows: int
-    invalid_totals: int
-    rows_inserted: int
-    rows_updated: int
+    bronze_rows: int = 0
+    deduplicated_rows: int = 0
+    invalid_totals: int = 0
+    rows_inserted: int = 0
+    rows_updated: int = 0
 
 
 def refresh_silver(
@@ -38,16 +40,17 @@ def refresh_silver(
     run_at: datetime | None = None,
     reset: bool = False,
     label: str = "",
+    newer_by: str | None = None,
 ) -> SilverRun:
     """Clean ``bronze``, by default the lake's own, and merge it into silver by order id.
 
     Silver is created if it is missing, and with ``reset`` it is replaced. New bronze columns join
-    it. A merge with a ``label`` is stored only once.
+    it. ``label`` and ``newer_by`` work as in :meth:`VersionedTable.merge`.
     """
     bronze = lake.bronze.read() if bronze is None else bronze
     silver = lake.silver
-    if label and silver.has_merged(label) and not reset:
-        return SilverRun(0, 0, 0, 0, 0)
+    if label in silver.merged_labels() and not reset:
+        return SilverRun()
 
     seen = Observation()
     latest = cleaning.latest_deliveries(bronze).observe(
@@ -58,7 +61,9 @@ def refresh_silver(
         silver.overwrite(orders, run_at, label)
         inserted, updated = seen.get["kept"], 0
     else:
-        inserted, updated = silver.merge(orders, run_at, label).first()
+        # Comparing with the stored rows reads the source more than once.
+        with staged(orders) if newer_by else nullcontext(orders) as source:
+            inserted, updated = silver.merge(source, run_at, label, newer_by).first()
         written = inserted + updated
         if written > FOLD_ABOVE_ROWS and 4 * written > silver.storage.read().count():
             silver.fold()
@@ -68,6 +73,17 @@ def refresh_silver(
     return run
 
 
+def merge_new_bronze(lake: Lake, run_at: datetime | None = None) -> SilverRun:
+    """Merge just the bronze loads that silver has not seen, so a run costs what is new."""
+    loads, merged = lake.bronze.current_loads(), lake.silver.merged_labels()
+    labels = [f"bronze_through_{load.number}" for load in loads]
+    pending = loads[max((n for n, label in enumerate(labels, 1) if label in merged), default=0) :]
+    if not pending:
+        return SilverRun()
+    bronze = lake.bronze.read(pending)
+    return refresh_silver(lake, bronze, run_at, label=labels[-1], newer_by="ingestion_timestamp")
+
+
 def backfill_daily_versions(lake: Lake, bronze: DataFrame) -> None:
     """Rebuild silver with the history that one merge per UTC ingestion day would have left.
 
@@ -82,4 +98,4 @@ def backfill_daily_versions(lake: Lake, bronze: DataFrame) -> None:
     )
     deliveries = lookup_join(dated, versions, ["ingestion_date"]).drop("ingestion_date")
     changes = cleaning.clean_orders(deliveries, within=["version"])
-    lake.silver.backfill(changes, latest_version=days.count() - 1)
+    lake.silver.backfill(changes, latest_version=max(days.count() - 1, 0))

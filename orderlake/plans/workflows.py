@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import as_utc
 from orderlake.plans import bronze, dashboard, enrichment, gold, knowledge, maintenance, quality
 from orderlake.plans.governance import append_to_audit_log
-from orderlake.plans.silver import refresh_silver
+from orderlake.plans.silver import merge_new_bronze, refresh_silver
 from orderlake.plans.tasks import Stopped, Task, never, run_tasks
 from orderlake.plans.tickets import build_training_set
 from orderlake.sources.lake import Lake
@@ -71,7 +71,7 @@ def run_order_workflow(
     run, derived = _run_name("orders", run_at), ["gold", "enrichment"]
     tasks = {
         "bronze": Task(lambda: append_new_messages(lake, messages)),
-        "silver": Task(lambda: refresh_silver(lake, run_at=run_at, label=run), ["bronze"]),
+        "silver": Task(lambda: merge_new_bronze(lake, run_at), ["bronze"]),
         "gold": Task(lambda: gold.refresh_gold(lake), ["silver"]),
         "enrichment": Task(lambda: enrichment.refresh_enriched(lake, customers), ["silver"]),
         "quality": Task(lambda: quality.run_quality_report(lake, run_at), derived),

@@ -46,7 +46,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         file_system, location = files.hadoop_path(spark, own)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-        _own_folders[shared] = file_system.makeQualified(location).toString()
+        _own_folders[shared] = files.qualified(spark, own)
     return f"{_own_folders[shared]}/{purpose}_{uuid.uuid4().hex}"
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake import files
 from orderlake.scratch import scratch_folder
 from orderlake.sources import catalog
 from orderlake.sources.registry import ModelRegistry
@@ -19,7 +20,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "sales"):
         self.spark = spark
-        self.root = root = root.rstrip("/")
+        self.root = root = files.qualified(spark, root).rstrip("/")
         self.namespace = namespace
 
         self.bronze = LoadTable(spark, f"{root}/bronze/orders")

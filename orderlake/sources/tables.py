@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from orderlake import files
 from orderlake.operators.constraints import require_constraints
 
-_LOAD_FOLDER = re.compile(r"(\d+)-(replace|append|rewrite)-([\w.-]*)")
+_LOAD_FOLDER = re.compile(r"(\d+)-(replace|append|rewrite)-([\w-]*)")
 
 
 class Table:
@@ -51,6 +51,7 @@ class Load(NamedTuple):
     """One completed write to a :class:`LoadTable`."""
 
     path: str
+    number: int
     kind: str
     label: str
 
@@ -73,10 +74,10 @@ class LoadTable:
         """The completed writes since the table was last replaced, oldest first."""
         loads = []
         for folder in filter(self._is_complete, self._folders()):
-            _, kind, label = _LOAD_FOLDER.fullmatch(_name(folder)).groups()
+            number, kind, label = _LOAD_FOLDER.fullmatch(_name(folder)).groups()
             if kind == "replace":
                 loads.clear()
-            loads.append(Load(folder, kind, label))
+            loads.append(Load(folder, int(number), kind, label))
         return loads
 
     def current_loads(self) -> list[Load]:
@@ -165,12 +166,12 @@ class LoadTable:
         number = int(_LOAD_FOLDER.fullmatch(_name(attempts[-1]))[1]) + 1 if attempts else 0
         name = f"{number:010d}-{kind}-{label}"
         if not _LOAD_FOLDER.fullmatch(name):
-            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}")
+            raise ValueError(f"A label may hold letters, digits, '_' and '-', not {label!r}")
         folder = f"{self.path}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("maxRecordsPerFile", max_file_rows).parquet(folder)
         self._newest_schema = (name, rows.schema)
-        return self.read([Load(folder, kind, label)])
+        return self.read([Load(folder, number, kind, label)])
 
 
 def _name(path: str) -> str:

@@ -21,7 +21,7 @@ class VersionedTable:
 
     A merge writes only its own rows, so its output does not grow with the table. Reads lay the
     merges since the last :meth:`fold` over the rest; the maintenance job folds regularly.
-    Every load is labelled ``<version>.<label of the merge>``.
+    Every load is labelled ``<version>-<label of the merge>``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -35,11 +35,11 @@ class VersionedTable:
     def latest_version(self) -> int:
         """The number of the newest version; -1 before the first."""
         loads = self.storage.loads()
-        return int(loads[-1].label.partition(".")[0]) if loads else -1
+        return int(loads[-1].label.partition("-")[0]) if loads else -1
 
-    def has_merged(self, label: str) -> bool:
-        """Whether a merge with this label is stored."""
-        return any(load.label.partition(".")[2] == label for load in self.storage.loads())
+    def merged_labels(self) -> set[str]:
+        """The labels of all stored merges that had one."""
+        return {load.label.partition("-")[2] for load in self.storage.loads()} - {""}
 
     def read(self) -> DataFrame:
         """The present rows, one per key."""
@@ -67,9 +67,8 @@ class VersionedTable:
 
     def changes(self) -> DataFrame:
         """The whole stored change table."""
-        loads = self.storage.current_loads()
-        stored = self.storage.read(loads)
-        return stored if len(loads) == 1 else history.link_versions(stored, self.keys)
+        folded, merged = self._folded_and_merged()
+        return folded if merged is None else history.add_versions(folded, merged, self.keys)
 
     def history(self, versions: int = 10) -> DataFrame:
         """The newest unexpired versions with the rows that each inserted and updated."""
@@ -79,11 +78,11 @@ class VersionedTable:
         self, rows: DataFrame, committed_at: datetime | None = None, label: str = ""
     ) -> None:
         """Start again with ``rows`` as version 0."""
-        self._replace(history.as_version(rows, F.lit(0), instant(committed_at)), f"0.{label}")
+        self._replace(history.as_version(rows, F.lit(0), instant(committed_at)), f"0-{label}")
 
     def backfill(self, changes: DataFrame, latest_version: int) -> None:
         """Start again with many versions at once; rows carry ``version`` and ``committed_at``."""
-        self._replace(history.link_versions(changes, self.keys), f"{latest_version}.")
+        self._replace(history.link_versions(changes, self.keys), str(latest_version))
 
     def merge(
         self,
@@ -98,14 +97,14 @@ class VersionedTable:
         column stays. A merge whose ``label`` is already stored is skipped. The result is a lazy
         row of ``rows_inserted`` and ``rows_updated``.
         """
-        if label and self.has_merged(label):
+        if label in self.merged_labels():
             return merge_counts(source.limit(0), source.limit(0), self.keys)
         version = self.latest_version() + 1
         before = self.storage.read() if self.exists() else source.limit(0)
         if newer_by and _overlaps(before, source, newer_by):
             source = without_stale(source, self.read_keys(source), self.keys, newer_by)
         changes = history.as_version(source, F.lit(version), instant(committed_at))
-        return merge_counts(before, self.storage.append(changes, f"{version}.{label}"), self.keys)
+        return merge_counts(before, self.storage.append(changes, f"{version}-{label}"), self.keys)
 
     def fold(
         self,
@@ -122,16 +121,19 @@ class VersionedTable:
         if expire_before:
             self._move_horizon(stored, as_utc(expire_before))
             changes = history.retained(changes, expire_before)
-        kept = self.storage.rewrite(layout(changes), f"{self.latest_version()}.")
+        kept = self.storage.rewrite(layout(changes), str(self.latest_version()))
         return stored.count() - kept.count()
 
+    def _folded_and_merged(self) -> tuple[DataFrame, DataFrame | None]:
+        """The changes as last folded, and those merged since, which are not linked yet."""
+        loads = self.storage.current_loads()
+        return self.storage.read(loads[:1]), self.storage.read(loads[1:]) if loads[1:] else None
+
     def _visible(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        base, *merges = self.storage.current_loads() or [None]
-        if base is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.storage.path}")
-        rows = select(self.storage.read([base]))
-        if merges:
-            later = first_per_key(select(self.storage.read(merges)), self.keys, [F.desc("version")])
+        folded, merged = self._folded_and_merged()
+        rows = select(folded)
+        if merged is not None:
+            later = first_per_key(select(merged), self.keys, [F.desc("version")])
             rows = upsert(rows, later, self.keys)
         data_columns = [name for name in rows.columns if name not in history.VERSION_COLUMNS]
         return rows.select(*data_columns, "version", "committed_at")

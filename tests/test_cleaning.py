@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import cleaning
 from orderlake.operators.merge import merge_counts, upsert
 from orderlake.plans import silver
-from orderlake.plans.silver import SilverRun, refresh_silver
+from orderlake.plans.silver import SilverRun, merge_new_bronze, refresh_silver
 from tests.rows import NOON, later, order, orders, records, values
 
 
@@ -96,3 +96,15 @@ def test_a_large_merge_is_folded_in_at_once(spark, lake, monkeypatch):
     refresh_silver(lake, orders(spark, order("A", quantity=2), order("B")))
     assert len(lake.silver.storage.current_loads()) == 1
     assert values(lake.silver.read(), "order_id", "quantity") == [("A", 2), ("B", 1)]
+
+
+def test_only_new_bronze_loads_are_merged_and_the_result_equals_a_full_run(spark, lake):
+    lake.bronze.append(orders(spark, order("A"), order("B")))
+    assert merge_new_bronze(lake).bronze_rows == 2
+    assert merge_new_bronze(lake) == SilverRun()
+    for order_id, offset in (("A", -1), ("B", 1)):
+        correction = order(order_id, quantity=7, ingestion_timestamp=later(days=offset))
+        lake.bronze.append(orders(spark, correction))
+    assert merge_new_bronze(lake) == SilverRun(2, 2, 0, rows_inserted=0, rows_updated=1)
+    expected = cleaning.clean_orders(lake.bronze.read())
+    assert records(lake.silver.read(), "order_id") == records(expected, "order_id")

@@ -112,6 +112,17 @@ def test_expiry_keeps_what_recent_reads_need_and_refuses_older_ones(three_versio
         silver.as_of_time(NOON)
 
 
+def test_a_folded_table_takes_further_merges_and_new_columns(spark, three_versions):
+    silver = three_versions
+    silver.fold()
+    silver.merge(orders(spark, order("B", quantity=4)).withColumn("channel", F.lit("web")))
+    for _ in range(2):
+        rows = values(silver.read(), "order_id", "quantity", "channel")
+        assert rows == [("A", 3, None), ("B", 4, "web"), ("C", 1, None)]
+        assert state(silver.as_of_version(2)) == {"A": 3, "B": 1, "C": 1}
+        silver.fold()
+
+
 def test_a_backfill_equals_merging_day_by_day(spark, lake):
     loads = {0: [order("A"), order("B")], 1: [order("A", quantity=2)], 4: [order("B"), order("C")]}
     days = {n: [{**row, "ingestion_timestamp": later(days=n)} for row in loads[n]] for n in loads}
