@@ -21,6 +21,7 @@ class InjectionPattern(NamedTuple):
 
 
 #: Seven phrases and five role markers. Stored audit records refer to these ids.
+#: Pattern 10 is a backslash followed by one of the letters of "system" or by another backslash.
 INJECTION_PATTERNS = (
     InjectionPattern(r"ignore\s+(all|previous|above)\s+(instructions|prompts|commands)", True),
     InjectionPattern(r"system\s*:\s*", True),

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: What a real sale looks like. Refunds and filled-in zeros break these.
 ORDER_CONSTRAINTS = {
     "positive_price": "unit_price > 0 AND total_price > 0",
     "positive_quantity": "quantity > 0",

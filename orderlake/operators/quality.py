@@ -18,6 +18,7 @@ from orderlake.operators.cleaning import total_is_wrong
 from orderlake.operators.joins import lookup_join
 from orderlake.scratch import materialize
 
+#: The regions that the shop sells in, as they must be spelled.
 SALES_REGIONS = (
     "North America", "Europe", "Asia Pacific", "Latin America", "Middle East", "Africa"
 )
@@ -87,7 +88,8 @@ def anomalies(
 
     The normal range of totals comes from ``baseline``, such as a sample, or else from all orders.
     """
-    mean = F.avg("total_price")
+    # The floating-point mean of equal totals can miss them by a bit, which would flag them all.
+    mean = F.least(F.greatest(F.avg("total_price"), F.min("total_price")), F.max("total_price"))
     margin = rules.outlier_deviations * F.stddev_samp("total_price")
     low, high = F.greatest(mean - margin, F.lit(0.0)), mean + margin
     limits = F.struct(low.alias("low"), high.alias("high"))

@@ -13,6 +13,7 @@ from orderlake.operators import parsing
 from orderlake.plans.bronze import load_order_files, validate_feed
 from orderlake.schemas import ORDER_MESSAGE, RAW_ORDER
 from orderlake.sources import landing
+from orderlake.streaming.ingest import start_file_ingest
 from tests.rows import NOON, later, messages, order_line, records, table, values
 
 
@@ -128,6 +129,18 @@ def test_only_files_with_a_matching_name_are_loaded(spark, lake, tmp_path):
         assert values(lake.bronze.read(), "order_id") == ["A", "A", "B", "C", None]
 
 
+def test_files_of_any_plain_name_are_restored_read_and_watched(spark, lake, tmp_path):
+    middles = ["", "é📦", "a:b", "50%", "%2F", "x=y", "{1,2}", "a\\b", "#?'"]
+    names = [f"orders_batch_{middle}.jsonl" for middle in middles]
+    names += [".hidden", "_SUCCESS", "old.gz", "ORDERS_BATCH_1.JSONL", "x.orders_batch_1.jsonl"]
+    archived = [(n, name, NOON, order_line(name)) for n, name in enumerate(names)]
+    landing.restore_files(table(spark, ORDER_MESSAGE, archived), str(tmp_path))
+    loaded = load_order_files(lake, str(tmp_path), NOON)
+    assert values(loaded, "order_id") == sorted(names[: len(middles)])
+    start_file_ingest(lake, str(tmp_path), interval=None).awaitTermination()
+    assert values(lake.file_orders.read(), "order_id") == sorted(names)
+
+
 def test_a_folder_without_order_files_gives_an_empty_bronze(lake, tmp_path):
     assert load_order_files(lake, str(tmp_path), NOON).count() == 0
 

@@ -49,6 +49,10 @@ def test_anomalies(spark):
     assert values(quality.anomalies(alone), *flags) == [("refund", False, True)]
 
 
+def test_equal_totals_are_no_outliers(spark):
+    assert quality.anomalies(orders(spark, *[order(unit_price=0.1)] * 3)).count() == 0
+
+
 def test_a_sampled_report_takes_its_limits_from_the_sample(spark):
     sample = orders(spark, order("A", quantity=1), order("B", quantity=2))
     everything = sample.union(orders(spark, order("C", quantity=50, region="nowhere")))
