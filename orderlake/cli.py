@@ -23,7 +23,8 @@ from orderlake.sources import catalog
 from orderlake.sources.database import Database
 from orderlake.sources.inputs import read_input
 from orderlake.sources.lake import Lake
-from orderlake.streaming import ingest
+from orderlake.streaming import ingest, orders
+from orderlake.streaming.batches import DEFAULT_INTERVAL
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -63,7 +64,7 @@ def _sales_chain(options: argparse.Namespace) -> DataFrame:
 def _order_workflow(options: argparse.Namespace) -> DataFrame:
     """Take new order messages through all layers, the quality report and maintenance."""
     lake = _lake(options)
-    messages = lake.spark.readStream.schema(ORDER_MESSAGE).parquet(options.messages)
+    messages = _messages(lake, options.messages)
     customers = _customers(lake, options.customers)
     return workflows.run_order_workflow(lake, messages, customers, options.run_at)
 
@@ -89,8 +90,20 @@ def _maintain(options: argparse.Namespace) -> DataFrame:
 
 def _watch_files(options: argparse.Namespace) -> None:
     """Keep ingesting the JSON files that arrive in a folder."""
-    interval = None if options.interval == "once" else options.interval
-    ingest.start_file_ingest(_lake(options), options.landing, interval).awaitTermination()
+    ingest.start_file_ingest(_lake(options), options.landing, options.interval).awaitTermination()
+
+
+def _live(options: argparse.Namespace) -> None:
+    """Keep bronze, silver, daily revenue and the feed's health current from order messages."""
+    lake = _lake(options)
+    messages = _messages(lake, options.messages)
+    health = ingest.start_health_monitor(lake, messages, options.interval)
+    revenue = orders.start_live_revenue(lake, messages, options.interval)
+    if options.interval:
+        lake.spark.streams.awaitAnyTermination()
+    else:
+        health.awaitTermination()
+        revenue.awaitTermination()
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -101,6 +114,10 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(_session(options), options.root, options.namespace)
 
 
+def _messages(lake: Lake, folder: str) -> DataFrame:
+    return lake.spark.readStream.schema(ORDER_MESSAGE).parquet(folder)
+
+
 def _customers(lake: Lake, source: str) -> DataFrame:
     if not source.startswith("jdbc:"):
         return catalog.read_table(lake.spark, source)
@@ -112,6 +129,10 @@ def _moment(text: str) -> datetime:
     return as_utc(None if text == "now" else datetime.fromisoformat(text))
 
 
+def _interval(text: str) -> str | None:
+    return None if text == "once" else text
+
+
 _OPTIONS = {
     "name": {"help": "the query; see the job 'queries'"},
     "--data-dir": {"required": True, "help": "folder of the input tables"},
@@ -124,7 +145,7 @@ _OPTIONS = {
     "--reset": {"action": "store_true", "help": "discard earlier orders instead of merging"},
     "--only": {"help": "run just the task that writes this table"},
     "--sample": {"type": int, "help": "check about this many orders instead of all"},
-    "--interval": {"default": ingest.DEFAULT_INTERVAL, "help": "trigger interval, or 'once'"},
+    "--interval": {"type": _interval, "default": DEFAULT_INTERVAL, "help": "trigger, or 'once'"},
     "--output": {"help": "new path or table name for the result; shown if omitted"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
 }
@@ -140,6 +161,7 @@ _JOBS = {
     "quality-report": (_quality_report, (*_LAKE, "--run-at", "--sample")),
     "maintain": (_maintain, (*_LAKE, "--run-at")),
     "watch-files": (_watch_files, (*_LAKE, "--landing", "--interval")),
+    "live": (_live, (*_LAKE, "--messages", "--interval")),
 }
 
 

@@ -17,20 +17,14 @@ def distinct_customers(silver: DataFrame) -> DataFrame:
 
     Distinct counts do not add up, so the overall row is counted from the customers as well.
     """
-    per_customer = silver.groupBy("region", "customer_id").agg(
-        F.count("*").alias("orders"), F.sum("total_price").alias("revenue")
-    )
-    customers = F.count_distinct("customer_id")
-    return (
-        per_customer.rollup("region")
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            money_sum("revenue").alias("total_revenue"),
-            customers.alias("distinct_customers"),
-            F.try_divide(F.sum("orders"), customers).alias("avg_orders_per_customer"),
-        )
-        .where(F.col("total_orders") > 0)
+    orders, customers = F.count("*"), F.count_distinct("customer_id")
+    levels = silver.rollup("region").agg(
+        orders.alias("total_orders"),
+        money_sum("total_price").alias("total_revenue"),
+        customers.alias("distinct_customers"),
+        F.try_divide(orders, customers).alias("avg_orders_per_customer"),
     )
+    return levels.where(F.col("total_orders") > 0)
 
 
 def daily_customer_sketches(silver: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from orderlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+SPLITS = ("train", "validation")
 BASE_MODEL = "ticket_text"
 TUNED_MODEL = "ticket_responder"
 
@@ -31,8 +32,10 @@ def build_training_set(
     written = lake.ticket_pairs.overwrite(
         split.select("ticket_no", "split", "prompt", "response"), partition_by=["split"]
     )
-    sizes = dict(written.groupBy("split").count().collect())
-    log.info("Ticket pairs: %s; unusable tickets: %d", sizes, stored.count() - sum(sizes.values()))
+    training, validation = (written.where(F.col("split") == name).count() for name in SPLITS)
+    unusable = stored.count() - training - validation
+    message = "Stored %d training and %d validation pairs; %d tickets are unusable"
+    log.info(message, training, validation, unusable)
     return written
 
 
@@ -54,7 +57,7 @@ def tune_language_model(
             language_model.tokens("response").alias("target"),
         )
     )
-    training, validation = (pairs.where(F.col("split") == name) for name in ("train", "validation"))
+    training, validation = (pairs.where(F.col("split") == name) for name in SPLITS)
 
     def register(name: str, model: language_model.TokenModel, tuned_epochs: int) -> DataFrame:
         figures = materialize(language_model.evaluate(model, validation))

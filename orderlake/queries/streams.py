@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.times import instant
 from orderlake.operators.gold import daily_revenue
@@ -100,13 +99,8 @@ def stream_topic_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live path: one stream lands messages, a second takes them to daily revenue."""
     lake = Lake.scratch(spark)
     lake.daily_revenue.overwrite(daily_revenue(empty_table(spark, ORDER)))
-
-    def both_streams(messages: DataFrame) -> StreamingQuery:
-        ingest.start_topic_ingest(lake, messages, interval=None).awaitTermination()
-        bronze = orders.follow_topic_orders(lake)
-        return orders.start_silver_upsert(lake, bronze, interval=None, keep_daily_revenue=True)
-
-    replay(read_input(spark, data_dir, "order_feed"), "received_at", both_streams)
+    job = functools.partial(orders.start_live_revenue, lake, interval=None)
+    replay(read_input(spark, data_dir, "order_feed"), "received_at", job)
     return lake.daily_revenue.read()
 
 

@@ -12,6 +12,7 @@ from orderlake.schemas import ORDER
 from orderlake.scratch import staged
 from orderlake.sources.lake import Lake
 from orderlake.streaming.batches import DEFAULT_INTERVAL, for_each_batch
+from orderlake.streaming.ingest import start_topic_ingest
 
 
 def follow_topic_orders(lake: Lake) -> DataFrame:
@@ -40,3 +41,13 @@ def start_silver_upsert(
                 update_daily_revenue(lake, orders)
 
     return for_each_batch(bronze, merge, lake.checkpoint("silver"), interval)
+
+
+def start_live_revenue(
+    lake: Lake, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Start the topic ingest, and return the stream that takes its rows to silver and revenue."""
+    ingest = start_topic_ingest(lake, messages, interval)
+    if interval is None:
+        ingest.awaitTermination()
+    return start_silver_upsert(lake, follow_topic_orders(lake), interval, keep_daily_revenue=True)

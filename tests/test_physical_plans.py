@@ -31,6 +31,28 @@ def test_a_top_list_needs_no_global_sort(spark, small_data_dir):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_each_day_is_thinned_to_its_top_ranks_before_its_rows_meet(spark, small_data_dir):
+    plan = physical_plan(gold.top_products(silver_orders(spark, small_data_dir)))
+    assert re.search(r"Exchange hashpartitioning\(event_date.*\n.*dense_rank.*Partial", plan)
+
+
+def test_a_sample_is_drawn_before_the_orders_are_shuffled(spark, data_dir):
+    _, before_shuffle = physical_plan(quality.quality_sample(spark, data_dir)).split("Exchange")
+    assert re.search("Filter.*xxhash64", before_shuffle)
+
+
+def test_the_normal_range_and_the_anomalies_share_one_shuffle(spark, small_data_dir):
+    anomalies = quality.order_anomalies(spark, small_data_dir)
+    anomalies.collect()
+    assert "ReusedExchange" in physical_plan(anomalies)
+
+
+def test_an_indexed_search_asks_the_files_for_probed_cells_only(spark, small_data_dir, setting):
+    with setting("spark.sql.maxMetadataStringLength", "2000"):
+        plan = physical_plan(retrieval.nearest_passages_indexed(spark, small_data_dir))
+    assert "PushedFilters: [In(cell_id" in plan
+
+
 def test_a_message_is_parsed_in_one_place_and_not_shuffled(spark, small_data_dir):
     feed = read_input(spark, small_data_dir, "order_feed")
     plan = physical_plan(parsing.decode_orders(feed, feed.received_at))

@@ -76,6 +76,16 @@ def test_reports_accumulate_and_a_repeated_run_is_stored_once(spark, lake):
     ]
 
 
+def test_each_ingestion_day_is_reported_and_only_bad_days_alert(spark, lake):
+    flawed = order("B", event_date=None, ingestion_timestamp=later(hours=12))
+    lake.silver.overwrite(orders(spark, order("A"), flawed))
+    assert values(jobs.run_daily_reports(lake), "ingestion_date", "failed_checks") == [
+        (DAY, []),
+        (day(1), ["null_check_event_date"]),
+    ]
+    assert values(lake.daily_alerts.read(), "report_id") == ["dq_daily_20240302"]
+
+
 def test_the_sample_is_repeatable_and_representative(spark, data_dir):
     silver = silver_orders(spark, data_dir)
     everything = records(silver)

@@ -82,6 +82,14 @@ def test_probing_every_cell_is_exact_search(spark, lake, corpus, block_bytes):
     assert index.members.where("passage_id % 3 = 0").select("cell_id").distinct().count() == 1
 
 
+def test_an_index_of_unusable_passages_is_empty_and_says_so(spark, lake, caplog):
+    with caplog.at_level("INFO", "orderlake"):
+        index = knowledge.build_passage_index(lake, vector_table(spark, PASSAGE, []))
+    assert f"{len(UNUSABLE)} passages have no usable vector" in caplog.text
+    questions = vector_table(spark, QUESTION, random_vectors(7, 1))
+    assert vector_index.search_index(index, questions).count() == 0
+
+
 def assert_settled(members, vectors, fewest_cells):
     directions = unit([vectors[row["passage_id"]] for row in members])
     used, cell = np.unique([row["cell_id"] for row in members], return_inverse=True)

@@ -52,6 +52,14 @@ def test_the_split_takes_the_first_rows_by_key(spark, many_partitions, count, sh
     assert splits == ["train"] * train + ["validation"] * (count - train)
 
 
+def test_the_training_set_job_reports_its_sizes(spark, lake, caplog):
+    exported = table(spark, TICKET, [*map(ticket, range(7)), ticket(7, category=None)])
+    with caplog.at_level("INFO", "orderlake"):
+        jobs.build_training_set(lake, exported)
+    assert "5 training and 2 validation pairs; 1 tickets are unusable" in caplog.text
+    assert (lake.support_tickets.read().count(), lake.ticket_pairs.read().count()) == (8, 7)
+
+
 def accuracy(rows, label):
     return np.mean([row[label] == row[f"predicted_{label}"] for row in rows if row[label]])
 

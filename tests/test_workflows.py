@@ -101,6 +101,14 @@ def test_the_sales_chain_from_the_command_line_can_be_repeated(spark, tmp_path):
     assert values(reports, "run_timestamp", "dq_score") == [(NOON, 100.0)]
 
 
+def test_the_live_path_from_the_command_line(spark, tmp_path):
+    messages(spark, order_line("A"), order_line("B")).write.parquet(f"{tmp_path}/messages")
+    cli.main(["live", f"--root={tmp_path}", f"--messages={tmp_path}/messages", "--interval=once"])
+    lake = Lake(spark, str(tmp_path))
+    assert values(lake.daily_revenue.read(), "revenue") == [20.0]
+    assert values(lake.ingest_health.read(), "input_rows") == [2]
+
+
 def test_the_command_line_lists_queries_and_rejects_unknown_ones(capsys):
     cli.main(["queries"])
     assert "gold_daily_revenue" in capsys.readouterr().out
