@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.vectors import from_matrix, to_matrix
+from orderlake.functions.vectors import from_matrix, to_matrix, unit_rows
 
 # Token 0 marks the start and end of a text, and token 1 stands for all that are not listed.
 _SPECIAL_TOKENS = ("<edge>", "<other>")
@@ -49,8 +50,8 @@ class TokenModel(NamedTuple):
 
     def __call__(self, prompt: str | None, max_tokens: int) -> str:
         """The likeliest reply, token by token, so the model can be used to generate responses."""
-        ids = {token: n for n, token in enumerate(self.vocabulary)}
-        prompts, reply = _bag(ids, re.findall(_TOKEN, prompt or ""))[None], [0, 0]
+        prompts = _bags(self, pa.array([re.findall(_TOKEN, prompt or "")], pa.list_(pa.string())))
+        reply = [0, 0]
         while len(reply) < max_tokens + 2:
             _, chances = _forward(self.weights, _Batch(prompts, [0], reply[-1:], reply[-2:-1], []))
             if not (token := chances.argmax()):
@@ -148,24 +149,31 @@ class _Batch(NamedTuple):
     target: np.ndarray
 
 
-def _bag(ids: dict[str, int], prompt: Sequence[str]) -> np.ndarray:
-    """Which tokens a prompt has, as a vector of length 1."""
-    bag, present = np.zeros(len(ids), np.float32), list({ids.get(token, 1) for token in prompt})
-    bag[present] = 1 / math.sqrt(len(present) or 1)
-    return bag
+def _token_ids(model: TokenModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For all tokens of a column of token lists: the row they are in, and their id."""
+    found = pc.index_in(pc.list_flatten(texts), pa.array(model.vocabulary))
+    lengths = pc.list_value_length(texts).to_numpy()
+    return np.repeat(np.arange(len(texts)), lengths), found.fill_null(1).to_numpy()
+
+
+def _bags(model: TokenModel, prompts: pa.Array) -> np.ndarray:
+    """Which tokens each prompt has, as rows of length 1."""
+    bags = np.zeros((len(prompts), len(model.vocabulary)), np.float32)
+    bags[_token_ids(model, prompts)] = 1
+    return unit_rows(bags)
 
 
 def _batches(model: TokenModel, examples: pa.Table, size: int) -> Iterator[_Batch]:
     """Every position of the examples' targets, including the end of each."""
-    ids = {token: n for n, token in enumerate(model.vocabulary)}
-    bags, positions = np.zeros((len(examples), len(ids)), np.float32), []
-    for n, row in enumerate(examples.select(["prompt", "target"]).to_pylist()):
-        bags[n] = _bag(ids, row["prompt"])
-        text = [0, 0, *(ids.get(token, 1) for token in row["target"]), 0]
-        positions.append([[n] * (len(text) - 2), text[1:-1], text[:-2], text[2:]])
-    everything = np.hstack(positions)
-    for first in range(0, everything.shape[1], size):
-        example, *text_ids = everything[:, first : first + size]
+    bags = _bags(model, examples["prompt"])
+    rows, ids = _token_ids(model, examples["target"])
+    every_row = np.arange(len(examples))
+    ends = np.searchsorted(rows, every_row, side="right")
+    rows, targets = np.insert(rows, ends, every_row), np.insert(ids, ends, 0)
+    last = np.roll(targets, 1)
+    positions = np.stack([rows, last, np.where(last == 0, 0, np.roll(last, 1)), targets])
+    for first in range(0, len(targets), size):
+        example, *text_ids = positions[:, first : first + size]
         yield _Batch(bags[example[0] : example[-1] + 1], example - example[0], *text_ids)
 
 
