@@ -41,7 +41,7 @@ class Table:
         writer = rows.write.format(self.file_format).mode("overwrite").partitionBy(*partition_by)
         if self.file_format == "json":
             writer = writer.option("ignoreNullFields", False)
-        writer.save(self.path)
+        writer.save(self.path, partitionOverwriteMode="static")
         # JSON files do not tell their types, and an empty partitioned table has no files at all.
         files.write_note(self.spark, self._schema_note, rows.schema.jsonValue())
         return self.read(rows.schema)
@@ -96,10 +96,6 @@ class LoadTable:
         """Whether any write has completed."""
         return bool(self.loads())
 
-    def has_load(self, label: str) -> bool:
-        """Whether a load with this label is stored."""
-        return any(load.label == label for load in self.loads())
-
     def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
         """The present rows, or those of some loads. Older rows read null in newer columns."""
         loads = self.current_loads() if loads is None else loads
