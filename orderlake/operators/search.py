@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlake.functions.encoders import (
@@ -174,7 +174,7 @@ def _search_tiles(
         "passage": blocks_in_cell(_cell_sizes(passages)),
     }
 
-    def tiled(rows: DataFrame, side: str, other: str):
+    def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
         return (
             rows.withColumn(f"{side}_block", F.pmod(F.hash(f"{side}_id"), blocks[side]))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), blocks[other] - 1)))

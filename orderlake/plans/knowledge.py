@@ -12,6 +12,7 @@ from orderlake.functions.encoders import Encoder
 from orderlake.functions.times import as_utc, instant
 from orderlake.operators import answering, documents, search, serving
 from orderlake.operators.generation import LanguageModel, generate
+from orderlake.operators.ranking import with_position
 from orderlake.operators.vector_index import VectorIndex, build_index
 from orderlake.scratch import staged
 from orderlake.sources import catalog
@@ -48,6 +49,17 @@ def build_knowledge_base(lake: Lake, authored: DataFrame) -> DataFrame:
     return stored
 
 
+def search_knowledge_base(
+    lake: Lake, questions: DataFrame, k: int = 3, encoder: Encoder | None = None
+) -> DataFrame:
+    """The ``k`` stored chunks whose text is most similar to each question's ``query``."""
+    chunks = lake.document_chunks.read().select("title", "content")
+    # Chunk ids repeat, so chunks are numbered for the search; ties go by title, then content.
+    passages = with_position(chunks, chunks.columns, "passage_id")
+    hits = search.nearest_by_text(questions, passages, k, encoder)
+    return search.with_passage_text(hits, passages).drop("passage_id")
+
+
 def embed_chunks(lake: Lake, chunks: DataFrame, encoder: Encoder) -> DataFrame:
     """Store every chunk with the ``embedding`` of its content."""
     return lake.chunk_vectors.overwrite(chunks.withColumn("embedding", encoder(F.col("content"))))

@@ -17,8 +17,12 @@ from orderlake.plans.silver import merge_new_bronze, refresh_silver
 from orderlake.plans.tasks import Stopped, Task, never, run_tasks
 from orderlake.plans.tickets import build_training_set
 from orderlake.sources.lake import Lake
+from orderlake.sources.tables import LoadTable, Table
+from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming.ingest import append_new_messages
 
+StoredTable = Table | LoadTable | VersionedTable
+
 
 def refresh_layers(
     lake: Lake, customers: DataFrame, run_at: datetime | None = None, reset: bool = False
@@ -136,13 +140,13 @@ def run_assistant_workflow(
     return table_sizes({name: getattr(lake, name) for name in tasks})
 
 
-def order_layers(lake: Lake) -> dict:
+def order_layers(lake: Lake) -> dict[str, StoredTable]:
     """The tables that follow from bronze, by name."""
     gold_tables = {name: entry.table for name, entry in gold.gold_tables(lake).items()}
     return {"silver": lake.silver, **gold_tables, "enriched_orders": lake.enriched_orders}
 
 
-def table_sizes(tables: Mapping) -> DataFrame:
+def table_sizes(tables: Mapping[str, StoredTable]) -> DataFrame:
     """The ``row_count`` of each stored table under its ``table_name``."""
     sizes = (
         table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

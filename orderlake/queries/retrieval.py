@@ -58,11 +58,21 @@ def embed_chunks(spark: SparkSession, data_dir: str, encoder: Encoder | None = N
     return knowledge.embed_chunks(Lake.scratch(spark), chunks, encoder or hashing_encoder())
 
 
+def _lake_with_knowledge_base(spark: SparkSession, data_dir: str) -> Lake:
+    lake = lake_with_gold(spark, data_dir, "top_products", "customer_ltv")
+    knowledge.build_knowledge_base(lake, on_all_cores(read_input(spark, data_dir, "kb_documents")))
+    return lake
+
+
 def knowledge_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chunks of the authored documents and of the gold summaries."""
-    authored = on_all_cores(read_input(spark, data_dir, "kb_documents"))
-    lake = lake_with_gold(spark, data_dir, "top_products", "customer_ltv")
-    return knowledge.build_knowledge_base(lake, authored)
+    return _lake_with_knowledge_base(spark, data_dir).document_chunks.read()
+
+
+def knowledge_base_search(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Build the knowledge base, and find the chunks closest to each question's text."""
+    questions = read_input(spark, data_dir, "eval_questions")
+    return knowledge.search_knowledge_base(_lake_with_knowledge_base(spark, data_dir), questions, k)
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, cells: int = 64) -> DataFrame:

@@ -112,6 +112,29 @@ def test_the_whole_knowledge_base(spark, small_data_dir):
     assert found == sorted(expected)
 
 
+def test_questions_find_authored_chunks_and_gold_summaries(spark, lake):
+    lake.silver.overwrite(orders(spark, order(), order("B", product_name="Kettle")))
+    refresh_gold(lake)
+    guide = [(n, "Returns", "Refunds take five days.", None) for n in (1, 2)]
+    knowledge.build_knowledge_base(lake, table(spark, DOCUMENT, guide))
+    asked = enumerate(["How long do refunds take?", "What revenue did the kettle bring?"])
+    questions = table(spark, "question_id long, query string", asked)
+    hits = knowledge.search_knowledge_base(lake, questions, k=2)
+    assert values(hits, "question_id", "hit_rank", "title") == [
+        (0, 1, "Returns"),
+        (0, 2, "Returns"),
+        (1, 1, "Product: Kettle"),
+        (1, 2, "Product: Lamp"),
+    ]
+
+
+def test_every_worded_question_gets_three_chunks_of_the_knowledge_base(spark, small_data_dir):
+    asked = values(read_input(spark, small_data_dir, "eval_questions"), "question_id", "query")
+    worded = [n for n, query in asked if any(map(str.isalnum, query or ""))]
+    hits = values(retrieval.knowledge_base_search(spark, small_data_dir), "question_id", "hit_rank")
+    assert hits == [(n, rank) for n in worded for rank in (1, 2, 3)]
+
+
 def test_chunk_vectors_have_unit_length_and_tell_contents_apart(spark, data_dir):
     rows = records(retrieval.embed_chunks(spark, data_dir))
     vectors = {(row["content"], tuple(row["embedding"])) for row in rows}
