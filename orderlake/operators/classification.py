@@ -1,7 +1,7 @@
 """Learning a ticket label from ticket text.
 
 The model is naive Bayes on the presence of words. Training is counting, so it needs a fixed
-number of passes at any size and gives the same model however the tickets are partitioned.
+number of passes at any size and has no random start.
 """
 
 from __future__ import annotations

@@ -39,12 +39,14 @@ def replay(
     ``start`` begins a job that takes what is available and stops. It is started once per batch,
     each time resuming from its checkpoint. Rows that arrived together stay in one batch.
     """
-    micros = F.unix_micros(arrival)
-    quantiles = F.percentile_approx(micros, [n / batches for n in range(batches)], 100)
-    total, cuts = rows.agg(F.count("*"), quantiles).first()
+    shares = [n / batches for n in range(batches)]
+    quantiles = F.percentile_approx(F.unix_micros(arrival), shares, 100)
+    total, starts = rows.agg(F.count("*"), quantiles).first()
+    cuts = [F.timestamp_micros(F.lit(micros)) for micros in sorted(set(starts or []))[1:]]
+    arrived_by = [F.lit(False), *(F.col(arrival) < cut for cut in cuts), F.lit(True)]
+
     rows_per_core = total // batches // rows.sparkSession.sparkContext.defaultParallelism
     inbox = Inbox(rows)
-    for low, high in pairwise([-(2**63), *sorted(set(cuts or []))[1:], 2**63 - 1]):
-        arrived = rows.where((micros >= low) & (micros < high))
-        inbox.deliver(arrived, max(_MIN_FILE_ROWS, rows_per_core))
+    for delivered, due in pairwise(arrived_by):
+        inbox.deliver(rows.where(due & ~delivered), max(_MIN_FILE_ROWS, rows_per_core))
         start(inbox.stream()).awaitTermination()

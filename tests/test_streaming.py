@@ -12,7 +12,7 @@ from orderlake.schemas import CUSTOMER
 from orderlake.streaming import batches, ingest
 from orderlake.streaming.calls import start_guarded_log, start_rate_usage
 from orderlake.streaming.orders import follow_topic_orders, start_silver_upsert
-from orderlake.streaming.replay import Inbox
+from orderlake.streaming.replay import Inbox, replay
 from tests import rows as make
 from tests.rows import NOON, call, day, later, order, order_line, records, values
 
@@ -40,6 +40,21 @@ class Topic:
         assert last.exists()
 
 
+def test_a_replay_delivers_every_row_once_and_keeps_arrivals_together(spark, lake):
+    rows = make.table(spark, "id int, at timestamp", [(n, later(hours=n // 4)) for n in range(36)])
+    seen = []
+
+    def start(stream):
+        def note(batch, label):
+            seen.append(values(batch, "id"))
+
+        return batches.for_each_batch(stream, note, lake.checkpoint("replay"), None)
+
+    replay(rows, "at", start)
+    assert [n for batch in seen for n in batch] == list(range(36))
+    assert [len(batch) % 4 for batch in seen] == [0, 0, 0]
+
+
 def test_silver_and_revenue_equal_a_batch_run_after_every_batch(spark, lake):
     job = functools.partial(start_silver_upsert, lake, keep_daily_revenue=True)
     topic = Topic(job, lake.checkpoint("silver"))
