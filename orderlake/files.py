@@ -56,10 +56,13 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON file of settings."""
+    """Store a small JSON file. A new one appears whole, so it can mark work as done."""
     file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location)
+    draft = location if file_system.exists(location) else location.suffix(".draft")
+    stream = file_system.create(draft)
     try:
         stream.write(json.dumps(note).encode())
     finally:
         stream.close()
+    if draft is not location and not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}")
