@@ -1,72 +1,87 @@
 """Learning a ticket label from ticket text.
 
 The model is naive Bayes on the presence of words. Training is counting, so it needs a fixed
-number of passes at any size and has no random start.
+number of passes at any size and has no random start. The model is a table, and predicting is a
+join with it, so neither the vocabulary nor the number of label values is limited.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.encoders import terms
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.tickets import ticket_text
+from orderlake.scratch import materialize
 
-PARAMETERS = {"vocabulary_size": 1 << 16, "min_tickets_per_word": 3, "smoothing": 1.0}
-
-#: More values than this mean that the column is not a label.
-MAX_LABEL_VALUES = 500
+PARAMETERS = {"min_tickets_per_word": 3, "smoothing": 1.0}
 
-# Every ticket gets this pseudo-word, so the vocabulary is never empty.
+# Every ticket gets this pseudo-word. Its rows of the model carry what holds for a whole value.
 _ANY_TICKET = "<ticket>"
 
 
+class Classifier(NamedTuple):
+    """``evidence`` holds what each ``word`` adds to the log-likelihood of each label ``value``."""
+
+    label: str
+    evidence: DataFrame
+
+
 def with_words(tickets: DataFrame) -> DataFrame:
     """Replace subject and conversation by their distinct ``words``, the model's only input."""
     words = F.array_append(F.array_distinct(terms(ticket_text())), _ANY_TICKET)
     return tickets.withColumn("words", words).drop("subject", "conversation")
 
 
-def label_counts(training: DataFrame, label: str) -> dict[str, int]:
-    """Tickets per non-null value of a label, the commonest first."""
+def commonest_value(training: DataFrame, label: str) -> str | None:
+    """The value that most tickets have, the smallest of equals; None if none has any."""
     counts = training.where(F.col(label).isNotNull()).groupBy(label).count()
-    commonest = counts.orderBy(F.desc("count"), label).take(MAX_LABEL_VALUES + 1)
-    if len(commonest) > MAX_LABEL_VALUES:
-        raise ValueError(f"{label} has more than {MAX_LABEL_VALUES} values")
-    return dict(commonest)
+    return (counts.orderBy(F.desc("count"), label).first() or [None])[0]
 
 
-def train_classifier(training: DataFrame, label: str, counts: dict[str, int]) -> PipelineModel:
-    """Fit a model to the tickets that have the label; ``counts`` are their :func:`label_counts`."""
+def train_classifier(training: DataFrame, label: str) -> Classifier:
+    """Fit a model to those tickets with ``words`` that have the label."""
     labelled = training.where(F.col(label).isNotNull())
-    indexed = StringIndexerModel.from_labels(list(counts), label, "_label").transform(labelled)
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="_features",
-        binary=True,
-        vocabSize=PARAMETERS["vocabulary_size"],
-        minDF=min(PARAMETERS["min_tickets_per_word"], sum(counts.values())),
-    )
-    bayes = NaiveBayes(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="_prediction",
-        rawPredictionCol="",
-        probabilityCol="",
-        smoothing=PARAMETERS["smoothing"],
+    occurrences = labelled.select(F.explode("words").alias("word"), F.col(label).alias("value"))
+    same_word, is_pseudo = Window.partitionBy("word"), F.col("word") == _ANY_TICKET
+    counts = materialize(
+        occurrences.groupBy("word", "value")
+        .count()
+        .withColumn("with_word", F.sum("count").over(same_word))
+        .withColumn("is_first", F.col("value") == F.min("value").over(same_word))
+        .where(is_pseudo | (F.col("with_word") >= PARAMETERS["min_tickets_per_word"]))
     )
-    naming = IndexToString(
-        inputCol="_prediction", outputCol=f"predicted_{label}", labels=list(counts)
+    smoothing, vocabulary = PARAMETERS["smoothing"], counts.where("is_first").count()
+    unseen = F.log(smoothing / (F.sum("count") + smoothing * vocabulary))
+    per_value = counts.groupBy("value").agg(_fixed_point(unseen).alias("per_word"))
+    prior = F.when(is_pseudo, F.log("count")).otherwise(0.0)
+    gain = _fixed_point(F.log1p(F.col("count") / smoothing) + prior)
+    gains = counts.select("word", "value", "is_first", gain.alias("gain"))
+    return Classifier(label, materialize(lookup_join(gains, per_value, ["value"])))
+
+
+def predict(model: Classifier, tickets: DataFrame) -> DataFrame:
+    """Add ``predicted_<label>`` to tickets that have ``words``. Ties go to the smaller value."""
+    numbered = materialize(tickets.withColumn("_ticket", F.monotonically_increasing_id()))
+    words = numbered.select("_ticket", F.explode("words").alias("word"))
+    known_words = F.sum("known").over(Window.partitionBy("_ticket"))
+    best = (
+        lookup_join(words, model.evidence, ["word"], "inner")
+        .groupBy("_ticket", "value", "per_word")
+        .agg(F.sum("gain").alias("gain"), F.count_if("is_first").alias("known"))
+        .withColumn("cost", -(F.col("gain") + known_words * F.col("per_word")))
+        .groupBy("_ticket")
+        .agg(F.min(F.struct("cost", "value"))["value"].alias(f"predicted_{model.label}"))
     )
-    return Pipeline(stages=[vectorizer, bayes, naming]).fit(indexed)
+    return numbered.join(best, "_ticket").drop("_ticket")
 
 
-def predict(model: PipelineModel, tickets: DataFrame) -> DataFrame:
-    """Add the model's ``predicted_<label>`` to tickets that have ``words``."""
-    return model.transform(tickets).drop("_features", "_prediction")
+def _fixed_point(logarithm: Column) -> Column:
+    """Whole numbers add up to the same in any order, so ties do not depend on partitions."""
+    return F.rint(logarithm * 2**32).cast("long")
 
 
 def accuracy_by_split(predicted: DataFrame, label: str, commonest: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ticket jobs: the instruction-tuning set, the tuned language model and the label classifiers."""
+"""Ticket jobs: the instruction-tuning set and the label classifiers."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ import functools
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators import classification, language_model, tickets
+from orderlake.operators import classification, tickets
+from orderlake.operators.classification import Classifier
 from orderlake.plans.tasks import side_by_side
 from orderlake.scratch import materialize
 from orderlake.sources.lake import Lake
@@ -18,8 +18,6 @@ from orderlake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 SPLITS = ("train", "validation")
-BASE_MODEL = "ticket_text"
-TUNED_MODEL = "ticket_responder"
 
 
 def build_training_set(
@@ -39,44 +37,6 @@ def build_training_set(
     return written
 
 
-def tune_language_model(
-    lake: Lake,
-    epochs: int = 3,
-    settings: language_model.TrainingSettings = language_model.DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Instruction-tune a language model on the stored pairs, and compare it with its base model.
-
-    The base model learns from the plain text of the training prompts; tuning continues from it
-    on the responses. Both are registered. The result has their figures on the validation pairs.
-    """
-    pairs = materialize(
-        lake.ticket_pairs.read().select(
-            "split",
-            F.col("ticket_no").alias("example_id"),
-            language_model.tokens("prompt").alias("prompt"),
-            language_model.tokens("response").alias("target"),
-        )
-    )
-    training, validation = (pairs.where(F.col("split") == name) for name in SPLITS)
-
-    def register(name: str, model: language_model.TokenModel, tuned_epochs: int) -> DataFrame:
-        figures = materialize(language_model.evaluate(model, validation))
-        parameters = {"tuned_epochs": tuned_epochs, **settings._asdict()}
-        save = functools.partial(model.save, lake.spark)
-        version = lake.models.register(name, save, parameters, figures.first().asDict())
-        identity = {"model_name": name, "version": version, "tuned_epochs": tuned_epochs}
-        return figures.select(*(F.lit(value).alias(key) for key, value in identity.items()), "*")
-
-    no_prompt = F.array().cast("array<string>")
-    plain_text = training.withColumns({"prompt": no_prompt, "target": F.col("prompt")})
-    model = language_model.new_model(training, settings)
-    model = language_model.train_epoch(model, plain_text, 0, settings)
-    base_figures = register(BASE_MODEL, model, 0)
-    for epoch in range(1, epochs + 1):
-        model = language_model.train_epoch(model, training, epoch, settings)
-    return base_figures.unionByName(register(TUNED_MODEL, model, epochs))
-
-
 def classifier_name(label: str) -> str:
     """The name under which the model for a label is registered."""
     return f"ticket_{label}"
@@ -109,23 +69,25 @@ def triage(lake: Lake, incoming: DataFrame, labels: Sequence[str]) -> DataFrame:
     return scored.drop("words")
 
 
-def load_classifier(lake: Lake, label: str, version: int | None = None) -> PipelineModel:
+def load_classifier(lake: Lake, label: str, version: int | None = None) -> Classifier:
     """A registered model for a label; by default the newest."""
-    return PipelineModel.load(lake.models.path(classifier_name(label), version))
+    path = lake.models.path(classifier_name(label), version)
+    return Classifier(label, lake.spark.read.parquet(path))
 
 
-def _train(lake: Lake, worded: DataFrame, label: str) -> PipelineModel | None:
+def _train(lake: Lake, worded: DataFrame, label: str) -> Classifier | None:
     """Register a model with its accuracy on both splits, and return it as loaded from storage."""
     training = worded.where(F.col("split") == "train")
-    counts = classification.label_counts(training, label)
-    if not counts:
+    commonest = classification.commonest_value(training, label)
+    if commonest is None:
         log.warning("No training ticket has a %s", label)
         return None
-    model = classification.train_classifier(training, label, counts)
+    model = classification.train_classifier(training, label)
     predicted = classification.predict(model, worded)
-    accuracy = classification.accuracy_by_split(predicted, label, commonest=next(iter(counts)))
+    accuracy = classification.accuracy_by_split(predicted, label, commonest)
     metrics = {row.pop("split"): row for row in accuracy.toArrow().to_pylist()}
     parameters = {"kind": "naive Bayes", "label": label, **classification.PARAMETERS}
-    version = lake.models.register(classifier_name(label), model.save, parameters, metrics)
-    log.info("Registered %s version %d: %s", classifier_name(label), version, metrics)
+    name = classifier_name(label)
+    version = lake.models.register(name, model.evidence.write.parquet, parameters, metrics)
+    log.info("Registered %s version %d: %s", name, version, metrics)
     return load_classifier(lake, label, version)

@@ -56,13 +56,6 @@ def ticket_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.build_training_set(Lake.scratch(spark), exported)
 
 
-def ticket_language_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune a small language model on the ticket pairs, and compare it with its base model."""
-    lake = Lake.scratch(spark)
-    tickets.build_training_set(lake, on_all_cores(read_input(spark, data_dir, "support_tickets")))
-    return tickets.tune_language_model(lake, epochs=3)
-
-
 def ticket_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the category model, and return its validation predictions."""
     labelled = read_input(spark, data_dir, "support_tickets").dropna(subset="category")

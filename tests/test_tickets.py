@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import language_model, tickets
-from orderlake.operators.generation import generate
+from orderlake.operators import tickets
 from orderlake.plans import tickets as jobs
 from orderlake.queries import tickets as queries
 from orderlake.schemas import TICKET
@@ -34,6 +33,7 @@ def test_only_complete_arrays_of_objects_are_usable(spark):
     unusable = [
         None, "", "null", "{}", "[{}", "[{}] x", "[{}],[{}]", "[null]", '[{},"x"]', "[[{}]]"
     ]
+    unusable.append('[{"role":"a","text":"b"}]],"x":[1')
     rows = [ticket(n, conversation=text) for n, text in enumerate([*usable, *unusable])]
     exported = table(spark, TICKET, [*rows, ticket(99, sentiment=None)])
     pairs = values(tickets.instruction_pairs(exported, include_labels=False), "ticket_no", "prompt")
@@ -112,28 +112,10 @@ def test_labels_with_one_value_or_none(spark, lake):
     assert values(scored, "predicted_priority", "predicted_sentiment") == [("High", None)]
 
 
-def test_tuning_beats_the_base_model_on_held_out_pairs(spark, data_dir):
-    base, tuned = records(queries.ticket_language_model_tuning(spark, data_dir), "tuned_epochs")
-    assert (tuned["tuned_epochs"], tuned["tokens"]) == (3, base["tokens"])
-    assert tuned["perplexity"] < 1.2 < 10 < base["perplexity"]
-    assert tuned["token_accuracy"] > 0.97
+def test_hundreds_of_label_values_and_rare_words_are_learned(spark, lake):
+    def text(topic):
+        return " ".join(f"topic{topic}word{n}" for n in range(120))
 
-
-def test_a_model_trained_in_shards_learns_from_prompts_and_survives_storage(spark, tmp_path):
-    colours = ["red", "green", "blue"]
-    rows = [(n, ["say", colours[n % 3]], ["it", "is", colours[n % 3]]) for n in range(150)]
-    examples = table(
-        spark, "example_id long, prompt array<string>, target array<string>", [*rows, (-1, [], [])]
-    )
-    settings = language_model.TrainingSettings(hidden_units=8, batch_tokens=16, shard_examples=50)
-    model = language_model.new_model(examples, settings)
-    for epoch in range(4):
-        model = language_model.train_epoch(model, examples, epoch, settings)
-
-    model.save(spark, str(tmp_path / "model"))
-    loaded = language_model.TokenModel.load(spark, str(tmp_path / "model"))
-    assert loaded.vocabulary == model.vocabulary and (loaded.weights == model.weights).all()
-    figures = language_model.evaluate(loaded, examples).first()
-    assert figures.tokens == 150 * 4 + 1 and figures.token_accuracy > 0.99
-    asked = table(spark, "prompt string", [("say green",), ("say red",)])
-    assert values(generate(asked, loaded), "response") == ["it is green", "it is red"]
+    rows = [ticket(n, text(n % 600), category=f"c{n % 600}") for n in range(2250)]
+    scored = jobs.train_classifiers(lake, table(spark, TICKET, rows), ["category"])
+    assert accuracy(records(scored), "category") == 1
