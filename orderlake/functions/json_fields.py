@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# The name of the envelope's members, which no text can know.
+_SEAL = f"k{secrets.token_hex(8)}"
+
 # Variant types of whole numbers. Those beyond 64 bits are decimals of at least 19 digits.
 _WHOLE_NUMBER = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"
 _NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
@@ -31,19 +35,17 @@ def parse_complete(text: Column, data_type: T.DataType) -> Column:
     """Parse ``text`` if it is exactly one JSON value of ``data_type``, else give null.
 
     By itself ``from_json`` ignores whatever follows the first value and recovers from some syntax
-    errors. Inside an envelope it has to read to the end, and it reports any recovery.
+    errors. Inside an envelope it has to read to the end, and it reports any recovery. A text that
+    closes the envelope's brackets itself either adds a member or cuts off the sealed last one.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = (
-        T.StructType()
-        .add("values", T.ArrayType(data_type))
-        .add("closed", T.BooleanType())
-        .add("damage", T.StringType())
-    )
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    members = T.MapType(T.StringType(), T.ArrayType(data_type))
+    envelope = T.StructType().add(_SEAL, members).add("damage", T.StringType())
 
     def only_value(found: Column) -> Column:
-        intact = found["closed"] & found["damage"].isNull() & (F.size(found["values"]) == 1)
-        return F.when(intact, F.get(found["values"], 0))
+        inner = found[_SEAL]
+        sealed = (F.size(inner) == 2) & inner[_SEAL].isNotNull() & found["damage"].isNull()
+        return F.when(sealed & (F.size(inner["values"]) == 1), F.get(inner["values"], 0))
 
     return with_value(F.from_json(wrapped, envelope, _STRICT), only_value)
 
