@@ -78,6 +78,20 @@ def numeric_profile(orders: DataFrame) -> DataFrame:
     )
 
 
+def normal_range(
+    orders: DataFrame, rules: QualityRules = DEFAULT_RULES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, ``stddev_price`` and the limits of a normal total; null below two orders."""
+    # The floating-point mean of equal totals can miss them by a bit, which would flag them all.
+    mean = F.least(F.greatest(F.avg("total_price"), F.min("total_price")), F.max("total_price"))
+    margin = rules.outlier_deviations * F.stddev_samp("total_price")
+    return orders.groupBy(*by).agg(
+        F.stddev_samp("total_price").alias("stddev_price"),
+        F.when(margin.isNotNull(), F.greatest(mean - margin, F.lit(0.0))).alias("lower_limit"),
+        (mean + margin).alias("upper_limit"),
+    )
+
+
 def anomalies(
     orders: DataFrame,
     rules: QualityRules = DEFAULT_RULES,
@@ -88,21 +102,13 @@ def anomalies(
 
     The normal range of totals comes from ``baseline``, such as a sample, or else from all orders.
     """
-    # The floating-point mean of equal totals can miss them by a bit, which would flag them all.
-    mean = F.least(F.greatest(F.avg("total_price"), F.min("total_price")), F.max("total_price"))
-    margin = rules.outlier_deviations * F.stddev_samp("total_price")
-    low, high = F.greatest(mean - margin, F.lit(0.0)), mean + margin
-    limits = F.struct(low.alias("low"), high.alias("high"))
-    ranges = (
-        (orders if baseline is None else baseline)
-        .groupBy(*by)
-        .agg(F.when(margin.isNotNull(), limits).alias("_normal"))
-    )
+    ranges = normal_range(orders if baseline is None else baseline, rules, by)
+    ranges = ranges.select(*by, F.struct("lower_limit", "upper_limit").alias("_normal"))
     if by:
         ranged = lookup_join(orders, materialize(ranges), by, match_nulls=True)
     else:
         ranged = orders.withColumn("_normal", ranges.scalar())
-    in_range = F.col("total_price").between(F.col("_normal.low"), F.col("_normal.high"))
+    in_range = F.expr("total_price BETWEEN _normal.lower_limit AND _normal.upper_limit")
     flags = {
         "price_outlier": in_range.eqNullSafe(False),
         "non_positive": F.expr("quantity <= 0 OR unit_price <= 0").eqNullSafe(True),
@@ -123,11 +129,15 @@ def quality_summary(
 ) -> DataFrame:
     """One row per group with score, nested checks, anomaly count, prices and the alert flag.
 
-    With a ``sample``, checks and prices describe it, while anomalies are sought in all orders.
+    With a ``sample``, checks and prices describe it, while anomalies are sought in all orders. The
+    sample's :func:`normal_range`, by which they are judged, is then part of the result.
     """
     examined = orders if sample is None else sample
     found = anomalies(orders, rules, by, sample).groupBy(*by).agg(F.count("*").alias("anomalies"))
-    more = [found] if sample is None else [found, orders.groupBy(*by).count()]
+    more, limits = [found], []
+    if sample is not None:
+        more += [orders.groupBy(*by).count(), normal_range(sample, rules, by)]
+        limits = ["stddev_price", "lower_limit", "upper_limit"]
     failed = F.filter("checks", lambda check: check["status"] == "FAIL")
     failures = F.size(failed).cast("long")
     passes = F.size("checks") - failures
@@ -144,6 +154,7 @@ def quality_summary(
         anomaly_count.alias("anomaly_count"),
         "avg_price",
         "max_price",
+        *limits,
         alert.alias("alert"),
         "checks",
     )

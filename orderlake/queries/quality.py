@@ -134,6 +134,16 @@ def quality_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("sample_size", "checks")
 
 
+def sampled_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a report with limits and checks from a sample, and anomalies from all of silver."""
+    report = jobs.run_quality_report(lake_with_silver(spark, data_dir), RUN_AT, sample_size=10_000)
+    return report.withColumnRenamed("sample_size", "sample_rows").select(
+        *["report_id", "table_name", "run_timestamp", "total_records", "sample_rows"],
+        *["avg_price", "stddev_price", "max_price", "lower_limit", "upper_limit", "anomaly_count"],
+        *["dq_score", "checks_passed", "checks_failed", "failed_checks", "alert"],
+    )
+
+
 DAILY_ALERTS_SQL = f"""
 WITH checked AS (
     SELECT CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS part, * FROM ({SILVER_SQL})
