@@ -21,7 +21,7 @@ from orderlake.schemas import ORDER_MESSAGE
 from orderlake.session import build_session
 from orderlake.sources import catalog
 from orderlake.sources.database import Database
-from orderlake.sources.inputs import read_input
+from orderlake.sources.inputs import loads_by_file, read_input
 from orderlake.sources.lake import Lake
 from orderlake.streaming import ingest, orders
 from orderlake.streaming.batches import DEFAULT_INTERVAL
@@ -74,7 +74,7 @@ def _assistant_workflow(options: argparse.Namespace) -> DataFrame:
     lake = _lake(options)
     names = ("kb_documents", "kb_passages", "eval_questions", "support_tickets", "model_calls")
     *tables, calls = (read_input(lake.spark, options.data_dir, name) for name in names)
-    inputs = workflows.AssistantInputs(*tables, {f"{options.run_at:%Y%m%d_%H%M%S}": calls})
+    inputs = workflows.AssistantInputs(*tables, loads_by_file(calls))
     return workflows.run_assistant_workflow(lake, inputs, options.run_at, options.only)
 
 
@@ -88,6 +88,16 @@ def _maintain(options: argparse.Namespace) -> DataFrame:
     return maintenance.maintain_silver(_lake(options), options.run_at)
 
 
+def _drop_constraint(options: argparse.Namespace) -> None:
+    """Stop enforcing a constraint on silver."""
+    _lake(options).silver.storage.drop_constraint(options.constraint)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Give the stored order tables their catalog names."""
+    _lake(options).publish_tables()
+
+
 def _watch_files(options: argparse.Namespace) -> None:
     """Keep ingesting the JSON files that arrive in a folder."""
     ingest.start_file_ingest(_lake(options), options.landing, options.interval).awaitTermination()
@@ -135,6 +145,7 @@ def _interval(text: str) -> str | None:
 
 _OPTIONS = {
     "name": {"help": "the query; see the job 'queries'"},
+    "constraint": {"help": "the name of the constraint"},
     "--data-dir": {"required": True, "help": "folder of the input tables"},
     "--root": {"required": True, "help": "storage root of the lake"},
     "--namespace": {"default": "sales", "help": "catalog database for the views"},
@@ -160,6 +171,8 @@ _JOBS = {
     "assistant-workflow": (_assistant_workflow, (*_LAKE, "--run-at", "--data-dir", "--only")),
     "quality-report": (_quality_report, (*_LAKE, "--run-at", "--sample")),
     "maintain": (_maintain, (*_LAKE, "--run-at")),
+    "drop-constraint": (_drop_constraint, (*_LAKE, "constraint")),
+    "publish": (_publish, _LAKE),
     "watch-files": (_watch_files, (*_LAKE, "--landing", "--interval")),
     "live": (_live, (*_LAKE, "--messages", "--interval")),
 }

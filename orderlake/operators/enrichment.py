@@ -23,6 +23,7 @@ def enrich(
     customers: DataFrame,
     match_column: str | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
+    customer_bytes: int | None = None,
 ) -> DataFrame:
     """Insert the customer's details after ``customer_id``, with defaults for missing ones.
 
@@ -35,7 +36,8 @@ def enrich(
         defaults[match_column] = False
     details = [name for name in customers.columns if name != "customer_id"]
     after_id = orders.columns.index("customer_id") + 1
-    joined = lookup_join(orders, customers, ["customer_id"], broadcast_bytes=broadcast_bytes)
+    sizes = {"broadcast_bytes": broadcast_bytes, "lookup_bytes": customer_bytes}
+    joined = lookup_join(orders, customers, ["customer_id"], **sizes)
     filled = joined.withColumns({c: F.coalesce(c, F.lit(value)) for c, value in defaults.items()})
     return filled.select(*orders.columns[:after_id], *details, *orders.columns[after_id:])
 

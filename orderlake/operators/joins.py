@@ -45,14 +45,16 @@ def lookup_join(
     how: str = "left",
     match_nulls: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Attach the columns of ``lookup`` to ``facts``; ``how`` is left, inner, semi or anti.
 
     A lookup measured to be small is broadcast and the facts are not shuffled. Otherwise the rows
     of hot keys are salted over many tasks, and only those keys' lookup rows are repeated.
     Both inputs may be read more than once, so pass stored ones where computing them is costly.
+    A caller that joins one lookup many times can pass its :func:`measured_bytes`.
     """
-    small = measured_bytes(lookup) <= broadcast_bytes
+    small = (lookup_bytes or measured_bytes(lookup)) <= broadcast_bytes
     if not small:
         facts, lookup = _salted(facts, lookup, keys)
         keys = [*keys, "_salt"]

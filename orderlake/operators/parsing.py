@@ -13,9 +13,6 @@ from orderlake.functions.text import is_blank
 from orderlake.functions.times import parse_iso_timestamp, utc_date
 from orderlake.schemas import ORDER, RAW_ORDER
 
-#: The map that holds the JSON fields for which :func:`spread_fields` makes no column.
-OTHER_FIELDS = "_other_fields"
-
 
 def decode_orders(
     messages: DataFrame,
@@ -96,30 +93,3 @@ def infer_fields(messages: DataFrame) -> DataFrame:
         F.min(F.when(filled, F.col("first_seen"))).alias("first_seen"),
         F.col("field_name").isin(RAW_ORDER.names).alias("declared"),
     )
-
-
-def spread_fields(
-    objects: DataFrame, known: Sequence[str] = (), max_columns: int = 500
-) -> DataFrame:
-    """Turn a map column ``fields`` into columns: the ``known`` ones, then those found now.
-
-    No field is lost. One that cannot be a column stays in the map :data:`OTHER_FIELDS`: its name
-    is no plain identifier, differs from another only in case, or comes after ``max_columns``.
-    """
-    name = F.col("name")
-    usable = name.rlike(r"\A[A-Za-z]\w*\z") & ~F.lower(name).isin([k.lower() for k in known])
-    found = (
-        objects.select(F.explode(F.map_keys("fields")).alias("name"))
-        .groupBy(name)
-        .count()
-        .where(usable)
-        .groupBy(F.lower(name))
-        .agg(F.max(F.struct("count", name)).alias("commonest"))
-        .select("commonest.*")
-        .orderBy(F.desc("count"), name)
-    )
-    columns = [*known, *(row.name for row in found.take(max(0, max_columns - len(known))))]
-    fields = F.col("fields")
-    other_names = F.array_except(F.map_keys(fields), F.lit(columns).cast("array<string>"))
-    others = F.map_from_arrays(other_names, F.transform(other_names, lambda other: fields[other]))
-    return objects.select(*(fields[c].alias(c) for c in columns), others.alias(OTHER_FIELDS))

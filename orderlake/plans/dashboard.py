@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import money_sum
 from orderlake.operators import serving
 from orderlake.plans.gold import gold_tables
 from orderlake.plans.tasks import side_by_side
-from orderlake.sources import catalog
 from orderlake.sources.lake import Lake
 
+#: Each order table states its revenue in one of these.
+REVENUE_COLUMNS = frozenset({"total_price", "revenue", "lifetime_value", "total_revenue"})
+
 #: The permanent views, in Spark SQL. The names in braces stand for the gold tables.
 SALES_VIEWS = {
     "sales_total_revenue": """
@@ -49,9 +52,10 @@ SALES_VIEWS = {
 def publish_views(lake: Lake) -> None:
     """Expose the gold tables as temporary ``gold_*`` views and publish :data:`SALES_VIEWS`.
 
-    The permanent views name the tables' folders, so they show every later refresh.
+    The views read the tables by their catalog names, so they show every later refresh.
     """
-    sources = {name: catalog.parquet_source(e.table.path) for name, e in gold_tables(lake).items()}
+    lake.publish_tables()
+    sources = {name: lake.catalog_name(f"gold.{name}") for name in gold_tables(lake)}
 
     def expose(name: str) -> None:
         lake.spark.sql(f"CREATE OR REPLACE TEMP VIEW gold_{name} AS SELECT * FROM {sources[name]}")
@@ -72,6 +76,21 @@ def ask(silver: DataFrame, question: str, **parameters: object) -> DataFrame:
     return silver.sparkSession.sql(question, args=parameters)
 
 
+def read_published_tables(lake: Lake) -> DataFrame:
+    """What a new session, which is told nothing but names, finds in each order table."""
+    session = lake.spark.newSession()
+
+    def reading(name: str) -> tuple:
+        rows = session.sql(f"SELECT * FROM {lake.catalog_name(name)}")
+        (amount,) = REVENUE_COLUMNS.intersection(rows.columns)
+        count, revenue = rows.agg(F.count("*"), money_sum(amount)).first()
+        return name, count, sorted(rows.columns), revenue or 0.0
+
+    schema = "table_name string, row_count long, column_names array<string>, revenue double"
+    readings = [functools.partial(reading, name) for name in lake.order_tables()]
+    return lake.spark.createDataFrame(side_by_side(lake.spark, readings), schema)
+
+
 def totals_dataset(lake: Lake) -> DataFrame:
     """Overall revenue and orders."""
     return serving.kpi_totals(lake.regional_performance.read()).select(

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum
 from orderlake.operators import gold
-from orderlake.operators.joins import having_keys
 from orderlake.plans.tasks import side_by_side
-from orderlake.scratch import staged
 from orderlake.sources.lake import Lake
 from orderlake.sources.tables import Table
 
@@ -85,12 +83,12 @@ def update_daily_revenue(lake: Lake, changed_orders: DataFrame) -> DataFrame:
     if not table.exists():
         return table.overwrite(gold.daily_revenue(silver.read()))
 
-    versions = having_keys(silver.storage.read(), changed_orders, silver.keys)
+    versions = silver.changes_of(changed_orders)
     day = F.col("event_date")
     numbers = [row[0] for row in versions.select(F.unix_date(day)).distinct().collect()]
     dates = [F.date_from_unix_date(F.lit(number)) for number in numbers if number is not None]
     touched = day.isin(dates) | (day.isNull() & (None in numbers))
 
     unchanged = table.read().where(~touched.eqNullSafe(True))
-    with staged(unchanged.unionByName(gold.daily_revenue(silver.read().where(touched)))) as daily:
-        return table.overwrite(daily.hint("rebalance"))
+    restated = gold.daily_revenue(silver.read().where(touched))
+    return table.overwrite(unchanged.unionByName(restated).hint("rebalance"))

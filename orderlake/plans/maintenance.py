@@ -23,6 +23,9 @@ MAX_FILE_ROWS = 500_000
 SILVER_CLUSTERING = ("region", "event_date")
 RETENTION = timedelta(hours=168)
 
+#: Expired changes alone are worth a rewrite of the table once they exceed this share of it.
+MAX_EXPIRED_SHARE = 0.05
+
 #: Clustering writes one file per core as long as that keeps their rows within this range.
 CLUSTERED_FILE_ROWS = (50_000, 5_000_000)
 
@@ -50,6 +53,7 @@ def cluster(
         most, fewest = (math.ceil(rows / file_rows) for file_rows in CLUSTERED_FILE_ROWS)
         files = max(1, fewest, min(cores, most))
     dropped = table.fold(expire_before, lambda changes: layout.z_order(changes, columns, files))
+    table.storage.set_properties(clustered_load=table.storage.current_loads()[0].number)
     log.info("Clustered on %s into up to %d files; %d changes expired", columns, files, dropped)
 
 
@@ -77,15 +81,25 @@ def maintain_silver(
     now: datetime | None = None,
     rules: Mapping[str, str] = constraints.ORDER_CONSTRAINTS,
     retention: timedelta = RETENTION,
+    max_expired_share: float = MAX_EXPIRED_SHARE,
 ) -> DataFrame:
-    """List silver's history, then compact, cluster and expire it in one rewrite, and validate it.
+    """List silver's history, compact, cluster and expire it as far as needed, and validate it.
+
+    The whole table is rewritten only if it is not clustered yet, is mostly new merges, or holds
+    more than ``max_expired_share`` of expired changes. Otherwise only small merges are gathered,
+    and a table that has not changed is not written at all.
 
     The result has a row per constraint, with the table's ``file_count`` and ``total_bytes``.
     """
     silver = lake.silver
     for version in silver.history(10).collect():
         log.info("Silver history: %s", version.asDict())
-    cluster(silver, expire_before=as_utc(now) - retention)
+    cutoff, stored = as_utc(now) - retention, silver.storage
+    unclustered = stored.properties().get("clustered_load") != stored.current_loads()[0].number
+    if unclustered or silver.is_mostly_merges() or silver.expired_share(cutoff) > max_expired_share:
+        cluster(silver, expire_before=cutoff)
+    else:
+        silver.tidy()
     log.info("Folders that silver no longer needs: %s", silver.storage.obsolete_folders())
     stats = layout.file_stats(silver.storage.read()).first()
     sizes = {name: F.lit(stats[name]).cast("long") for name in ("file_count", "total_bytes")}

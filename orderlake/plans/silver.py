@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import end_of_utc_day, utc_date
 from orderlake.operators import cleaning
+from orderlake.operators.constraints import split_by_constraints
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import with_position
 from orderlake.scratch import staged
@@ -57,22 +58,39 @@ def refresh_silver(
         seen, F.count("*").alias("kept"), F.count_if(cleaning.total_is_wrong()).alias("invalid")
     )
     orders = cleaning.repair_totals(latest)
-    if reset or not silver.exists():
-        silver.overwrite(orders, run_at, label)
-        inserted, updated = seen.get["kept"], 0
-    else:
-        # Comparing with the stored rows reads the source more than once.
-        with staged(orders) if newer_by else nullcontext(orders) as source:
+    replace = reset or not silver.exists()
+    # Checking constraints and comparing with the stored rows read the source more than once.
+    read_again = silver.storage.constraints() or (newer_by and not replace)
+    with staged(orders) if read_again else nullcontext(orders) as cleaned:
+        source = set_violations_aside(lake, cleaned, label)
+        if replace:
+            silver.overwrite(source, run_at, label)
+            inserted, updated = source.count() if read_again else seen.get["kept"], 0
+        else:
             inserted, updated = silver.merge(source, run_at, label, newer_by).first()
-        written = inserted + updated
-        if written > FOLD_ABOVE_ROWS and 4 * written > silver.storage.read().count():
-            silver.fold()
+    written = inserted + updated
+    if written > FOLD_ABOVE_ROWS and 4 * written > silver.storage.read().count():
+        silver.fold()
 
     run = SilverRun(bronze.count(), seen.get["kept"], seen.get["invalid"], inserted, updated)
     log.info("Silver refreshed: %s", run)
     return run
 
 
+def set_violations_aside(lake: Lake, orders: DataFrame, label: str = "") -> DataFrame:
+    """The orders that silver's constraints admit. The others are added to ``rejected_orders``.
+
+    A table refuses a whole write for one bad row, which would stall a job at that row for ever.
+    """
+    if not (rules := lake.silver.storage.constraints()):
+        return orders
+    valid, broken = split_by_constraints(orders, rules)
+    if rejected := broken.count():
+        lake.rejected_orders.append(broken, label)
+        log.warning("%d orders break a constraint of silver and were set aside", rejected)
+    return valid
+
+
 def merge_new_bronze(lake: Lake, run_at: datetime | None = None) -> SilverRun:
     """Merge just the bronze loads that silver has not seen, so a run costs what is new."""
     loads, merged = lake.bronze.current_loads(), lake.silver.merged_labels()

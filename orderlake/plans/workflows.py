@@ -82,6 +82,7 @@ def run_order_workflow(
         "maintenance": Task(lambda: maintenance.maintain_silver(lake, run_at), derived),
     }
     run_tasks(lake.spark, tasks, lake.checkpoint(run), should_stop)
+    lake.publish_tables()
     return table_sizes(
         {
             "bronze": lake.bronze,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import access, gold, serving
 from orderlake.plans import dashboard
-from orderlake.queries.common import lake_with_gold, silver_orders
+from orderlake.queries.common import lake_with_gold, lake_with_silver, silver_orders
 from orderlake.queries.gold import (
     CUSTOMER_LTV_SQL,
     DAILY_REVENUE_SQL,
@@ -121,7 +121,8 @@ def revenue_by_region_day_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT region, event_date, sum(total_price) AS revenue, count(*) AS order_count
         FROM silver_orders GROUP BY ALL
     """
-    return serving.daily_listing(dashboard.ask(silver_orders(spark, data_dir), question))
+    silver = lake_with_silver(spark, data_dir).silver.read()
+    return serving.daily_listing(dashboard.ask(silver, question))
 
 
 REVENUE_TREND_SQL = f"""

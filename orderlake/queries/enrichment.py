@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import access, analysis, enrichment
 from orderlake.plans.enrichment import refresh_enriched
-from orderlake.queries.common import lake_with_silver, silver_orders
+from orderlake.queries.common import lake_with_silver
 from orderlake.queries.silver import SILVER_SQL
 from orderlake.sources.inputs import read_input
 from orderlake.sources.lake import Lake
@@ -17,7 +17,7 @@ def _enriched(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     customers = read_input(spark, data_dir, "customer_accounts")
     if details:
         customers = customers.select("customer_id", *details)
-    return enrichment.enrich(silver_orders(spark, data_dir), customers)
+    return enrichment.enrich(lake_with_silver(spark, data_dir).silver.read(), customers)
 
 
 ENRICHED_ORDERS_SQL = f"""

@@ -49,10 +49,7 @@ def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrived in (feed.where(early), feed.where(~early)):
         landing.restore_files(arrived, folder)
         ingest.start_file_ingest(lake, folder, interval=None).awaitTermination()
-    shown = empty_table(spark, ", ".join(f"{name} string" for name in _SHOWN_FIELDS))
-    if lake.file_orders.exists():
-        shown = shown.unionByName(lake.file_orders.read(), allowMissingColumns=True)
-    return shown.select(*_SHOWN_FIELDS)
+    return lake.file_orders.texts(_SHOWN_FIELDS)
 
 
 TOPIC_ORDERS_SQL = f"""
@@ -148,7 +145,7 @@ def stream_guarded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     job = functools.partial(calls.start_guarded_log, lake, interval=None)
     replay(read_input(spark, data_dir, "model_calls"), "called_at", job)
-    return lake.guarded_calls.read()
+    return lake.guarded_calls.read().drop("call_day")
 
 
 RATE_USAGE_SQL = """

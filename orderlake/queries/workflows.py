@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import workflows
 from orderlake.plans.bronze import load_order_files
+from orderlake.plans.dashboard import read_published_tables
 from orderlake.plans.tasks import Stopped
 from orderlake.queries.common import (
     RUN_AT,
@@ -113,6 +114,22 @@ def reset_and_rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(run("merge")).unionByName(run("reset"))
 
 
+def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the order tables, and read them from a new session before and after a merge."""
+    lake, customers = Lake.scratch(spark), read_input(spark, data_dir, "customer_accounts")
+
+    def readings(stage: str) -> DataFrame:
+        return read_published_tables(lake).select(F.lit(stage).alias("stage"), "*")
+
+    lake.bronze.overwrite(read_input(spark, data_dir, "order_events"))
+    workflows.refresh_layers(lake, customers, RUN_AT)
+    lake.publish_tables()
+    loaded = readings("loaded")
+    load_order_files(lake, landed_feed(spark, data_dir), RUN_AT)
+    workflows.refresh_layers(lake, customers, RUN_AT)
+    return loaded.unionByName(readings("merged"))
+
+
 def assistant_workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the assistant's data tasks, stop after the first audit load, and restart to the end."""
     lake = lake_with_gold(spark, data_dir)

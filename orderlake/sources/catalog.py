@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class ViewName(NamedTuple):
+    """A view in a namespace, with the ``location`` that the namespace gets if it is missing."""
+
+    namespace: str
+    view: str
+    location: str
+
+    def __str__(self) -> str:
+        return f"{quote(self.namespace)}.{quote(self.view)}"
+
+
 def quote(identifier: str) -> str:
     """Quote a name or path for use in SQL text."""
     return "`" + identifier.replace("`", "``") + "`"
@@ -35,11 +47,7 @@ def write_table(
     save(target, file_format, mode, list(partition_by) or None)
 
 
-def publish_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
-    """Create or replace a permanent view."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quote(namespace)}.{quote(name)} AS {query}")
-
-
-def parquet_source(path: str) -> str:
-    """A Parquet folder as a SQL table expression, resolved anew by every query."""
-    return f"parquet.{quote(path)}"
+def publish_view(spark: SparkSession, name: ViewName, query: str) -> None:
+    """Create or replace a permanent view, and its namespace if that is missing."""
+    create_namespace(spark, name.namespace, name.location)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

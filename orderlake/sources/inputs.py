@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlake import files
 from orderlake.schemas import INPUT_TABLES
 
 
@@ -16,6 +19,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def loads_by_file(scan: DataFrame) -> dict[str, DataFrame]:
+    """Each file of a Parquet table that grows by new files, under a label that stays the same."""
+    reader = scan.sparkSession.read.schema(scan.schema)
+    return {
+        hashlib.sha256(uri.encode()).hexdigest(): reader.parquet(files.escape_glob(unquote(uri)))
+        for uri in sorted(scan.inputFiles())
+    }
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few files over the cluster ahead of costly per-row work.
 

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import files
 from orderlake.scratch import scratch_folder
 from orderlake.sources import catalog
+from orderlake.sources.inferred import InferredTable
 from orderlake.sources.registry import ModelRegistry
-from orderlake.sources.tables import LoadTable, Table
+from orderlake.sources.tables import LoadTable, Publishable, StreamSink, Table
 from orderlake.sources.versioned import VersionedTable
 
 
 class Lake:
     """Handles to all tables under ``root``. A table appears in storage when a job writes it.
 
-    ``namespace`` is the catalog database in which the lake's views are published.
+    ``namespace`` is the catalog database in which the lake's views are published. Its order tables
+    are published per layer, as in ``sales_silver.orders``.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "sales"):
@@ -24,14 +26,15 @@ class Lake:
         self.namespace = namespace
 
         self.bronze = LoadTable(spark, f"{root}/bronze/orders")
-        self.topic_orders = Table(spark, f"{root}/bronze/topic_orders")
-        self.file_orders = LoadTable(spark, f"{root}/bronze/file_orders")
+        self.topic_orders = StreamSink(spark, f"{root}/bronze/topic_orders")
+        self.file_orders = InferredTable(spark, f"{root}/bronze/file_orders")
         self.checked_orders = LoadTable(spark, f"{root}/bronze/checked_orders")
         self.malformed_lines = Table(spark, f"{root}/bronze/malformed_lines")
 
         self.silver = VersionedTable(spark, f"{root}/silver/orders", ["order_id"])
         self.valid_orders = Table(spark, f"{root}/silver/valid_orders")
         self.quarantined_orders = Table(spark, f"{root}/silver/quarantined_orders")
+        self.rejected_orders = LoadTable(spark, f"{root}/silver/rejected_orders")
 
         self.daily_revenue = Table(spark, f"{root}/gold/daily_revenue")
         self.top_products = Table(spark, f"{root}/gold/top_products")
@@ -57,10 +60,13 @@ class Lake:
 
         self.document_chunks = Table(spark, f"{root}/documents/document_chunks")
         self.chunk_vectors = Table(spark, f"{root}/documents/chunk_vectors")
+        self.searchable_chunks = Table(spark, f"{root}/documents/searchable_chunks")
+        self.term_weights = Table(spark, f"{root}/documents/term_weights")
         self.passage_index = Table(spark, f"{root}/documents/passage_index")
         self.passage_centres = Table(spark, f"{root}/documents/passage_centres")
         self.evaluation_dataset = Table(spark, f"{root}/documents/evaluation_dataset", "json")
         self.evaluation_runs = LoadTable(spark, f"{root}/documents/evaluation_runs")
+        self.answer_evaluations = LoadTable(spark, f"{root}/documents/answer_evaluations")
 
         self.support_tickets = Table(spark, f"{root}/ml/support_tickets")
         self.ticket_pairs = Table(spark, f"{root}/ml/ticket_pairs")
@@ -88,11 +94,34 @@ class Lake:
         """Where a stream saves its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
+    def order_tables(self) -> dict[str, Publishable]:
+        """The tables of the order layers, each under ``<layer>.<table>``."""
+        return {
+            "bronze.orders": self.bronze,
+            "silver.orders": self.silver,
+            "gold.daily_revenue": self.daily_revenue,
+            "gold.top_products": self.top_products,
+            "gold.customer_ltv": self.customer_ltv,
+            "gold.regional_performance": self.regional_performance,
+            "enriched.orders": self.enriched_orders,
+        }
+
+    def catalog_name(self, name: str) -> catalog.ViewName:
+        """What SQL calls one of the lake's views, or one of its :meth:`order_tables`."""
+        *layer, view = name.split(".")
+        namespace = "_".join([self.namespace, *layer])
+        return catalog.ViewName(namespace, view, f"{self.root}/catalog/{namespace}")
+
+    def publish_tables(self, *only: str) -> None:
+        """Name the stored order tables, or ``only`` some, so that any SQL session can read them."""
+        for name, table in self.order_tables().items():
+            if (name in only or not only) and table.exists():
+                table.publish(self.catalog_name(name))
+
     def publish(self, name: str, query: str) -> None:
         """Create or replace a permanent view, and the lake's namespace if it is missing."""
-        catalog.create_namespace(self.spark, self.namespace, f"{self.root}/catalog")
-        catalog.publish_view(self.spark, self.namespace, name, query)
+        catalog.publish_view(self.spark, self.catalog_name(name), query)
 
     def view(self, name: str) -> DataFrame:
-        """Read a published view by name."""
-        return self.spark.table(f"{catalog.quote(self.namespace)}.{catalog.quote(name)}")
+        """Read a published view or table by name."""
+        return self.spark.table(str(self.catalog_name(name)))

@@ -1,8 +1,9 @@
-"""The two kinds of Parquet table that the jobs write. Each expects one writer at a time."""
+"""The kinds of Parquet table that the jobs write. Each expects one writer at a time."""
 
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -12,79 +13,161 @@ from pyspark.sql.types import StructType
 
 from orderlake import files
 from orderlake.operators.constraints import require_constraints
+from orderlake.sources import catalog
 
-_LOAD_FOLDER = re.compile(r"(\d+)-(replace|append|rewrite)-([\w-]*)")
+#: A table that is written all the time gathers its small loads once it has more than this many.
+MAX_LOADS = 32
 
+_LOAD_FOLDER = re.compile(r"(\d+)-(replace|append|rewrite|gather)(\d*)-([\w-]*)")
 
-class Table:
-    """A derived table: one folder, replaced as a whole whenever its job runs."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+class Publishable(ABC):
+    """A table that can have a catalog name: a view of its current files, renewed by every write."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+
+    @abstractmethod
+    def as_sql(self) -> str:
+        """A query for the present rows."""
+
+    def publish(self, name: catalog.ViewName) -> None:
+        """Give the table a name, which is kept with it, so that every later writer renews it."""
+        files.write_note(self.spark, f"{self.path}/_published.json", name._asdict())
+        self._renew_view()
+
+    def _renew_view(self) -> None:
+        if name := files.read_note(self.spark, f"{self.path}/_published.json"):
+            catalog.publish_view(self.spark, catalog.ViewName(**name), self.as_sql())
+
+
+class StreamSink(NamedTuple):
+    """The folder of a streaming file sink, in which Spark itself records what is committed."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The committed rows. Before the first of them, a ``schema`` is needed."""
+        return self.spark.read.load(self.path, "parquet", schema)
+
+
+class Table(Publishable):
+    """A derived table, replaced as a whole whenever its job runs.
+
+    Every run writes a new numbered folder, which counts only once it is complete. So readers are
+    not disturbed, and a run that fails leaves the old rows in place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        super().__init__(spark, path)
         self.file_format = file_format
-        self._schema_note = f"{path}/_schema.json"
+
+    def folder(self) -> str | None:
+        """The folder that holds the present rows, if any write has completed."""
+        newest_first = reversed(_numbered_folders(self.spark, self.path))
+        return next((f for f in newest_first if files.exists(self.spark, _schema_note(f))), None)
 
     def exists(self) -> bool:
         """Whether the table has been written completely."""
-        return files.exists(self.spark, self._schema_note)
+        return self.folder() is not None
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The stored rows, with a declared schema or else the one they were written with."""
-        if schema is None and (noted := files.read_note(self.spark, self._schema_note)):
-            schema = StructType.fromJson(noted)
-        rows = self.spark.read.load(self.path, self.file_format, schema)
-        return rows if schema is None else rows.select(schema.names)
+    def obsolete_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which the owner of the storage may now remove."""
+        current = self.folder() or ""
+        return [folder for folder in _numbered_folders(self.spark, self.path) if folder < current]
+
+    def read(self) -> DataFrame:
+        """The stored rows, with the schema that they were written with."""
+        folder = self._written_folder()
+        noted = files.read_note(self.spark, _schema_note(folder))
+        return self._read(folder, StructType.fromJson(noted))
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace rows and schema, and return the rows as read back."""
-        writer = rows.write.format(self.file_format).mode("overwrite").partitionBy(*partition_by)
+        """Replace rows and schema, and return the rows as read back. They may read this table."""
+        attempts = _numbered_folders(self.spark, self.path)
+        folder = f"{self.path}/{int(_name(attempts[-1])) + 1 if attempts else 0:010d}"
+        writer = rows.write.format(self.file_format).partitionBy(*partition_by)
         if self.file_format == "json":
             writer = writer.option("ignoreNullFields", False)
-        writer.save(self.path, partitionOverwriteMode="static")
+        writer.save(folder)
         # JSON files do not tell their types, and an empty partitioned table has no files at all.
-        files.write_note(self.spark, self._schema_note, rows.schema.jsonValue())
-        return self.read(rows.schema)
+        files.write_note(self.spark, _schema_note(folder), rows.schema.jsonValue())
+        self._renew_view()
+        return self._read(folder, rows.schema)
+
+    def as_sql(self) -> str:
+        """A query for the present rows."""
+        return f"SELECT * FROM {self.file_format}.{catalog.quote(self._written_folder())}"
+
+    def _written_folder(self) -> str:
+        if not (folder := self.folder()):
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return folder
+
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.load(folder, self.file_format, schema).select(schema.names)
 
 
 class Load(NamedTuple):
-    """One completed write to a :class:`LoadTable`."""
+    """One completed write to a :class:`LoadTable`. It holds the loads from number ``first`` on."""
 
     path: str
     number: int
     kind: str
     label: str
+    first: int
 
 
-class LoadTable:
+class LoadTable(Publishable):
     """A table that accumulates: every write goes to a new numbered folder.
 
     A folder counts once Spark has left its ``_SUCCESS`` marker there, so a write that stops
     midway changes nothing. A load with a label is stored at most once, which makes retries and
     replayed micro-batches harmless. Nothing is ever deleted; see :meth:`obsolete_folders`.
+
+    Rewritten files get Bloom filters on ``lookup_columns``, so a search for a few values skips them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, lookup_columns: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self._lookup_columns = lookup_columns
         self._complete: set[str] = set()
-        self._newest_schema: tuple[str, StructType] | None = None
+        self._schemas: dict[str, StructType] = {}
 
     def loads(self) -> list[Load]:
         """The completed writes since the table was last replaced, oldest first."""
         loads = []
-        for folder in filter(self._is_complete, self._folders()):
-            number, kind, label = _LOAD_FOLDER.fullmatch(_name(folder)).groups()
-            if kind == "replace":
+        for load in map(_load, filter(self._is_complete, self._folders())):
+            if load.kind == "replace":
                 loads.clear()
-            loads.append(Load(folder, int(number), kind, label))
+            loads.append(load)
         return loads
 
     def current_loads(self) -> list[Load]:
-        """The writes that hold the present rows: the last full one and the appends after it."""
-        loads = self.loads()
-        start = max((n for n, load in enumerate(loads) if load.kind != "append"), default=0)
-        return loads[start:]
+        """The writes that hold the present rows, each row once."""
+        current = []
+        for load in self.loads():
+            while current and current[-1].number >= load.first:
+                current.pop()
+            current.append(load)
+        return current
+
+    def small_loads(self) -> list[Load]:
+        """The newest loads, from the first one on that all after it together outweigh.
+
+        Gathering just these keeps the number of loads, and the number of times that a row is
+        rewritten, logarithmic in the size of the table.
+        """
+        loads = self.current_loads()
+        sizes = [files.size(self.spark, load.path) for load in loads]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return loads[next(outweighed, len(loads)) :]
+
+    def is_fragmented(self) -> bool:
+        """Whether a reader has to open more than :data:`MAX_LOADS` folders."""
+        return len(self.current_loads()) > MAX_LOADS
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, which the owner of the storage may now remove."""
@@ -124,6 +207,24 @@ class LoadTable:
         """Store the table in a new layout, still remembering which loads it holds."""
         return self._write(rows, "rewrite", label, max_file_rows)
 
+    def gather(self, sort_by: Sequence[str], label: str = "") -> None:
+        """Rewrite the :meth:`small_loads` as one, and leave the large ones alone."""
+        if small := self.small_loads():
+            rows = self.read(small).hint("rebalance", *sort_by).sortWithinPartitions(*sort_by)
+            self._write(rows, f"gather{small[0].first}", label)
+
+    def as_sql(self, loads: Sequence[Load] | None = None) -> str:
+        """A query for the present rows, or for those of some loads, with all present columns."""
+        current = self.current_loads()
+        names = self.read(current[-1:]).columns
+
+        def select(load: Load) -> str:
+            own = self._schema_of(load).names
+            columns = (("" if name in own else "NULL AS ") + catalog.quote(name) for name in names)
+            return f"SELECT {', '.join(columns)} FROM parquet.{catalog.quote(load.path)}"
+
+        return " UNION ALL ".join(map(select, loads or current))
+
     def properties(self) -> dict:
         """The settings kept with the table."""
         return files.read_note(self.spark, f"{self.path}/_properties.json")
@@ -141,8 +242,14 @@ class LoadTable:
         """Enforce ``rules`` on later writes. Checking the stored rows is up to the caller."""
         self.set_properties(constraints={**self.constraints(), **rules})
 
+    def drop_constraint(self, name: str) -> None:
+        """Stop enforcing a rule."""
+        rules = self.constraints()
+        del rules[name]
+        self.set_properties(constraints=rules)
+
     def _folders(self) -> list[str]:
-        return files.glob(self.spark, f"{self.path}/[0-9]*")
+        return _numbered_folders(self.spark, self.path)
 
     def _is_complete(self, folder: str) -> bool:
         """Complete folders never change, so a long-running stream asks about each only once."""
@@ -152,22 +259,38 @@ class LoadTable:
 
     def _schema_of(self, load: Load) -> StructType:
         """Each load has all columns of those before it, so one footer gives the table's schema."""
-        known = self._newest_schema
-        if known and known[0] == _name(load.path):
-            return known[1]
-        return self.spark.read.parquet(load.path).schema
+        if _name(load.path) not in self._schemas:
+            self._schemas[_name(load.path)] = self.spark.read.parquet(load.path).schema
+        return self._schemas[_name(load.path)]
 
     def _write(self, rows: DataFrame, kind: str, label: str, max_file_rows: int = 0) -> DataFrame:
         attempts = self._folders()
-        number = int(_LOAD_FOLDER.fullmatch(_name(attempts[-1]))[1]) + 1 if attempts else 0
-        name = f"{number:010d}-{kind}-{label}"
+        name = f"{_load(attempts[-1]).number + 1 if attempts else 0:010d}-{kind}-{label}"
         if not _LOAD_FOLDER.fullmatch(name):
             raise ValueError(f"A label may hold letters, digits, '_' and '-', not {label!r}")
-        folder = f"{self.path}/{name}"
+        load = _load(f"{self.path}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("maxRecordsPerFile", max_file_rows).parquet(folder)
-        self._newest_schema = (name, rows.schema)
-        return self.read([Load(folder, number, kind, label)])
+        if load.kind in ("rewrite", "gather"):
+            for column in self._lookup_columns:
+                writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+                writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.option("maxRecordsPerFile", max_file_rows).parquet(load.path)
+        self._schemas[name] = rows.schema
+        self._renew_view()
+        return self.read([load])
+
+
+def _load(folder: str) -> Load:
+    number, kind, first, label = _LOAD_FOLDER.fullmatch(_name(folder)).groups()
+    return Load(folder, int(number), kind, label, int(number if kind == "append" else first or 0))
+
+
+def _numbered_folders(spark: SparkSession, path: str) -> list[str]:
+    return files.glob(spark, f"{path}/[0-9]*")
+
+
+def _schema_note(folder: str) -> str:
+    return f"{folder}/_schema.json"
 
 
 def _name(path: str) -> str:

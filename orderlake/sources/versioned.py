@@ -13,20 +13,25 @@ from orderlake.operators import history
 from orderlake.operators.joins import having_keys
 from orderlake.operators.merge import merge_counts, upsert, without_stale
 from orderlake.operators.ranking import first_per_key
-from orderlake.sources.tables import LoadTable
+from orderlake.sources.catalog import quote
+from orderlake.sources.tables import LoadTable, Publishable
 
+# Up to this many wanted keys are handed to the files as a filter.
+_LISTED_KEYS = 200
 
-class VersionedTable:
+
+class VersionedTable(Publishable):
     """A change table (see :mod:`orderlake.operators.history`) stored as a :class:`LoadTable`.
 
     A merge writes only its own rows, so its output does not grow with the table. Reads lay the
-    merges since the last :meth:`fold` over the rest; the maintenance job folds regularly.
+    merges since the last :meth:`fold` over the rest, and :meth:`tidy` keeps those few.
     Every load is labelled ``<version>-<label of the merge>``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
         self.keys = list(keys)
-        self.storage = LoadTable(spark, path)
+        self.storage = LoadTable(spark, f"{path}/changes", lookup_columns=self.keys[:1])
 
     def exists(self) -> bool:
         """Whether any version is stored."""
@@ -47,10 +52,38 @@ class VersionedTable:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The present rows whose key occurs in ``wanted``; the others are dropped at the scan."""
-        changes = having_keys(history.current_rows(self.storage.read()), wanted, self.keys)
+        changes = history.current_rows(self.changes_of(wanted))
         newest = first_per_key(changes, self.keys, [F.desc("version")])
         return newest.drop(*history.VERSION_COLUMNS)
 
+    def changes_of(self, wanted: DataFrame) -> DataFrame:
+        """All stored changes of the keys in ``wanted``. For a few keys, most files are skipped."""
+        changes, key = self.storage.read(), F.col(self.keys[0])
+        listed = [row[0] for row in wanted.select(key).take(_LISTED_KEYS + 1)]
+        if len(listed) <= _LISTED_KEYS and None not in listed:
+            changes = changes.where(key.isin(listed))
+        return having_keys(changes, wanted, self.keys)
+
+    def as_sql(self) -> str:
+        """A query for what :meth:`read` returns."""
+        loads = self.storage.current_loads()
+        own = self.storage.read(loads[-1:]).drop(*history.VERSION_COLUMNS).columns
+        columns, keys = ", ".join(map(quote, own)), list(map(quote, self.keys))
+        folded = f"SELECT {columns} FROM ({self.storage.as_sql(loads[:1])})"
+        folded += " WHERE replaced_in IS NULL"
+        if not loads[1:]:
+            return folded
+        return f"""
+            WITH merged AS ({self.storage.as_sql(loads[1:])})
+            SELECT * FROM ({folded}) AS folded
+            LEFT ANTI JOIN merged ON {" AND ".join(f"folded.{k} <=> merged.{k}" for k in keys)}
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY version DESC)
+                    AS _rank
+                FROM merged
+            ) WHERE _rank = 1"""
+
     def as_of_version(self, version: int) -> DataFrame:
         """The rows as they stood after ``version``, with the version and time of their write."""
         oldest = self.storage.properties().get("oldest_version", 0)
@@ -98,30 +131,56 @@ class VersionedTable:
         row of ``rows_inserted`` and ``rows_updated``.
         """
         if label in self.merged_labels():
+            self._renew_view()
             return merge_counts(source.limit(0), source.limit(0), self.keys)
         version = self.latest_version() + 1
         before = self.storage.read() if self.exists() else source.limit(0)
         if newer_by and _overlaps(before, source, newer_by):
             source = without_stale(source, self.read_keys(source), self.keys, newer_by)
         changes = history.as_version(source, F.lit(version), instant(committed_at))
-        return merge_counts(before, self.storage.append(changes, f"{version}-{label}"), self.keys)
+        stored = self.storage.append(changes, f"{version}-{label}")
+        self._renew_view()
+        return merge_counts(before, stored, self.keys)
+
+    def is_mostly_merges(self) -> bool:
+        """Whether the merges since the last :meth:`fold` outweigh the rest."""
+        return self.storage.small_loads() == self.storage.current_loads()
+
+    def tidy(self, expire_before: datetime | None = None) -> None:
+        """Gather small merges into one load, or :meth:`fold` once they outweigh the rest.
+
+        Either way the work is in proportion to what was merged, not to the table.
+        """
+        if self.is_mostly_merges():
+            self.fold(expire_before)
+        else:
+            self.storage.gather(self.keys, str(self.latest_version()))
+            self._renew_view()
+
+    def expired_share(self, cutoff: datetime) -> float:
+        """The share of the stored changes that no read as of ``cutoff`` or later needs."""
+        stored = self.storage.read().count()
+        return (stored - history.retained(self.changes(), cutoff).count()) / max(stored, 1)
 
     def fold(
         self,
         expire_before: datetime | None = None,
-        layout: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+        layout: Callable[[DataFrame], DataFrame] | None = None,
     ) -> int:
         """Rewrite all merges as one load, so that reads are plain scans again.
 
         Changes that no read as of ``expire_before`` or later needs are left out; their number
-        is returned. ``layout`` arranges the rows into files.
+        is returned. ``layout`` arranges the rows into files. With nothing to do, nothing is written.
         """
-        changes = self.changes()
-        stored = self.storage.read()
+        is_folded = len(self.storage.current_loads()) == 1
+        if is_folded and not layout and not (expire_before and self.expired_share(expire_before)):
+            return 0
+        changes, stored, version = self.changes(), self.storage.read(), str(self.latest_version())
         if expire_before:
             self._move_horizon(stored, as_utc(expire_before))
             changes = history.retained(changes, expire_before)
-        kept = self.storage.rewrite(layout(changes), str(self.latest_version()))
+        kept = self.storage.rewrite(layout(changes) if layout else changes, version)
+        self._renew_view()
         return stored.count() - kept.count()
 
     def _folded_and_merged(self) -> tuple[DataFrame, DataFrame | None]:
@@ -140,6 +199,7 @@ class VersionedTable:
 
     def _replace(self, changes: DataFrame, label: str) -> None:
         self.storage.overwrite(changes, label)
+        self._renew_view()
         if self._horizon():
             self.storage.set_properties(horizon=None, oldest_version=0)
 

@@ -17,9 +17,6 @@ from orderlake.sources.versioned import VersionedTable
 #: How often a stream looks for new data. ``None`` instead takes what is there and then stops.
 DEFAULT_INTERVAL = "2 minutes"
 
-#: A table of running totals is rewritten as one load after this many batches.
-FOLD_AFTER_BATCHES = 100
-
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -65,5 +62,5 @@ def accumulate(
     if table.exists():
         rows = rows.unionByName(table.read_keys(increments).select(increments.columns))
     table.merge(combine(rows), label=label)
-    if len(table.storage.current_loads()) > FOLD_AFTER_BATCHES:
-        table.fold(expire_before=as_utc())
+    if table.storage.is_fragmented():
+        table.tidy(expire_before=as_utc())

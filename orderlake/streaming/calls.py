@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.times import utc_date
 from orderlake.operators import audit, usage
 from orderlake.sources.lake import Lake
 from orderlake.sources.tables import LoadTable
@@ -19,7 +20,7 @@ def start_guarded_log(
 
     def append(batch: DataFrame, label: str) -> None:
         requests = _unseen(batch, lake.guarded_calls)
-        lake.guarded_calls.append(audit.guarded_records(requests), label)
+        _log(lake.guarded_calls, audit.guarded_records(requests), label)
 
     needed = calls.select("request_id", "called_at", "user_id", "input_prompt", "output")
     return for_each_batch(needed, append, lake.checkpoint("guarded_calls"), interval)
@@ -39,22 +40,30 @@ def start_rate_usage(
         return usage.flag_breaches(totals.groupBy(*lake.rate_usage.keys).agg(*sums), limits)
 
     def update(batch: DataFrame, label: str) -> None:
-        new_requests = counted.append(_unseen(batch, counted), label)
+        new_requests = _log(counted, _unseen(batch, counted), label)
         accumulate(lake.rate_usage, usage.minute_totals(new_requests), add_up, label)
 
     needed = calls.select("request_id", "model_name", "called_at", "token_count")
     return for_each_batch(needed, update, lake.checkpoint("rate_usage"), interval)
 
 
+def _log(log: LoadTable, requests: DataFrame, label: str) -> DataFrame:
+    """Append requests with their ``call_day``, by which the log is sorted when it is compacted."""
+    stored = log.append(requests.withColumn("call_day", utc_date("called_at")), label)
+    if log.is_fragmented():
+        log.gather(["call_day"])
+    return stored
+
+
 def _unseen(batch: DataFrame, log: LoadTable) -> DataFrame:
     """Each request of a batch once, unless ``log`` holds it already, from however long ago.
 
-    A repeat has the time of its original, so only that span of the log needs to be read.
+    A repeat has the time of its original, so only the batch's own days of the log are read.
     """
     requests = batch.dropDuplicates(["request_id"])
     if not log.exists():
         return requests
-    micros = F.unix_micros("called_at")
-    span = (F.timestamp_micros(F.lit(n)) for n in batch.agg(F.min(micros), F.max(micros)).first())
-    seen = log.read().where(F.col("called_at").between(*span)).select("request_id")
+    numbers = batch.select(F.unix_date(utc_date("called_at"))).distinct().collect()
+    days = [F.date_from_unix_date(F.lit(row[0])) for row in numbers]
+    seen = log.read().where(F.col("call_day").isin(days)).select("request_id")
     return requests.join(seen, "request_id", "anti")

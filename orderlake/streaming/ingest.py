@@ -11,17 +11,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.json_fields import parse_map
 from orderlake.operators import enrichment, ingest_health, parsing
+from orderlake.operators.joins import measured_bytes
 from orderlake.scratch import staged
 from orderlake.sources import landing
 from orderlake.sources.lake import Lake
 from orderlake.streaming.batches import DEFAULT_INTERVAL, accumulate, for_each_batch, stream_writer
 
 _OFFSET_BITS = 48
+_MESSAGES_PER_FILE_BITS = 20
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -43,7 +43,10 @@ def start_topic_ingest(
     lake: Lake, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append decoded messages exactly once to ``lake.topic_orders``, partitioned by day."""
-    writer = stream_writer(decode_messages(messages), lake.checkpoint("topic_orders"), interval)
+    # A day's rows meet in one file, but no more than about a million consecutive messages do.
+    stretch = F.shiftright("message_id", _MESSAGES_PER_FILE_BITS)
+    by_day = decode_messages(messages).repartition("event_date", stretch)
+    writer = stream_writer(by_day, lake.checkpoint("topic_orders"), interval)
     return writer.format("parquet").partitionBy("event_date").start(lake.topic_orders.path)
 
 
@@ -58,29 +61,26 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Append the lines of every file in ``folder`` to ``lake.file_orders``, with no fixed schema.
 
-    Each JSON field becomes a text column as soon as it first appears, so no value is lost to a
-    wrong guess of its type. The stored table is the memory of the fields seen so far.
+    Each JSON field becomes a column of an inferred type as soon as it first appears.
     """
-    table = lake.file_orders
-
-    def append(lines: DataFrame, label: str) -> None:
-        stored = table.read().columns if table.exists() else []
-        known = [name for name in stored if name != parsing.OTHER_FIELDS]
-        fields = parse_map(F.col("body"), T.StringType()).alias("fields")
-        with staged(lines.select(fields)) as objects:
-            table.append(parsing.spread_fields(objects, known), label)
-
     stream = landing.watch_lines(lake.spark, folder, max_files)
-    return for_each_batch(stream, append, lake.checkpoint("file_orders"), interval)
+    return for_each_batch(stream, lake.file_orders.append, lake.checkpoint("file_orders"), interval)
 
 
 def start_enrichment(
     lake: Lake, messages: DataFrame, customers: DataFrame, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append each message, uncleaned, with its customer's details to ``lake.enriched_messages``."""
+    """Append each message, uncleaned, with its customer's details to ``lake.enriched_messages``.
+
+    ``customers`` is a snapshot, and is measured once for all batches.
+    """
+    size = measured_bytes(customers)
 
     def append(orders: DataFrame, label: str) -> None:
-        lake.enriched_messages.append(enrichment.enrich(orders, customers), label)
+        enriched = enrichment.enrich(orders, customers, customer_bytes=size)
+        lake.enriched_messages.append(enriched, label)
+        if lake.enriched_messages.is_fragmented():
+            lake.enriched_messages.gather(["event_date"])
 
     checkpoint = lake.checkpoint("enriched_messages")
     return for_each_batch(decode_messages(messages), append, checkpoint, interval)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.operators.cleaning import clean_orders
 from orderlake.plans.gold import update_daily_revenue
+from orderlake.plans.silver import set_violations_aside
 from orderlake.schemas import ORDER
 from orderlake.scratch import staged
 from orderlake.sources.lake import Lake
@@ -35,10 +36,13 @@ def start_silver_upsert(
     """
 
     def merge(batch: DataFrame, label: str) -> None:
-        with staged(clean_orders(batch)) as orders:
+        with staged(clean_orders(batch)) as cleaned:
+            orders = set_violations_aside(lake, cleaned, label)
             lake.silver.merge(orders, label=label, newer_by="ingestion_timestamp")
             if keep_daily_revenue:
                 update_daily_revenue(lake, orders)
+        if lake.silver.storage.is_fragmented():
+            lake.silver.tidy()
 
     return for_each_batch(bronze, merge, lake.checkpoint("silver"), interval)
 

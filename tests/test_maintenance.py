@@ -74,6 +74,12 @@ def test_maintenance_keeps_the_rows_and_enforces_only_constraints_that_hold(spar
     assert records(lake.silver.read(), "order_id") == before
     assert lake.silver.changes().count() == 2
 
+    written = lake.silver.storage.loads()
+    maintenance.maintain_silver(lake, later(days=31))
+    assert lake.silver.storage.loads() == written
+    lake.silver.storage.drop_constraint("positive_quantity")
+    assert lake.silver.storage.constraints() == {}
+
 
 def test_maintenance_counts_the_violations_in_silver(spark, small_data_dir):
     silver = records(silver_orders(spark, small_data_dir))

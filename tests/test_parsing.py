@@ -82,6 +82,8 @@ def test_damaged_lines_are_judged_as_a_strict_json_parser_would(spark):
             return False
 
     lines = [damaged() for _ in range(1500)] + [whole[:n] for n in range(len(whole))]
+    closers = ['],"x":[1', '],"closed":true} junk', '],"values":[{}', ']},"x":{"y":[{}', "]}} junk"]
+    lines += [whole + closer for closer in closers]
     body = F.col("body")
     for parsed in (
         parse_record(body, RAW_ORDER), parse_fields(body, ["id"]), parse_map(body, T.StringType())
@@ -178,15 +180,3 @@ def test_field_types_are_inferred(spark):
         "never": ("string", 0, None, False),
         "late": ("double", 1, later(days=1), False),
     }
-
-
-def test_fields_that_cannot_be_columns_are_kept_in_a_map(spark):
-    lines = messages(
-        spark, '{"id":1,"a":"x","A":"y","odd name":"z"}', '{"a":"w","b":true}', "noise"
-    )
-    objects = lines.select(parse_map(F.col("body"), T.StringType()).alias("fields"))
-    assert records(parsing.spread_fields(objects, ["id"], max_columns=2), "a") == [
-        {"id": None, "a": "w", "_other_fields": [("b", "true")]},
-        {"id": "1", "a": "x", "_other_fields": [("A", "y"), ("odd name", "z")]},
-        {"id": None, "a": None, "_other_fields": None},
-    ]

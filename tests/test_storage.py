@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from types import SimpleNamespace
 
@@ -9,11 +10,11 @@ from orderlake.operators.constraints import ORDER_CONSTRAINTS, ConstraintViolati
 from orderlake.plans.maintenance import expire_history
 from orderlake.plans.silver import backfill_daily_versions
 from orderlake.schemas import CUSTOMER
-from orderlake.sources import catalog
+from orderlake.sources import catalog, tables
 from orderlake.sources.database import Database, embedded_database
 from orderlake.sources.inputs import read_records
 from orderlake.sources.lake import Lake
-from tests.rows import NOON, later, order, orders, records, table, values
+from tests.rows import NOON, later, order, orders, physical_plan, records, table, values
 
 
 def reopened(lake):
@@ -33,6 +34,64 @@ def test_overwriting_replaces_rows_and_schema(spark, lake):
     assert records(reopened(lake).daily_revenue.read(), "id") == [{"id": 0}, {"id": 1}]
 
 
+def test_a_failed_overwrite_leaves_the_table_and_its_name_intact(spark, lake):
+    lake.daily_revenue.overwrite(orders(spark, order("A")))
+    lake.publish_tables()
+    with pytest.raises(Exception, match="disk lost"):
+        lake.daily_revenue.overwrite(failing(orders(spark, order("B"), order("C"))))
+    for rows in (lake.daily_revenue.read(), lake.view("gold.daily_revenue")):
+        assert values(rows, "order_id") == ["A"]
+
+    reopened(lake).daily_revenue.overwrite(orders(spark, order("D")))
+    assert values(lake.view("gold.daily_revenue"), "order_id") == ["D"]
+    assert len(lake.daily_revenue.obsolete_folders()) == 2
+
+
+def test_small_merges_are_gathered_without_rewriting_the_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 3)
+    silver = lake.silver
+    silver.overwrite(spark.range(20_000).selectExpr("string(id) AS order_id", "0 AS quantity"))
+    lake.publish_tables()
+    (base,) = silver.storage.current_loads()
+    for n in range(1, 7):
+        batch = table(spark, "order_id string, quantity int, note string", [(str(n % 2), n, "new")])
+        silver.merge(batch)
+        if silver.storage.is_fragmented():
+            silver.tidy()
+        assert silver.storage.current_loads()[0] == base and not silver.storage.is_fragmented()
+
+    by_name = spark.newSession().sql(f"SELECT * FROM {lake.catalog_name('silver.orders')}")
+    for rows in (silver.read(), by_name):
+        assert values(rows.where("quantity > 0"), *rows.columns) == [("0", 6, "new"), ("1", 5, "new")]
+        assert rows.count() == 20_000
+    assert state(silver.as_of_version(2).where("quantity > 0")) == {"0": 2, "1": 1}
+    assert "EqualTo(order_id,0)" in physical_plan(silver.changes_of(batch))
+
+
+def test_field_types_are_inferred_remembered_and_widened_without_loss(spark, lake):
+    def append(*lines):
+        reopened(lake).file_orders.append(table(spark, "body string", [(line,) for line in lines]))
+        return dict(reopened(lake).file_orders.read().dtypes)
+
+    types = {"id": "bigint", "price": "bigint", "gift": "boolean", "box": "variant"}
+    assert append('{"id":1,"price":2,"gift":true,"box":{"days":2},"never":null}', "noise") == types
+    assert append('{"id":"007","price":2.5}', '{"price":3}') == (
+        types | {"id": "string", "price": "double"}
+    )
+    stored = lake.file_orders
+    assert values(stored.read(), "id", "price") == [("007", 2.5), ("1", 2), (None, 3), (None, None)]
+    assert values(stored.texts(["price", "never"]), "price") == ["2", "2.5", "3", None]
+
+
+def test_any_number_of_fields_with_any_names_become_columns(spark, lake):
+    early = {"Channel": "typo", "odd.name`": "x", "": "y", **{f"f{n}": "v" for n in range(600)}}
+    for fields in (early, {"channel": "web"}):
+        lake.file_orders.append(table(spark, "body string", [(json.dumps(fields),)]))
+    assert len(set(map(str.lower, lake.file_orders.read().columns))) == 604
+    found = lake.file_orders.texts(["channel", "f599"])
+    assert values(found, "channel", "f599") == [("web", None), (None, "v")]
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, lake):
     lake.valid_orders.overwrite(orders(spark), partition_by=["region"])
     assert reopened(lake).valid_orders.read().schema == orders(spark).schema
@@ -192,6 +251,15 @@ def test_a_sliced_database_read_returns_every_row_once(spark):
         assert values(resliced, *CUSTOMER.names) == expected
 
 
+def test_slices_by_key_are_even_whatever_the_other_columns_hold(spark):
+    customers = table(spark, CUSTOMER, [{"customer_id": f"O'{n}"} for n in range(12)])
+    with embedded_database(spark) as database:
+        database.write(customers, "customers")
+        sliced = database.read_by_key(spark, "customers", "customer_id")
+        assert values(sliced.groupBy(F.spark_partition_id()).count(), "count") == [3, 3, 3, 3]
+        assert values(sliced, "customer_id") == values(customers, "customer_id")
+
+
 def test_the_password_is_not_printed():
     # These credentials are made up for the test.
     assert "not-a-password" not in repr(Database("jdbc:example", "nobody", "not-a-password"))

@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, replays and disorder. The broken messages are made up."""
 
 import functools
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,8 +9,10 @@ import pytest
 
 from orderlake.operators import gold, usage
 from orderlake.operators.cleaning import clean_orders
+from orderlake.operators.constraints import ORDER_CONSTRAINTS
 from orderlake.schemas import CUSTOMER
-from orderlake.streaming import batches, ingest
+from orderlake.sources import tables
+from orderlake.streaming import batches, calls, ingest
 from orderlake.streaming.calls import start_guarded_log, start_rate_usage
 from orderlake.streaming.orders import follow_topic_orders, start_silver_upsert
 from orderlake.streaming.replay import Inbox, replay
@@ -91,6 +94,15 @@ def test_revenue_catches_up_after_a_failure_between_the_two_tables(spark, lake,
     assert values(lake.daily_revenue.read(), "event_date", "order_count") == [(day(1), 1)]
 
 
+def test_orders_that_break_a_constraint_do_not_stall_the_stream(spark, lake):
+    lake.silver.storage.add_constraints(ORDER_CONSTRAINTS)
+    topic = Topic(functools.partial(start_silver_upsert, lake), lake.checkpoint("silver"))
+    topic.send(make.orders(spark, order("A"), order("refund", quantity=-1)))
+    topic.replay_last_batch()
+    assert values(lake.silver.read(), "order_id") == ["A"]
+    assert values(lake.rejected_orders.read(), "order_id") == ["refund"]
+
+
 def test_every_message_reaches_bronze_once_in_the_folder_of_its_day(spark, lake):
     topic = Topic(
         functools.partial(ingest.start_topic_ingest, lake), lake.checkpoint("topic_orders")
@@ -138,7 +150,8 @@ def test_a_running_file_stream_takes_new_fields_without_a_restart(lake, tmp_path
     finally:
         query.stop()
     ingest.start_file_ingest(lake, str(watched), interval=None).awaitTermination()
-    stored = values(lake.file_orders.read(), "id", "shipping")
+    nested_as_json = lake.file_orders.read().selectExpr("id", "to_json(shipping) AS shipping")
+    stored = values(nested_as_json, "id", "shipping")
     assert stored == [("1", None), ("x", '{"days":2}'), (None, None)]
 
 
@@ -177,10 +190,14 @@ def test_a_repeated_request_is_guarded_once_however_late(spark, lake):
     topic.replay_last_batch()
     assert values(lake.guarded_calls.read(), "request_id") == [1, 2, 3]
 
+    one_late = make.calls(spark, call(4), call(5, called_at=later(days=-60)))
+    plan = make.physical_plan(calls._unseen(one_late, lake.guarded_calls))
+    assert re.search(r"call_day#\d+ IN \(2024-0[13]-01,2024-0[13]-01\)", plan)
+
 
 @pytest.mark.parametrize("fold_after", [100, 1])
 def test_streamed_usage_equals_a_batch_run(spark, lake, monkeypatch, fold_after):
-    monkeypatch.setattr(batches, "FOLD_AFTER_BATCHES", fold_after)
+    monkeypatch.setattr(tables, "MAX_LOADS", fold_after)
     limits = usage.RateLimits(requests=2, tokens=25)
     topic = Topic(
         functools.partial(start_rate_usage, lake, limits=limits), lake.checkpoint("rate_usage")

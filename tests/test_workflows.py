@@ -59,6 +59,25 @@ def test_the_order_workflow_completes_after_a_failure_and_then_takes_only_news(
     assert sizes(later(days=1)) == [4, 3, 2, 2]
 
 
+def test_a_bad_message_after_a_clean_run_blocks_nothing(spark, lake):
+    inbox = Inbox(messages(spark))
+    for n, bodies in enumerate([[order_line("A")], ["{", order_line("B")], [order_line("C")]]):
+        inbox.deliver(messages(spark, *bodies, received_at=later(days=n)))
+        workflows.run_order_workflow(lake, inbox.stream(), table(spark, CUSTOMER, []), later(days=n))
+    assert values(lake.view("silver.orders"), "order_id") == ["A", "B", "C"]
+    assert values(lake.rejected_orders.read(), "order_id") == ["UNKNOWN"]
+
+
+def test_each_file_of_calls_is_audited_once_however_often_the_job_runs(spark, tmp_path):
+    for name in ("kb_documents", "kb_passages", "eval_questions", "support_tickets"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    options = [f"--root={tmp_path}/lake", f"--data-dir={tmp_path}", "--only=model_audit_log"]
+    for n in (1, 2):
+        calls(spark, call(n)).write.mode("append").parquet(f"{tmp_path}/model_calls.parquet")
+        cli.main(["assistant-workflow", *options, f"--run-at=2024-03-0{n}"])
+    assert values(Lake(spark, f"{tmp_path}/lake").model_audit_log.read(), "request_id") == [1, 2]
+
+
 def test_one_task_can_be_run_alone_and_stopped_between_its_loads(spark, lake):
     loads = {"first": calls(spark, call(1)), "second": calls(spark, call(2))}
     run = (lake, workflows.AssistantInputs(None, None, None, None, loads), NOON, "model_audit_log")
