@@ -5,7 +5,7 @@ The last step of each runs in Python workers, on whole Arrow batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,14 @@ def term_hashes(text: Column | str) -> Column:
     return F.transform(terms(text), lambda t: F.shiftrightunsigned(F.xxhash64(t), 64 - _TERM_BITS))
 
 
-def hashing_encoder(dimensions: int = 256, term_weights: np.ndarray | None = None) -> Encoder:
+def hashing_encoder(dimensions: int = 256) -> Encoder:
     """An encoder that needs no model: signed feature hashing of log-scaled term counts.
 
-    ``term_weights`` holds a weight for each remainder of :func:`term_hashes` by its length.
     Vectors have length 1, or are all zero for a text without terms.
     """
 
     def fold(hashes: pa.Array) -> pa.Array:
-        row, term, weight = _weighted_terms(hashes, term_weights)
+        row, term, weight = _weighted_terms(hashes)
         vectors = np.zeros((len(hashes), dimensions))
         for mixer in _MIXERS:
             mixed = (term.astype(np.uint64) * np.uint64(mixer) >> np.uint64(32)).astype(np.int64)
@@ -52,25 +51,6 @@ def hashing_encoder(dimensions: int = 256, term_weights: np.ndarray | None = Non
     return lambda text: F.arrow_udf(fold, "array<float>")(term_hashes(text))
 
 
-def vocabulary_encoder(
-    vocabulary: Iterable[int], term_weights: np.ndarray | None = None
-) -> Encoder:
-    """One dimension for each listed term hash, and a last one for the length of all other terms.
-
-    Nothing collides, so the cosine with a text that has only listed terms is exact.
-    """
-    listed = np.array(sorted(vocabulary), dtype=np.int64)
-
-    def project(hashes: pa.Array) -> pa.Array:
-        row, term, weight = _weighted_terms(hashes, term_weights)
-        place = np.where(np.isin(term, listed), np.searchsorted(listed, term), len(listed))
-        squares = np.zeros((len(hashes), len(listed) + 1))
-        np.add.at(squares, (row, place), weight * weight)
-        return _unit_vectors(np.sqrt(squares))
-
-    return lambda text: F.arrow_udf(project, "array<float>")(term_hashes(text))
-
-
 def model_encoder(load_model: Callable[[], Callable[[list[str]], np.ndarray]]) -> Encoder:
     """Wrap an embedding model. Each task loads it once and passes it batches of texts."""
 
@@ -82,13 +62,12 @@ def model_encoder(load_model: Callable[[], Callable[[list[str]], np.ndarray]]) -
     return lambda text: F.arrow_udf(encode, "array<float>")(or_empty(text))
 
 
-def _weighted_terms(hashes: pa.Array, term_weights: np.ndarray | None) -> tuple[np.ndarray, ...]:
+def _weighted_terms(hashes: pa.Array) -> tuple[np.ndarray, ...]:
     """Row number, term and weight for every distinct term of every text in a batch."""
     rows = np.repeat(np.arange(len(hashes)), hashes.value_lengths().to_numpy())
     pairs, counts = np.unique(rows << _TERM_BITS | hashes.flatten().to_numpy(), return_counts=True)
     row, term = np.divmod(pairs, 1 << _TERM_BITS)
-    rarity = 1 if term_weights is None else term_weights[term % len(term_weights)]
-    return row, term, (1 + np.log(counts)) * rarity
+    return row, term, 1 + np.log(counts)
 
 
 def _unit_vectors(matrix: np.ndarray) -> pa.Array:

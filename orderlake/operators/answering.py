@@ -64,12 +64,14 @@ def build_prompts(
     return _with_hits(questions, hits).select("question_id", F.inline(prompts))
 
 
-def score_answers(questions: DataFrame, hits: DataFrame) -> DataFrame:
+def score_answers(questions: DataFrame, hits: DataFrame, *more: Column | str) -> DataFrame:
     """Three substring tests per question, which need no model.
 
     ``relevant_retrieval``: a hit has the needed title or holds the expected answer.
     ``faithfulness``: the response is no error and has one of the first three expected words.
     ``answer_relevance``: the response takes up the question's first word or is substantial.
+
+    ``more`` are further columns to return, made from a question's own and its array of ``hits``.
     """
     response = or_empty("response")
 
@@ -94,6 +96,7 @@ def score_answers(questions: DataFrame, hits: DataFrame) -> DataFrame:
         (~response.contains(ERROR_MARK) & mentions_first(3, "expected")).alias("faithfulness"),
         (substantial | mentions_first(1, "query")).alias("answer_relevance"),
         F.when(response == "", "No response").otherwise(shown).alias("response"),
+        *more,
     )
 
 

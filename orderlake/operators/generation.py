@@ -61,3 +61,11 @@ def echo_model(prompt: str | None, max_tokens: int) -> str:
     if not words:
         raise ValueError("empty prompt")
     return " ".join(words[max(0, len(words) - max_tokens) :])
+
+
+def quoting_model(prompt: str | None, max_tokens: int) -> str:
+    """A stand-in for evaluations: it replies with the first line of the prompt's context."""
+    quoted = re.search(r"^Context:\n(.*)", prompt or "", re.MULTILINE)
+    if not quoted or not quoted[1]:
+        raise ValueError("no context")
+    return quoted[1]

@@ -14,13 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderlake.functions.encoders import (
-    Encoder,
-    hashing_encoder,
-    term_hashes,
-    terms,
-    vocabulary_encoder,
-)
 from orderlake.functions.vectors import is_usable, to_matrix, unit_rows
 from orderlake.operators.joins import BROADCAST_BYTES, lookup_join, measured_bytes
 from orderlake.operators.ranking import top_per_group
@@ -34,7 +27,6 @@ _HITS_ARROW = pa.schema(
 )
 _SCORES_AT_ONCE = 4_000_000
 _MATRIX_ERROR = 1e-9
-_TERM_BUCKETS = 1 << 18
 
 
 class _Block(NamedTuple):
@@ -67,45 +59,6 @@ def nearest(
     )
 
 
-def nearest_by_text(
-    questions: DataFrame,
-    passages: DataFrame,
-    k: int = 5,
-    encoder: Encoder | None = None,
-    dimensions: int = 1024,
-) -> DataFrame:
-    """Search by encoding each ``query`` and each passage's ``title`` and ``content`` alike.
-
-    ``encoder`` gives at most ``dimensions`` values. The default is TF-IDF fitted to the passages:
-    exact while the questions' vocabulary fits, hashed beyond. A query without terms gets no hits.
-    """
-    text = F.concat_ws(" ", "title", "content")
-    asked = questions.where(F.size(terms("query")) > 0)
-    if encoder is None:
-        weights = rarity_weights(passages, text)
-        asked_terms = asked.select(F.explode(term_hashes("query"))).distinct().take(dimensions)
-        if len(asked_terms) < dimensions:
-            encoder = vocabulary_encoder((row[0] for row in asked_terms), weights)
-        else:
-            encoder = hashing_encoder(dimensions, weights)
-    one_cell = F.lit(0).alias("cell_id")
-    return nearest_in_cells(
-        asked.select("question_id", encoder(F.col("query")).alias("embedding"), one_cell),
-        passages.select("passage_id", encoder(text).alias("embedding"), one_cell),
-        k,
-        dimensions,
-    )
-
-
-def rarity_weights(rows: DataFrame, text: Column) -> np.ndarray:
-    """Inverse document frequencies for a fixed number of term buckets, whatever the vocabulary."""
-    buckets = F.array_distinct(F.transform(term_hashes(text), lambda term: term % _TERM_BUCKETS))
-    counts = rows.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count().toArrow()
-    frequency = np.zeros(_TERM_BUCKETS)
-    frequency[counts["bucket"].to_numpy()] = counts["count"].to_numpy()
-    return np.log1p((rows.count() - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-
-
 def nearest_in_cells(
     questions: DataFrame,
     passages: DataFrame,
@@ -131,15 +84,15 @@ def nearest_in_cells(
     )
 
 
-def with_passage_text(hits: DataFrame, passages: DataFrame) -> DataFrame:
-    """Attach ``title`` and ``content`` to hits. Text is fetched last, for the winners only."""
+def with_passage_text(hits: DataFrame, passages: DataFrame, *more: str) -> DataFrame:
+    """Attach ``title``, ``content`` and ``more`` to hits. Text is fetched last, for winners only."""
     hits = materialize(hits)
-    texts = passages.select("passage_id", "title", "content")
+    texts = passages.select("passage_id", "title", "content", *more)
     if measured_bytes(hits) <= BROADCAST_BYTES:
         joined = texts.join(F.broadcast(hits), "passage_id")
     else:
         joined = lookup_join(hits, texts, ["passage_id"], "inner")
-    return joined.select(*hits.columns, "title", "content")
+    return joined.select(*hits.columns, "title", "content", *more)
 
 
 def _cell_sizes(vectors: DataFrame) -> dict[int, int]:

@@ -5,6 +5,7 @@ A question is then compared only with the passages of the few cells whose centre
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,8 +18,7 @@ from orderlake.functions.vectors import from_matrix, to_matrix, unit_rows
 from orderlake.operators.joins import BROADCAST_BYTES
 from orderlake.operators.search import EMBEDDING_DIMENSIONS, nearest_in_cells, usable_vectors
 
-_WARM_UP_ROWS_PER_CELL = 2000
-_MAX_PASSES = 100
+log = logging.getLogger(__name__)
 
 
 class VectorIndex(NamedTuple):
@@ -36,13 +36,15 @@ class _Cells(NamedTuple):
     sizes: np.ndarray
 
 
-def build_index(vectors: DataFrame, cells: int = 64, settled_share: float = 0.97) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, cells: int = 64, settled_share: float = 0.97, max_passes: int = 100
+) -> VectorIndex:
     """Group usable ``vectors`` (passage_id, embedding) into at most ``cells`` cells.
 
     Cells are refined until ``settled_share`` of all passages are closest to their own centre.
-    On a large table the early passes use a sample, so few passes read everything.
+    After ``max_passes`` they are taken as they are, which costs recall but leaves no passage out.
     """
-    fitted = _fit(vectors.select("embedding"), cells, settled_share)
+    fitted = _fit(vectors.select("embedding"), cells, settled_share, max_passes)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = unit_rows(fitted.centres)
@@ -64,7 +66,7 @@ def search_index(
     index: VectorIndex,
     questions: DataFrame,
     k: int = 5,
-    probes: int = 12,
+    probes: int = 8,
     dimensions: int = EMBEDDING_DIMENSIONS,
     block_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
@@ -91,17 +93,10 @@ def _closest(directions: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (directions @ anchors.T).round(9).argmax(axis=1).astype(np.int32)
 
 
-def _fit(embeddings: DataFrame, cells: int, settled_share: float) -> _Cells:
-    total = embeddings.count()
-    if not total:
+def _fit(embeddings: DataFrame, cells: int, settled_share: float, max_passes: int) -> _Cells:
+    if embeddings.isEmpty():
         return _Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0))
-    anchors = _seeds(embeddings, cells)
-    fraction = cells * _WARM_UP_ROWS_PER_CELL / total
-    if fraction < 0.5:
-        sample = embeddings.sample(fraction, seed=0).persist()
-        anchors = _refine(sample, anchors, (1 + settled_share) / 2).anchors
-        sample.unpersist()
-    return _refine(embeddings, anchors, settled_share)
+    return _refine(embeddings, _seeds(embeddings, cells), settled_share, max_passes)
 
 
 def _seeds(embeddings: DataFrame, cells: int) -> np.ndarray:
@@ -121,16 +116,19 @@ def _seeds(embeddings: DataFrame, cells: int) -> np.ndarray:
     return to_matrix(seeds.toArrow()["seed"])
 
 
-def _refine(embeddings: DataFrame, anchors: np.ndarray, settled_share: float) -> _Cells:
+def _refine(
+    embeddings: DataFrame, anchors: np.ndarray, settled_share: float, max_passes: int
+) -> _Cells:
     """Lloyd's iteration. Each pass also tells how settled the cells of the pass before were."""
     cells, _ = _one_pass(embeddings, anchors, anchors)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         moved = np.where(cells.sizes[:, None] > 0, unit_rows(cells.centres), cells.anchors)
         following, settled = _one_pass(embeddings, cells.anchors, moved)
         if settled >= settled_share:
             return cells
         cells = following
-    raise RuntimeError(f"The cells did not settle in {_MAX_PASSES} passes")
+    log.warning("The cells did not settle in %d passes", max_passes)
+    return cells
 
 
 def _one_pass(

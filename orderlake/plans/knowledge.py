@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.encoders import Encoder
 from orderlake.functions.times import as_utc, instant
-from orderlake.operators import answering, documents, search, serving
+from orderlake.operators import answering, documents, search, serving, text_search
 from orderlake.operators.generation import LanguageModel, generate
-from orderlake.operators.ranking import with_position
+from orderlake.operators.joins import lookup_join
+from orderlake.operators.ranking import top_per_group, with_position
 from orderlake.operators.vector_index import VectorIndex, build_index
-from orderlake.scratch import staged
-from orderlake.sources import catalog
+from orderlake.scratch import materialize, staged
+from orderlake.sources.inputs import read_records
 from orderlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -44,20 +45,64 @@ def build_knowledge_base(lake: Lake, authored: DataFrame) -> DataFrame:
     """Store and publish ``document_chunks``: authored documents and gold summaries, in chunks."""
     chunks = documents.knowledge_chunks([authored, *summary_documents(lake)])
     stored = lake.document_chunks.overwrite(chunks)
-    source = catalog.parquet_source(lake.document_chunks.path)
-    lake.publish("document_chunks", f"SELECT * FROM {source}")
+    lake.document_chunks.publish(lake.catalog_name("document_chunks"))
     return stored
 
 
+def index_knowledge_base(lake: Lake, encoder: Encoder | None = None) -> None:
+    """Store every distinct chunk with its vector, by default a sparse TF-IDF one, for searching.
+
+    Chunks are numbered by title and content, which is how a search breaks ties.
+    """
+    same, copies = ["title", "content"], F.count("*").alias("copies")
+    if encoder:
+        refresh_chunk_vectors(lake, encoder)
+        vector = F.first("embedding").alias("embedding")
+        encoded = with_position(lake.chunk_vectors.read().groupBy(*same).agg(copies, vector), same)
+    else:
+        chunks = with_position(lake.document_chunks.read().groupBy(*same).agg(copies), same)
+        weights = lake.term_weights.overwrite(text_search.term_weights(chunks, "content"))
+        vectors = text_search.sparse_vectors(chunks, "position", "content", weights)
+        encoded = chunks.join(vectors, "position")
+    lake.searchable_chunks.overwrite(encoded.withColumnRenamed("position", "passage_id"))
+
+
 def search_knowledge_base(
     lake: Lake, questions: DataFrame, k: int = 3, encoder: Encoder | None = None
 ) -> DataFrame:
-    """The ``k`` stored chunks whose text is most similar to each question's ``query``."""
-    chunks = lake.document_chunks.read().select("title", "content")
-    # Chunk ids repeat, so chunks are numbered for the search; ties go by title, then content.
-    passages = with_position(chunks, chunks.columns, "passage_id")
-    hits = search.nearest_by_text(questions, passages, k, encoder)
-    return search.with_passage_text(hits, passages).drop("passage_id")
+    """The ``k`` chunks most similar to each question's ``query``. Copies count separately.
+
+    Only the questions are encoded, with the ``encoder`` that :func:`index_knowledge_base` had.
+    """
+    chunks = lake.searchable_chunks.read()
+    if encoder:
+        hits = text_search.nearest_dense(questions, chunks, encoder, k)
+    else:
+        hits = text_search.nearest_sparse(questions, chunks, lake.term_weights.read(), k)
+    each_copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k))))
+    found = search.with_passage_text(hits, chunks, "copies").withColumn("copy", each_copy)
+    return top_per_group(found, ["question_id"], ["hit_rank"], k).selectExpr(
+        "question_id", "int(position) AS hit_rank", "title", "content", "similarity"
+    )
+
+
+def refresh_chunk_vectors(lake: Lake, encoder: Encoder) -> DataFrame:
+    """Make ``chunk_vectors`` match ``document_chunks``; return the contents that were encoded.
+
+    Each new content is encoded once. One that is already stored keeps its vector, so ``encoder``
+    has to be the same as before.
+    """
+    digest = F.unhex(F.sha2("content", 256)).alias("digest")
+    chunks = lake.document_chunks.read().select("*", digest)
+    new, known = chunks.select("digest", "content"), None
+    if lake.chunk_vectors.exists():
+        stored = lake.chunk_vectors.read().select(digest, "embedding")
+        known = materialize(stored.dropDuplicates(["digest"]))
+        new = new.join(known, "digest", "anti")
+    encoded = materialize(new.distinct().withColumn("embedding", encoder(F.col("content"))))
+    vectors = encoded.drop("content") if known is None else known.union(encoded.drop("content"))
+    lake.chunk_vectors.overwrite(lookup_join(chunks, vectors, ["digest"]).drop("digest"))
+    return encoded.select("content")
 
 
 def embed_chunks(lake: Lake, chunks: DataFrame, encoder: Encoder) -> DataFrame:
@@ -97,9 +142,15 @@ def store_responses(
     model: LanguageModel,
     max_tokens: int = 500,
     calls_per_task: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Send each ``prompt`` to the model and store the outcomes, so no reader calls it again."""
-    answered = generate(prompts, model, max_tokens, calls_per_task=calls_per_task)
+    """Send each ``prompt`` to the model and store the outcomes, so no reader calls it again.
+
+    A call costs far more than its bytes suggest, so the prompts are dealt evenly to ``tasks``
+    tasks, by default one for each core.
+    """
+    spread = prompts.repartition(tasks or lake.spark.sparkContext.defaultParallelism)
+    answered = generate(spread, model, max_tokens, calls_per_task=calls_per_task)
     return lake.responses.overwrite(answered.drop("prompt"))
 
 
@@ -113,6 +164,39 @@ def answer_questions(
     return store_responses(lake, prompts.drop("style"), model)
 
 
+def evaluate_assistant(
+    lake: Lake,
+    questions: DataFrame,
+    model: LanguageModel,
+    encoder: Encoder | None = None,
+    run_at: datetime | None = None,
+    max_tokens: int = 500,
+    calls_per_task: int = 1,
+) -> DataFrame:
+    """Answer every question from the indexed knowledge base, and return the scored answers.
+
+    The replies, the JSON export and the run's metrics and parameters are stored.
+    """
+    run_at, style = as_utc(run_at), answering.PROMPT_STYLES["evaluation"]
+    hits = materialize(search_knowledge_base(lake, questions, style.hits, encoder))
+    prompts = answering.build_prompts(questions, hits, {"evaluation": style})
+    replies = store_responses(lake, prompts, model, max_tokens, calls_per_task)
+    answered = questions.drop("response").join(replies, "question_id")
+    contents = F.col("hits.content").alias("retrieved_contents")
+    scored = materialize(answering.score_answers(answered, hits, contents, "failed"))
+    export_evaluation(lake, scored)
+    parameters = {
+        "k": style.hits,
+        "max_tokens": max_tokens,
+        "model": getattr(model, "__name__", type(model).__name__),
+        "vectors": "dense" if encoder else "TF-IDF",
+    }
+    metrics = answering.evaluation_summary(scored).first().asDict()
+    run = read_records(lake.spark, [{"run_timestamp": run_at, **metrics, "parameters": parameters}])
+    lake.answer_evaluations.append(run, f"{run_at:%Y%m%d_%H%M%S}")
+    return scored
+
+
 def export_evaluation(lake: Lake, scored: DataFrame) -> DataFrame:
     """Replace the JSON export of the scored questions, and return it as read back."""
     return lake.evaluation_dataset.overwrite(answering.evaluation_dataset(scored))

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.functions.encoders import Encoder, hashing_encoder
-from orderlake.operators import answering, documents, gold, search
-from orderlake.operators.generation import LanguageModel, echo_model
+from orderlake.operators import answering, documents, gold, text_search
+from orderlake.operators.generation import LanguageModel, echo_model, quoting_model
 from orderlake.operators.vector_index import search_index
 from orderlake.plans import knowledge
-from orderlake.queries.common import RUN_AT, lake_with_gold, silver_orders
+from orderlake.plans.bronze import load_order_files
+from orderlake.plans.gold import refresh_gold
+from orderlake.plans.silver import refresh_silver
+from orderlake.queries.common import RUN_AT, lake_with_gold, landed_feed, silver_orders
 from orderlake.queries.gold import CUSTOMER_LTV_SQL, TOP_PRODUCTS_SQL
 from orderlake.sources.inputs import on_all_cores, read_input
 from orderlake.sources.lake import Lake
 
+_SUMMARISED_GOLD = ("top_products", "customer_ltv")
+
 
 def _questions_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "eval_questions"), read_input(spark, data_dir, "kb_passages")
@@ -59,7 +65,7 @@ def embed_chunks(spark: SparkSession, data_dir: str, encoder: Encoder | None = N
 
 
 def _lake_with_knowledge_base(spark: SparkSession, data_dir: str) -> Lake:
-    lake = lake_with_gold(spark, data_dir, "top_products", "customer_ltv")
+    lake = lake_with_gold(spark, data_dir, *_SUMMARISED_GOLD)
     knowledge.build_knowledge_base(lake, on_all_cores(read_input(spark, data_dir, "kb_documents")))
     return lake
 
@@ -71,8 +77,74 @@ def knowledge_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knowledge_base_search(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Build the knowledge base, and find the chunks closest to each question's text."""
+    lake = _lake_with_knowledge_base(spark, data_dir)
+    knowledge.index_knowledge_base(lake)
+    return knowledge.search_knowledge_base(lake, read_input(spark, data_dir, "eval_questions"), k)
+
+
+def _lake_with_passages_indexed(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None
+) -> Lake:
+    lake = lake_with_gold(spark, data_dir, *_SUMMARISED_GOLD)
+    authored = read_input(spark, data_dir, "kb_documents").unionByName(
+        read_input(spark, data_dir, "kb_passages").select("title", "content"),
+        allowMissingColumns=True,
+    )
+    knowledge.build_knowledge_base(lake, on_all_cores(authored))
+    knowledge.index_knowledge_base(lake, encoder)
+    return lake
+
+
+def search_stored_chunks(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None, k: int = 3
+) -> DataFrame:
+    """Store vectors for the knowledge base and the passages, and search them by question text."""
+    lake = _lake_with_passages_indexed(spark, data_dir, encoder)
+    questions = read_input(spark, data_dir, "eval_questions")
+    return knowledge.search_knowledge_base(lake, questions, k, encoder)
+
+
+def evaluate_generated_answers(
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    model: LanguageModel = quoting_model,
+) -> DataFrame:
+    """Search the stored chunks, have a model answer every question, and score its answers."""
+    lake = _lake_with_passages_indexed(spark, data_dir, encoder)
     questions = read_input(spark, data_dir, "eval_questions")
-    return knowledge.search_knowledge_base(_lake_with_knowledge_base(spark, data_dir), questions, k)
+    return knowledge.evaluate_assistant(lake, questions, model, encoder, RUN_AT).select(
+        *["question_id", "retrieved_docs", "retrieved_titles", "retrieved_contents", "failed"],
+        *["response", "relevant_retrieval", "faithfulness", "answer_relevance"],
+    )
+
+
+def refresh_chunk_vectors(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None
+) -> DataFrame:
+    """Merge new orders, rebuild the knowledge base, and tell which texts had to be encoded."""
+    lake, encoder = _lake_with_knowledge_base(spark, data_dir), encoder or hashing_encoder()
+    before = knowledge.embed_chunks(lake, lake.document_chunks.read(), encoder)
+    refresh_silver(lake, load_order_files(lake, landed_feed(spark, data_dir), RUN_AT), RUN_AT)
+    refresh_gold(lake, only=_SUMMARISED_GOLD)
+    knowledge.build_knowledge_base(lake, on_all_cores(read_input(spark, data_dir, "kb_documents")))
+    encoded = knowledge.refresh_chunk_vectors(lake, encoder)
+
+    def marked(rows: DataFrame, role: str) -> DataFrame:
+        vector = F.col("embedding") if role == "new" else F.lit(None)
+        return rows.select("content", F.lit(role).alias("role"), vector.alias("embedding"))
+
+    stacked = marked(lake.chunk_vectors.read(), "new").union(marked(before, "old"))
+    return (
+        stacked.union(marked(encoded, "encoded"))
+        .groupBy("content")
+        .agg(
+            F.count_if(F.col("role") == "old").alias("old_chunks"),
+            F.count_if(F.col("role") == "new").alias("new_chunks"),
+            F.bool_or(F.col("role") == "encoded").alias("encoded"),
+            F.first("embedding", ignorenulls=True).alias("embedding"),
+        )
+    )
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, cells: int = 64) -> DataFrame:
@@ -108,16 +180,19 @@ def nearest_passages(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     return knowledge.retrieve(*_questions_and_passages(spark, data_dir), k)
 
 
-def nearest_passages_indexed(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def nearest_passages_indexed(
+    spark: SparkSession, data_dir: str, k: int = 5, cells: int = 64, probes: int = 8
+) -> DataFrame:
     """Near passages for each question, found through the stored index."""
     questions, passages = _questions_and_passages(spark, data_dir)
-    return search_index(knowledge.build_passage_index(Lake.scratch(spark), passages), questions, k)
+    index = knowledge.build_passage_index(Lake.scratch(spark), passages, cells)
+    return search_index(index, questions, k, probes)
 
 
 def search_passages_by_text(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Passages for each question from their text alone, without the given embeddings."""
     questions, passages = _questions_and_passages(spark, data_dir)
-    return search.nearest_by_text(questions, on_all_cores(passages.drop("embedding")), k)
+    return text_search.nearest_by_text(questions, on_all_cores(passages.drop("embedding")), k)
 
 
 RETRIEVAL_PROMPTS_SQL = rf"""
@@ -148,12 +223,17 @@ def retrieval_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_responses(
-    spark: SparkSession, data_dir: str, model: LanguageModel = echo_model, max_tokens: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel = echo_model,
+    max_tokens: int = 500,
+    calls_per_task: int = 1,
 ) -> DataFrame:
     """Send each logged request's prompt to a model, by default the echo, and store the replies."""
     requests = read_input(spark, data_dir, "model_calls").dropDuplicates(["request_id"])
     prompts = requests.selectExpr("request_id", "input_prompt AS prompt")
-    return knowledge.store_responses(Lake.scratch(spark), prompts, model, max_tokens)
+    lake = Lake.scratch(spark)
+    return knowledge.store_responses(lake, prompts, model, max_tokens, calls_per_task)
 
 
 def answer_questions(

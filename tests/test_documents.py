@@ -119,6 +119,7 @@ def test_questions_find_authored_chunks_and_gold_summaries(spark, lake):
     knowledge.build_knowledge_base(lake, table(spark, DOCUMENT, guide))
     asked = enumerate(["How long do refunds take?", "What revenue did the kettle bring?"])
     questions = table(spark, "question_id long, query string", asked)
+    knowledge.index_knowledge_base(lake)
     hits = knowledge.search_knowledge_base(lake, questions, k=2)
     assert values(hits, "question_id", "hit_rank", "title") == [
         (0, 1, "Returns"),

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from orderlake.operators import search, vector_index
+from orderlake.operators import search, text_search, vector_index
 from orderlake.plans import knowledge
 from orderlake.queries import retrieval
 from orderlake.schemas import PASSAGE, QUESTION
@@ -108,13 +108,13 @@ def test_the_cells_of_the_passages_are_settled(spark, data_dir):
     assert_settled(members, vectors, fewest_cells=32)
 
 
-def test_cells_warmed_up_on_a_sample_settle_on_all_rows(spark, monkeypatch):
-    monkeypatch.setattr(vector_index, "_WARM_UP_ROWS_PER_CELL", 20)
+def test_cells_settle_and_running_out_of_passes_loses_no_passage(spark):
     vectors = random_vectors(9, 600) + 2 * np.tile(random_vectors(10, 6), (100, 1))
     usable = search.usable_vectors(vector_table(spark, PASSAGE, vectors), "passage_id", 64)
     assert_settled(
         records(vector_index.build_index(usable, cells=4).members), vectors, fewest_cells=3
     )
+    assert vector_index.build_index(usable, cells=4, max_passes=0).members.count() == 600
 
 
 def test_indexed_search_finds_nearly_all_true_neighbours(spark, data_dir):
@@ -131,7 +131,7 @@ def test_text_search_on_odd_rows(spark):
     passages = table(
         spark, PASSAGE, [(3, None, None, None), (2, "", "…", None), (9, "Lamp", "warranty", None)]
     )
-    hits = search.nearest_by_text(questions, passages)
+    hits = text_search.nearest_by_text(questions, passages)
     ranked = [(1, 9, pytest.approx(1)), (2, 2, 0), (3, 3, 0)]
     assert values(hits, *hits.columns) == [(n, *hit) for n in (0, 1) for hit in ranked]
 
@@ -141,16 +141,23 @@ def test_text_search_gives_the_exact_tf_idf_cosine(spark):
     passages = table(spark, PASSAGE, [(1, "a", "b b c", None), (2, "c", None, None)])
     rare, common = math.log(2), math.log(1.2)
     cosine = rare / math.hypot(rare, (1 + math.log(2)) * rare, common)
-    hits = search.nearest_by_text(questions, passages)
+    hits = text_search.nearest_by_text(questions, passages)
     assert values(hits, "passage_id", "similarity") == [(1, pytest.approx(cosine)), (2, 0)]
 
 
-def test_text_search_hashes_a_vocabulary_that_does_not_fit(spark):
-    texts = [(n, f"item{n} colour{n} size{n}") for n in range(40)]
+def test_a_question_gets_the_same_hits_beside_thousands_of_other_terms(spark):
+    texts = [(n, f"item{n} colour{n % 7} size{n % 3}") for n in range(40)]
     passages = table(spark, PASSAGE, [(n, "Guide", text, None) for n, text in texts])
-    questions = table(spark, "question_id long, query string", texts)
-    hits = search.nearest_by_text(questions, passages, k=1, dimensions=100)
-    assert values(hits, "question_id", "passage_id") == [(n, n) for n in range(40)]
+    wordy = (99, " ".join(f"item{n}" for n in range(5000)))
+
+    def hits(asked):
+        questions = table(spark, "question_id long, query string", asked)
+        found = text_search.nearest_by_text(questions, passages).where("question_id < 99")
+        return values(found, *found.columns)
+
+    alone = hits(texts)
+    assert [hit[:3] for hit in alone[::5]] == [(n, 1, n) for n in range(40)]
+    assert hits([*texts, wordy]) == alone
 
 
 def test_text_search_finds_a_relevant_passage_for_most_questions(spark, data_dir):
