@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.corpus import join_totals
 from orderlake.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours on to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges).toDF("root", "lowest"), "root", "left")
+    joined = join_totals(edges, _lowest_neighbours(edges).toDF("root", "lowest"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

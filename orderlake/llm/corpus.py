@@ -55,6 +55,15 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup_join(boxed, ids, ["doc_id"], "anti").select("row.*")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate of their key, in a way that splits hot keys over many tasks.
+
+    Joined directly, the aggregate would hold the join to its own partitions. Stored first, both
+    sides are plain shuffles, whose large partitions adaptive execution divides.
+    """
+    return rows.join(materialize(totals), key, how)
+
+
 def per_text(column: str, result_type: str, make: Callable[[], Callable[[str], object]]) -> Column:
     """Apply a function to each text of Arrow batches. ``make`` builds it, once for each task."""
     spark_type = DataType.fromDDL(result_type)

@@ -12,6 +12,7 @@ every bucket lies in one component. A group of near copies thus costs a few chec
 from __future__ import annotations
 
 import functools
+import math
 import operator
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import fingerprints, shingles
 from orderlake.llm.components import connected_components
-from orderlake.llm.corpus import short_lived_shuffles, texts_by_id, without_ids
+from orderlake.llm.corpus import join_totals, short_lived_shuffles, texts_by_id, without_ids
 from orderlake.llm.shingles import Similarity
 from orderlake.operators.joins import lookup_join
 from orderlake.scratch import materialize, staged
@@ -29,7 +30,7 @@ from orderlake.sources.inputs import empty_table
 
 _OTHER_ORDERS = ("common_first", "shuffled")
 _FIRST_PROBES = 4
-_PROBE_GROWTH = 32
+_PROBE_GROWTH = 16
 _MEMBERS_PER_SALT = 512
 
 
@@ -47,7 +48,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     ):
         members = materialize(_with_representatives(profiles))
         copies = members.where("node != doc_id").select("doc_id")
-        postings = _shared_postings(lookup_join(profiles, copies, ["doc_id"], "anti"))
+        postings = _shared_postings(lookup_join(profiles, copies, ["doc_id"], "anti"), similarity)
         roots = _connect(materialize(postings), profiles, texts, similarity)
     return members.join(roots, "node", "left").select(
         "doc_id",
@@ -64,17 +65,27 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _with_representatives(profiles: DataFrame) -> DataFrame:
     firsts = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"))
     node = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    return profiles.join(firsts, "digest").select("doc_id", "size", node.alias("node"))
+    return join_totals(profiles, firsts, "digest").select("doc_id", "size", node.alias("node"))
 
 
-def _shared_postings(profiles: DataFrame) -> DataFrame:
-    """Each prefix token that several sets have, with its ``place`` and the one ``before`` it."""
+def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each prefix token that sets of like size share, with its ``place`` and the one ``before``.
+
+    Size classes are so wide that similar sets lie in the same or in adjacent ones. A token notes
+    its classes in a ring of 64 bits.
+    """
+    size_class = F.floor(F.log("size") / math.log(101 / similarity.percent)).alias("size_class")
     tokens = F.posexplode("rare_first").alias("place", "token")
-    postings = profiles.select(F.col("doc_id").alias("node"), tokens)
-    shared = postings.groupBy("token").count().where("count > 1").select("token")
+    postings = profiles.select(F.col("doc_id").alias("node"), size_class, tokens)
+    shared = (
+        postings.groupBy("token")
+        .agg(F.count("*").alias("sets"), F.expr("bit_or(1L << int(size_class % 64)) AS classes"))
+        .where("sets > bit_count(classes) OR (classes & (classes << 1 | classes >>> 63)) != 0")
+    )
+    kept = join_totals(postings.drop("size_class"), shared.select("token"), "token")
     sets = profiles.select(F.col("doc_id").alias("node"), "size", "parity")
     before = F.lag("token").over(Window.partitionBy("node").orderBy("place"))
-    return postings.join(shared, "token").join(sets, "node").withColumn("before", before)
+    return kept.join(sets, "node").withColumn("before", before)
 
 
 def _connect(
@@ -87,8 +98,8 @@ def _connect(
         buckets = materialize(_open_buckets(postings, roots, probes))
         pairs = materialize(_candidates(buckets, similarity))
         if not pairs.isEmpty():
-            links = _verified(_in_all_orders(pairs, profiles), pairs, texts, similarity)
-            roots = connected_components(links.union(roots))
+            pairs = materialize(_in_all_orders(pairs, profiles, similarity))
+            roots = connected_components(_verified(pairs, texts, similarity).union(roots))
         postings = buckets.where(~F.col("probe") & (F.col("outsiders") > probes))
         postings = postings.select("node", "token", "place", "before", "size", "parity")
         if postings.isEmpty():
@@ -119,7 +130,8 @@ def _open_buckets(postings: DataFrame, roots: DataFrame, probes: int) -> DataFra
     )
     drawn = (F.col("root") != F.col("largest")) & (lot * F.col("outsiders") < probes)
     probe = drawn | (lot == F.col("lowest"))
-    return placed.join(buckets, "token").withColumn("probe", probe).drop("lowest", "largest")
+    marked = join_totals(placed, buckets, "token").withColumn("probe", probe)
+    return marked.drop("lowest", "largest")
 
 
 def _candidates(buckets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,14 +146,14 @@ def _candidates(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     first_shared = a["before"].isNull() | ~a["before"].eqNullSafe(b["before"])
     return (
         probes.join(members, ["token", "salt"])
-        .where((a["root"] != b["root"]) & first_shared & _within_reach(a, b, similarity.percent))
+        .where((a["root"] != b["root"]) & first_shared & _within_reach(a, b, similarity))
         .select(F.least(a["node"], b["node"]), F.greatest(a["node"], b["node"]))
         .toDF("left", "right")
         .distinct()
     )
 
 
-def _within_reach(a: Column, b: Column, percent: int) -> Column:
+def _within_reach(a: Column, b: Column, similarity: Similarity) -> Column:
     """Two lower bounds on the number of tokens that only one of two sets has.
 
     Those before the first shared token are unshared, and so is any surplus after it. And each bit
@@ -152,20 +164,35 @@ def _within_reach(a: Column, b: Column, percent: int) -> Column:
         F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(shingles.PARITY_WORDS)
     )
     unshared = F.greatest(a["place"] + b["place"] + surplus, flipped)
-    return unshared * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent)
+    return _few_enough(unshared, a["size"] + b["size"], similarity)
 
 
-def _in_all_orders(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The pairs whose prefixes meet under every other order too."""
-    both = _with_both(pairs, _involved(profiles.select("doc_id", *_OTHER_ORDERS), pairs))
-    meet = (F.size(F.array_intersect(order, f"other_{order}")) > 0 for order in _OTHER_ORDERS)
-    return both.where(functools.reduce(operator.and_, meet)).select("left", "right")
+def _few_enough(unshared: Column, both_sizes: Column, similarity: Similarity) -> Column:
+    allowed = both_sizes * (100 - similarity.percent)
+    return unshared.cast("long") * (100 + similarity.percent) <= allowed
 
 
-def _verified(
-    pairs: DataFrame, among: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Those ``pairs`` whose whole sets are similar. They are some of the stored pairs ``among``."""
+def _in_all_orders(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose prefixes share a token under every other order too.
+
+    As far as both prefixes reach, they also show every unshared token, and those have to be few.
+    """
+
+    def passes(order: str) -> Column:
+        ours, theirs = F.col(order), F.col(f"other_{order}")
+        shared = F.array_intersect(ours, theirs)
+        reach = F.least(F.element_at(ours, -1), F.element_at(theirs, -1))
+        unshared = F.filter(F.array_except(F.concat(ours, theirs), shared), lambda key: key < reach)
+        few = _few_enough(F.size(unshared), F.col("size") + F.col("other_size"), similarity)
+        return (F.size(shared) > 0) & few
+
+    both = _with_both(pairs, profiles.select("doc_id", "size", *_OTHER_ORDERS))
+    in_all = functools.reduce(operator.and_, map(passes, _OTHER_ORDERS))
+    return both.where(in_all).select("left", "right")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose whole sets are similar."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in fingerprints.blocks(batches):
@@ -174,16 +201,13 @@ def _verified(
             similar = [similarity.holds(sets[left], sets[right]) for left, right in sides.T]
             yield block.select(["left", "right"]).filter(similar)
 
-    return _with_both(pairs, _involved(texts, among)).mapInArrow(verify, "left long, right long")
-
-
-def _involved(by_doc: DataFrame, pairs: DataFrame) -> DataFrame:
-    ids = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-    return lookup_join(by_doc, ids, ["doc_id"], "semi")
+    return _with_both(pairs, texts).mapInArrow(verify, "left long, right long")
 
 
 def _with_both(pairs: DataFrame, by_doc: DataFrame) -> DataFrame:
     """Add the columns of the left document, and those of the right one as ``other_*``."""
+    ids = pairs.select("left").union(pairs.select("right")).distinct().toDF("doc_id")
+    involved = materialize(lookup_join(by_doc, materialize(ids), ["doc_id"], "semi"))
     others = (f"other_{name}" for name in by_doc.columns[1:])
-    left, right = by_doc.withColumnRenamed("doc_id", "left"), by_doc.toDF("right", *others)
+    left, right = involved.withColumnRenamed("doc_id", "left"), involved.toDF("right", *others)
     return pairs.join(left, "left").join(right, "right")

@@ -78,11 +78,8 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sizes = [len(tokens) for tokens in sets]
             ranges = list(pairwise(accumulate(sizes, initial=0)))
 
-            def prefixes(keys: np.ndarray, stored_as: type) -> list[np.ndarray]:
-                return [
-                    np.sort(keys[a:b])[: similarity.prefix_size(b - a)].astype(stored_as)
-                    for a, b in ranges
-                ]
+            def prefixes(keys: np.ndarray) -> list[np.ndarray]:
+                return [np.sort(keys[a:b])[: similarity.prefix_size(b - a)] for a, b in ranges]
 
             tokens = np.concatenate(sets)
             rare_first, common_first, shuffled = _sort_keys(tokens, classes.value)
@@ -92,9 +89,9 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "size": sizes,
                     "digest": [xxhash.xxh3_128_digest(own.tobytes()) for own in sets],
                     "parity": list(_parities(tokens, sizes)),
-                    "rare_first": prefixes(rare_first, np.int64),
-                    "common_first": prefixes(common_first, np.int32),
-                    "shuffled": prefixes(shuffled, np.int32),
+                    "rare_first": prefixes(rare_first),
+                    "common_first": prefixes(common_first),
+                    "shuffled": prefixes(shuffled),
                 }
             )
 
@@ -106,11 +103,14 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sort_keys(tokens: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-    frequency = classes[_slots(tokens)].astype(np.uint64) << np.uint64(64 - _CLASS_BITS)
+    """A key per order. Only the first finds candidates; for the others, 32 bits are enough."""
+    frequency = classes[_slots(tokens)].astype(np.int64) << 63 - _CLASS_BITS
     first = fingerprints.mix(tokens)
     second = fingerprints.mix(first)
-    rest = np.uint64(_CLASS_BITS)
-    return frequency | first >> rest, ~(frequency | second >> rest), fingerprints.mix(second)
+    rest = np.uint64(_CLASS_BITS + 1)
+    rare_first = frequency | (first >> rest).view(np.int64)
+    common_first = ~(frequency | (second >> rest).view(np.int64)) >> 32
+    return rare_first, common_first.astype(np.int32), second.astype(np.int32)
 
 
 def _slots(tokens: np.ndarray) -> np.ndarray:
