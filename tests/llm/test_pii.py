@@ -44,9 +44,8 @@ HARMLESS = [
 ]
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
-def test_strict_spans_are_the_valid_matches_of_the_plain_patterns(text):
-    expected = set()
+def plain_spans(text):
+    spans = []
     for kind, pattern in PLAIN_PATTERNS.items():
         for match in re.finditer(pattern, text):
             digits = [int(digit) for digit in re.findall("[0-9]", match[0])]
@@ -56,8 +55,13 @@ def test_strict_spans_are_the_valid_matches_of_the_plain_patterns(text):
                 or (kind == "card" and 13 <= len(digits) <= 19 and luhn(digits))
                 or (kind == "phone" and 9 <= len(digits) <= 15)
             ):
-                expected.add((kind, *match.span(), True))
-    assert set(strict_spans(text)) == expected
+                spans.append((kind, *match.span(), True))
+    return spans
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+def test_strict_spans_are_the_valid_matches_of_the_plain_patterns(text):
+    assert sorted(strict_spans(text)) == sorted(plain_spans(text))
 
 
 @pytest.mark.parametrize("text", [*REDACTIONS, *HARMLESS])
