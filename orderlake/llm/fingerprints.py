@@ -152,7 +152,7 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, not copied, and where each text begins in them."""
     _, offsets, data = texts.buffers()
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :]
     content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
     return content, (bounds - bounds[0]).astype(np.int64)

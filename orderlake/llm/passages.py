@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import fingerprints
+from orderlake.llm.corpus import join_totals
 from orderlake.llm.spans import SPANS, merged
 from orderlake.operators.joins import lookup_join
 from orderlake.scratch import materialize, staged
@@ -29,10 +30,11 @@ from orderlake.scratch import materialize, staged
 #: The units ``start`` to ``end`` of a document lie in repeated windows.
 MATCHES = "doc_id long, start long, end long"
 
-_PASSAGES = "doc_id long, start long, windows long, route long, content binary"
+_PASSAGES = "doc_id long, start long, windows long, route long, content binary, copies long"
 _MOST_WINDOWS = 1024
 _REGION_BITS = 12
 _FEW_OCCURRENCES = 16
+_PARTS_PER_PASSAGE = 4
 
 
 class Alphabet(NamedTuple):
@@ -93,27 +95,33 @@ def repeatable_passages(texts: DataFrame, windows: Windows) -> Folded:
             .select("anchor", route.alias("route"))
         )
         in_order = F.sort_array(F.collect_list(F.struct("start", "windows", "route")))
-        runs = anchors.join(routes, "anchor").groupBy("doc_id").agg(in_order.alias("runs"))
-        runs = materialize(runs)
+        routed = join_totals(anchors, routes, "anchor")
+        runs = materialize(routed.groupBy("doc_id").agg(in_order.alias("runs")))
     return _fold(_cut(texts.join(runs, "doc_id"), windows), windows)
 
 
 def in_shards(passages: Folded, windows: Windows, shard_units: int) -> Folded:
     """Add a ``shard`` to the distinct passages, such that each holds about ``shard_units``.
 
-    A route that alone exceeds this, such as the edge of a boilerplate line with ever new text
-    beside it, is split into single windows, which are routed by their own content.
+    A route may alone exceed this, such as the edge of a boilerplate line with ever new text beside
+    it. Its passages are divided and routed by more of their content, until the routes fit. At the
+    latest they do when a passage is one window, as all of a route's passages are then identical.
     """
     distinct, later_copies, units = passages
     size = F.sum(F.col("windows") + windows.length - 1)
-    routes = distinct.groupBy("route").agg(size.alias("size"))
-    crowded = routes.where(F.col("size") > shard_units).select("route")
-    if not crowded.isEmpty():
-        single = _fold(_single_windows(distinct.join(crowded, "route", "semi"), windows), windows)
-        distinct = distinct.join(crowded, "route", "anti").unionByName(single.distinct)
-        later_copies, units = later_copies.union(single.later_copies), units + single.units
+    settled, step = distinct.limit(0), windows.length - windows.anchor_length + 1
+    while step > 1:
+        routes = distinct.groupBy("route").agg(size.alias("size"))
+        crowded = materialize(routes.where(F.col("size") > shard_units))
+        if not (moved_units := crowded.agg(F.sum("size")).first()[0]):
+            break
+        step = math.ceil(step / _PARTS_PER_PASSAGE)
+        settled = settled.unionByName(lookup_join(distinct, crowded, ["route"], "anti"))
+        parts = _divided(lookup_join(distinct, crowded, ["route"], "semi"), windows, step)
+        distinct, more_copies, more_units = _fold(parts, windows)
+        later_copies, units = later_copies.union(more_copies), units - moved_units + more_units
     shard = F.pmod(F.xxhash64("route"), F.lit(units // shard_units + 1))
-    return Folded(distinct.withColumn("shard", shard), later_copies, units)
+    return Folded(settled.unionByName(distinct).withColumn("shard", shard), later_copies, units)
 
 
 def with_spans(texts: DataFrame, matches: DataFrame) -> DataFrame:
@@ -165,6 +173,7 @@ def _cut(texts: DataFrame, windows: Windows) -> DataFrame:
                         "windows": (size := min(_MOST_WINDOWS, begin + total - at)),
                         "route": way,
                         "content": windows.content(units[i], at, size),
+                        "copies": 1,
                     }
                     for i, begin, total, way in zip(*(column.tolist() for column in joined))
                     for at in range(begin, begin + total, _MOST_WINDOWS)
@@ -174,29 +183,63 @@ def _cut(texts: DataFrame, windows: Windows) -> DataFrame:
     return texts.mapInArrow(cut, _PASSAGES)
 
 
-def _single_windows(passages: DataFrame, windows: Windows) -> DataFrame:
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for passage in batch.to_pylist():
-                units, count = windows.alphabet.split(passage["content"]), passage["windows"]
-                yield pa.record_batch(
-                    {
-                        "doc_id": np.full(count, passage["doc_id"]),
-                        "start": passage["start"] + np.arange(count),
-                        "content": [windows.content(units, at, 1) for at in range(count)],
-                    }
-                )
+def _divided(passages: DataFrame, windows: Windows, step: int) -> DataFrame:
+    """Cut passages into parts of up to ``step`` windows, routed by the core that those share.
+
+    Steps are counted from the anchor, so a window's core depends on its own content alone.
+    """
+
+    def parts(block: pa.RecordBatch) -> Iterator[dict]:
+        hashed, rows = windows.alphabet.hashed(block["text"]), block.to_pylist()
+        least = fingerprints.winnow(hashed, windows.anchor_length, windows.length)
+        cores = fingerprints.gram_hashes(hashed.hashes, windows.length - step + 1).view(np.int64)
+        units = [windows.alphabet.split(row["text"]) for row in rows]
+        for i, first, count, anchor, _ in zip(*(column.tolist() for column in least)):
+            for core in range(first + (anchor - first) % step, first + count + step - 1, step):
+                start, end = max(core - step + 1, first), min(core + 1, first + count)
+                yield {
+                    "doc_id": rows[i]["doc_id"],
+                    "start": rows[i]["start"] + start,
+                    "windows": end - start,
+                    "route": int(cores[hashed.bounds[i] + core]),
+                    "content": windows.content(units[i], start, end - start),
+                    "copies": rows[i]["copies"],
+                }
 
-    spread = passages.repartition("doc_id", "start")
-    single = spread.mapInArrow(split, "doc_id long, start long, content binary")
-    return single.withColumns({"windows": F.lit(1).cast("long"), "route": F.xxhash64("content")})
+    def divide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in fingerprints.blocks(batches):
+            yield pa.RecordBatch.from_pylist(_fold_nearby(parts(block)))
+
+    return passages.withColumnRenamed("content", "text").mapInArrow(divide, _PASSAGES)
+
+
+def _fold_nearby(parts: Iterable[dict]) -> list[dict]:
+    """Fold the parts that a document repeats, as periodic text does hundreds of times.
+
+    The later copies lose their content, and adjacent ones become one row.
+    """
+    rows, earliest, open_end = [], {}, None
+    for part in parts:
+        first = earliest.setdefault((part["doc_id"], part["content"]), part)
+        if first["start"] >= part["start"]:
+            rows.append(part)
+            open_end = None
+            continue
+        first["copies"] += part["copies"]
+        if open_end == (part["doc_id"], part["start"]):
+            rows[-1]["windows"] += part["windows"]
+        else:
+            rows.append(part | {"content": None})
+        open_end = part["doc_id"], part["start"] + part["windows"]
+    return rows
 
 
 def _fold(passages: DataFrame, windows: Windows) -> Folded:
     passages = materialize(passages)
     distinct = materialize(
-        passages.groupBy("route", "content", "windows")
-        .agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("copies"))
+        passages.where("content IS NOT NULL")
+        .groupBy("route", "content", "windows")
+        .agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.sum("copies").alias("copies"))
         .select("earliest.*", "windows", "route", "content", "copies")
     )
     size = F.col("windows") + windows.length - 1

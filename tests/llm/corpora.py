@@ -35,6 +35,7 @@ def repetitive_texts(seed: int = 1) -> list[str | None]:
     texts = [*ODD_TEXTS, *ODD_TEXTS, original, original, original.replace(" ", " \n\t")]
     texts += [edited(draw, original, 2) for _ in range(30)]
     texts += [f"{prose(draw, 20)} {passage}\n{prose(draw, 20)}" for _ in range(60)]
+    texts += texts[-5:]
     texts += [prose(draw, draw.randrange(300), vocabulary=2) for _ in range(8)]
     texts += ["é" * 3000, "ha " * 2000, "x" * 101, "y" * 100, long, long[50_000:90_000]]
     draw.shuffle(texts)
