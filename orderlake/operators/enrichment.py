@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import percent
@@ -47,13 +47,24 @@ def match_metrics(enriched: DataFrame, match_column: str | None = None) -> DataF
 
     An order is matched if its customer has a known name, or else as ``match_column`` says.
     """
+    return metrics_from_counts(enriched.agg(*match_counts(match_column)))
+
+
+def match_counts(match_column: str | None = None) -> list[Column]:
+    """The aggregates ``total`` and ``matched``, which can also be observed during a write."""
     has_name = F.col("customer_name") != CUSTOMER_DEFAULTS["customer_name"]
-    total, matched = F.count("*"), F.count_if(F.col(match_column) if match_column else has_name)
+    is_matched = F.col(match_column) if match_column else has_name
+    return [F.count("*").alias("total"), F.count_if(is_matched).alias("matched")]
+
+
+def metrics_from_counts(counts: DataFrame) -> DataFrame:
+    """The :func:`match_metrics` that follow from one row of :func:`match_counts`."""
+    total, matched = F.col("total"), F.col("matched")
     figures = {
         "total_orders": total,
         "matched_customers": matched,
         "unmatched_customers": total - matched,
         "match_rate": percent(matched, total),
     }
-    row = enriched.agg(*(value.cast("double").alias(name) for name, value in figures.items()))
+    row = counts.select(*(value.cast("double").alias(name) for name, value in figures.items()))
     return row.unpivot([], list(figures), "metric_name", "metric_value")

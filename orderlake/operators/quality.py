@@ -42,6 +42,8 @@ class QualityRules:
 
 DEFAULT_RULES = QualityRules()
 
+_ANOMALOUS = "price_outlier OR non_positive"
+
 
 class _Check(NamedTuple):
     name: str
@@ -102,7 +104,13 @@ def anomalies(
 
     The normal range of totals comes from ``baseline``, such as a sample, or else from all orders.
     """
-    ranges = normal_range(orders if baseline is None else baseline, rules, by)
+    return _flagged(orders, rules, by, orders if baseline is None else baseline).where(_ANOMALOUS)
+
+
+def _flagged(
+    orders: DataFrame, rules: QualityRules, by: Sequence[str], baseline: DataFrame
+) -> DataFrame:
+    ranges = normal_range(baseline, rules, by)
     ranges = ranges.select(*by, F.struct("lower_limit", "upper_limit").alias("_normal"))
     if by:
         ranged = lookup_join(orders, materialize(ranges), by, match_nulls=True)
@@ -113,7 +121,7 @@ def anomalies(
         "price_outlier": in_range.eqNullSafe(False),
         "non_positive": F.expr("quantity <= 0 OR unit_price <= 0").eqNullSafe(True),
     }
-    return ranged.withColumns(flags).where("price_outlier OR non_positive").drop("_normal")
+    return ranged.withColumns(flags).drop("_normal")
 
 
 def run_checks(orders: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -132,18 +140,19 @@ def quality_summary(
     With a ``sample``, checks and prices describe it, while anomalies are sought in all orders. The
     sample's :func:`normal_range`, by which they are judged, is then part of the result.
     """
-    examined = orders if sample is None else sample
-    found = anomalies(orders, rules, by, sample).groupBy(*by).agg(F.count("*").alias("anomalies"))
-    more, limits = [found], []
-    if sample is not None:
-        more += [orders.groupBy(*by).count(), normal_range(sample, rules, by)]
+    if sample is None:
+        checked, limits = _checked(orders, rules, by, count_anomalies=True), []
+    else:
+        in_all = _flagged(orders, rules, by, sample).groupBy(*by)
+        totals = in_all.agg(F.count("*").alias("count"), _anomaly_count())
+        checked = _checked(sample, rules, by, [totals, normal_range(sample, rules, by)])
         limits = ["stddev_price", "lower_limit", "upper_limit"]
     failed = F.filter("checks", lambda check: check["status"] == "FAIL")
     failures = F.size(failed).cast("long")
     passes = F.size("checks") - failures
     score, anomaly_count = percent(passes, F.size("checks")), F.zeroifnull("anomalies")
     alert = (score < rules.alert_below_score) | (anomaly_count > rules.alert_above_anomalies)
-    return _checked(examined, rules, by, more).select(
+    return checked.select(
         *by,
         F.col("total_records" if sample is None else "count").alias("total_records"),
         F.zeroifnull("total_records").alias("sample_size"),
@@ -177,19 +186,30 @@ def _checks(columns: Sequence[str], rules: QualityRules) -> list[_Check]:
     ]
 
 
+def _anomaly_count() -> Column:
+    return F.count_if(F.expr(_ANOMALOUS)).alias("anomalies")
+
+
 def _checked(
-    orders: DataFrame, rules: QualityRules, by: Sequence[str], more: Sequence[DataFrame] = ()
+    orders: DataFrame,
+    rules: QualityRules,
+    by: Sequence[str],
+    more: Sequence[DataFrame] = (),
+    count_anomalies: bool = False,
 ) -> DataFrame:
     """Per group: ``total_records``, prices, the array of ``checks`` and the figures of ``more``.
 
-    All row-level checks share one pass that shuffles no rows. Finding repeats shuffles ids only.
+    All row-level checks and the count of anomalies share one pass that shuffles no rows. Finding
+    repeats shuffles ids only.
     """
     checks = _checks([name for name in orders.columns if name not in by], rules)
-    figures = orders.groupBy(*by).agg(
+    rows = _flagged(orders, rules, by, orders) if count_anomalies else orders
+    figures = rows.groupBy(*by).agg(
         F.count("*").alias("total_records"),
         F.avg("total_price").alias("avg_price"),
         F.max("total_price").alias("max_price"),
         *(F.count_if(c.row_fails).alias(c.name) for c in checks if c.row_fails is not None),
+        *([_anomaly_count()] if count_anomalies else []),
     )
     repeats = (
         orders.groupBy(*by, "order_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 from orderlake import files
 from orderlake.schemas import INPUT_TABLES
 
+# By default, Spark cuts files into no smaller parts than this to occupy idle cores.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the table's declared schema."""
@@ -33,8 +37,12 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
     A scan that already keeps half of the cores busy is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    spark, uris = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(uris) > cores:
+        return scan
+    splits = sum(math.ceil(files.size(spark, unquote(uri)) / _SMALLEST_SPLIT_BYTES) for uri in uris)
+    return scan.repartition(cores) if 0 < 2 * splits <= cores else scan
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

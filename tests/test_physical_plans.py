@@ -5,9 +5,11 @@ import re
 import pytest
 
 from orderlake.operators import gold, parsing
+from orderlake.operators.quality import quality_summary
+from orderlake.plans.enrichment import refresh_enriched
 from orderlake.queries import analysis, dashboard, enrichment, governance, quality, retrieval
 from orderlake.queries.common import lake_with_silver, silver_orders
-from orderlake.sources.inputs import read_input
+from orderlake.sources.inputs import on_all_cores, read_input
 from tests.rows import physical_plan
 
 
@@ -80,3 +82,28 @@ def test_chunking_calls_python_once(spark, small_data_dir):
 def test_no_python_and_no_cross_join(spark, small_data_dir, query):
     plan = physical_plan(query(spark, small_data_dir))
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
+
+
+def test_a_quality_report_counts_anomalies_in_the_pass_of_its_checks(spark, small_data_dir):
+    silver = lake_with_silver(spark, small_data_dir).silver.read()
+    plan = physical_plan(quality_summary(silver))
+    assert len(set(re.findall(r"ReadSchema: (.*)", plan))) == 3
+
+
+@pytest.mark.parametrize("orders", [0, 5])
+def test_match_figures_are_counted_while_the_orders_are_written(lake, small_data_dir, orders):
+    lake.silver.overwrite(silver_orders(lake.spark, small_data_dir).limit(orders))
+    customers = read_input(lake.spark, small_data_dir, "customer_accounts")
+    stored = refresh_enriched(lake, customers)
+    figures = dict(lake.enrichment_metrics.read().collect())
+    assert figures["total_orders"] == stored.count()
+    assert figures["matched_customers"] == stored.where("customer_name != 'Unknown'").count()
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_shuffled(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for parts in {1, cores}:
+        folder = str(tmp_path / f"in {parts} files")
+        spark.range(0, 1000, numPartitions=parts).write.parquet(folder)
+        plan = physical_plan(on_all_cores(spark.read.parquet(folder)))
+        assert ("Exchange" in plan) == (parts < cores)
