@@ -126,8 +126,8 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _pieces(block: pa.Table, encoder: TextEncoder, end_id: int, costs: Costs) -> pa.Table:
-    text = encoder.encode(block["text"].combine_chunks())
-    # Encoding frees many times the block's size, which Arrow would keep from the executor.
+    text = encoder.encode_in_slices(block["text"].combine_chunks())
+    # Arrow would keep what encoding has freed from the rest of the executor.
     pa.default_memory_pool().release_unused()
     ids = np.insert(text.ids, text.bounds[1:], end_id).astype(STORED_ID, copy=False)
     bounds = text.bounds + np.arange(len(text.bounds))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import string
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from orderlake.llm.fingerprints import run_starts
+
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\n")
+_SLICE_BYTES = 2 << 20
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 512
 _ID_LISTS = pa.large_list(pa.uint32())
@@ -46,6 +50,18 @@ class TextEncoder:
             bounds.append(bounds[-1] + len(encoding))
         return Encoded(np.concatenate(ids), np.array(bounds), np.concatenate(breaks))
 
+    def encode_in_slices(self, texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Encoded:
+        """Like :meth:`encode`, a few whole texts at a time, as it takes many times their size."""
+        sizes = pc.binary_length(texts).to_numpy()
+        firsts = run_starts((np.cumsum(sizes) - sizes) // slice_bytes)
+        parts = [self.encode(texts[first:end]) for first, end in pairwise([*firsts, len(texts)])]
+        placed = list(zip(parts, accumulate((len(part.ids) for part in parts), initial=0)))
+        return Encoded(
+            np.concatenate([part.ids for part in parts]),
+            np.concatenate([[0], *(start + part.bounds[1:] for part, start in placed)]),
+            np.concatenate([start + part.breaks for part, start in placed]),
+        )
+
 
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, and remembers up to 64 MB of words and their ids.

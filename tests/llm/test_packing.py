@@ -34,6 +34,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of,
     assert [found.ids[a:b].tolist() for a, b in pairwise(found.bounds)] == list(map(ids_of, texts))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab .\né"), min_size=1), st.integers(1, 30))
+def test_the_size_of_the_slices_changes_no_id_or_boundary(encoder, texts, slice_bytes):
+    whole = encoder.encode(pa.array(texts))
+    sliced = encoder.encode_in_slices(pa.array(texts), slice_bytes)
+    assert np.array_equal(sliced.ids, whole.ids) and np.array_equal(sliced.bounds, whole.bounds)
+    assert set(sliced.breaks) == set(whole.breaks)
+
+
 def test_a_tokenizer_that_encodes_spaces_needs_whole_texts():
     vocabulary = corpora.vocabulary_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word by word"):
