@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import short_lived_shuffles
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import first_per_key, top_per_group
 from orderlake.scratch import materialize
 
@@ -39,16 +40,27 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
     A null or NaN score is zero. A message whose parent is null or missing is a root. Of rows that
     share an id the best scored one counts. Rows that lack either id, and messages that lead into a
-    cycle, lie on no path.
+    cycle, lie on no path. Paths are found on the ids alone, and the texts are then read again.
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     known = messages.select(*_MESSAGE, "parent_id", "role", "text", score.alias("score"))
-    preferred = [F.desc("score"), "parent_id", "role", "text"]
+    known = known.dropna(subset=_MESSAGE)
     with short_lived_shuffles(messages.sparkSession):
-        known = materialize(first_per_key(known.dropna(subset=_MESSAGE), _MESSAGE, preferred))
-        *jumps, to_root = _jumps(known)
+        links = materialize(known.drop("role", "text"))
+        if not links.groupBy(*_MESSAGE).count().where("count > 1").isEmpty():
+            preferred = [F.desc("score"), "parent_id"]
+            links = materialize(first_per_key(links, _MESSAGE, preferred))
+            known = first_per_key(known, _MESSAGE, [*preferred, "role", "text"])
+        members = materialize(_path_members(links, per_tree))
+    return lookup_join(known, members, _MESSAGE, "inner").select(
+        "tree_id", "branch", "path_score", "turn", "message_id", "role", "text"
+    )
+
 
-    parents = known.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
+def _path_members(links: DataFrame, per_tree: int) -> DataFrame:
+    """Rank the leaves by their way to the root, then fill in the chosen ways, long jumps first."""
+    *jumps, to_root = _jumps(links)
+    parents = links.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     paths = to_root.where("up IS NULL").join(parents, _MESSAGE, "anti")
     paths = paths.withColumn("path_score", F.col("score") / F.col("length"))
     ranking = [F.desc("path_score"), F.desc("length"), "message_id"]
@@ -57,9 +69,7 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
     for level, jump in reversed(list(enumerate(jumps))):
         members = _with_ancestors(members, jump, distance=2**level)
-    return members.join(known, _MESSAGE).select(
-        "tree_id", "branch", "path_score", "turn", "message_id", "role", "text"
-    )
+    return members
 
 
 def _jumps(messages: DataFrame) -> list[DataFrame]:

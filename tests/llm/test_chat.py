@@ -72,3 +72,12 @@ def test_plain_conversations_keep_every_row_in_order(spark):
 
 def test_an_empty_table_gives_no_conversations(spark):
     assert format_reply_trees(spark.createDataFrame([], MESSAGES)).collect() == []
+
+
+def test_of_rival_rows_of_a_message_the_best_scored_gives_both_parent_and_text(spark):
+    # Made-up turns: message 3 is stored twice, under different parents.
+    rows = [(1, 1, None, "user", "ask", 0.0), (1, 2, 1, "assistant", "reply", 0.0)]
+    rivals = [(1, 3, 1, "user", "draft", 1.0), (1, 3, 2, "user", "thanks", 3.0)]
+    messages = spark.createDataFrame([*rows, *rivals], MESSAGES)
+    (chat,) = read_back(format_reply_trees(messages, per_tree=5)).collect()
+    assert (chat.path_score, [turn.text for turn in chat.turns]) == (1, ["ask", "reply", "thanks"])
