@@ -5,7 +5,7 @@ Only built-in functions are used. There is no shuffle, and no text leaves the JV
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ _SPACE = r"[\x20\x09-\x0D]"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
+_POSITION_BITS = 31
 
 #: The commonest function words of each language.
 STOP_WORDS = {
@@ -151,22 +152,40 @@ def _trails_off(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, in n log n for any length."""
+    """Sorting a text's windows puts equal ones side by side, in n log n for any length.
 
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + i] for i in range(_REPEAT_WINDOW)))
-        return F.struct(content.alias("content"), start.alias("start"))
+    They are first sorted as numbers, each a hash above a position. Only the few that share their
+    hash are then spelt out and sorted again, so the count is exact.
+    """
+
+    def words_at(start: Column) -> list[Column]:
+        return [words[start + i] if i else words[start] for i in range(_REPEAT_WINDOW)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), _POSITION_BITS).bitwiseOR(start)
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("content"), start.alias("start"))
+
+    def places(window: Column) -> Column:
+        return F.array(*(window["start"] + i for i in range(_REPEAT_WINDOW)))
 
-    def covered(ordered: Column) -> Column:
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), as_number)
+    likely = _sharing_a_key(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
+    repeated = _sharing_a_key(F.transform(likely, spelt_out), lambda window: window["content"])
+    covered = F.size(F.array_distinct(F.flatten(F.transform(repeated, places))))
+    return F.when(F.size(words) > _REPEAT_WINDOW, covered).otherwise(0)
+
+
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key occurs more than once. The key has to lead their sort order."""
+
+    def with_twins(ordered: Column) -> Column:
         def has_twin(one: Column, i: Column) -> Column:
             before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (one["content"] == before["content"]) | (one["content"] == after["content"])
-
-        def places(one: Column) -> Column:
-            return F.array(*(one["start"] + i for i in range(_REPEAT_WINDOW)))
+            return (key(one) == key(before)) | (key(one) == key(after))
 
-        return F.size(F.array_distinct(F.flatten(F.transform(F.filter(ordered, has_twin), places))))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window)
-    repeated = with_value(F.sort_array(windows), covered)
-    return F.when(F.size(words) > _REPEAT_WINDOW, repeated).otherwise(0)
+    return with_value(F.sort_array(items), with_twins)

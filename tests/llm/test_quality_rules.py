@@ -35,6 +35,12 @@ def test_counts_equal_brute_force_for_every_row(spark):
         assert {name: row.quality.counts[name] for name in expected} == expected
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # So many different windows that about twenty pairs of them agree in their 33 bits of hash.
+    docs = spark.createDataFrame([(" ".join(map(str, range(600_000))),)], "text string")
+    assert with_quality(docs).select("quality.counts.n_repeat_words").first()[0] == 0
+
+
 def test_each_rule_names_its_own_kind_of_junk(spark):
     # Made-up junk, derived from one good text.
     expected = {
