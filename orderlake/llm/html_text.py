@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from orderlake.llm.corpus import per_text
+from orderlake.llm.html_styles import Styles
 from orderlake.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
 
 # What the default style sheet of browsers hides, sets apart and leaves unwrapped.
@@ -30,15 +31,14 @@ _WIDEST_ALIGNED = 60
 _MOST_SPANNED = 64
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([a-z-]+)")
 
 
 def with_visible_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Add ``text``: all that a reader of the page sees, navigation and footers included.
 
     Paragraphs are separated by an empty line, list items are marked and indented, and the cells of
-    a table are padded into columns. Scripts, comments, the head and whatever an attribute or inline
-    style hides are left out; style sheets are not applied.
+    a table are padded into columns. Scripts, comments, the head and whatever an attribute or the
+    page's own styles hide are left out; linked style sheets are not fetched.
 
     Every row is rendered alone and without a shuffle, repeated rows too. A null page or one
     without visible text gives an empty text, and broken markup is read as far as it goes.
@@ -49,8 +49,9 @@ def with_visible_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
 def visible_text(markup: str) -> str:
     """Render one page."""
-    page = _Page()
-    page.children(parse(markup), _Inherited())
+    root = parse(markup)
+    page = _Page(Styles(root))
+    page.children(root, _Inherited())
     return "\n".join(page.finish())
 
 
@@ -66,11 +67,11 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
-def _styled(element: Element, outer: _Inherited) -> tuple[int, _Inherited] | None:
+def _styled(element: Element, outer: _Inherited, styles: Styles) -> tuple[int, _Inherited] | None:
     """The line breaks around an element and what its content inherits; None if it has no box."""
     tag = element.tag
     attributes = element.attributes() if element.source else {}
-    style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+    style = styles.of(tag, attributes)
     display = style.get("display", "")
     closed = tag == "dialog" and "open" not in attributes
     if tag in _INVISIBLE or display == "none" or closed or ("hidden" in attributes and not display):
@@ -84,7 +85,7 @@ def _styled(element: Element, outer: _Inherited) -> tuple[int, _Inherited] | Non
     shown, preformatted = outer.shown, outer.preformatted or tag in _PREFORMATTED
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         shown = style["visibility"] == "visible"
-    if "white-space" in style:
+    if style.get("white-space"):
         preformatted = style["white-space"].startswith("pre")
     return breaks, _Inherited(shown, preformatted, outer.in_list or tag in LISTS)
 
@@ -92,7 +93,8 @@ def _styled(element: Element, outer: _Inherited) -> tuple[int, _Inherited] | Non
 class _Page:
     """Collects lines. Breaks between blocks collapse to the largest, as margins do."""
 
-    def __init__(self) -> None:
+    def __init__(self, styles: Styles) -> None:
+        self._styles = styles
         self._lines: list[str] = []
         self._pieces: list[str] = []
         self._blank_line_due = False
@@ -115,7 +117,7 @@ class _Page:
                 self._text(child, style.preformatted)
 
     def _element(self, element: Element, outer: _Inherited) -> None:
-        if not (styled := _styled(element, outer)):
+        if not (styled := _styled(element, outer, self._styles)):
             return
         breaks, style = styled
         self._break(breaks)
@@ -183,7 +185,7 @@ class _Page:
                 while taken_until.get(column, 0) > number:
                     column += 1
                 span, down = (_span(cell, name) for name in ("colspan", "rowspan"))
-                content = _Page()
+                content = _Page(self._styles)
                 content.children(cell, cell_style)
                 cells.append(_Cell(column, span, content.finish()))
                 taken_until.update(dict.fromkeys(range(column, column + span), number + down))
@@ -199,7 +201,7 @@ class _Page:
         for child in parent.children:
             if isinstance(child, str) or not (child.tag in wanted or child.tag in ROW_GROUPS):
                 self.children(Element("span", children=[child]), style)
-            elif styled := _styled(child, style):
+            elif styled := _styled(child, style, self._styles):
                 if child.tag in wanted:
                     yield child, styled[1]
                 else:

@@ -38,6 +38,33 @@ def test_layout(markup):
     assert visible_text(markup) == LAYOUTS[markup]
 
 
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        (".ad { display: none }", "a d"),
+        ("@import 'x'; /* { */ I.ad, #top { color: red; DISPLAY: none }", "b d"),
+        (".open { display: inline } .ad { display: none } i.ad { display: inline }", "a c d"),
+        ("u { display: none } #top { visibility: hidden }", "b c d"),
+        ("u { display: none !important; display: block }", "a b c"),
+        ("b { display: block", "a\nb\nc d"),
+        ("nav .ad { display: none } @media print { #top { display: none } }", "a b c d"),
+        (".ad { display: none } p > .ad.open { display: block }", "a c d"),
+        (".ad { display: none } @media (min-width: 9px) { .ad { display: block } }", "a b c d"),
+        (".ad { display: none } p:hover .ad { display: block }", "a d"),
+    ],
+)
+def test_style_sheets_hide_only_what_they_certainly_hide(sheet, shown):
+    body = '<p><a id=top>a</a> <b class=ad>b</b> <i class="ad open">c</i> <u style="display:inline">d'
+    assert visible_text(f"{body}<style>{sheet}</style>") == shown
+    assert visible_text(f"<style media=print>{sheet}</style>{body}") == "a b c d"
+
+
+@pytest.mark.parametrize("piece", ["{", "/*", "a,", "[a", ":not(", ".a{display:block}", ";display "])
+def test_made_up_endless_style_sheets_are_read_in_one_pass(piece):
+    sheet = piece * (100_000 // len(piece))
+    assert visible_text(f"<style>{sheet}{{display:block}}</style>" + "<p class=a>w" * 2000)
+
+
 @given(st.lists(st.tuples(st.sampled_from(["<", "<", "</"]), st.sampled_from(TAGS), st.booleans())))
 def test_any_nesting_of_visible_tags_keeps_every_word_once(parts):
     words = [f"w{i}" if has_text else "" for i, (_, _, has_text) in enumerate(parts)]
