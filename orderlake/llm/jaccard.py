@@ -3,8 +3,8 @@
 Candidates share a prefix token when rare shingles come first. They are verified only if they also
 share one when common shingles come first, and one in a shuffled order.
 
-No large group is expanded into its pairs. Equal sets are joined through one representative. In
-each token's bucket only a few probes are compared with the other members, and then leave it.
+Equal sets are joined through one representative. To find groups, none is expanded into its pairs:
+in each token's bucket only a few probes are compared with the other members, and then leave it.
 The next round has more probes, but skips pairs that are already connected, and rounds go on until
 every bucket lies in one component. A group of near copies thus costs a few checks per member.
 """
@@ -15,7 +15,10 @@ import functools
 import math
 import operator
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +37,45 @@ _PROBE_GROWTH = 16
 _MEMBERS_PER_SALT = 512
 
 
+class Links(NamedTuple):
+    """Every link of a self-join, with the documents that have equal sets folded into classes.
+
+    ``members`` gives each ``doc_id`` its ``n_shingles`` and ``class_id``, the smallest id of its
+    class. ``pairs`` has each two similar classes once, as ``left`` and the greater ``right``, with
+    the sizes ``n_shared`` and ``n_union`` of their intersection and union.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The members with ``n_links``: how many other documents are similar to each."""
+        sizes = materialize(self.members.groupBy("class_id").count())
+        ends = self.pairs.select("left", "right").union(self.pairs.select("right", "left"))
+        partners = ends.toDF("own", "class_id").join(sizes, "class_id").select("own", "count")
+        linked = sizes.withColumn("count", F.col("count") - 1).union(partners)
+        totals = linked.groupBy("class_id").agg(F.sum("count").alias("n_links"))
+        counted = join_totals(self.members, totals, "class_id")
+        return counted.select(*self.members.columns, "n_links")
+
+
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """All :class:`Links` between the documents, by the rules of :func:`similar_groups`.
+
+    Copies cost nothing, but ``n`` different texts that are all similar have ``n * (n - 1) / 2``
+    links. Where only the groups matter, :func:`similar_groups` avoids that work.
+    """
+    texts = texts_by_id(docs)
+    with _indexed(texts, similarity) as (profiles, members, postings):
+        salts = F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("salts")
+        buckets = join_totals(postings, postings.groupBy("token").agg(salts), "token")
+        all_probing = buckets.withColumns({"root": F.col("node"), "probe": F.lit(True)})
+        pairs = materialize(_candidates(all_probing, similarity))
+        pairs = materialize(_in_all_orders(pairs, profiles, similarity))
+        pairs = materialize(_verified(pairs, texts, similarity))
+    return Links(members.toDF("doc_id", "n_shingles", "class_id"), pairs)
+
+
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per ``doc_id``: its ``n_shingles``, and the smallest id that links reach, ``component_id``.
 
@@ -42,14 +84,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     copies. Odd rows are treated as :mod:`~orderlake.llm.corpus` says.
     """
     texts = texts_by_id(docs)
-    with (
-        short_lived_shuffles(docs.sparkSession),
-        staged(shingles.profiles(texts, similarity)) as profiles,
-    ):
-        members = materialize(_with_representatives(profiles))
-        copies = members.where("node != doc_id").select("doc_id")
-        postings = _shared_postings(lookup_join(profiles, copies, ["doc_id"], "anti"), similarity)
-        roots = _connect(materialize(postings), profiles, texts, similarity)
+    with _indexed(texts, similarity) as (profiles, members, postings):
+        roots = _connect(postings, profiles, texts, similarity)
     return members.join(roots, "node", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -62,6 +98,19 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return without_ids(docs, similar_groups(docs, similarity).where("component_id != doc_id"))
 
 
+@contextmanager
+def _indexed(texts: DataFrame, similarity: Similarity) -> Iterator[tuple[DataFrame, ...]]:
+    """The profiles, which last for the block, each set's representative, and their postings."""
+    with (
+        short_lived_shuffles(texts.sparkSession),
+        staged(shingles.profiles(texts, similarity)) as profiles,
+    ):
+        members = materialize(_with_representatives(profiles))
+        copies = members.where("node != doc_id").select("doc_id")
+        postings = _shared_postings(lookup_join(profiles, copies, ["doc_id"], "anti"), similarity)
+        yield profiles, members, materialize(postings)
+
+
 def _with_representatives(profiles: DataFrame) -> DataFrame:
     firsts = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"))
     node = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc_id"))
@@ -99,7 +148,8 @@ def _connect(
         pairs = materialize(_candidates(buckets, similarity))
         if not pairs.isEmpty():
             pairs = materialize(_in_all_orders(pairs, profiles, similarity))
-            roots = connected_components(_verified(pairs, texts, similarity).union(roots))
+            links = _verified(pairs, texts, similarity).select("left", "right")
+            roots = connected_components(links.union(roots))
         postings = buckets.where(~F.col("probe") & (F.col("outsiders") > probes))
         postings = postings.select("node", "token", "place", "before", "size", "parity")
         if postings.isEmpty():
@@ -192,16 +242,20 @@ def _in_all_orders(pairs: DataFrame, profiles: DataFrame, similarity: Similarity
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole sets are similar."""
+    """The pairs whose whole sets are similar, with their ``n_shared`` and ``n_union``."""
 
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in fingerprints.blocks(batches):
             both = pa.concat_arrays([block["text"], block["other_text"]]).dictionary_encode()
             sets, sides = similarity.sets(both.dictionary), both.indices.to_numpy().reshape(2, -1)
-            similar = [similarity.holds(sets[left], sets[right]) for left, right in sides.T]
-            yield block.select(["left", "right"]).filter(similar)
-
-    return _with_both(pairs, texts).mapInArrow(verify, "left long, right long")
+            shared = [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in sides.T]
+            union = np.array([len(tokens) for tokens in sets])[sides].sum(axis=0) - shared
+            ids = {side: block[side] for side in ("left", "right")}
+            yield pa.record_batch({**ids, "n_shared": shared, "n_union": union})
+
+    schema = "left long, right long, n_shared long, n_union long"
+    measured = _with_both(pairs, texts).mapInArrow(measure, schema)
+    return measured.where(similarity.holds(F.col("n_shared"), F.col("n_union")))
 
 
 def _with_both(pairs: DataFrame, by_doc: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import fingerprints
@@ -54,10 +54,9 @@ class Similarity:
                 found.append(ordered[fingerprints.run_starts(ordered)])
         return found
 
-    def holds(self, left: np.ndarray, right: np.ndarray) -> bool:
+    def holds(self, shared: Column, union: Column) -> Column:
         """Whether two sets are similar, in whole numbers, so that the threshold itself counts."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
+        return (shared > 0) & (100 * shared >= self.percent * union)
 
     def prefix_size(self, size: int) -> int:
         """How many leading tokens of a set hold one of every similar set."""

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -9,18 +10,28 @@ from orderlake.llm.shingles import Similarity
 from tests.llm import corpora
 
 
-def groups_by_brute_force(texts: dict, similarity: Similarity) -> dict:
+def links_by_brute_force(texts: dict, similarity: Similarity) -> tuple[dict, dict]:
+    """The set of each text, and the sizes of intersection and union of each similar pair."""
+
     def shingles(text):
         words, size = tuple(text.encode().lower().split()), similarity.words
         return {words[i : i + size] for i in range(max(len(words) - size + 1, 1))} - {()}
 
-    sets = {key: shingles(text) for key, text in texts.items()}
-    group = {key: key for key in texts}
+    sets, links = {key: shingles(text) for key, text in texts.items()}, {}
     for (a, left), (b, right) in combinations(sets.items(), 2):
         shared = len(left & right)
-        if shared and 100 * shared >= similarity.percent * (len(left) + len(right) - shared):
-            low, high = sorted((group[a], group[b]))
-            group = {key: low if root == high else root for key, root in group.items()}
+        union = len(left) + len(right) - shared
+        if shared and 100 * shared >= similarity.percent * union:
+            links[a, b] = shared, union
+    return sets, links
+
+
+def groups_by_brute_force(texts: dict, similarity: Similarity) -> dict:
+    sets, links = links_by_brute_force(texts, similarity)
+    group = {key: key for key in texts}
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = {key: low if root == high else root for key, root in group.items()}
     return {key: (key, len(sets[key]), group[key]) for key in texts}
 
 
@@ -47,6 +58,22 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     assert found == groups_by_brute_force(texts, similarity)
 
 
+def test_the_join_loses_no_link_and_folds_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MEMBERS_PER_SALT", 16)
+    texts, docs = corpora.with_odd_rows(spark, near_the_threshold())
+    sets, links = links_by_brute_force(texts, Similarity())
+    first = {a: min(b for b in sets if sets[b] == own) if own else a for a, own in sets.items()}
+    degrees = Counter(key for pair in links for key in pair)
+
+    joined = jaccard.similarity_join(docs)
+    assert sorted(joined.pairs.collect()) == sorted(
+        (a, b, *sizes) for (a, b), sizes in links.items() if (first[a], first[b]) == (a, b)
+    )
+    assert corpora.by_doc_id(joined.link_counts()) == {
+        key: (key, len(sets[key]), first[key], degrees[key]) for key in texts
+    }
+
+
 def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
     draw, verified, verify = random.Random(2), [], jaccard._verified
     base = corpora.prose(draw, 150)
@@ -70,3 +97,4 @@ def test_components_of_a_long_chain(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.similar_groups(corpora.no_documents(spark)).collect() == []
+    assert jaccard.similarity_join(corpora.no_documents(spark)).link_counts().collect() == []
