@@ -6,15 +6,17 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import whole_text
-from orderlake.llm.reply_trees import best_paths
+from orderlake.llm.reply_trees import best_paths, thread_paths
 from orderlake.llm.spans import SPANS
 
 Turn = tuple[str, str]
 
+_PATH = ("tree_id", "branch", "path_score")
+
 #: The control strings that open and close a turn of each usual role.
 ROLE_MARKS = {
     "system": ("<<SYS>>", "<</SYS>>"),
@@ -85,8 +87,12 @@ def format_reply_trees(
     messages: DataFrame, per_tree: int = 1, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """One conversation for each of the :func:`~orderlake.llm.reply_trees.best_paths`."""
-    paths = best_paths(messages, per_tree)
-    return format_turns(paths, ["tree_id", "branch", "path_score"], template)
+    return format_turns(best_paths(messages, per_tree), _PATH, template)
+
+
+def format_threads(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One conversation for each of the :func:`~orderlake.llm.reply_trees.thread_paths`."""
+    return format_turns(thread_paths(conversations), _PATH, template)
 
 
 def format_turns(
@@ -94,7 +100,8 @@ def format_turns(
 ) -> DataFrame:
     """Per value of ``keys``, its rows by ``turn`` as a ``formatted`` text with its ``loss_spans``.
 
-    A null role or text is an empty one. A conversation is one output row, and so has to fit a task.
+    Rows of one turn are ordered by role and text. A null role or text comes last, and is written as
+    an empty one. A conversation is one output row, and so has to fit a task.
     """
 
     def render(conversations: pa.Array) -> pa.Array:
@@ -103,7 +110,10 @@ def format_turns(
         rendered = pa.struct({"formatted": pa.string(), "loss_spans": pa.list_(span)})
         return pa.array(map(template.render, said), rendered)
 
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    def nulls_last(name: str) -> list[Column]:
+        return [F.isnull(name).alias(f"no_{name}"), whole_text(name).alias(name)]
+
+    turn = F.struct("turn", *nulls_last("role"), *nulls_last("text"))
     gathered = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     rendering = F.arrow_udf(render, f"formatted string, loss_spans {SPANS}")
     return gathered.select(*keys, rendering("turns").alias("chat")).select(*keys, "chat.*")

@@ -23,7 +23,6 @@ from orderlake.llm import (
     substring_dedup,
 )
 from orderlake.llm.pii_candidates import STRICT_KINDS
-from orderlake.llm.reply_trees import as_threads
 from orderlake.llm.shingles import Similarity
 from orderlake.llm.spans import total_length
 from orderlake.llm.tokenizing import WordEncoder
@@ -152,7 +151,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format every conversation, and report what reading the formatted text back gives."""
-    chats = chat.read_back(chat.format_reply_trees(as_threads(conversations)))
+    chats = chat.read_back(chat.format_threads(conversations))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return chats.select(
         F.col("tree_id").alias("conv_id"),

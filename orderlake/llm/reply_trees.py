@@ -5,6 +5,8 @@ A thread of depth ``d`` takes about ``log2(d)`` joins, and no row ever holds a w
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,21 +16,7 @@ from orderlake.operators.ranking import first_per_key, top_per_group
 from orderlake.scratch import materialize
 
 _MESSAGE = ["tree_id", "message_id"]
-
-
-def as_threads(conversations: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees with a single branch.
-
-    Every row is a message, repeated rows too. Rows of one turn are ordered by role and text, and
-    nulls come last.
-    """
-    order = map(F.asc_nulls_last, ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = conversations.select(
-        F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text"
-    )
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+_LAST_TURN = 2**63 - 1
 
 
 def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -51,49 +39,75 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             preferred = [F.desc("score"), "parent_id"]
             links = materialize(first_per_key(links, _MESSAGE, preferred))
             known = first_per_key(known, _MESSAGE, [*preferred, "role", "text"])
+    return _on_best_paths(known, links, per_tree)
+
+
+def thread_paths(conversations: DataFrame) -> DataFrame:
+    """Like :func:`best_paths`, for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    A conversation is a tree in which each turn replies to the one before, and a null turn comes
+    last. All rows of a turn, repeated rows too, stand at its place. Rows without a ``conv_id`` lie
+    on no path.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    rows = conversations.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").alias("tree_id"), turn.alias("message_id"), "role", "text"
+    )
+    parent = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    links = rows.select(_MESSAGE).distinct().withColumns({"parent_id": parent, "score": F.lit(0.0)})
+    return _on_best_paths(rows, materialize(links), per_tree=1)
+
+
+def _on_best_paths(rows: DataFrame, links: DataFrame, per_tree: int) -> DataFrame:
+    with short_lived_shuffles(links.sparkSession):
         members = materialize(_path_members(links, per_tree))
-    return lookup_join(known, members, _MESSAGE, "inner").select(
+    return lookup_join(rows, members, _MESSAGE, "inner").select(
         "tree_id", "branch", "path_score", "turn", "message_id", "role", "text"
     )
 
 
 def _path_members(links: DataFrame, per_tree: int) -> DataFrame:
     """Rank the leaves by their way to the root, then fill in the chosen ways, long jumps first."""
-    *jumps, to_root = _jumps(links)
+    jumps = _jumps(links)
     parents = links.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    paths = to_root.where("up IS NULL").join(parents, _MESSAGE, "anti")
+    paths = _at_their_roots(jumps).join(parents, _MESSAGE, "anti")
     paths = paths.withColumn("path_score", F.col("score") / F.col("length"))
     ranking = [F.desc("path_score"), F.desc("length"), "message_id"]
     members = top_per_group(paths, ["tree_id"], ranking, per_tree, "branch").select(
         *_MESSAGE, "branch", "path_score", (F.col("length") - 1).alias("turn")
     )
-    for level, jump in reversed(list(enumerate(jumps))):
+    for level, jump in reversed(list(enumerate(jumps[:-1]))):
         members = _with_ancestors(members, jump, distance=2**level)
     return members
 
 
 def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """For 1, 2, 4, ... steps: the ancestor that far ``up``, and the length and score up to it."""
+    """For 1, 2, 4, ... steps: the ancestor that far ``up``, and the length and score up to it.
+
+    A message that has reached its root is in no later table, so one deep thread among many
+    shallow ones adds only its own rows.
+    """
     steps = F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("length"), "score"
     jumps, climbing = [messages.select(*_MESSAGE, *steps)], None
     # Each doubling takes some message to its root, unless only cycles are left.
     while (count := jumps[-1].where("up IS NOT NULL").count()) not in (0, climbing):
-        jump, climbing = jumps[-1], count
-        further = jump.toDF("tree_id", "up", "next_up", "next_length", "next_score")
-        doubled = (
-            jump.where("up IS NOT NULL")
-            .join(further, ["tree_id", "up"], "left")
-            .select(
-                *_MESSAGE,
-                "next_up",
-                F.col("length") + F.zeroifnull("next_length"),
-                F.col("score") + F.zeroifnull("next_score"),
-            )
+        jump, climbing = jumps[-1].where("up IS NOT NULL"), count
+        latest = jump.union(_at_their_roots(jumps))
+        further = latest.toDF("tree_id", "up", "next_up", "next_length", "next_score")
+        doubled = jump.join(further, ["tree_id", "up"], "left").select(
+            *_MESSAGE,
+            F.col("next_up").alias("up"),
+            (F.col("length") + F.zeroifnull("next_length")).alias("length"),
+            (F.col("score") + F.zeroifnull("next_score")).alias("score"),
         )
-        jumps.append(materialize(jump.where("up IS NULL").union(doubled)))
+        jumps.append(materialize(doubled.hint("rebalance")))
     return jumps
 
 
+def _at_their_roots(jumps: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.union, jumps).where("up IS NULL")
+
+
 def _with_ancestors(members: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
     """Add to every path the messages that lie ``distance`` above those that it has."""
     itself = F.struct("message_id", "turn")

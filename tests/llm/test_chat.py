@@ -3,8 +3,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderlake.llm.chat import ChatTemplate, format_reply_trees, read_back
-from orderlake.llm.reply_trees import as_threads
+from orderlake.llm.chat import ChatTemplate, format_reply_trees, format_threads, read_back
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 
@@ -62,7 +61,7 @@ def test_plain_conversations_keep_every_row_in_order(spark):
     rows = [*odd, (1, None, "assistant", "z"), (None, 0, "tool", "t")]
     rows += [(2, turn, "assistant", f"{turn},") for turn in range(9)]
     table = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
-    chats = {row.tree_id: row for row in read_back(format_reply_trees(as_threads(table))).collect()}
+    chats = {row.tree_id: row for row in read_back(format_threads(table)).collect()}
     assert {key: chat.turns for key, chat in chats.items()} == {
         key: [(role or "", text or "") for conv, _, role, text in rows if conv == key]
         for key in (1, 2)
