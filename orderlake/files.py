@@ -44,6 +44,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a Hadoop glob. No path leaves the JVM."""
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def escape_glob(path: str) -> str:
     """Quote a literal path for a reader that expands globs."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

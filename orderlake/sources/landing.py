@@ -24,10 +24,9 @@ def restore_files(messages: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = ORDER_FILE_PATTERN) -> DataFrame:
     """The non-blank lines, as ``body``, of the plain or restored files named like ``pattern``."""
-    paths = files.glob(spark, f"{folder}/{pattern}")
-    paths += files.glob(spark, f"{folder}/{_PARTS_PREFIX}{pattern}")
-    literal_paths = sorted({files.escape_glob(path) for path in paths})
-    return _non_blank(spark.read.text(literal_paths, recursiveFileLookup=True))
+    plain_or_restored = f"{folder}/{{,{_PARTS_PREFIX}}}{pattern}"
+    globs = [plain_or_restored] if files.any_match(spark, plain_or_restored) else []
+    return _non_blank(spark.read.text(globs, recursiveFileLookup=True))
 
 
 def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
