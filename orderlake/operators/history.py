@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import instant
-from orderlake.operators.joins import having_keys, lacking_keys
+from orderlake.operators.joins import having_keys, key_join, lacking_keys
 
 VERSION_COLUMNS = ("version", "committed_at", "replaced_in", "replaced_at")
 
@@ -49,6 +49,16 @@ def add_versions(changes: DataFrame, newer: DataFrame, keys: Sequence[str]) -> D
     return untouched.unionByName(link_versions(touched, keys), allowMissingColumns=True)
 
 
+def not_superseded(changes: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes whose key has no later version among the unlinked ``newer`` ones.
+
+    Only the keys and versions of those are read, and a filter on the result reaches every file.
+    """
+    newest = newer.groupBy(*keys).agg(F.max("version").alias("_newest"))
+    latest = F.col("_newest").isNull() | (F.col("version") >= F.col("_newest"))
+    return key_join(changes, newest, keys, "left").where(latest).drop("_newest")
+
+
 def current_rows(changes: DataFrame) -> DataFrame:
     """Each key's latest change."""
     return changes.where(F.col("replaced_in").isNull())

@@ -36,6 +36,11 @@ def file_number() -> Column:
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
 
 
+def grouped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring equal values together in sorted files of even size. A hot value gets several."""
+    return rows.hint("rebalance", *columns).sortWithinPartitions(*columns)
+
+
 def daily_files(rows: DataFrame, day: Column, file_rows: int = 20_000) -> DataFrame:
     """Give every day files of its own, as daily loads would; a busy day gets several."""
     dated = rows.withColumn("_day", day)

@@ -99,7 +99,7 @@ def maintain_silver(
     if unclustered or silver.is_mostly_merges() or silver.expired_share(cutoff) > max_expired_share:
         cluster(silver, expire_before=cutoff)
     else:
-        silver.tidy()
+        silver.tidy(sort_by=["event_date"])
     log.info("Folders that silver no longer needs: %s", silver.storage.obsolete_folders())
     stats = layout.file_stats(silver.storage.read()).first()
     sizes = {name: F.lit(stats[name]).cast("long") for name in ("file_count", "total_bytes")}

@@ -86,7 +86,7 @@ def set_violations_aside(lake: Lake, orders: DataFrame, label: str = "") -> Data
         return orders
     valid, broken = split_by_constraints(orders, rules)
     if rejected := broken.count():
-        lake.rejected_orders.append(broken, label)
+        lake.rejected_orders.append_batch(broken, label, ["order_id"])
         log.warning("%d orders break a constraint of silver and were set aside", rejected)
     return valid
 

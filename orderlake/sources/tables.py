@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from orderlake import files
 from orderlake.operators.constraints import require_constraints
+from orderlake.operators.layout import grouped
 from orderlake.sources import catalog
 
 #: A table that is written all the time gathers its small loads once it has more than this many.
@@ -210,8 +211,14 @@ class LoadTable(Publishable):
     def gather(self, sort_by: Sequence[str], label: str = "") -> None:
         """Rewrite the :meth:`small_loads` as one, and leave the large ones alone."""
         if small := self.small_loads():
-            rows = self.read(small).hint("rebalance", *sort_by).sortWithinPartitions(*sort_by)
-            self._write(rows, f"gather{small[0].first}", label)
+            self._write(grouped(self.read(small), sort_by), f"gather{small[0].first}", label)
+
+    def append_batch(self, rows: DataFrame, label: str, sort_by: Sequence[str]) -> DataFrame:
+        """Like :meth:`append`, for frequent writers: loads are gathered as they pile up."""
+        stored = self.append(rows, label)
+        if self.is_fragmented():
+            self.gather(sort_by)
+        return stored
 
     def as_sql(self, loads: Sequence[Load] | None = None) -> str:
         """A query for the present rows, or for those of some loads, with all present columns."""

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import as_utc, instant
 from orderlake.operators import history
 from orderlake.operators.joins import having_keys
-from orderlake.operators.merge import merge_counts, upsert, without_stale
+from orderlake.operators.layout import grouped
+from orderlake.operators.merge import merge_counts, without_stale
 from orderlake.operators.ranking import first_per_key
 from orderlake.sources.catalog import quote
-from orderlake.sources.tables import LoadTable, Publishable
+from orderlake.sources.tables import Load, LoadTable, Publishable
 
 # Up to this many wanted keys are handed to the files as a filter.
 _LISTED_KEYS = 200
@@ -23,8 +24,8 @@ _LISTED_KEYS = 200
 class VersionedTable(Publishable):
     """A change table (see :mod:`orderlake.operators.history`) stored as a :class:`LoadTable`.
 
-    A merge writes only its own rows, so its output does not grow with the table. Reads lay the
-    merges since the last :meth:`fold` over the rest, and :meth:`tidy` keeps those few.
+    A merge writes only its own rows, so its output does not grow with the table. Reads leave out
+    what the merges since the last :meth:`fold` superseded, and :meth:`tidy` keeps those few.
     Every load is labelled ``<version>-<label of the merge>``.
     """
 
@@ -69,20 +70,16 @@ class VersionedTable(Publishable):
         loads = self.storage.current_loads()
         own = self.storage.read(loads[-1:]).drop(*history.VERSION_COLUMNS).columns
         columns, keys = ", ".join(map(quote, own)), list(map(quote, self.keys))
-        folded = f"SELECT {columns} FROM ({self.storage.as_sql(loads[:1])})"
-        folded += " WHERE replaced_in IS NULL"
-        if not loads[1:]:
-            return folded
-        return f"""
-            WITH merged AS ({self.storage.as_sql(loads[1:])})
-            SELECT * FROM ({folded}) AS folded
-            LEFT ANTI JOIN merged ON {" AND ".join(f"folded.{k} <=> merged.{k}" for k in keys)}
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY version DESC)
-                    AS _rank
-                FROM merged
-            ) WHERE _rank = 1"""
+        superseded = ""
+        if merges := loads[1:]:
+            same_key = " AND ".join(f"changes.{key} <=> newest.{key}" for key in keys)
+            superseded = f"""
+                LEFT ANTI JOIN (
+                    SELECT {", ".join(keys)}, max(version) AS version
+                    FROM ({self.storage.as_sql(merges)}) GROUP BY ALL
+                ) AS newest ON {same_key} AND changes.version < newest.version"""
+        changes = f"({self.storage.as_sql(loads)}) AS changes"
+        return f"SELECT {columns} FROM {changes} {superseded} WHERE replaced_in IS NULL"
 
     def as_of_version(self, version: int) -> DataFrame:
         """The rows as they stood after ``version``, with the version and time of their write."""
@@ -100,8 +97,11 @@ class VersionedTable(Publishable):
 
     def changes(self) -> DataFrame:
         """The whole stored change table."""
-        folded, merged = self._folded_and_merged()
-        return folded if merged is None else history.add_versions(folded, merged, self.keys)
+        base, *merges = self._stored_loads()
+        folded = self.storage.read([base])
+        if not merges:
+            return folded
+        return history.add_versions(folded, self.storage.read(merges), self.keys)
 
     def history(self, versions: int = 10) -> DataFrame:
         """The newest unexpired versions with the rows that each inserted and updated."""
@@ -146,15 +146,17 @@ class VersionedTable(Publishable):
         """Whether the merges since the last :meth:`fold` outweigh the rest."""
         return self.storage.small_loads() == self.storage.current_loads()
 
-    def tidy(self, expire_before: datetime | None = None) -> None:
+    def tidy(self, expire_before: datetime | None = None, sort_by: Sequence[str] = ()) -> None:
         """Gather small merges into one load, or :meth:`fold` once they outweigh the rest.
 
-        Either way the work is in proportion to what was merged, not to the table.
+        Either way the work is in proportion to what was merged, not to the table. The new files
+        are arranged for filters on ``sort_by``, by default on the keys.
         """
+        columns = sort_by or self.keys
         if self.is_mostly_merges():
-            self.fold(expire_before)
+            self.fold(expire_before, lambda changes: grouped(changes, columns))
         else:
-            self.storage.gather(self.keys, str(self.latest_version()))
+            self.storage.gather(columns, str(self.latest_version()))
             self._renew_view()
 
     def expired_share(self, cutoff: datetime) -> float:
@@ -183,17 +185,17 @@ class VersionedTable(Publishable):
         self._renew_view()
         return stored.count() - kept.count()
 
-    def _folded_and_merged(self) -> tuple[DataFrame, DataFrame | None]:
-        """The changes as last folded, and those merged since, which are not linked yet."""
-        loads = self.storage.current_loads()
-        return self.storage.read(loads[:1]), self.storage.read(loads[1:]) if loads[1:] else None
+    def _stored_loads(self) -> list[Load]:
+        """The load of the last fold, and then the merges since, which are not linked yet."""
+        if not (loads := self.storage.current_loads()):
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return loads
 
     def _visible(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        folded, merged = self._folded_and_merged()
-        rows = select(folded)
-        if merged is not None:
-            later = first_per_key(select(merged), self.keys, [F.desc("version")])
-            rows = upsert(rows, later, self.keys)
+        loads = self._stored_loads()
+        rows = select(self.storage.read(loads))
+        if merges := loads[1:]:
+            rows = history.not_superseded(rows, select(self.storage.read(merges)), self.keys)
         data_columns = [name for name in rows.columns if name not in history.VERSION_COLUMNS]
         return rows.select(*data_columns, "version", "committed_at")
 

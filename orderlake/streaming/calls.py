@@ -49,10 +49,8 @@ def start_rate_usage(
 
 def _log(log: LoadTable, requests: DataFrame, label: str) -> DataFrame:
     """Append requests with their ``call_day``, by which the log is sorted when it is compacted."""
-    stored = log.append(requests.withColumn("call_day", utc_date("called_at")), label)
-    if log.is_fragmented():
-        log.gather(["call_day"])
-    return stored
+    dated = requests.withColumn("call_day", utc_date("called_at"))
+    return log.append_batch(dated, label, ["call_day"])
 
 
 def _unseen(batch: DataFrame, log: LoadTable) -> DataFrame:

@@ -78,9 +78,7 @@ def start_enrichment(
 
     def append(orders: DataFrame, label: str) -> None:
         enriched = enrichment.enrich(orders, customers, customer_bytes=size)
-        lake.enriched_messages.append(enriched, label)
-        if lake.enriched_messages.is_fragmented():
-            lake.enriched_messages.gather(["event_date"])
+        lake.enriched_messages.append_batch(enriched, label, ["event_date"])
 
     checkpoint = lake.checkpoint("enriched_messages")
     return for_each_batch(decode_messages(messages), append, checkpoint, interval)
@@ -105,6 +103,6 @@ def start_health_monitor(
                 F.zeroifnull(F.sum("input_rows")).alias("input_rows"),
                 F.lit(time.perf_counter() - started).alias("processing_seconds"),
             )
-            lake.ingest_batches.append(record, label)
+            lake.ingest_batches.append_batch(record, label, ["finished_at"])
 
     return for_each_batch(messages, update, lake.checkpoint("ingest_health"), interval)

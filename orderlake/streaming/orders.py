@@ -42,7 +42,7 @@ def start_silver_upsert(
             if keep_daily_revenue:
                 update_daily_revenue(lake, orders)
         if lake.silver.storage.is_fragmented():
-            lake.silver.tidy()
+            lake.silver.tidy(sort_by=["event_date"])
 
     return for_each_batch(bronze, merge, lake.checkpoint("silver"), interval)
 

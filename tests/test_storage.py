@@ -68,6 +68,28 @@ def test_small_merges_are_gathered_without_rewriting_the_table(spark, lake, monk
     assert "EqualTo(order_id,0)" in physical_plan(silver.changes_of(batch))
 
 
+def test_a_filter_reaches_merged_files_and_revives_no_superseded_row(spark, lake):
+    lake.silver.overwrite(orders(spark, order("A"), order("B"), order(None)))
+    lake.silver.merge(orders(spark, order("A", region="Africa"), order("C"), order("D")))
+    lake.silver.merge(orders(spark, order("C", region="Africa"), order(None, region="Africa")))
+    lake.publish_tables()
+    for rows in (lake.silver.read(), lake.view("silver.orders")):
+        european = rows.where("region = 'Europe'").select("order_id")
+        assert values(european, "order_id") == ["B", "D"]
+        plan = physical_plan(european)
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "region#" in line]
+        assert scans and all("region#" in scan.partition("DataFilters")[2] for scan in scans)
+        assert "Window" not in plan
+
+
+def test_frequent_batches_stay_in_few_loads_and_are_stored_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 2)
+    for n in (0, 1, 2, 0, 3):
+        stored = lake.ingest_batches.append_batch(spark.range(n, n + 1), f"batch_{n}", ["id"])
+        assert values(stored, "id") == [n] and not lake.ingest_batches.is_fragmented()
+    assert values(lake.ingest_batches.read(), "id") == [0, 1, 2, 3]
+
+
 def test_field_types_are_inferred_remembered_and_widened_without_loss(spark, lake):
     def append(*lines):
         reopened(lake).file_orders.append(table(spark, "body string", [(line,) for line in lines]))
