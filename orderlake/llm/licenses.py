@@ -2,7 +2,7 @@
 
 A block that holds a license compresses far better once the compressor has seen that license. So
 each candidate block is compressed with every template as a raw zstandard dictionary, the templates
-are ranked by the bytes that they save, and the best are confirmed by a word-by-word comparison.
+are ranked by the bytes that they save, and all that save enough are compared with it word by word.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ MIN_AGREEMENT = 0.8
 
 # Lower levels skip entropy coding for few literals, which can hide what a short wording saves.
 _LEVEL = 11
-_WINNERS = 6
 _LEAST_SAVING = 0.25
 _SHORT_CHARS = 100
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
@@ -145,7 +144,7 @@ class _TemplateGroup:
         likely = [(saved, one) for saved, one in savings if saved > _LEAST_SAVING * one.full_saving]
         # Weighed by their share of the possible saving, whole wordings beat parts of longer ones.
         likely.sort(key=lambda entry: -(entry[0] ** 2) / entry[1].full_saving)
-        confirmed = (_confirm(primed, words, saved) for saved, primed in likely[:_WINNERS])
+        confirmed = (_confirm(primed, words, saved) for saved, primed in likely)
         return max(filter(None, confirmed), key=_weight, default=None)
 
 

@@ -50,6 +50,15 @@ def test_all_statements_of_a_long_text_are_found_in_order(scan):
     assert found == ["MIT", "CC-BY-NC-4.0", "CC-BY-4.0"] * 100
 
 
+@pytest.mark.parametrize("terms", ["ShareAlike", "NonCommercial-ShareAlike"])
+def test_a_statement_is_found_beside_a_notice_that_many_templates_nearly_match(scan, terms):
+    # Made up for the test: no template has version 3.0, but six have nearly the same words.
+    notice = f"This work is licensed under a Creative Commons Attribution-{terms} 3.0 Unported"
+    text = f"{notice} License. Code is released under the MIT License."
+    found = [(one.license_id, text[one.start : one.end]) for one in scan(text)]
+    assert found == [("MIT", "under the MIT License")]
+
+
 def test_every_row_is_scanned_whole(spark):
     long = "word " * 300_000 + "All rights reserved."
     _, docs = corpora.with_odd_rows(spark, [long, *corpora.ODD_TEXTS])
