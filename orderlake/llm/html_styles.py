@@ -65,11 +65,13 @@ class Styles:
 
 def _sheets(element: Element) -> Iterator[str]:
     """The style sheets in the order of the page. One meant for some media only is an at-rule."""
-    for child in element.children:
+    pending = element.children[::-1]
+    while pending:
+        child = pending.pop()
         if isinstance(child, str) or child.tag == "template":
             continue
         if child.tag != "style":
-            yield from _sheets(child)
+            pending += reversed(child.children)
         elif child.attributes().get("media", "").strip().lower() in ("", "all", "screen"):
             yield _text_of(child)
         else:

@@ -32,6 +32,9 @@ _MOST_SPANNED = 64
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]+")
 
+# Rendering that pauses at each inner element, and yields the steps that have to run first.
+_Steps = Iterator["_Steps"]
+
 
 def with_visible_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Add ``text``: all that a reader of the page sees, navigation and footers included.
@@ -48,10 +51,15 @@ def with_visible_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
 
 def visible_text(markup: str) -> str:
-    """Render one page."""
+    """Render one page. Open elements wait on a list, not on the call stack, so any depth works."""
     root = parse(markup)
     page = _Page(Styles(root))
-    page.children(root, _Inherited())
+    paused = [page.children(root, _Inherited())]
+    while paused:
+        if inner := next(paused[-1], None):
+            paused.append(inner)
+        else:
+            paused.pop()
     return "\n".join(page.finish())
 
 
@@ -109,14 +117,14 @@ class _Page:
             self._lines.pop()
         return self._lines
 
-    def children(self, element: Element, style: _Inherited) -> None:
+    def children(self, element: Element, style: _Inherited) -> _Steps:
         for child in element.children:
             if not isinstance(child, str):
-                self._element(child, style)
+                yield self._element(child, style)
             elif style.shown:
                 self._text(child, style.preformatted)
 
-    def _element(self, element: Element, outer: _Inherited) -> None:
+    def _element(self, element: Element, outer: _Inherited) -> _Steps:
         if not (styled := _styled(element, outer, self._styles)):
             return
         breaks, style = styled
@@ -124,18 +132,18 @@ class _Page:
         if element.tag == "br":
             self._end_line()
         elif element.tag == "table":
-            self._table(element, style)
+            yield from self._table(element, style)
         elif element.tag in LISTS:
             self._numbers.append(_number(element, "start", 1) if element.tag == "ol" else None)
-            self.children(element, style)
+            yield from self.children(element, style)
             self._numbers.pop()
         elif breaks and (element.tag == "li" or element.tag in _INDENTED):
             self._margins.append(self._marker(element) if element.tag == "li" else _INDENT)
-            self.children(element, style)
+            yield from self.children(element, style)
             self._break(1)
             self._margins.pop()
         else:
-            self.children(element, style)
+            yield from self.children(element, style)
         self._break(breaks)
 
     def _marker(self, item: Element) -> str:
@@ -176,31 +184,41 @@ class _Page:
         elif self._lines and not self._blank_line_due:
             self._lines.append("")
 
-    def _table(self, table: Element, style: _Inherited) -> None:
+    def _table(self, table: Element, style: _Inherited) -> _Steps:
         """Captions and stray content are written while the rows are sought, so they come first."""
         rows, taken_until = [], {}
-        for number, (row, row_style) in enumerate(self._parts(table, style, ("tr",))):
-            cells, column = [], 0
+        for row, row_style in self._parts(table, style, ("tr",)):
+            if row.tag != "tr":
+                yield from self.children(row, row_style)
+                continue
+            number, cells, column = len(rows), [], 0
             for cell, cell_style in self._parts(row, row_style, CELLS):
+                if cell.tag not in CELLS:
+                    yield from self.children(cell, cell_style)
+                    continue
                 while taken_until.get(column, 0) > number:
                     column += 1
                 span, down = (_span(cell, name) for name in ("colspan", "rowspan"))
                 content = _Page(self._styles)
-                content.children(cell, cell_style)
+                yield from content.children(cell, cell_style)
                 cells.append(_Cell(column, span, content.finish()))
                 taken_until.update(dict.fromkeys(range(column, column + span), number + down))
                 column += span
             rows.append(cells)
         self._break(1)
-        for line in _aligned(rows):
-            self._text(line + "\n", preformatted=True)
+        if lines := _aligned(rows):
+            # The first line takes any list marker and empty line that are due.
+            self._text(lines.pop(0) + "\n", preformatted=True)
+            margin = "".join(self._margins)
+            self._lines += [line and margin + line for line in lines] if margin else lines
 
     def _parts(
         self, parent: Element, style: _Inherited, wanted
     ) -> Iterator[tuple[Element, _Inherited]]:
+        """The wanted children that have a box, and stray content wrapped in a ``span``."""
         for child in parent.children:
             if isinstance(child, str) or not (child.tag in wanted or child.tag in ROW_GROUPS):
-                self.children(Element("span", children=[child]), style)
+                yield Element("span", children=[child]), style
             elif styled := _styled(child, style, self._styles):
                 if child.tag in wanted:
                     yield child, styled[1]
@@ -208,7 +226,7 @@ class _Page:
                     yield from self._parts(child, styled[1], wanted)
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+def _aligned(rows: list[list[_Cell]]) -> list[str]:
     """Lines in which every cell starts at its column's offset."""
     ending_at: dict[int, list[_Cell]] = {}
     for cell in (cell for cells in rows for cell in cells if cell.lines):
@@ -220,7 +238,12 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             for cell in ending_at.get(column, ())
         )
         offsets.append(max([offsets[-1], *(reach + len(_COLUMN_GAP) for reach in reaches)]))
+    lines = []
     for cells in rows:
+        if len(cells) == 1 and not cells[0].column:
+            # Nothing needs padding, which keeps tables that only wrap each other cheap.
+            lines += cells[0].lines
+            continue
         depth = 0
         while cells := [cell for cell in cells if depth < len(cell.lines)]:
             pieces, used = [], 0
@@ -228,8 +251,9 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
                 piece = " " * (offsets[cell.column] - used) + cell.lines[depth] + _COLUMN_GAP
                 pieces.append(piece)
                 used += _width(piece)
-            yield "".join(pieces)
+            lines.append("".join(pieces).rstrip())
             depth += 1
+    return lines
 
 
 def _width(text: str) -> int:

@@ -1,12 +1,13 @@
 """A forgiving HTML tree builder, with the rules for implied tags that matter to text layout.
 
-It takes linear time on any input: every token is read once, and the tree has a bounded depth.
+It takes linear time on any input: every token is read once, and open elements are found by tag.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -48,9 +49,6 @@ _IMPLIED_ENDS = {
     "rt": (tags("rp rt"), _INLINE_SCOPE),
 }
 
-#: As in browsers, elements nested deeper than this become siblings. Their text is kept.
-MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)(?:>|\Z)"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -116,7 +114,9 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.root = Element("body")
-        self._open = [self.root]
+        # An element that ends before those inside it leaves None, so that their depths stay valid.
+        self._open: list[Element | None] = [self.root]
+        self._depths_by_tag: defaultdict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         if self._open[-1].tag not in _TABLE_FRAME or text.strip():
@@ -131,7 +131,7 @@ class _TreeBuilder:
         if tag in BLOCKS:
             self._close(("p",), _SCOPE)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
         if tag == "table" and self._open[-1].tag in _TABLE_FRAME:
             self._close(("table",), _TABLE_SCOPE)
         self._insert(element)
@@ -152,7 +152,8 @@ class _TreeBuilder:
             self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE)
         elif not self._close((tag,), _INLINE_SCOPE) and (depth := self._find((tag,), _SCOPE)):
             # A block that began inside this inline element outlives it.
-            del self._open[depth]
+            self._open[depth] = None
+            self._depths_by_tag[tag].pop()
 
     def _make_room_in_table(self, tag: str) -> bool:
         """End the open cell or row, or begin a missing one. False outside of any table."""
@@ -161,31 +162,37 @@ class _TreeBuilder:
         parents = {"table"}
         if tag in CELLS or tag == "tr":
             parents = _TABLE_FRAME - {tag}
-        del self._open[self._find(parents, _TABLE_SCOPE) + 1 :]
+        self._close_from(self._find(parents, _TABLE_SCOPE) + 1)
         if tag in CELLS and self._open[-1].tag != "tr":
             self._insert(Element("tr"))
         return True
 
     def _insert(self, element: Element) -> None:
-        if len(self._open) > MAX_DEPTH:
-            self._open.pop()
         self._open[-1].children.append(element)
         self_closing = element.source.endswith("/") and (
             element.tag in _FOREIGN or self._find(_FOREIGN, ())
         )
         if element.tag not in _VOID and not self_closing:
+            self._depths_by_tag[element.tag].append(len(self._open))
             self._open.append(element)
 
     def _find(self, wanted, shields) -> int:
         """The depth of the innermost wanted element that is not behind a shield, or else 0."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in wanted:
-                return depth
-            if self._open[depth].tag in shields:
-                break
-        return 0
+        if self._open[-1].tag in wanted:
+            return len(self._open) - 1
+        depth = self._innermost(wanted)
+        return depth if depth and depth >= self._innermost(shields) else 0
+
+    def _innermost(self, wanted) -> int:
+        found = [depths[-1] for depths in map(self._depths_by_tag.get, wanted) if depths]
+        return max(found) if found else 0
 
     def _close(self, wanted, shields) -> bool:
         if depth := self._find(wanted, shields):
-            del self._open[depth:]
+            self._close_from(depth)
         return depth > 0
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth or self._open[-1] is None:
+            if element := self._open.pop():
+                self._depths_by_tag[element.tag].pop()

@@ -78,6 +78,23 @@ def test_very_deep_pages_lose_nothing(piece):
     assert visible_text(piece * 3000).count("w") == 3000
 
 
+@pytest.mark.parametrize("wrapper", ["<font>", "<div>"])
+@pytest.mark.parametrize("depth", [127, 128, 3000])
+def test_layout_is_the_same_at_any_depth(wrapper, depth):
+    assert {markup: visible_text(wrapper * depth + markup) for markup in LAYOUTS} == LAYOUTS
+
+
+def test_deeply_nested_tables_lists_and_hidden_elements_keep_their_meaning():
+    assert visible_text("<table><td>" * 3000 + "12<td>34") == "12  34"
+    assert visible_text("<ol><li>w" * 300).split("\n") == ["   " * n + "1. w" for n in range(300)]
+    hidden = "<p class=ad>" + "<b>" * 3000 + "a<style>.ad { display: none }</style></p>b"
+    assert visible_text(hidden) == "b"
+
+
+def test_end_tags_far_from_their_elements_are_read_in_one_pass():
+    assert visible_text("<b>" * 30_000 + "<div>" * 30_000 + "</b></i>" * 30_000 + "w") == "w"
+
+
 @pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "<!", "&#" + "9" * 5000])
 def test_made_up_endless_markup_is_read_in_one_pass(piece):
     assert visible_text("start" + piece * (500_000 // len(piece))).startswith("start")
