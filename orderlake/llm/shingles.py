@@ -6,6 +6,7 @@ among their first ``size - ceil(t * size) + 1``, whichever order all sets are so
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -13,21 +14,19 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from orderlake.llm import fingerprints
-from orderlake.scratch import staged
 
 #: Each set is also folded into this many 64-bit words, by the parity of its tokens per bit.
 PARITY_WORDS = 4
 
-# The orders tell at most this many shingles apart by frequency, in a table of fixed size. Any order
-# gives the same result, so the bound costs only filtering power.
-_RANKED_SHINGLES = 1 << 19
+# Shingles are counted by hash slot, so the table keeps its size however large the corpus is. Any
+# order gives the same result, so sharing a slot costs only filtering power.
 _TABLE_BITS = 23
+_SLOTS_PER_PART = 1 << 17
 _CLASS_BITS = 6
-_COUNTED_TOGETHER = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -124,34 +123,40 @@ def _parities(tokens: np.ndarray, sizes: list[int]) -> np.ndarray:
 
 
 def _frequency_classes(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """By hash slot, the binary logarithm of how many documents hold a common shingle."""
-    counts = _repeated_shingles(texts, similarity).groupBy("token").agg(F.sum("count").alias("n"))
-    table = np.zeros(1 << _TABLE_BITS, np.uint8)
-    with staged(counts.select("token", F.floor(F.log2("n")).alias("class"))) as classed:
-        sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
-        totals = accumulate(size for _, size in sizes)
-        ranked = [level for (level, _), total in zip(sizes, totals) if total <= _RANKED_SHINGLES]
-        common = classed.where(F.col("class").isin(ranked)).toArrow()
-    slots = _slots(common["token"].to_numpy().view(np.uint64))
-    np.maximum.at(table, slots, common["class"].to_numpy().astype(np.uint8))
-    return table
-
-
-def _repeated_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Count all shingles a stretch of documents at a time, and pass on those that repeat in it."""
-
-    def repeats(sets: list[np.ndarray]) -> pa.RecordBatch:
-        tokens, counts = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
-        return pa.record_batch({"token": tokens[counts > 1], "count": counts[counts > 1]})
+    """By hash slot, the bit length of what its count over all texts has above the median.
+
+    In a large corpus every slot holds many unique shingles, which would hide the repeated ones.
+    """
+
+    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(_SLOTS_PER_PART, np.int64))
+        for batch in batches:
+            for part, packed in zip(batch["part"].to_pylist(), batch["counts"]):
+                counts = zstandard.decompress(packed.as_py())
+                totals[part] += np.frombuffer(counts, f"u{len(counts) // _SLOTS_PER_PART}")
+        for part, total in totals.items():
+            _, bit_lengths = np.frexp(np.maximum(total - int(np.median(total)), 0))
+            classes = bit_lengths.astype(np.uint8).tobytes()
+            yield pa.record_batch({"part": [part], "classes": [classes]})
+
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    by_part = _slot_counts(texts, similarity).repartition(tasks, "part")
+    table = np.zeros(1 << _TABLE_BITS, np.uint8).reshape(-1, _SLOTS_PER_PART)
+    for part, classes in by_part.mapInArrow(classify, "part long, classes binary").collect():
+        table[part] = np.frombuffer(classes, np.uint8)
+    return table.ravel()
+
+
+def _slot_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each task's ``counts`` for each ``part`` of the table, in the narrowest type, compressed."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch = []
+        table = np.zeros(1 << _TABLE_BITS, np.uint32)
         for block in fingerprints.blocks(batches):
-            stretch.append(np.concatenate(similarity.sets(block["text"])))
-            if sum(map(len, stretch)) >= _COUNTED_TOGETHER:
-                yield repeats(stretch)
-                stretch = []
-        if stretch:
-            yield repeats(stretch)
-
-    return texts.select("text").mapInArrow(count, "token long, count long")
+            np.add.at(table, _slots(np.concatenate(similarity.sets(block["text"]))), np.uint32(1))
+        for part, counts in enumerate(table.reshape(-1, _SLOTS_PER_PART)):
+            if highest := counts.max():
+                packed = zstandard.compress(counts.astype(np.min_scalar_type(highest)).tobytes(), 1)
+                yield pa.record_batch({"part": [part], "counts": [packed]})
+
+    return texts.select("text").mapInArrow(count, "part long, counts binary")

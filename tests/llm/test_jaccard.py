@@ -6,7 +6,7 @@ import pytest
 
 from orderlake.llm import jaccard
 from orderlake.llm.components import connected_components
-from orderlake.llm.shingles import Similarity
+from orderlake.llm.shingles import Similarity, profiles
 from tests.llm import corpora
 
 
@@ -89,6 +89,26 @@ def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
     assert sum(verified) < 10 * len(rows)
 
 
+def test_a_passage_that_no_task_sees_twice_stays_out_of_the_rare_prefixes(spark):
+    draw = random.Random(4)
+    passage = corpora.prose(draw, 60)
+    rows = [(i, f"{passage} {corpora.prose(draw, 60)}") for i in range(8)]
+    one_per_task = spark.sparkContext.parallelize(rows, len(rows)).toDF(corpora.DOCUMENTS)
+    described = profiles(one_per_task, Similarity()).collect()
+    assert max(Counter(key for row in described for key in row.rare_first).values()) == 1
+    assert len({tuple(row.common_first) for row in described}) == 1
+
+
+def test_any_number_of_repeated_shingles_is_ranked(spark):
+    def words(stem, count):
+        return " ".join(f"{stem}{n}" for n in range(count))
+
+    rows = [(i, f"{words('w', 600_000)} {words(stem, 200_000)}") for i, stem in enumerate("ab")]
+    docs = spark.createDataFrame(rows, corpora.DOCUMENTS).coalesce(1)
+    left, right = profiles(docs, Similarity()).select("rare_first").collect()
+    assert len(set(left.rare_first) & set(right.rare_first)) == 0
+
+
 def test_components_of_a_long_chain(spark):
     nodes = random.Random(3).sample(range(1, 41), 40)
     links = spark.createDataFrame([*pairwise(nodes), (-1, -2), (77, 77)], "a long, b long")
