@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import percent
-from orderlake.operators.joins import BROADCAST_BYTES, lookup_join
+from orderlake.operators.joins import BROADCAST_BYTES, lookup_join, tiered_lookup_join
 
 #: What a missing customer detail becomes. The registration date has no default.
 CUSTOMER_DEFAULTS = {
@@ -28,7 +28,8 @@ def enrich(
     """Insert the customer's details after ``customer_id``, with defaults for missing ones.
 
     Every order is kept, and an id that the dimension lists twice gives the order twice.
-    ``match_column`` names an optional flag for whether an account was found.
+    ``match_column`` names an optional flag for whether an account was found. A stream passes
+    ``customer_bytes``, so that nothing is measured or staged for each of its small batches.
     """
     defaults = {c: value for c, value in CUSTOMER_DEFAULTS.items() if c in customers.columns}
     if match_column:
@@ -36,8 +37,11 @@ def enrich(
         defaults[match_column] = False
     details = [name for name in customers.columns if name != "customer_id"]
     after_id = orders.columns.index("customer_id") + 1
-    sizes = {"broadcast_bytes": broadcast_bytes, "lookup_bytes": customer_bytes}
-    joined = lookup_join(orders, customers, ["customer_id"], **sizes)
+    if customer_bytes is None:
+        joined = tiered_lookup_join(orders, customers, ["customer_id"], broadcast_bytes)
+    else:
+        sizes = {"broadcast_bytes": broadcast_bytes, "lookup_bytes": customer_bytes}
+        joined = lookup_join(orders, customers, ["customer_id"], **sizes)
     filled = joined.withColumns({c: F.coalesce(c, F.lit(value)) for c, value in defaults.items()})
     return filled.select(*orders.columns[:after_id], *details, *orders.columns[after_id:])
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import instant
 from orderlake.operators.joins import having_keys, key_join, lacking_keys
+from orderlake.operators.sieve import sift_by_keys
 
 VERSION_COLUMNS = ("version", "committed_at", "replaced_in", "replaced_at")
 
@@ -44,8 +45,9 @@ def link_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def add_versions(changes: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Extend a change table by newer, unlinked changes. Only the keys they touch are relinked."""
-    touched = having_keys(changes, newer, keys).unionByName(newer, allowMissingColumns=True)
-    untouched = lacking_keys(changes, newer, keys)
+    candidates, others = sift_by_keys(changes, newer, keys)
+    touched = having_keys(candidates, newer, keys).unionByName(newer, allowMissingColumns=True)
+    untouched = others.union(lacking_keys(candidates, newer, keys))
     return untouched.unionByName(link_versions(touched, keys), allowMissingColumns=True)
 
 

@@ -5,28 +5,36 @@ from __future__ import annotations
 import functools
 import operator
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.scratch import materialize
+
 #: The most uncompressed data that is sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 _SHARES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SHARE = 100
+_LEVELS_PER_DOUBLING = 8
 
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of ``rows``, counted in one distributed pass."""
+    return rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+
+
+def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return size
 
 
 def row_salt(rows: DataFrame) -> Column:
@@ -62,6 +70,30 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def tiered_lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A left :func:`lookup_join` for wide, stored facts, which it reads several times.
+
+    Of a lookup that is too large to broadcast whole, the most used rows that fit are broadcast.
+    Only the facts that those do not serve are shuffled.
+    """
+    sizes = {"broadcast_bytes": broadcast_bytes, "lookup_bytes": measured_bytes(lookup)}
+    if sizes["lookup_bytes"] <= broadcast_bytes:
+        return lookup_join(facts, lookup, keys, **sizes)
+
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.count("*"))).alias("_level")
+    used = materialize(lookup.join(facts.groupBy(*keys).agg(level), list(keys)))
+    levels = sorted(used.groupBy("_level").agg(F.sum(_row_bytes(lookup))).collect(), reverse=True)
+    fitting = sum(total <= broadcast_bytes for total in accumulate(size for _, size in levels))
+    is_popular = F.col("_level").isin([number for number, _ in levels[:fitting]])
+    popular, rest = (used.where(part).drop("_level") for part in (is_popular, ~is_popular))
+
+    served = _join(facts, F.broadcast(popular), keys, "inner", match_nulls=False)
+    unserved = _join(facts, F.broadcast(popular.select(*keys)), keys, "anti", match_nulls=False)
+    return served.union(lookup_join(unserved, rest, keys, **sizes))
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Nulls match. Meant for evenly spread keys."""
     return _join(rows, wanted.select(*keys), keys, "semi", match_nulls=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import having_keys, key_join, lacking_keys
+from orderlake.operators.sieve import sift_by_keys
 
 
 def upsert(
@@ -34,7 +35,8 @@ def without_stale(
 
 def merge_counts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with the ``rows_inserted`` and ``rows_updated`` of an upsert."""
-    matched = having_keys(target.select(*keys), source, keys).distinct()
+    candidates = sift_by_keys(target.select(*keys), source, keys).candidates
+    matched = having_keys(candidates, source, keys).distinct()
     offered = source.agg(F.count("*")).scalar()
     return matched.agg(F.count("*").alias("rows_updated")).select(
         (offered - F.col("rows_updated")).alias("rows_inserted"), "rows_updated"

@@ -20,9 +20,10 @@ from orderlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-#: A merge of more rows, and of over a quarter of the table, is folded in at once. Otherwise
-#: every reader until the next maintenance would pay for a large join.
-FOLD_ABOVE_ROWS = 5_000_000
+#: A merge of more rows, and of more than this share of the table, is folded in at once. Its keys
+#: soon outgrow a broadcast, and every reader until the next maintenance would shuffle the table.
+FOLD_ABOVE_ROWS = 200_000
+FOLD_ABOVE_SHARE = 0.02
 
 
 class SilverRun(NamedTuple):
@@ -69,7 +70,7 @@ def refresh_silver(
         else:
             inserted, updated = silver.merge(source, run_at, label, newer_by).first()
     written = inserted + updated
-    if written > FOLD_ABOVE_ROWS and 4 * written > silver.storage.read().count():
+    if written > FOLD_ABOVE_ROWS and written > FOLD_ABOVE_SHARE * silver.storage.read().count():
         silver.fold()
 
     run = SilverRun(bronze.count(), seen.get["kept"], seen.get["invalid"], inserted, updated)

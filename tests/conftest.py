@@ -1,5 +1,6 @@
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and without whole hours, to show that no result depends on the zone.
@@ -62,3 +64,20 @@ def many_partitions(setting):
     """Keeps small shuffles in many partitions, as large ones would be."""
     with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs a function, and tells how many bytes of shuffle files its jobs wrote."""
+    folder = Path(spark.conf.get("spark.local.dir"))
+
+    def measure(action):
+        before = set(folder.rglob("shuffle_*.data"))
+        action()
+        total = 0
+        for path in set(folder.rglob("shuffle_*.data")) - before:
+            with suppress(FileNotFoundError):
+                total += path.stat().st_size
+        return total
+
+    return measure
