@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.ranking import first_per_key
+from orderlake.operators.ranking import first_per_key, first_per_key_sifted
 from orderlake.schemas import ORDER
 
 #: What a null becomes. Ids are filled too, so all orders without an id count as one order.
@@ -27,6 +27,9 @@ MEASURES = ("quantity", "unit_price", "total_price")
 #: A wrong total matters once it is off by more than half a cent.
 MATERIAL_ERROR = 0.005
 
+#: Beyond this many deliveries, it pays to look for repeated ids before shuffling whole rows.
+SIFT_ABOVE_ROWS = 1_000_000
+
 
 def cast_measures(orders: DataFrame) -> DataFrame:
     """Give quantity and prices their declared types; values that do not fit become null."""
@@ -38,17 +41,21 @@ def fill_nulls(orders: DataFrame) -> DataFrame:
     return orders.withColumns({c: F.coalesce(c, F.lit(fill)) for c, fill in FILL_VALUES.items()})
 
 
-def latest_deliveries(bronze: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def latest_deliveries(
+    bronze: DataFrame, within: Sequence[str] = (), bronze_rows: int = 0
+) -> DataFrame:
     """The most recently ingested, filled row of every order, separately ``within`` some columns.
 
     Rival rows of one load are compared column by column and the smallest wins, so the result
-    does not depend on row order or partitioning.
+    does not depend on row order or partitioning. Given the ``bronze_rows`` of a large stored
+    table, orders that were delivered only once are kept out of the shuffle.
     """
     from_latest = F.desc("ingestion_timestamp")
     keys = ["order_id", *within]
     others = [name for name in bronze.columns if name not in (*keys, "ingestion_timestamp")]
     filled = fill_nulls(cast_measures(bronze))
-    return first_per_key(filled, keys, [from_latest, *map(F.asc_nulls_last, others)])
+    first = first_per_key_sifted if bronze_rows > SIFT_ABOVE_ROWS else first_per_key
+    return first(filled, keys, [from_latest, *map(F.asc_nulls_last, others)])
 
 
 def calculated_total() -> Column:
@@ -77,10 +84,10 @@ def repair_totals(orders: DataFrame, tolerance: float = 0.0) -> DataFrame:
 
 
 def clean_orders(
-    bronze: DataFrame, tolerance: float = 0.0, within: Sequence[str] = ()
+    bronze: DataFrame, tolerance: float = 0.0, within: Sequence[str] = (), bronze_rows: int = 0
 ) -> DataFrame:
     """Fill nulls, keep the latest delivery of each order and repair its total."""
-    return repair_totals(latest_deliveries(bronze, within), tolerance)
+    return repair_totals(latest_deliveries(bronze, within, bronze_rows), tolerance)
 
 
 def count_orders(bronze: DataFrame) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import key_join
+from orderlake.operators.sieve import build_sieve, key_hash, sift
 from orderlake.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -24,6 +25,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return rows.withColumn("_rank", F.row_number().over(same_key)).where("_rank = 1").drop("_rank")
 
 
+def first_per_key_sifted(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Like :func:`first_per_key`, for large stored tables, which it reads three times.
+
+    The hashes of the keys tell which rows have a rival. The others stay where they are.
+    """
+    repeated = rows.groupBy(key_hash(keys)).count().where(F.col("count") > 1)
+    rivals, single = sift(rows, build_sieve(repeated), keys)
+    return single.union(first_per_key(rivals, keys, order))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, n: int, name: str = "position"
 ) -> DataFrame:

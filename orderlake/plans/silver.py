@@ -54,8 +54,8 @@ def refresh_silver(
     if label in silver.merged_labels() and not reset:
         return SilverRun()
 
-    seen = Observation()
-    latest = cleaning.latest_deliveries(bronze).observe(
+    seen, received = Observation(), bronze.count()
+    latest = cleaning.latest_deliveries(bronze, bronze_rows=received).observe(
         seen, F.count("*").alias("kept"), F.count_if(cleaning.total_is_wrong()).alias("invalid")
     )
     orders = cleaning.repair_totals(latest)
@@ -73,7 +73,7 @@ def refresh_silver(
     if written > FOLD_ABOVE_ROWS and written > FOLD_ABOVE_SHARE * silver.storage.read().count():
         silver.fold()
 
-    run = SilverRun(bronze.count(), seen.get["kept"], seen.get["invalid"], inserted, updated)
+    run = SilverRun(received, seen.get["kept"], seen.get["invalid"], inserted, updated)
     log.info("Silver refreshed: %s", run)
     return run
 

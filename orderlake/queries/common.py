@@ -29,8 +29,8 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose silver table holds the cleaned ``order_events``."""
-    lake = Lake.scratch(spark)
-    lake.silver.overwrite(silver_orders(spark, data_dir), RUN_AT)
+    lake, bronze = Lake.scratch(spark), read_input(spark, data_dir, "order_events")
+    lake.silver.overwrite(clean_orders(bronze, bronze_rows=bronze.count()), RUN_AT)
     return lake
 
 

@@ -16,10 +16,10 @@ _PARTS_PREFIX = "source_file="
 def restore_files(messages: DataFrame, folder: str) -> None:
     """Lay archived messages out as the lines of their ``source_file``, adding to ``folder``.
 
-    Each file becomes a folder of parts, so a very large one is written by many tasks.
+    Each file becomes a folder of compressed parts, so a very large one is written by many tasks.
     """
     lines = messages.where(F.col("body").isNotNull()).select("source_file", "body")
-    lines.write.mode("append").partitionBy("source_file").text(folder)
+    lines.write.mode("append").partitionBy("source_file").text(folder, compression="gzip")
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = ORDER_FILE_PATTERN) -> DataFrame:

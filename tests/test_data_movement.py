@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from orderlake.operators import enrichment, sieve
+from orderlake import files
+from orderlake.operators import cleaning, enrichment, sieve
 from orderlake.plans.silver import refresh_silver
 from orderlake.scratch import materialize
-from tests.rows import NOON, later, order, orders, values
+from orderlake.sources import landing
+from tests.rows import NOON, later, messages, order, order_line, orders, records, values
 
 # Hardly compressible, so a shuffle of whole rows costs at least this much for each.
 NOTE_BYTES = 128
@@ -56,3 +58,20 @@ def test_orders_of_frequent_customers_are_enriched_in_place(spark, lake, setting
     plain = silver.join(accounts, "customer_id", "left").fillna({"city": "Unknown"})
     shown = ["order_id", "customer_id", "city"]
     assert values(lake.enriched_orders.read(), *shown) == values(plain, *shown)
+
+
+def test_cleaning_shuffles_only_repeated_orders(spark, lake, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(cleaning, "SIFT_ABOVE_ROWS", 1000, raising=False)
+    again = many_orders(spark, 50, quantity=2, ingestion_timestamp=later(days=1))
+    without_id = again.withColumn("order_id", F.lit(None))
+    bronze = many_orders(spark, 5000).union(again).union(again).union(without_id)
+    assert 0 < shuffled_bytes(lambda: refresh_silver(lake, bronze)) < 5000 * NOTE_BYTES / 3
+    wanted = records(cleaning.clean_orders(bronze), "order_id")
+    assert records(lake.silver.read(), "order_id") == wanted
+
+
+def test_restored_order_files_are_compressed(spark, tmp_path):
+    lines, folder = sorted(order_line(f"A{n}") for n in range(2000)), str(tmp_path)
+    landing.restore_files(messages(spark, *lines), folder)
+    assert files.size(spark, folder) < sum(map(len, lines)) / 5
+    assert values(landing.read_lines(spark, folder), "body") == lines
