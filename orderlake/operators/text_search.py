@@ -6,16 +6,24 @@ their terms, so the cosine is exact for any vocabulary, and no question affects
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.encoders import Encoder, terms
 from orderlake.functions.json_fields import with_value
-from orderlake.operators.joins import lookup_join
+from orderlake.operators.joins import key_join, lookup_join
 from orderlake.operators.ranking import top_per_group
 from orderlake.operators.search import nearest_in_cells
 from orderlake.scratch import materialize
 
+#: This many of the most frequent terms are sent to every task. The others are found by a join.
+COMMON_TERMS = 100_000
+
+_COUNTED_TERMS = "array<struct<term: string, count: long, rarity: double>>"
+
 # Products are summed as whole multiples of this, so equal vectors tie whatever the order of rows.
 _RESOLUTION = 2.0**-50
 
@@ -45,17 +53,37 @@ def term_weights(rows: DataFrame, text: str) -> DataFrame:
 
 def sparse_vectors(rows: DataFrame, key: str, text: str, weights: DataFrame) -> DataFrame:
     """Per ``key``, an ``embedding`` of length 1 that lists the known terms; empty without any."""
-    counts = rows.select(key, F.explode_outer(terms(text)).alias("term")).groupBy(key, "term").count()
-    weight = ((1 + F.log("count")) * F.col("rarity")).alias("weight")
-    entry = F.when(F.col("rarity").isNotNull(), F.struct("term", weight))
-    listed = lookup_join(counts, weights, ["term"]).groupBy(key).agg(F.collect_list(entry))
-    entries = F.sort_array("entries")
+    texts = rows.groupBy(key).agg(F.concat_ws(" ", F.collect_list(text)).alias(text))
+    return with_sparse_vectors(texts, key, text, weights).select(key, "embedding")
 
-    def scaled(length: Column) -> Column:
-        return F.transform(entries, lambda one: one.withField("weight", one["weight"] / length))
 
-    length = F.sqrt(F.aggregate(entries["weight"], F.lit(0.0), lambda total, w: total + w * w))
-    return listed.toDF(key, "entries").select(key, with_value(length, scaled).alias("embedding"))
+def with_sparse_vectors(rows: DataFrame, key: str, text: str, weights: DataFrame) -> DataFrame:
+    """Add the ``embedding`` of :func:`sparse_vectors` to rows that each have their own ``key``.
+
+    Terms are counted within their row. Only those beyond :data:`COMMON_TERMS` are shuffled, and
+    none of them is frequent enough to overload a task.
+    """
+    spark = rows.sparkSession
+    common = weights.orderBy("rarity", "term").limit(COMMON_TERMS)
+    shared = spark.sparkContext.broadcast(common.select("term", "rarity").toArrow())
+    if shared.value.num_rows < COMMON_TERMS:
+        no_terms = F.lit(None).cast("array<struct<term: string, rarity: double>>")
+        prepared = rows.withColumn("_rare", no_terms)
+    else:
+        used = rows.select(key, F.explode(F.array_distinct(terms(text))).alias("term"))
+        rare = used.join(F.broadcast(common), "term", "anti").join(weights, "term")
+        listed = rare.groupBy(key).agg(F.collect_list(F.struct("term", "rarity")).alias("_rare"))
+        prepared = key_join(rows, listed, [key], "left")
+
+    def count(found: pa.Array, rare: pa.Array) -> pa.Array:
+        return _counted_terms(found, rare, shared.value)
+
+    def weighted(one: Column) -> Column:
+        weight = (1 + F.log(one["count"])) * one["rarity"]
+        return F.struct(one["term"].alias("term"), weight.alias("weight"))
+
+    entries = F.transform(F.arrow_udf(count, _COUNTED_TERMS)(terms(text), "_rare"), weighted)
+    return prepared.withColumn("embedding", with_value(entries, _unit_vector)).drop("_rare")
 
 
 def nearest_sparse(
@@ -96,3 +124,26 @@ def nearest_dense(questions: DataFrame, passages: DataFrame, encoder: Encoder, k
 
 def _with_terms(questions: DataFrame) -> DataFrame:
     return questions.where(F.size(terms("query")) > 0)
+
+
+def _counted_terms(found: pa.Array, rare: pa.Array, common: pa.Table) -> pa.Array:
+    """For each text of a batch, its known terms in order, with their count and rarity."""
+    rare = pa.Table.from_struct_array(rare.flatten())
+    known = pa.concat_tables([common.cast(rare.schema), rare])
+    words = found.flatten()
+    known = known.filter(pc.is_in(known["term"], words.unique())).sort_by("term")
+    number = pc.index_in(words, known["term"]).fill_null(-1).to_numpy()
+    row = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+    pairs, counts = np.unique((row << 32 | number)[number >= 0], return_counts=True)
+    term, rarity = (column.combine_chunks() for column in known.take(pairs & 0xFFFFFFFF).columns)
+    entries = pa.StructArray.from_arrays([term, counts, rarity], ["term", "count", "rarity"])
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(found) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+
+
+def _unit_vector(entries: Column) -> Column:
+    def scaled(length: Column) -> Column:
+        return F.transform(entries, lambda one: one.withField("weight", one["weight"] / length))
+
+    length = F.sqrt(F.aggregate(entries["weight"], F.lit(0.0), lambda total, w: total + w * w))
+    return with_value(length, scaled)
