@@ -62,8 +62,7 @@ def index_knowledge_base(lake: Lake, encoder: Encoder | None = None) -> None:
     else:
         chunks = with_position(lake.document_chunks.read().groupBy(*same).agg(copies), same)
         weights = lake.term_weights.overwrite(text_search.term_weights(chunks, "content"))
-        vectors = text_search.sparse_vectors(chunks, "position", "content", weights)
-        encoded = chunks.join(vectors, "position")
+        encoded = text_search.with_sparse_vectors(chunks, "position", "content", weights)
     lake.searchable_chunks.overwrite(encoded.withColumnRenamed("position", "passage_id"))
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import text_search
+from orderlake.plans import knowledge
 from orderlake.scratch import materialize
-from tests.rows import records, table
+from tests.rows import physical_plan, records, table
 
 
 def wordy_chunks(spark, count):
@@ -45,3 +46,12 @@ def test_common_terms_are_not_shuffled_one_by_one(spark, shuffled_bytes):
         materialize(text_search.sparse_vectors(chunks, "title", "content", weights))
 
     assert 0 < shuffled_bytes(encode) < 2000 * 100 * 2
+
+
+def test_chunks_are_stored_where_they_were_encoded(spark, lake, monkeypatch):
+    lake.document_chunks.overwrite(wordy_chunks(spark, 20))
+    written = []
+    monkeypatch.setattr(lake.searchable_chunks, "overwrite", written.append)
+    knowledge.index_knowledge_base(lake)
+    assert "Exchange" not in physical_plan(written[0])
+    assert [len(row["embedding"]) for row in records(written[0])] == [101] * 20
