@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.encoders import Encoder
@@ -14,6 +14,7 @@ from orderlake.operators import answering, documents, search, serving, text_sear
 from orderlake.operators.generation import LanguageModel, generate
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import top_per_group, with_position
+from orderlake.operators.sieve import build_sieve, key_hash, sift, sift_by_keys
 from orderlake.operators.vector_index import VectorIndex, build_index
 from orderlake.scratch import materialize, staged
 from orderlake.sources.inputs import read_records
@@ -89,21 +90,44 @@ def refresh_chunk_vectors(lake: Lake, encoder: Encoder) -> DataFrame:
     """Make ``chunk_vectors`` match ``document_chunks``; return the contents that were encoded.
 
     Each new content is encoded once. One that is already stored keeps its vector, so ``encoder``
-    has to be the same as before.
+    has to be the same as before. Chunks that have not changed are copied without a shuffle.
     """
-    digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    chunks = lake.document_chunks.read().select("*", digest)
-    new, known = chunks.select("digest", "content"), None
+    digest = _digest(F.col("content"))
+    chunks, known, unchanged = lake.document_chunks.read(), None, None
     if lake.chunk_vectors.exists():
-        stored = lake.chunk_vectors.read().select(digest, "embedding")
-        known = materialize(stored.dropDuplicates(["digest"]))
+        stored = lake.chunk_vectors.read()
+        if stored.drop("embedding").dtypes == chunks.dtypes:
+            changed = materialize(build_sieve(_changed_contents(stored, chunks)))
+            chunks = sift(chunks, changed, ["content"]).candidates
+            unchanged = sift(stored, changed, ["content"]).others
+        reusable = sift_by_keys(stored, chunks, ["content"]).candidates
+        known = materialize(reusable.select(digest, "embedding").dropDuplicates(["digest"]))
+    chunks = chunks.select("*", digest)
+    new = chunks.select("digest", "content")
+    if known is not None:
         new = new.join(known, "digest", "anti")
     encoded = materialize(new.distinct().withColumn("embedding", encoder(F.col("content"))))
     vectors = encoded.drop("content") if known is None else known.union(encoded.drop("content"))
-    lake.chunk_vectors.overwrite(lookup_join(chunks, vectors, ["digest"]).drop("digest"))
+    renewed = lookup_join(chunks, vectors, ["digest"]).drop("digest")
+    lake.chunk_vectors.overwrite(renewed if unchanged is None else renewed.unionByName(unchanged))
     return encoded.select("content")
 
 
+def _changed_contents(stored: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The hashes of the contents that have gained or lost a chunk. Copies count separately."""
+    whole_row = _digest(F.to_json(F.struct(*chunks.columns)))
+    lost, gained = (
+        rows.select(key_hash(["content"]), whole_row, F.lit(sign).alias("sign"))
+        for rows, sign in ((stored, -1), (chunks, 1))
+    )
+    balance = lost.union(gained).groupBy("key_hash", "digest").agg(F.sum("sign").alias("change"))
+    return balance.where(F.col("change") != 0)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
 def embed_chunks(lake: Lake, chunks: DataFrame, encoder: Encoder) -> DataFrame:
     """Store every chunk with the ``embedding`` of its content."""
     return lake.chunk_vectors.overwrite(chunks.withColumn("embedding", encoder(F.col("content"))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.encoders import Encoder, hashing_encoder
 from orderlake.operators import answering, documents, gold, text_search
 from orderlake.operators.generation import LanguageModel, echo_model, quoting_model
+from orderlake.operators.ranking import first_per_key_sifted
 from orderlake.operators.vector_index import search_index
 from orderlake.plans import knowledge
 from orderlake.plans.bronze import load_order_files
@@ -131,20 +132,18 @@ def refresh_chunk_vectors(
     encoded = knowledge.refresh_chunk_vectors(lake, encoder)
 
     def marked(rows: DataFrame, role: str) -> DataFrame:
-        vector = F.col("embedding") if role == "new" else F.lit(None)
-        return rows.select("content", F.lit(role).alias("role"), vector.alias("embedding"))
-
-    stacked = marked(lake.chunk_vectors.read(), "new").union(marked(before, "old"))
-    return (
-        stacked.union(marked(encoded, "encoded"))
-        .groupBy("content")
-        .agg(
-            F.count_if(F.col("role") == "old").alias("old_chunks"),
-            F.count_if(F.col("role") == "new").alias("new_chunks"),
-            F.bool_or(F.col("role") == "encoded").alias("encoded"),
-            F.first("embedding", ignorenulls=True).alias("embedding"),
-        )
+        return rows.select("content", F.lit(role).alias("role"))
+
+    after = lake.chunk_vectors.read()
+    stacked = marked(after, "new").union(marked(before, "old")).union(marked(encoded, "encoded"))
+    counts = stacked.groupBy("content").agg(
+        F.count_if(F.col("role") == "old").alias("old_chunks"),
+        F.count_if(F.col("role") == "new").alias("new_chunks"),
+        F.bool_or(F.col("role") == "encoded").alias("encoded"),
     )
+    # Picking the vector in the aggregation would make each task sort all vectors that it reads.
+    vectors = first_per_key_sifted(after.select("content", "embedding"), ["content"], ["content"])
+    return counts.join(vectors, "content", "left")
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, cells: int = 64) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import text_search
 from orderlake.plans import knowledge
 from orderlake.scratch import materialize
-from tests.rows import physical_plan, records, table
+from tests.rows import physical_plan, records, table, values
 
 
 def wordy_chunks(spark, count):
@@ -55,3 +55,24 @@ def test_chunks_are_stored_where_they_were_encoded(spark, lake, monkeypatch):
     knowledge.index_knowledge_base(lake)
     assert "Exchange" not in physical_plan(written[0])
     assert [len(row["embedding"]) for row in records(written[0])] == [101] * 20
+
+
+def scattering_encoder(text):
+    return F.transform(F.sequence(F.lit(1), F.lit(128)), lambda n: F.hash(text, n).cast("float"))
+
+
+def test_a_refresh_leaves_unchanged_vectors_out_of_the_shuffle(spark, lake, shuffled_bytes):
+    chunks, encoder = wordy_chunks(spark, 2000), scattering_encoder
+    before = chunks.where("title != '0'").union(chunks.where("title = '4'"))
+    knowledge.embed_chunks(lake, before, encoder)
+    renamed = chunks.where("title != '1'").replace("2", "Renamed", "title")
+    after = lake.document_chunks.overwrite(renamed.union(chunks.where("title = '3'")))
+    encoded = []
+
+    def refresh():
+        encoded.extend(values(knowledge.refresh_chunk_vectors(lake, encoder), "content"))
+
+    assert 0 < shuffled_bytes(refresh) < 2000 * 128 * 4 / 2
+    assert encoded == values(chunks.where("title = '0'"), "content")
+    afresh = after.withColumn("embedding", encoder(F.col("content")))
+    assert records(lake.chunk_vectors.read(), "title") == records(afresh, "title")
