@@ -6,6 +6,8 @@ their terms, so the cosine is exact for any vocabulary, and no question affects
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,9 @@ from orderlake.scratch import materialize
 #: This many of the most frequent terms are sent to every task. The others are found by a join.
 COMMON_TERMS = 100_000
 
+#: A search has as many tasks as keep each to about this many matches of a term with a question.
+MATCHES_PER_TASK = 1_000_000
+
 _COUNTED_TERMS = "array<struct<term: string, count: long, rarity: double>>"
 
 # Products are summed as whole multiples of this, so equal vectors tie whatever the order of rows.
@@ -96,9 +101,14 @@ def nearest_sparse(
     asked = materialize(sparse_vectors(_with_terms(questions), "question_id", "query", weights))
     wanted = asked.select("question_id", F.inline("embedding").alias("term", "wanted"))
     postings = passages.select("passage_id", F.inline("embedding"))
-    postings = lookup_join(postings, wanted.select("term").distinct(), ["term"], "semi")
+    askers = wanted.groupBy("term").agg(F.count("*").alias("askers"))
+    postings = lookup_join(postings, askers, ["term"], "inner")
+    matches = postings.agg(F.sum("askers")).first()[0] or 0
+    cores = passages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(matches / MATCHES_PER_TASK))
     # With a passage's terms together, pairs are scored and thinned to k before they are shuffled.
-    products = lookup_join(postings.repartition("passage_id"), wanted, ["term"], "inner")
+    by_passage = postings.drop("askers").repartition(tasks, "passage_id")
+    products = lookup_join(by_passage, wanted, ["term"], "inner")
     product = F.rint(F.col("weight") * F.col("wanted") / _RESOLUTION).cast("long")
     pair, order = ["question_id", "passage_id"], [F.desc("similarity"), "passage_id"]
     scored = products.groupBy(*pair).agg((F.sum(product) * _RESOLUTION).alias("similarity"))

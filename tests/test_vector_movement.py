@@ -76,3 +76,17 @@ def test_a_refresh_leaves_unchanged_vectors_out_of_the_shuffle(spark, lake, shuf
     assert encoded == values(chunks.where("title = '0'"), "content")
     afresh = after.withColumn("embedding", encoder(F.col("content")))
     assert records(lake.chunk_vectors.read(), "title") == records(afresh, "title")
+
+
+def test_a_search_takes_more_tasks_as_its_matches_grow(spark, lake, monkeypatch):
+    lake.document_chunks.overwrite(wordy_chunks(spark, 200))
+    knowledge.index_knowledge_base(lake)
+    questions = table(spark, "question_id long, query string", [(1, "w1 w2"), (2, "w1 own7")])
+    stored = lake.searchable_chunks.read(), lake.term_weights.read()
+    wanted = records(text_search.nearest_sparse(questions, *stored, 3), "question_id", "hit_rank")
+
+    monkeypatch.setattr(text_search, "MATCHES_PER_TASK", 6, raising=False)
+    hits = text_search.nearest_sparse(questions, *stored, 3)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(601 / 6))
+    assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(hits)
+    assert records(hits, "question_id", "hit_rank") == wanted
