@@ -8,6 +8,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+#: The codec of stored tables and intermediate results.
+PARQUET_CODEC = "zstd"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for ``path``."""

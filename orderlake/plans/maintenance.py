@@ -27,7 +27,8 @@ RETENTION = timedelta(hours=168)
 MAX_EXPIRED_SHARE = 0.05
 
 #: Clustering writes one file per core as long as that keeps their rows within this range.
-CLUSTERED_FILE_ROWS = (50_000, 5_000_000)
+#: One task sorts each file, and would spill a larger one.
+CLUSTERED_FILE_ROWS = (50_000, 1_500_000)
 
 
 def compact(table: LoadTable, max_file_rows: int = MAX_FILE_ROWS) -> DataFrame:

@@ -51,7 +51,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=files.PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

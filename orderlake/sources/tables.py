@@ -92,6 +92,8 @@ class Table(Publishable):
         writer = rows.write.format(self.file_format).partitionBy(*partition_by)
         if self.file_format == "json":
             writer = writer.option("ignoreNullFields", False)
+        elif self.file_format == "parquet":
+            writer = writer.option("compression", files.PARQUET_CODEC)
         writer.save(folder)
         # JSON files do not tell their types, and an empty partitioned table has no files at all.
         files.write_note(self.spark, _schema_note(folder), rows.schema.jsonValue())
@@ -281,6 +283,7 @@ class LoadTable(Publishable):
             for column in self._lookup_columns:
                 writer.option(f"parquet.bloom.filter.enabled#{column}", True)
                 writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.option("compression", files.PARQUET_CODEC)
         writer.option("maxRecordsPerFile", max_file_rows).parquet(load.path)
         self._schemas[name] = rows.schema
         self._renew_view()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.files import PARQUET_CODEC
 from orderlake.scratch import scratch_folder
 
 _MIN_FILE_ROWS = 5000
@@ -24,7 +25,8 @@ class Inbox:
 
     def deliver(self, rows: DataFrame, max_file_rows: int = 0) -> None:
         """Add rows to the stream. Like a topic's partitions, files are read in parallel."""
-        rows.write.mode("append").option("maxRecordsPerFile", max_file_rows).parquet(self._folder)
+        writer = rows.write.mode("append").option("maxRecordsPerFile", max_file_rows)
+        writer.parquet(self._folder, compression=PARQUET_CODEC)
 
     def stream(self) -> DataFrame:
         """All rows delivered so far and from now on. Needs a first delivery."""

@@ -1,12 +1,15 @@
 """How much the order jobs shuffle and write. All rows are made up for the tests."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderlake import files
 from orderlake.operators import cleaning, enrichment, sieve
+from orderlake.plans import maintenance
 from orderlake.plans.silver import refresh_silver
 from orderlake.scratch import materialize
 from orderlake.sources import landing
+from orderlake.streaming.replay import Inbox
 from tests.rows import NOON, later, messages, order, order_line, orders, records, values
 
 # Hardly compressible, so a shuffle of whole rows costs at least this much for each.
@@ -75,3 +78,20 @@ def test_restored_order_files_are_compressed(spark, tmp_path):
     landing.restore_files(messages(spark, *lines), folder)
     assert files.size(spark, folder) < sum(map(len, lines)) / 5
     assert values(landing.read_lines(spark, folder), "body") == lines
+
+
+def test_tables_stages_and_deliveries_are_written_with_zstd(spark, lake):
+    staged = many_orders(spark, 100)
+    inbox = Inbox(staged)
+    inbox.deliver(staged)
+    tables = [table.overwrite(staged) for table in (lake.bronze, lake.enriched_orders)]
+    for stored in [staged, spark.read.parquet(inbox._folder), *tables]:
+        footers = [pq.read_metadata(uri) for uri in stored.inputFiles()]
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_clustering_on_few_cores_does_not_sort_millions_of_rows_in_one_task(spark, lake, monkeypatch):
+    lake.silver.overwrite(spark.range(2_000_000).toDF("order_id"), NOON)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    maintenance.cluster(lake.silver, ["order_id"])
+    assert (len(lake.silver.read().inputFiles()), lake.silver.read().count()) == (2, 2_000_000)
